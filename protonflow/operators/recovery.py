@@ -1,0 +1,155 @@
+"""Reconstruction of events that the standard rule loses: a missing unit, or too many tracks.
+
+Both work within a row and need no shuffle.
+"""
+
+from __future__ import annotations
+
+import math
+from itertools import combinations
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from protonflow.config import (
+    ARMS,
+    DEFAULT,
+    DEFAULT_OPTICS,
+    MEASURING_ROLES,
+    Analysis,
+    Arm,
+    BeamOptics,
+)
+from protonflow.config.optics import determinant_y
+from protonflow.functions.scalars import all_of, sum_of
+from protonflow.functions.tracks import coincidence, count_valid, has_position, valid
+
+
+def fit_arms(events: DataFrame, optics: BeamOptics = DEFAULT_OPTICS) -> DataFrame:
+    """Fit each arm from all its valid roles: ``n_units``, ``th_x``, ``th_y`` and ``vtx_x``.
+
+    An arm's values are null if fewer than two roles are valid or a valid one has no position.
+    """
+    fitted = {}
+    for arm in ARMS:
+        events = events.withColumn(
+            f"_usable{arm.suffix}",
+            all_of(~valid(role) | has_position(F.col(role)) for role in arm.roles),
+        )
+        subsets = [arm.roles, *combinations(arm.roles, 2)]
+        fits = [(coincidence(roles), _least_squares(arm, roles, optics)) for roles in subsets]
+        fitted[f"n_units{arm.suffix}"] = count_valid(arm.roles)
+        for name in ("th_x", "th_y", "vtx_x"):
+            value = F.when(~F.col(f"_usable{arm.suffix}"), None)
+            for applies, fit in fits:
+                value = value.when(applies, fit[name])
+            fitted[name + arm.suffix] = value
+    return events.withColumns(fitted).drop(*(f"_usable{arm.suffix}" for arm in ARMS))
+
+
+def _least_squares(arm: Arm, roles: tuple[str, ...], optics: BeamOptics) -> dict[str, Column]:
+    """The fit is linear in the hits, so it is solved once, for one weight per hit."""
+    units = [optics.unit(role) for role in roles]
+    vertex, angle = np.linalg.pinv([[unit.v_x, arm.sign * unit.l_x] for unit in units]).tolist()
+
+    def weighted(plane: str, weights: list[float]) -> Column:
+        return sum_of(F.col(f"{role}.{plane}") * w for role, w in zip(roles, weights, strict=True))
+
+    return {
+        "th_x": weighted("x", angle),
+        "th_y": weighted("y", [arm.sign / (unit.l_y * len(units)) for unit in units]),
+        "vtx_x": weighted("x", vertex),
+    }
+
+
+def best_track_pairs(events: DataFrame, analysis: Analysis = DEFAULT) -> DataFrame:
+    """Fill each arm's near and far role with the pair of candidates that fits one proton best.
+
+    A unit's candidates are its own valid track and its ``extra_tracks``, as far as they have a
+    position. The best pair points closest to the beam axis, by ``|vtx_y|``; ties go to the smallest
+    near x, near y, far x and far y. ``n_pairs_l`` and ``n_pairs_r`` count the possible pairs, and
+    events without one in each arm are dropped.
+
+    The pairs are never listed. A shower with n candidates costs one sort of n items.
+    """
+    rows = events.withColumns(
+        {role: _candidates(analysis.topology.unit(role)) for role in MEASURING_ROLES}
+    )
+    rows = rows.where(all_of(_has_candidate(analysis.topology.unit(r)) for r in MEASURING_ROLES))
+    for arm in ARMS:
+        n_pairs = f"n_pairs{arm.suffix}"
+        rows = rows.withColumn(n_pairs, F.size(arm.near).cast("long") * F.size(arm.far))
+        for role, best in ((arm.near, _best_near), (arm.far, _best_far)):
+            chosen = F.when(F.col(n_pairs) > 1, best(arm, analysis.optics))
+            rows = rows.withColumn(role, chosen.otherwise(F.get(role, 0)))
+    return rows
+
+
+def _own_track_counts(unit: str) -> Column:
+    return valid(unit) & has_position(F.col(unit))
+
+
+def _extra_tracks(unit: str) -> Column:
+    return F.filter("extra_tracks", lambda track: (track["unit"] == unit) & has_position(track))
+
+
+def _has_candidate(unit: str) -> Column:
+    return _own_track_counts(unit) | (F.size(_extra_tracks(unit)) > 0)
+
+
+def _position(track: Column) -> Column:
+    return F.struct(*(track[plane].cast("double").alias(plane) for plane in "xy"))
+
+
+def _candidates(unit: str) -> Column:
+    own = F.when(_own_track_counts(unit), F.array(_position(F.col(unit))))
+    extra = F.transform(_extra_tracks(unit), _position)
+    return F.concat(F.coalesce(own, F.array()), F.coalesce(extra, F.array()))
+
+
+def _scored(hit: Column, difference: Column, determinant: float) -> Column:
+    return F.struct(F.abs(difference / determinant).alias("miss"), hit.alias("hit"))
+
+
+def _best_near(arm: Arm, optics: BeamOptics) -> Column:
+    """The near candidate of the best pair.
+
+    ``vtx_y`` is proportional to the difference between a term of the near hit and a term of the
+    far hit. With all candidates sorted by their term, a near one's best partner is the closest far
+    one below or above it, so one sweep in each direction finds the best pair.
+    """
+    near, far = optics.unit(arm.near), optics.unit(arm.far)
+
+    def by_term(role: str, length: float) -> Column:
+        is_near = F.lit(role == arm.near).alias("is_near")
+        return F.transform(
+            role, lambda hit: F.struct((hit["y"] * length).alias("term"), is_near, hit.alias("hit"))
+        )
+
+    def step(seen: Column, item: Column) -> Column:
+        score = _scored(item["hit"], item["term"] - seen["far_term"], determinant_y(near, far))
+        improved = seen.withField("best", F.least(seen["best"], score))
+        return F.when(item["is_near"], improved).otherwise(seen.withField("far_term", item["term"]))
+
+    nothing_seen = F.struct(F.lit(math.inf), F.lit(None)).cast(
+        "struct<far_term double, best struct<miss double, hit struct<x double, y double>>>"
+    )
+    merged = F.concat(by_term(arm.near, far.l_y), by_term(arm.far, near.l_y))
+    sweeps = [
+        F.aggregate(F.sort_array(merged, ascending), nothing_seen, step)["best"]
+        for ascending in (True, False)
+    ]
+    return F.least(*sweeps)["hit"]
+
+
+def _best_far(arm: Arm, optics: BeamOptics) -> Column:
+    """The best partner of the near hit that has been chosen."""
+    near, far = optics.unit(arm.near), optics.unit(arm.far)
+    term = F.col(arm.near)["y"] * far.l_y
+    scores = F.zip_with(
+        arm.far,
+        F.array_repeat(term, F.size(arm.far)),
+        lambda hit, other: _scored(hit, other - hit["y"] * near.l_y, determinant_y(near, far)),
+    )
+    return F.array_min(scores)["hit"]
