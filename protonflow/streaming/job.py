@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from protonflow.config import DEFAULT, Analysis
 from protonflow.functions.scalars import floor_div
+from protonflow.sources.folders import Folder
 from protonflow.sources.versioned import VersionedTable
 
 # Stored totals are partitioned into blocks of their first key; for times that is about an hour.
@@ -41,6 +44,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
         self.analysis = analysis
+        self._files = Folder(spark, folder)
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
 
     @abstractmethod
@@ -65,11 +69,15 @@ class StreamJob(ABC):
 
     def _append(self, rows: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
         """Append to a Parquet folder. The sink's own log hides the files of a failed batch."""
+        # The schema is kept apart, so that the folder can be read while it is still empty.
+        if f"{name}.json" not in self._files.names("schemas"):
+            self._files.publish_text(f"schemas/{name}.json", rows.schema.json())
         writer = self._writer(rows, name).format("parquet").partitionBy(*partition_by)
         return writer.start(f"{self.folder}/{name}")
 
     def _appended(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        schema = StructType.fromJson(json.loads(self._files.read_text(f"schemas/{name}.json")))
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
 
     def _upsert(self, totals: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Store the totals that each batch changes, rewriting only the blocks that hold them.
