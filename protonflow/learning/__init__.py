@@ -1 +1 @@
-"""Models that are trained on events or on summaries of them, with Spark's own MLlib."""
+"""Models that are trained on events or on summaries of them."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protonflow.operators.deliveries import FIRST_PASS, first_deliveries, latest
+from protonflow.operators.joins import fits_broadcast, join_lookup
 from protonflow.sources.versioned import VersionedTable
 from protonflow.workspace import checkpoint
 
@@ -42,10 +43,16 @@ class EventArchive:
         )
         both_runs = changes.select(F.explode(F.array("run_id", "stored_run")).alias("run_id"))
         touched = self.table.partitions_of(both_runs.dropna())
-        if touched:
-            unchanged = self.table.read(touched).join(changes, "event_id", "left_anti")
-            rows = unchanged.unionByName(changes, allowMissingColumns=True)
-            self.table.replace_partitions(rows.select(*stored.columns), clear=touched)
+        if not touched:
+            return
+        changed_ids = changes.select("event_id")
+        few = fits_broadcast(changed_ids)
+        unchanged = join_lookup(
+            self.table.read(touched), changed_ids, ["event_id"], "left_anti", broadcast=few
+        )
+        # Past a broadcast, the stored rows are still grouped by run and need no shuffle at all.
+        rows = unchanged.unionByName(changes.hint("rebalance", "run_id"), allowMissingColumns=True)
+        self.table.replace_partitions(rows.select(*stored.columns), touched, rebalance=not few)
 
     def events(self) -> DataFrame:
         """The archived events, whole, with the ``pass_no`` that each comes from."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from types import SimpleNamespace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +12,12 @@ from protonflow.config import BandCut
 from protonflow.functions.bands import PARAMETERS, in_band, residual
 from protonflow.functions.binning import first_true
 from protonflow.functions.kinematics import QUANTITIES, arm_difference
-from protonflow.functions.scalars import floor_div, is_finite, is_true, pick
+from protonflow.functions.scalars import all_of, floor_div, is_finite, is_true, pick
 from protonflow.operators.histograms import grid, zero_fill
 from protonflow.operators.joins import join_lookup
+from protonflow.workspace import checkpoint
+
+_CUT_FIELDS = ("qa", "qb", *PARAMETERS)
 
 
 def count_cut_sets(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -23,38 +27,62 @@ def count_cut_sets(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     every cut of its ``cut_set``. ``qa`` and ``qb`` name a quantity or ``vtx_x_diff``, the right
     arm's horizontal vertex minus the left's. Other names fail, like values that are not finite.
     """
-    quantities = {name: F.col(name) for name in QUANTITIES}
-    quantities["vtx_x_diff"] = -arm_difference("vtx_x")
-
-    def slot(name: str) -> Column:
-        return (F.array_position(F.lit(list(quantities)), F.col(name)) - 1).cast("int").alias(name)
-
-    def verdict(cut: Column) -> Column:
-        qa, qb = F.get("values", cut["qa"]), F.get("values", cut["qb"])
-        return is_true(in_band(qa, qb, cut) & is_finite(qa) & is_finite(qb) & ~F.isnan(cut["si"]))
-
-    keys = ["topology", "cut_set"]
-    entry = F.struct("cut_id", slot("qa"), slot("qb"), *PARAMETERS)
-    sets = catalogue.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("cuts"))
-    values = events.select("topology", F.array(*quantities.values()).alias("values"))
-    outcomes = (
-        join_lookup(values, sets, ["topology"])
-        .groupBy(*keys, F.transform("cuts", verdict).alias("verdicts"))
-        .agg(F.count("*").alias("n"))
-    )
-    n = F.col("n")
-    per_cut = (
-        outcomes.join(sets, keys)
-        .select("*", F.posexplode("verdicts").alias("index", "passed"))
-        .groupBy(F.col("cuts")[F.col("index")]["cut_id"].alias("cut_id"))
+    known = {name: F.col(name) for name in QUANTITIES} | {"vtx_x_diff": -arm_difference("vtx_x")}
+    n_slots, used = _catalogue_shape(catalogue, list(known))
+    sets = checkpoint(_one_row_per_set(catalogue, n_slots, used))
+
+    def verdict(slot: int) -> Column:
+        cut = SimpleNamespace(**{name: F.col(f"{name}_{slot}") for name in _CUT_FIELDS})
+        passed = in_band(F.get("values", cut.qa), F.get("values", cut.qb), cut)
+        return cut.a.isNull() | is_true(passed)
+
+    values = F.array(*(F.when(is_finite(known[name]), known[name]) for name in used))
+    rows = events.select("topology", values.cast("array<double>").alias("values"))
+    verdicts = {f"passed_{slot}": verdict(slot) for slot in range(n_slots)}
+    per_set = (
+        join_lookup(rows, sets, ["topology"])
+        .withColumns(verdicts)
+        .groupBy("set_id")
         .agg(
-            F.sum(n).alias("n_events"),
-            F.sum(F.when(F.col("passed"), n)).alias("n_pass"),
-            F.sum(F.when(F.array_min("verdicts"), n)).alias("n_pass_set"),
+            F.count("*").alias("n_events"),
+            F.array(*map(F.count_if, verdicts)).alias("n_pass"),
+            F.count_if(all_of(map(F.col, verdicts))).alias("n_pass_set"),
         )
     )
-    listed = catalogue.select("cut_id", "cut_set", "topology")
-    return listed.join(per_cut, "cut_id", "left").fillna(0)
+    return (
+        sets.join(per_set, "set_id", "left")
+        .select("*", F.posexplode("cut_ids").alias("slot", "cut_id"))
+        .withColumn("n_pass", F.get("n_pass", "slot"))
+        .select("cut_id", "cut_set", "topology", "n_events", "n_pass", "n_pass_set")
+        .fillna(0)
+    )
+
+
+def _catalogue_shape(catalogue: DataFrame, known: list[str]) -> tuple[int, list[str]]:
+    """The number of cuts in the largest set, and the known quantities that any cut reads."""
+    size = F.count("*").over(Window.partitionBy("topology", "cut_set"))
+    names = catalogue.withColumn("size", size).withColumn("name", F.explode(F.array("qa", "qb")))
+    used = F.sort_array(F.collect_set(F.when(F.col("name").isin(known), F.col("name"))))
+    return tuple(names.agg(F.coalesce(F.max("size"), F.lit(1)), used).first())
+
+
+def _one_row_per_set(catalogue: DataFrame, n_slots: int, used: list[str]) -> DataFrame:
+    """Each set's cuts side by side, as ``qa_0``, ``qb_0`` and so on; spare slots are null.
+
+    Quantities become indices into ``used``, -1 for an unknown name.
+    """
+    names = F.lit(used).cast("array<string>")
+    indexed = catalogue.withColumns(
+        {side: (F.array_position(names, F.col(side)) - 1).cast("int") for side in ("qa", "qb")}
+        # Spark orders NaN above all numbers, so a NaN width would let everything pass.
+        | {"si": F.nanvl("si", F.lit(None))}
+    )
+    sets = indexed.groupBy("topology", "cut_set").agg(
+        F.min("cut_id").alias("set_id"),
+        F.collect_list(F.struct("cut_id", *_CUT_FIELDS)).alias("cuts"),
+    )
+    slots = {f"{f}_{slot}": F.get("cuts", slot)[f] for slot in range(n_slots) for f in _CUT_FIELDS}
+    return sets.withColumns({"cut_ids": F.col("cuts.cut_id"), **slots}).drop("cuts")
 
 
 def scan_widths(events: DataFrame, cuts: Sequence[BandCut], widths: Sequence[float]) -> DataFrame:

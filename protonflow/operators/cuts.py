@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from protonflow.config import DEFAULT_CUTS, BandCut
 from protonflow.functions.bands import cut_struct, passes, passes_all
 from protonflow.functions.scalars import is_true
+from protonflow.operators.reshape import keep_computed
 
 
 def with_cut_structs(events: DataFrame, cuts: Sequence[BandCut] = DEFAULT_CUTS) -> DataFrame:
@@ -24,7 +25,7 @@ def with_cut_flags(events: DataFrame, cuts: Sequence[BandCut] = DEFAULT_CUTS) ->
 
 def keep_passing(events: DataFrame, cuts: Sequence[BandCut] = DEFAULT_CUTS) -> DataFrame:
     """Keep the rows that pass every cut."""
-    return events.where(passes_all(cuts))
+    return keep_computed(events, passes_all(cuts))
 
 
 def time_flags(flagged: DataFrame, cuts: Sequence[BandCut] = DEFAULT_CUTS) -> DataFrame:

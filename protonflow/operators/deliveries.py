@@ -6,8 +6,10 @@ with a great many copies costs no more to shuffle than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,24 @@ def first_deliveries_where(
     return kept.where(F.isnotnull("row")).select("event_id", "row.*")
 
 
+def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose keys have already occurred in the same Arrow batch of the same task.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so all copies of one event would land in one
+    task. This step has no state, and leaves one copy in several thousand.
+    """
+    keys = list(keys)
+
+    # Defined in here so that it travels to the executors whole and needs no package there.
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table({**{k: batch[k] for k in keys}, "_row": np.arange(batch.num_rows)})
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def latest(rows: DataFrame, by: Sequence[str], version: Column | str) -> DataFrame:
     """One row per group, whole: the one with the highest version."""
     kept = rows.groupBy(*by).agg(F.max_by(_rest(rows, by), version).alias("row"))

@@ -8,19 +8,21 @@ input and return a result that no longer depends on it. Group keys must not be n
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from protonflow.functions.scalars import any_of, clamp, is_true, square, sum_of
+from protonflow.functions.scalars import any_of, clamp, is_true, records, square, sum_of
 from protonflow.operators.joins import fits_broadcast, join_lookup
 from protonflow.workspace import cached, checkpoint
 
 MIN_ROWS = 10
 _LINE = ("intercept", "slope", "rms")
+_MIXTURE_FIELDS = "parts array<struct<weight double, center double, width double>>"
 _BISECTIONS = 64
+_PASSES_PER_CHECKPOINT = 4
 
 
 def principal_axis(rows: DataFrame, by: Sequence[str], qa: str, qb: str) -> DataFrame:
@@ -75,14 +77,17 @@ def clip_outliers(
     least, most = F.min(kept), F.max(kept)
     # The kept values are a range of the sorted ones, so its two ends tell whether they changed.
     unchanged = is_true((least == F.first("least")) & (most == F.first("most")))
+    enough = F.count(kept) >= MIN_ROWS
+    # A plain mean of many nearly equal values could miss them by more than their tiny width.
+    mean = clamp(F.first(center) + F.avg(kept - center), least, most)
+    # A group with too few values keeps its band, so that further iterations change nothing.
     estimates = [
         F.count(kept).alias("n_kept"),
-        # Without the clamp, the mean of equal values could miss them by more than their width of 0.
-        clamp(F.avg(kept), least, most).alias("center"),
-        F.stddev_pop(kept).alias("width"),
+        F.when(enough, mean).otherwise(F.first(center)).alias("center"),
+        F.when(enough, F.stddev_pop(kept)).otherwise(F.first(width)).alias("width"),
         least.alias("least"),
         most.alias("most"),
-        (unchanged | (F.count(kept) < MIN_ROWS)).alias("done"),
+        (unchanged | ~enough).alias("done"),
     ]
 
     with cached(values.select(*by, value)) as rows:
@@ -91,12 +96,14 @@ def clip_outliers(
         start |= {"least": unknown, "most": unknown, "done": F.lit(False)}
         state = checkpoint(rows.select(*by).distinct().withColumns(start))
         broadcast = fits_broadcast(state)
-        for _ in range(iterations):
+        for finished in range(0, iterations, _PASSES_PER_CHECKPOINT):
             active = state.where("not done")
             if active.isEmpty():
                 break
-            step = join_lookup(rows, active, by, broadcast=broadcast).groupBy(*by).agg(*estimates)
-            state = checkpoint(step.unionByName(state.where("done")).hint("rebalance"))
+            for _ in range(min(_PASSES_PER_CHECKPOINT, iterations - finished)):
+                banded = join_lookup(rows, active, by, broadcast=broadcast)
+                active = banded.groupBy(*by).agg(*estimates)
+            state = checkpoint(active.unionByName(state.where("done")))
 
     fitted = [F.when(n_kept >= MIN_ROWS, F.col(name)).alias(name) for name in ("center", "width")]
     return state.select(*by, n_kept, *fitted)
@@ -132,9 +139,10 @@ def fit_lines(
             left = join_lookup(rows, lines.drop("n_hits"), by, broadcast=broadcast)
             left = left.where(~is_true(any_of(map(is_outlier, fits))))
             offsets = left.withColumn("offset", residual(fits[-1]))
-            lines = checkpoint(_fit_line(offsets, by, f"fit{number}", fits))
+            lines = _fit_line(offsets, by, f"fit{number}", fits)
             fits.append(f"fit{number}")
-    return lines.select(*by, "n_hits", *(F.col(f"{fits[-1]}_{n}").alias(n) for n in _LINE))
+        last = [F.col(f"{fits[-1]}_{part}").alias(part) for part in _LINE]
+        return checkpoint(lines.select(*by, "n_hits", *last))
 
 
 def _fit_line(points: DataFrame, by: Sequence[str], name: str, earlier: Sequence[str]) -> DataFrame:
@@ -214,32 +222,36 @@ def fit_mixture(
         if n_rows < MIN_ROWS:
             return n_rows, {}
         mixture = list(start.values())
+        expect = _expectation_step(len(mixture))
         for _ in range(iterations):
-            mixture = [
-                _maximise(component, sums, n_rows, min_width)
-                for component, sums in zip(mixture, _expect(rows, mixture), strict=True)
-            ]
+            # Read from a column instead of literals, the parameters leave the generated code the
+            # same in every pass, so it is compiled only once.
+            constants = records([{"parts": [part._asdict() for part in mixture]}], _MIXTURE_FIELDS)
+            sums = expect(rows.select("value", F.inline(constants)))
+            mixture = [_maximise(*pair, n_rows, min_width) for pair in zip(mixture, sums)]
     return n_rows, dict(zip(start, mixture, strict=True))
 
 
-def _expect(rows: DataFrame, mixture: Sequence[Gaussian]) -> Sequence[Sequence[float]]:
+def _expectation_step(n_parts: int) -> Callable[[DataFrame], Row]:
     """For each component, the share-weighted sums of 1, z and z^2, with z in units of its width."""
-    pulls = [(F.col("value") - part.center) / part.width for part in mixture]
-    logs = [
-        (math.log(part.weight / part.width) if part.weight else -math.inf) - square(z) * 0.5
-        for part, z in zip(mixture, pulls, strict=True)
-    ]
+    pulls, logs = {}, {}
+    for k in range(n_parts):
+        part = F.get("parts", k)
+        pulls[f"z{k}"] = (F.col("value") - part["center"]) / part["width"]
+        logs[f"log{k}"] = F.log(part["weight"] / part["width"]) - square(f"z{k}") * 0.5
     # Densities relative to the largest cannot all underflow, however far out a value lies.
     largest = F.greatest(*logs, F.lit(-math.inf))
-    densities = [F.exp(log - largest) for log in logs]
-    total = sum_of(densities)
-    shares = [density / total for density in densities]
-    return rows.agg(
-        *(
-            F.array(F.sum(share), F.sum(share * z), F.sum(share * square(z)))
-            for share, z in zip(shares, pulls, strict=True)
-        )
-    ).first()
+    densities = {f"exp_{log}": F.zeroifnull(F.exp(F.col(log) - largest)) for log in logs}
+    total = sum_of(map(F.col, densities))
+    sums = [
+        F.array(*(F.sum(F.col(density) / total * term) for term in (1.0, F.col(z), square(z))))
+        for density, z in zip(densities, pulls, strict=True)
+    ]
+
+    def expect(rows: DataFrame) -> Row:
+        return rows.withColumns(pulls).withColumns(logs).withColumns(densities).agg(*sums).first()
+
+    return expect
 
 
 def _maximise(old: Gaussian, sums: Sequence[float], n_rows: int, min_width: float) -> Gaussian:

@@ -8,35 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from protonflow.functions.bitsets import lowest_bit, word_mask, word_start
+from protonflow.workspace import checkpoint
+
 # Three nested levels of blocks cover 63 bits, and a block holds at most 2^21 items of the level
 # below. That bounds every window partition, whatever the size of a group.
 _BLOCK_SHIFTS = (21, 42, 63)
-_WORD_BITS = 64
-
-
-def stretches(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Cover each group's distinct values with disjoint spans ``first`` to ``last``, without holes.
-
-    Values are packed into 64-bit masks before the shuffle, which shrinks a dense counter 64-fold
-    and removes repeats. Spans end at the borders of the masks.
-    """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col(value) % _WORD_BITS)
-    base = F.col(value) - F.col(value) % _WORD_BITS
-    words = rows.groupBy(*by, base.alias("base")).agg(F.bit_or(bit).alias("mask"))
-    mask = F.col("mask")
-
-    def values_without(neighbour: Column) -> Column:
-        edges = mask.bitwiseAND(F.bitwise_not(neighbour))
-        bits = F.filter(
-            F.sequence(F.lit(0), F.lit(_WORD_BITS - 1)), lambda i: F.bit_get(edges, i) == 1
-        )
-        return F.transform(bits, lambda i: F.col("base") + i)
-
-    ends = F.arrays_zip(
-        values_without(F.shiftleft(mask, 1)).alias("first"),
-        values_without(F.shiftrightunsigned(mask, 1)).alias("last"),
-    )
-    return words.select(*by, F.inline(ends))
 
 
 def neighbours(spans: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -51,9 +28,7 @@ def neighbours(spans: DataFrame, by: Sequence[str]) -> DataFrame:
         blocks = spans.withColumn("block", F.shiftright("first", shift))
         previous = F.lag("last").over(Window.partitionBy(*by, "block").orderBy("first"))
         levels.append(blocks.select(*by, previous.alias("previous"), F.col("first").alias("next")))
-        spans = blocks.groupBy(*by, "block").agg(
-            F.min("first").alias("first"), F.max("last").alias("last")
-        )
+        spans = blocks.groupBy(*by, "block").agg(*_span("first", "last"))
     return reduce(DataFrame.union, levels).where(F.isnotnull("previous"))
 
 
@@ -63,12 +38,26 @@ def missing_ranges(rows: DataFrame, by: Sequence[str], counter: str) -> DataFram
     Null and negative values are ignored. The result has the group's keys, ``first_missing``,
     ``last_missing`` and ``n_missing``.
     """
-    present = stretches(rows.where(F.col(counter) >= 0), by, counter)
-    starts = present.groupBy(*by).agg(F.lit(-1).alias("previous"), F.min("first").alias("next"))
+    start, mask, bit = F.col("start"), F.col("mask"), F.col("bit")
+    words = checkpoint(
+        rows.where(F.col(counter) >= 0)
+        .groupBy(*by, word_start(counter).alias("start"))
+        .agg(word_mask(counter).alias("mask"), *_span(counter, counter))
+    )
+    before_first = words.groupBy(*by).agg(F.lit(-1).alias("previous"), F.min("first").alias("next"))
+    above = F.call_function("shiftrightunsigned", mask, bit + 1)
+    within_words = (
+        words.where(F.bit_count(mask) <= F.col("last") - F.col("first"))
+        .withColumn("bit", F.explode(F.sequence(F.col("first") - start, F.col("last") - start - 1)))
+        .where((F.bit_get(mask, bit) == 1) & (F.bit_get(mask, bit + 1) == 0))
+        .withColumns({"previous": start + bit, "next": start + bit + 1 + lowest_bit(above)})
+        .select(*by, "previous", "next")
+    )
     first, last = F.col("previous") + 1, F.col("next") - 1
     return (
-        neighbours(present, by)
-        .unionByName(starts)
+        neighbours(words, by)
+        .union(before_first)
+        .union(within_words)
         .where(first <= last)
         .select(
             *by,
@@ -90,3 +79,7 @@ def number_periods(
     reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = spans.withColumn("period", F.col(first) > F.try_add(reached, F.lit(max_gap)))
     return opens.withColumn("period", F.count_if("period").over(in_order))
+
+
+def _span(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first"), F.max(last).alias("last")]

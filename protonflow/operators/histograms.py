@@ -59,8 +59,9 @@ def fill_book(rows: DataFrame, book: Book, counts: Counts = ENTRIES) -> DataFram
     """
     values = F.array(*(as_column(quantity).cast("double") for quantity, _ in book.values()))
     conditions = {name: test for name, test in counts.items() if test is not None}
-    entries = rows.select(values.alias("_values"), *(c.alias(n) for n, c in conditions.items()))
-    entries = entries.select(F.posexplode("_values").alias("_page", "_value"), *conditions)
+    entries = rows.withColumns(conditions).select(
+        F.posexplode(values).alias("_page", "_value"), *conditions
+    )
     page = _pages(book)[F.col("_page")]
     filled = histogram(
         entries.withColumn("_axis", page),

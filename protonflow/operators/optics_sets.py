@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from protonflow.config import MEASURING_ROLES, BeamOptics
 from protonflow.functions.scalars import records
-from protonflow.operators.reconstruction import reconstruct_complete
+from protonflow.operators.reconstruction import reconstruct
 
 SETS_PER_PASS = 64
 UNIT_OPTICS_TYPE = "struct<v_x double, l_x double, v_y double, l_y double>"
@@ -42,11 +42,11 @@ def _optics_or_none(row: Row) -> BeamOptics | None:
 
 
 def reconstruct_under(events: DataFrame, optics: Iterable[BeamOptics]) -> DataFrame:
-    """Reconstruct each complete event once per set of optics, held in ``optics_no`` and ``optics``.
+    """Reconstruct each event once per set of optics, held in ``optics_no`` and ``optics``.
 
     The sets are constants of the plan, so the copies exist only inside the task that reads the
     event. Aggregate them before any shuffle.
     """
     fields = ", ".join(["p double", *(f"{r.lower()} {UNIT_OPTICS_TYPE}" for r in MEASURING_ROLES)])
     sets = F.posexplode(records(map(asdict, optics), fields)).alias("optics_no", "optics")
-    return reconstruct_complete(events.select(*MEASURING_ROLES, sets), F.col("optics"))
+    return reconstruct(events.select(*MEASURING_ROLES, sets), F.col("optics"))

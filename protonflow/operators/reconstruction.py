@@ -18,6 +18,7 @@ from protonflow.functions.kinematics import (
     polar_angles,
 )
 from protonflow.functions.tracks import has_coordinates
+from protonflow.operators.reshape import keep_computed
 
 
 def reconstruct(events: DataFrame, optics: BeamOptics | Column = DEFAULT_OPTICS) -> DataFrame:
@@ -28,22 +29,10 @@ def reconstruct(events: DataFrame, optics: BeamOptics | Column = DEFAULT_OPTICS)
     return _combine_arms(marked.withColumns(arms), optics).drop("_complete")
 
 
-def reconstruct_complete(
-    events: DataFrame, optics: BeamOptics | Column = DEFAULT_OPTICS
-) -> DataFrame:
-    """Reconstruct the events that have all eight coordinates, and drop the others.
-
-    Use this ahead of a filter on the quantities. Spark copies a column's expression into each
-    test on it, and with the null guard of ``reconstruct`` in every copy the generated code grows
-    beyond what the JVM compiles.
-    """
-    return _combine_arms(events.where(has_coordinates()).withColumns(_single_arms(optics)), optics)
-
-
 def reconstruct_finite(events: DataFrame, optics: BeamOptics = DEFAULT_OPTICS) -> DataFrame:
     """Reconstruct, and keep the events whose quantities are all finite."""
     reconstructed = _combine_arms(events.withColumns(_single_arms(optics)), optics)
-    return reconstructed.where(finite_kinematics())
+    return keep_computed(reconstructed, finite_kinematics())
 
 
 def nest_kinematics(events: DataFrame) -> DataFrame:

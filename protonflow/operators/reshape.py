@@ -1,4 +1,4 @@
-"""Turning one row into several."""
+"""Turning one row into several, or into none."""
 
 from __future__ import annotations
 
@@ -10,6 +10,17 @@ from pyspark.sql import functions as F
 _CHUNK = 4096
 
 
+def keep_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like ``where``, for a condition on computed columns: it is tested after they are computed.
+
+    Spark moves a ``where`` below the projections, and copies a column's whole expression into every
+    place that uses it. For a few cuts on the kinematics that means computing each angle many times,
+    in more code than the JVM will compile. Exploding a list of one item or none is never moved.
+    """
+    once_or_never = F.explode(F.when(condition, F.lit([True])))
+    return rows.select("*", once_or_never.alias("_kept")).drop("_kept")
+
+
 def stack(
     rows: DataFrame,
     keep: Sequence[Column | str],

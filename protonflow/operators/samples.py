@@ -14,11 +14,7 @@ from protonflow.functions.kinematics import QUANTITIES, nested_kinematics
 from protonflow.functions.scalars import is_true
 from protonflow.functions.tracks import seen_in_both_arms
 from protonflow.operators.cuts import keep_passing, with_cut_flags, with_cut_structs
-from protonflow.operators.reconstruction import (
-    reconstruct,
-    reconstruct_complete,
-    reconstruct_finite,
-)
+from protonflow.operators.reconstruction import reconstruct, reconstruct_finite
 from protonflow.operators.selection import assign_roles, distill, two_arm_events
 
 
@@ -51,8 +47,7 @@ def finite_events(events: DataFrame, analysis: Analysis = DEFAULT) -> DataFrame:
 
 def selected_events(events: DataFrame, analysis: Analysis = DEFAULT) -> DataFrame:
     """The distilled events that pass every cut. A quantity that no cut reads may be NaN."""
-    complete = reconstruct_complete(distill(events, analysis), analysis.optics)
-    return keep_passing(complete, analysis.cuts)
+    return keep_passing(reconstruct(distill(events, analysis), analysis.optics), analysis.cuts)
 
 
 def elastic_events(events: DataFrame, analysis: Analysis = DEFAULT) -> DataFrame:

@@ -29,10 +29,10 @@ def covariance_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     One pass gives the whole matrix. Values that are not defined are null.
     """
-    entries = rows.select(*columns, F.posexplode(F.array(*columns)).alias("a", "value"))
-    lines = entries.groupBy("a").agg(
+    entries = rows.select(*columns, F.posexplode(F.array(*columns)).alias("_a", "_value"))
+    lines = entries.groupBy(F.col("_a").alias("a")).agg(
         F.count("*").alias("n_events"),
-        F.array(*(F.covar_samp("value", name) for name in columns)).alias("line"),
+        F.array(*(F.covar_samp("_value", name) for name in columns)).alias("line"),
     )
     matrix = lines.agg(
         F.coalesce(F.max("n_events"), F.lit(0)).alias("n_events"),

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from protonflow.config import UNITS
-from protonflow.functions.scalars import any_of
-from protonflow.functions.tracks import has_position, valid
+from protonflow.functions.bitsets import word_mask, word_start
+from protonflow.functions.tracks import has_position
 from protonflow.operators.joins import join_lookup
 from protonflow.sources.schemas import analysis_fields, require_schema, struct_of
 
@@ -18,26 +18,31 @@ def with_faults(events: DataFrame, runs: DataFrame) -> DataFrame:
     required = struct_of(event_id=LongType(), run_id=LongType(), **analysis_fields(UNITS))
     require_schema(events, required)
     second, start, end = F.col("event_info_.timestamp"), F.col("_start"), F.col("_end")
+    # Spelled out for twelve tracks, these tests would be too long for the JVM to compile.
+    tracks = F.array(*UNITS)
     faults = {
         "no_time": second.isNull(),
         "unknown_run": start.isNull(),
         "time_outside_run": (second < start) | (second >= end),
-        "null_validity": any_of(valid(unit).isNull() for unit in UNITS),
-        "bad_coordinate": any_of(valid(unit) & ~has_position(F.col(unit)) for unit in UNITS),
+        "null_validity": F.exists(tracks, lambda track: track["valid"].isNull()),
+        "bad_coordinate": F.exists(tracks, lambda track: track["valid"] & ~has_position(track)),
     }
     spans = runs.select("run_id", F.col("start_s").alias("_start"), F.col("end_s").alias("_end"))
     found = F.array(*(F.when(test, name) for name, test in faults.items()))
     return (
         join_lookup(events, spans, ["run_id"], "left")
-        .withColumn("faults", F.array_except(found, F.array(F.lit(None))))
+        .withColumn("faults", F.array_compact(found))
         .drop("_start", "_end")
     )
 
 
 def reconcile(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """One row per file in either table, with what it declares, what arrived and a ``status``."""
-    arrived = events.groupBy("file_id").agg(
-        F.count("*").alias("n_rows"), F.count_distinct("event_id").alias("n_events")
+    arrived = (
+        events.groupBy("file_id", word_start("event_id"))
+        .agg(F.count("*").alias("n_rows"), word_mask("event_id").alias("ids"))
+        .groupBy("file_id")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum(F.bit_count("ids")).alias("n_events"))
     )
     listed = catalogue.select("file_id", "n_declared", F.lit(True).alias("listed"))
     files = listed.join(arrived, "file_id", "full").fillna(0, ["n_rows", "n_events"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from protonflow.config import BUNCHES_PER_ORBIT, DEFAULT, TRIGGER_INPUTS, UNITS, Analysis
 from protonflow.functions.bands import passes
+from protonflow.functions.bitsets import highest_bit
 from protonflow.functions.scalars import any_of
 from protonflow.functions.tracks import valid
 from protonflow.operators.conditions import MONITORS, with_beam_position
@@ -73,11 +74,9 @@ def event_spacing(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("last", F.col("first"))
     )
     gap = F.col("next") - F.col("previous")
-    # Counting binary digits is exact where a floating-point logarithm is not.
-    gap_class = F.length(F.bin(gap)) - 1
     return (
         neighbours(crossings, ["run_id"])
-        .groupBy("run_id", gap_class.alias("gap_class"))
+        .groupBy("run_id", highest_bit(gap).alias("gap_class"))
         .agg(F.count("*").alias("n_gaps"), F.sum(gap).alias("total_gap"))
     )
 

@@ -73,7 +73,8 @@ TUNE_CUTS = f"""{WITH},
         SELECT DISTINCT 0, run_id, cut_no, 0::BIGINT, 0e0, si FROM residuals
         UNION ALL
         SELECT step + 1, run_id, cut_no, count(kept),
-            if(count(kept) >= 10, if(min(kept) = max(kept), min(kept), avg(kept)), NULL),
+            CASE WHEN count(kept) < 10 THEN NULL WHEN min(kept) = max(kept) THEN min(kept)
+                ELSE min(center) + avg(kept - center) END,
             if(count(kept) >= 10, stddev_pop(kept), NULL)
         FROM (SELECT *, if(abs(d - center) <= 3 * width, d, NULL) AS kept
             FROM clipped JOIN residuals USING (run_id, cut_no)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protonflow.config import DEFAULT, T_AXIS, Analysis
+from protonflow.functions.bitsets import word_mask, word_start
 from protonflow.functions.kinematics import finite_kinematics
 from protonflow.operators.deliveries import delivery_order
 from protonflow.operators.histograms import count_columns
@@ -25,8 +26,8 @@ SKETCH_BITS = 14
 def run_summary(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT) -> DataFrame:
     """Give yields, time span and mean momentum transfer per run, per dataset and overall.
 
-    Distinct events do not add up over runs. They are counted by the set of runs that they occur in,
-    which takes one shuffle of the ids and then serves all three scopes.
+    Distinct events do not add up over runs, so each run's ids are packed into bit masks, and the
+    wider scopes unite those masks. The counts are exact.
     """
     events = read_events(spark, data_dir)
     datasets = read_table(spark, data_dir, "daq_runs").select("run_id", "dataset")
@@ -41,17 +42,17 @@ def run_summary(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFA
         F.sum(t).alias("sum_t"),
         F.count(t).alias("n_t"),
     )
-    per_run_set = (
-        events.groupBy("event_id")
-        .agg(F.sort_array(F.collect_set("run_id")).alias("runs"))
-        .groupBy("runs")
-        .agg(F.count("*").alias("n_events"))
-        .withColumn("run_id", F.explode("runs"))
+    words = events.groupBy("run_id", word_start("event_id").alias("word"))
+    ids = words.agg(word_mask("event_id").alias("mask"))
+    distinct = (
+        _in_every_scope(ids, datasets)
+        .groupBy("scope", "dataset", "run_id", "word")
+        .agg(F.bit_count(F.bit_or("mask")).alias("n_events"))
     )
     always_there = spark.sql("SELECT 'all' AS scope")
     return (
         _in_every_scope(per_run, datasets)
-        .unionByName(_in_every_scope(per_run_set, datasets).distinct(), allowMissingColumns=True)
+        .unionByName(distinct, allowMissingColumns=True)
         .unionByName(always_there, allowMissingColumns=True)
         .groupBy("scope", "dataset", "run_id")
         .agg(

@@ -71,7 +71,7 @@ def with_results(
         coalesce(cut1 AND cut2 AND cut7, false) AS all_cuts
         FROM (SELECT *,
             sqrt(th_x * th_x + th_y * th_y) AS th, atan2(th_y + 0e0, th_x + 0e0) AS phi,
-            pow({p} * th_x, 2) AS t_x, pow({p} * th_y, 2) AS t_y, t_x + t_y AS t
+            ({p} * th_x) * ({p} * th_x) AS t_x, ({p} * th_y) * ({p} * th_y) AS t_y, t_x + t_y AS t
             FROM (SELECT *, {each("({0}_l + {0}_r) / 2 AS {0}", VALUES[8:12])}
                 FROM (SELECT *, {complete} AS complete, {", ".join(single_arm)} FROM {source})))"""
 

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from protonflow.session import temporary_settings
+
 FORMAT_OPTIONS = {"parquet": {}, "orc": {}, "json": {}, "csv": {"header": "true"}}
 EVENT_TABLE = "ntuple_events"
 
+# With a file open for each of a few partitions, a task need not sort its rows to write them.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
@@ -43,9 +48,10 @@ def save(
 
     Whatever follows then costs a read of the result, not another pass over the input.
     """
-    options = _options(fmt)
-    rows.write.save(path, format=fmt, mode="errorifexists", partitionBy=partition_by, **options)
-    stored = rows.sparkSession.read.load(path, format=fmt, schema=rows.schema, **options)
+    spark, options = rows.sparkSession, _options(fmt)
+    with temporary_settings(spark, UNSORTED_WRITES):
+        rows.write.save(path, format=fmt, mode="errorifexists", partitionBy=partition_by, **options)
+    stored = spark.read.load(path, format=fmt, schema=rows.schema, **options)
     return stored.select(*rows.columns) if partition_by else stored
 
 

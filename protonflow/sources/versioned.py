@@ -72,13 +72,21 @@ class VersionedTable:
         self.replace_partitions(rows, clear=self._state["partitions"])
 
     def replace_partitions(
-        self, rows: DataFrame, clear: Iterable[str] = (), tag: int | str | None = None
+        self,
+        rows: DataFrame,
+        clear: Iterable[str] = (),
+        tag: int | str | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Replace the partitions that occur in ``rows``, and empty the others in ``clear``."""
+        """Replace the partitions that occur in ``rows``, and empty the others in ``clear``.
+
+        Rebalancing gives each partition few files, and splits a large one over many tasks. Rows
+        that are already grouped by partition can do without that shuffle.
+        """
+        if rebalance:
+            rows = rows.hint("rebalance", self._column)
         write = f"write=w{uuid.uuid4().hex}"
-        # Rebalancing gives each partition few files, and splits a large one over many tasks.
-        writer = rows.hint("rebalance", self._column).write.partitionBy(self._column)
-        writer.parquet(f"{self._folder.path}/data/{write}")
+        rows.write.partitionBy(self._column).parquet(f"{self._folder.path}/data/{write}")
         written = {
             unquote(name.partition("=")[2]): f"{write}/{name}"
             for name in self._folder.names(f"data/{write}")

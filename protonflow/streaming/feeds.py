@@ -9,7 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from protonflow.functions.bands import passes_all
 from protonflow.functions.kinematics import finite_kinematics
 from protonflow.functions.scalars import is_true
+from protonflow.operators.deliveries import thin_repeats
 from protonflow.operators.reconstruction import nest_kinematics, reconstruct
+from protonflow.operators.reshape import keep_computed
 from protonflow.operators.samples import marked_events
 from protonflow.operators.selection import distill
 from protonflow.streaming.job import StreamJob
@@ -24,10 +26,10 @@ class SelectionFeed(StreamJob):
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         pairs = reconstruct(distill(events, self.analysis), self.analysis.optics)
-        destinations = F.when(~is_true(finite_kinematics()), F.lit(["quarantine"])).when(
-            passes_all(self.analysis.cuts), F.lit(["selected"])
+        usable = is_true(finite_kinematics())
+        routed = keep_computed(pairs, ~usable | passes_all(self.analysis.cuts)).withColumn(
+            "destination", F.when(usable, "selected").otherwise("quarantine")
         )
-        routed = pairs.withColumn("destination", F.explode(destinations))
         return [self._append(nest_kinematics(routed), "events", "destination")]
 
     def result(self) -> DataFrame:
@@ -43,7 +45,8 @@ class UniqueEventFeed(StreamJob):
     KEYS = ("event_id", "run_id", "timestamp")
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        unique = distill(events, self.analysis).dropDuplicates(list(self.KEYS))
+        thinned = thin_repeats(distill(events, self.analysis), self.KEYS)
+        unique = thinned.dropDuplicates(list(self.KEYS))
         with self._state_on_disk():
             return [self._append(unique, "events")]
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
+import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,17 +14,26 @@ from pyspark.sql.types import StructType
 
 from protonflow.config import DEFAULT, Analysis
 from protonflow.functions.scalars import floor_div
+from protonflow.session import temporary_settings
+from protonflow.sources.files import UNSORTED_WRITES
 from protonflow.sources.folders import Folder
 from protonflow.sources.versioned import VersionedTable
 
 # Stored totals are partitioned into blocks of their first key; for times that is about an hour.
 KEYS_PER_BLOCK = 4096
 
+# Tasks hand on a few sums each, so one state partition can serve many cores.
+CORES_PER_TOTALS_PARTITION = 8
+
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store per partition for both sides of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -73,7 +83,8 @@ class StreamJob(ABC):
         if f"{name}.json" not in self._files.names("schemas"):
             self._files.publish_text(f"schemas/{name}.json", rows.schema.json())
         writer = self._writer(rows, name).format("parquet").partitionBy(*partition_by)
-        return writer.start(f"{self.folder}/{name}")
+        with temporary_settings(self.spark, UNSORTED_WRITES):
+            return writer.start(f"{self.folder}/{name}")
 
     def _appended(self, name: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._files.read_text(f"schemas/{name}.json")))
@@ -87,7 +98,9 @@ class StreamJob(ABC):
         table = self._totals_table()
         blocks = totals.withColumn("block", floor_div(keys[0], KEYS_PER_BLOCK))
         writer = self._writer(blocks, "totals").outputMode("update")
-        return writer.foreachBatch(lambda changed, _: table.upsert(changed, keys)).start()
+        tasks = math.ceil(self.spark.sparkContext.defaultParallelism / CORES_PER_TOTALS_PARTITION)
+        with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(tasks)}):
+            return writer.foreachBatch(lambda changed, _: table.upsert(changed, keys)).start()
 
     def _upserted(self) -> DataFrame:
         return self._totals_table().read().drop("block")
@@ -99,14 +112,6 @@ class StreamJob(ABC):
         progress = f"{self.folder}/progress/{name}"
         return rows.writeStream.option("checkpointLocation", progress).trigger(**self._trigger)
 
-    @contextmanager
-    def _state_on_disk(self) -> Iterator[None]:
-        """Start queries with their state in RocksDB, unless the session has made its own choice."""
-        unset = [name for name in _DISK_STATE if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, _DISK_STATE[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                self.spark.conf.unset(name)
+    def _state_on_disk(self) -> AbstractContextManager[None]:
+        """Queries started in this block keep their state in RocksDB, so it can outgrow memory."""
+        return temporary_settings(self.spark, _DISK_STATE)
