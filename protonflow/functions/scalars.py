@@ -45,6 +45,11 @@ def square(value: Column | str) -> Column:
     return F.pow(value, 2.0)
 
 
+def root_of_variance(variance: Column) -> Column:
+    """The square root of a variance that floating point may have left just below zero."""
+    return F.sqrt(F.when(variance < 0, 0.0).otherwise(variance))
+
+
 def floor_to(value: Column | str, step: int) -> Column:
     """The largest multiple of ``step`` that is not above an integer, also for negative ones."""
     return as_column(value) - F.pmod(value, F.lit(step))

@@ -6,8 +6,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from protonflow.config import ARMS, MEASURING_ROLES, ROLES
+from protonflow.config import ARMS, MEASURING_ROLES, ROLES, UNITS
 from protonflow.functions.scalars import all_of, is_finite, is_true, sum_of
 
 MAJORITY = 2
@@ -45,6 +46,22 @@ def seen_in_both_arms(tracks: Sequence[str] = ROLES) -> Column:
     return measured & all_of(valid(column[arm.inner]).isNotNull() for arm in ARMS)
 
 
+def all_tracks(schema: StructType) -> Column:
+    """The tracks of all units as one array, in the order of ``UNITS``.
+
+    Tracks with further fields are narrowed first, so that those fields are never read.
+    """
+    fields = ["valid", "x", "y"]
+    return F.array(
+        *(
+            F.col(unit)
+            if schema[unit].dataType.names == fields
+            else F.struct(*(f"{unit}.{field}" for field in fields))
+            for unit in UNITS
+        )
+    )
+
+
 def has_position(track: Column) -> Column:
     """Whether both coordinates are finite numbers; never null."""
     return is_true(is_finite(track["x"]) & is_finite(track["y"]))

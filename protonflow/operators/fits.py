@@ -1,28 +1,17 @@
-"""Fits over any number of events.
-
-Each pass reduces the events to a few sums per group inside the tasks that hold them, so events are
-never shuffled and the size of a group does not matter. Fits of several passes cache their narrow
-input and return a result that no longer depends on it. Group keys must not be null.
-"""
+"""Fits that need one pass: each task reduces its events to a few sums per group."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from protonflow.functions.scalars import any_of, clamp, is_true, records, square, sum_of
-from protonflow.operators.joins import fits_broadcast, join_lookup
-from protonflow.workspace import cached, checkpoint
+from protonflow.functions.scalars import clamp, root_of_variance, square
 
+# No width is estimated from fewer rows than this.
 MIN_ROWS = 10
-_LINE = ("intercept", "slope", "rms")
-_MIXTURE_FIELDS = "parts array<struct<weight double, center double, width double>>"
 _BISECTIONS = 64
-_PASSES_PER_CHECKPOINT = 4
 
 
 def principal_axis(rows: DataFrame, by: Sequence[str], qa: str, qb: str) -> DataFrame:
@@ -54,117 +43,7 @@ def principal_axis(rows: DataFrame, by: Sequence[str], qa: str, qb: str) -> Data
         moments.withColumns(direction)
         .withColumns({"a": a / length, "b": b / length})
         .withColumn("c", -(a * F.col("mean_a") + b * F.col("mean_b")))
-        .select(*by, "n_events", "a", "b", "c", _root(variance).alias("si"))
-    )
-
-
-def clip_outliers(
-    values: DataFrame,
-    by: Sequence[str],
-    start_width: Column,
-    n_sigma: float = 3.0,
-    iterations: int = 20,
-) -> DataFrame:
-    """Each group's ``center`` and ``width`` of ``value``, by sigma clipping from a centre of 0.
-
-    Every iteration keeps, of all the group's values, those within ``n_sigma`` widths of the centre,
-    and takes their mean and population standard deviation. ``n_kept`` counts those of the last one.
-    A group that keeps fewer than ``MIN_ROWS`` stops there, with a null centre and width.
-    ``start_width`` is an expression over the keys.
-    """
-    value, center, width, n_kept = map(F.col, ("value", "center", "width", "n_kept"))
-    kept = F.when(F.abs(value - center) <= width * n_sigma, value)
-    least, most = F.min(kept), F.max(kept)
-    # The kept values are a range of the sorted ones, so its two ends tell whether they changed.
-    unchanged = is_true((least == F.first("least")) & (most == F.first("most")))
-    enough = F.count(kept) >= MIN_ROWS
-    # A plain mean of many nearly equal values could miss them by more than their tiny width.
-    mean = clamp(F.first(center) + F.avg(kept - center), least, most)
-    # A group with too few values keeps its band, so that further iterations change nothing.
-    estimates = [
-        F.count(kept).alias("n_kept"),
-        F.when(enough, mean).otherwise(F.first(center)).alias("center"),
-        F.when(enough, F.stddev_pop(kept)).otherwise(F.first(width)).alias("width"),
-        least.alias("least"),
-        most.alias("most"),
-        (unchanged | ~enough).alias("done"),
-    ]
-
-    with cached(values.select(*by, value)) as rows:
-        unknown = F.lit(None).cast("double")
-        start = {"n_kept": F.lit(0).cast("long"), "center": F.lit(0.0), "width": start_width}
-        start |= {"least": unknown, "most": unknown, "done": F.lit(False)}
-        state = checkpoint(rows.select(*by).distinct().withColumns(start))
-        broadcast = fits_broadcast(state)
-        for finished in range(0, iterations, _PASSES_PER_CHECKPOINT):
-            active = state.where("not done")
-            if active.isEmpty():
-                break
-            for _ in range(min(_PASSES_PER_CHECKPOINT, iterations - finished)):
-                banded = join_lookup(rows, active, by, broadcast=broadcast)
-                active = banded.groupBy(*by).agg(*estimates)
-            state = checkpoint(active.unionByName(state.where("done")))
-
-    fitted = [F.when(n_kept >= MIN_ROWS, F.col(name)).alias(name) for name in ("center", "width")]
-    return state.select(*by, n_kept, *fitted)
-
-
-def fit_lines(
-    points: DataFrame,
-    by: Sequence[str],
-    n_fits: int = 6,
-    n_sigma: float = 3.0,
-    tolerance: float = 1e-6,
-) -> DataFrame:
-    """Fit ``x = intercept + slope * y`` to each group, dropping outliers for good between fits.
-
-    An outlier lies further from a fit than both ``n_sigma`` times its ``rms`` and ``tolerance``.
-    The result describes the last fit and its ``n_hits`` points. A group stops, with null values,
-    when fewer than ``MIN_ROWS`` points or only one distinct ``y`` are left.
-    """
-    x, y = F.col("x"), F.col("y")
-
-    def residual(fit: str) -> Column:
-        return x - F.col(f"{fit}_intercept") - F.col(f"{fit}_slope") * y
-
-    def is_outlier(fit: str) -> Column:
-        return F.abs(residual(fit)) > F.greatest(F.col(f"{fit}_rms") * n_sigma, F.lit(tolerance))
-
-    with cached(points.select(*by, x, y)) as rows:
-        lines = checkpoint(_fit_line(rows.withColumn("offset", x), by, "fit1", []))
-        broadcast = fits_broadcast(lines)
-        fits = ["fit1"]
-        for number in range(2, n_fits + 1):
-            # A stopped group has null residuals: it loses no points and fails the same way again.
-            left = join_lookup(rows, lines.drop("n_hits"), by, broadcast=broadcast)
-            left = left.where(~is_true(any_of(map(is_outlier, fits))))
-            offsets = left.withColumn("offset", residual(fits[-1]))
-            lines = _fit_line(offsets, by, f"fit{number}", fits)
-            fits.append(f"fit{number}")
-        last = [F.col(f"{fits[-1]}_{part}").alias(part) for part in _LINE]
-        return checkpoint(lines.select(*by, "n_hits", *last))
-
-
-def _fit_line(points: DataFrame, by: Sequence[str], name: str, earlier: Sequence[str]) -> DataFrame:
-    """Fit ``offset``, the residual of the last earlier fit, and add that fit back.
-
-    Fitting residuals keeps the ``rms`` precise when the points lie almost exactly on a line.
-    """
-    carried = [f"{fit}_{part}" for fit in earlier for part in _LINE]
-    solvable = (F.count("*") >= MIN_ROWS) & (F.min("y") < F.max("y"))
-    covar = F.covar_pop("offset", "y")
-    slope = F.when(solvable, F.try_divide(covar, F.var_pop("y")))
-    line = {
-        "intercept": F.avg("offset") - slope * F.avg("y"),
-        "slope": slope,
-        "rms": _root(F.var_pop("offset") - slope * covar),
-    }
-    if earlier:
-        line |= {part: line[part] + F.first(f"{earlier[-1]}_{part}") for part in _LINE[:2]}
-    return points.groupBy(*by).agg(
-        F.count("*").alias("n_hits"),
-        *(F.first(column).alias(column) for column in carried),
-        *(value.alias(f"{name}_{part}") for part, value in line.items()),
+        .select(*by, "n_events", "a", "b", "c", root_of_variance(variance).alias("si"))
     )
 
 
@@ -200,69 +79,3 @@ def fit_exponential(
     variance = 1 / square(slope) - square(width / (2 * F.sinh(slope * width / 2)))
     error = 1 / F.sqrt(F.col("n_events") * variance)
     return summary.select(*by, "n_events", best.alias("slope")).withColumn("slope_error", error)
-
-
-class Gaussian(NamedTuple):
-    """One component of a mixture."""
-
-    weight: float
-    center: float
-    width: float
-
-
-def fit_mixture(
-    values: DataFrame, start: Mapping[str, Gaussian], iterations: int, min_width: float
-) -> tuple[int, dict[str, Gaussian]]:
-    """Fit a mixture of normal distributions to ``value`` by expectation-maximisation.
-
-    Returns the number of values and the fitted components, none if there are under ``MIN_ROWS``.
-    """
-    with cached(values.select("value")) as rows:
-        n_rows = rows.count()
-        if n_rows < MIN_ROWS:
-            return n_rows, {}
-        mixture = list(start.values())
-        expect = _expectation_step(len(mixture))
-        for _ in range(iterations):
-            # Read from a column instead of literals, the parameters leave the generated code the
-            # same in every pass, so it is compiled only once.
-            constants = records([{"parts": [part._asdict() for part in mixture]}], _MIXTURE_FIELDS)
-            sums = expect(rows.select("value", F.inline(constants)))
-            mixture = [_maximise(*pair, n_rows, min_width) for pair in zip(mixture, sums)]
-    return n_rows, dict(zip(start, mixture, strict=True))
-
-
-def _expectation_step(n_parts: int) -> Callable[[DataFrame], Row]:
-    """For each component, the share-weighted sums of 1, z and z^2, with z in units of its width."""
-    pulls, logs = {}, {}
-    for k in range(n_parts):
-        part = F.get("parts", k)
-        pulls[f"z{k}"] = (F.col("value") - part["center"]) / part["width"]
-        logs[f"log{k}"] = F.log(part["weight"] / part["width"]) - square(f"z{k}") * 0.5
-    # Densities relative to the largest cannot all underflow, however far out a value lies.
-    largest = F.greatest(*logs, F.lit(-math.inf))
-    densities = {f"exp_{log}": F.zeroifnull(F.exp(F.col(log) - largest)) for log in logs}
-    total = sum_of(map(F.col, densities))
-    sums = [
-        F.array(*(F.sum(F.col(density) / total * term) for term in (1.0, F.col(z), square(z))))
-        for density, z in zip(densities, pulls, strict=True)
-    ]
-
-    def expect(rows: DataFrame) -> Row:
-        return rows.withColumns(pulls).withColumns(logs).withColumns(densities).agg(*sums).first()
-
-    return expect
-
-
-def _maximise(old: Gaussian, sums: Sequence[float], n_rows: int, min_width: float) -> Gaussian:
-    share, first, second = sums
-    if share == 0:
-        return old._replace(weight=0.0)
-    shift = first / share
-    width = old.width * math.sqrt(max(second / share - shift**2, 0.0))
-    return Gaussian(share / n_rows, old.center + shift * old.width, max(width, min_width))
-
-
-def _root(variance: Column) -> Column:
-    """The square root of a variance that floating point may have left just below zero."""
-    return F.sqrt(F.when(variance < 0, 0.0).otherwise(variance))

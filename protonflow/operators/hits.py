@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from protonflow.config import UNITS
-from protonflow.functions.scalars import pick
+from protonflow.functions.scalars import all_of, pick
+from protonflow.functions.tracks import all_tracks
 from protonflow.operators.joins import join_lookup
 from protonflow.workspace import checkpoint
 
 SENSOR_HALF_WIDTH_MM = 32.0
 MAP_CELLS_PER_MM = 8
+MAX_MASKED_CELLS = 10_000
 
 _CELL = ("cell_x", "cell_y")
 
@@ -23,10 +25,8 @@ def unit_hits(events: DataFrame, *keep: str) -> DataFrame:
 
     Units are numbered, which is cheaper to group by; ``name_units`` turns them back into names.
     """
-    tracks = events.select(*keep, F.posexplode(F.array(*UNITS)).alias("unit_no", "track"))
-    x, y = F.col("track.x"), F.col("track.y")
-    on_sensor = (F.abs(x) < SENSOR_HALF_WIDTH_MM) & (F.abs(y) < SENSOR_HALF_WIDTH_MM)
-    return tracks.where(F.col("track.valid") & on_sensor).select(*keep, "unit_no", x, y)
+    tracks = events.select(*keep, F.posexplode(all_tracks(events.schema)).alias("unit_no", "track"))
+    return tracks.where(_is_hit(tracks.track)).select(*keep, "unit_no", "track.x", "track.y")
 
 
 def name_units(rows: DataFrame) -> DataFrame:
@@ -70,6 +70,24 @@ def frequent_cells(cells: DataFrame, one_in: int, min_hits: int) -> DataFrame:
     return name_units(counted.where(is_frequent).drop("needed"))
 
 
+def mask_cells(events: DataFrame, cells: DataFrame, cells_per_mm: int) -> DataFrame:
+    """Mark as invalid the tracks that lie in one of the given cells of their unit.
+
+    The cells become constants of the plan, so there must be few, as from ``frequent_cells``.
+    """
+    listed = cells.select("unit", _cell_code(*map(F.col, _CELL))).take(MAX_MASKED_CELLS + 1)
+    if len(listed) > MAX_MASKED_CELLS:
+        raise ValueError(f"a mask can have at most {MAX_MASKED_CELLS} cells")
+    masked = {}
+    for unit in sorted({unit for unit, _ in listed}):
+        track = F.col(unit)
+        cell = _cell_code(*(F.floor(track[plane] * cells_per_mm) for plane in "xy"))
+        is_listed = cell.isin([code for owner, code in listed if owner == unit])
+        is_noise = F.when(_is_hit(track), is_listed)
+        masked[unit] = track.withField("valid", F.when(is_noise, False).otherwise(track["valid"]))
+    return events.withColumns(masked)
+
+
 def dense_regions(cells: DataFrame, min_hits: int, one_in: int) -> DataFrame:
     """Join the dense cells of a hit map that touch, also at a corner, into regions.
 
@@ -104,3 +122,11 @@ def dense_regions(cells: DataFrame, min_hits: int, one_in: int) -> DataFrame:
     schema = "unit string, cell_x long, cell_y long, n_cells long, n_hits long, peak_hits long"
     dense_cells = cells.withColumn("dense", is_dense).where("dense").drop("dense")
     return dense_cells.groupBy("unit").applyInPandas(regions_of_unit, schema)
+
+
+def _is_hit(track: Column) -> Column:
+    return track["valid"] & all_of(F.abs(track[plane]) < SENSOR_HALF_WIDTH_MM for plane in "xy")
+
+
+def _cell_code(cell_x: Column, cell_y: Column) -> Column:
+    return cell_x * 2**32 + cell_y

@@ -73,7 +73,7 @@ def running_totals(rows: DataFrame, order: Sequence[str], totals: Mapping[str, T
         carried = F.struct(
             *(F.zeroifnull(F.sum(F.sum(c)).over(earlier)).alias(n) for n, c in columns.items())
         )
-        per_slice = sliced.groupBy(_SLICE, *by).agg(carried.alias("_carried"))
+        per_slice = checkpoint(sliced.groupBy(_SLICE, *by).agg(carried.alias("_carried")))
         completed = {
             part: F.col("_carried")[name] + F.col(part)
             for name in columns
@@ -100,7 +100,7 @@ def with_following(
 
     # What follows a slice lies among the first rows of the later slices, however short those are.
     heads = top_per_group(sliced.select(*keys, *order, value), keys, order, depth)
-    beyond = (
+    beyond = checkpoint(
         heads.withColumn("_beyond", next_values(by))
         .groupBy(*keys)
         .agg(F.max_by("_beyond", "place").alias("_beyond"))

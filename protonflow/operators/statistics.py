@@ -1,26 +1,17 @@
-"""Statistics over groups of events: covariances, distances between shapes, and resampling."""
+"""Statistics over groups of events: covariances, distances between shapes, moving medians."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from protonflow.functions.binning import first_true
 from protonflow.functions.scalars import floor_div, pick
 from protonflow.operators.joins import join_lookup
-from protonflow.operators.ordering import Total, running_totals, top_per_group
-from protonflow.operators.reshape import explode_range
+from protonflow.operators.ordering import Total, running_totals
 from protonflow.workspace import cached, checkpoint
 
-# A uniform 32-bit hash below the k-th of these bounds stands for a Poisson(1) draw of at most k.
-_POISSON_BOUNDS = [
-    int(share * 2**32) - 2**31
-    for share in accumulate(math.exp(-1) / math.factorial(k) for k in range(12))
-]
 _MEDIAN_BLOCK = 2048
 
 
@@ -98,56 +89,3 @@ def moving_median(series: DataFrame, position: str, value: str, reach: int) -> D
         .withColumn("median", (middle[0] + middle[1]) / 2)
         .drop("_block", "_nearby")
     )
-
-
-def sample_per_group(rows: DataFrame, group: str, member: str, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` distinct members of each group with equal chances, or all if there are fewer.
-
-    The members with the smallest seeded hash are drawn, so neither row order nor a retried task
-    changes the sample. ``draw_no`` numbers them in ascending order, ``n_population`` counts the
-    group's members, and ``weight`` is how many of them each drawn one stands for.
-    """
-    if size < 1:
-        raise ValueError(f"the sample size must be positive, not {size}")
-    members = rows.select(group, member).distinct()
-    population = members.groupBy(group).agg(F.count("*").alias("n_population"))
-    lot = F.xxhash64(F.lit(seed).cast("long"), group, member)
-    drawn = top_per_group(members, [group], [lot, member], size).join(population, group)
-    return drawn.select(
-        group,
-        F.row_number().over(Window.partitionBy(group).orderBy(member)).alias("draw_no"),
-        member,
-        "n_population",
-        (drawn.n_population / F.least("n_population", F.lit(size))).alias("weight"),
-    )
-
-
-def bootstrap_mean(rows: DataFrame, group: str, value: str, resamples: int, seed: int) -> DataFrame:
-    """Each group's ``n_events``, ``mean`` and the mean's ``bootstrap_error``.
-
-    This is the Poisson bootstrap: in each resample every row is taken a Poisson(1) number of times,
-    so a group never has to be brought together. The draws are hashes of the row's content, with
-    equal rows numbered apart, which makes them independent of partitioning and retries.
-    """
-    tally = rows.groupBy(group, value).agg(F.count("*").alias("copies"))
-    numbered = explode_range(tally, F.lit(1), F.col("copies"), "copy")
-    row_hash = F.xxhash64(F.lit(seed).cast("long"), group, value, "copy")
-    resample = F.col("resample")
-    draw = F.shiftright(F.xxhash64("row_hash", resample), 32)
-    poisson = first_true([F.col("draw") < bound for bound in _POISSON_BOUNDS])
-    # Resample 0 takes every row once, and so gives the exact count and mean.
-    times = F.when(resample == 0, 1).otherwise(poisson)
-    means = (
-        numbered.select(group, value, row_hash.alias("row_hash"))
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", draw)
-        .withColumn("times", times)
-        .groupBy(group, resample)
-        .agg(F.sum("times").alias("n"), F.sum(F.col("times") * F.col(value)).alias("total"))
-    )
-    mean = F.try_divide("total", "n")
-    return means.groupBy(group).agg(
-        F.max(F.when(resample == 0, F.col("n"))).alias("n_events"),
-        F.max(F.when(resample == 0, mean)).alias("mean"),
-        F.stddev(F.when(resample > 0, mean)).alias("bootstrap_error"),
-    )

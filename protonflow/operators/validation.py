@@ -8,7 +8,7 @@ from pyspark.sql.types import LongType
 
 from protonflow.config import UNITS
 from protonflow.functions.bitsets import word_mask, word_start
-from protonflow.functions.tracks import has_position
+from protonflow.functions.tracks import all_tracks, has_position
 from protonflow.operators.joins import join_lookup
 from protonflow.sources.schemas import analysis_fields, require_schema, struct_of
 
@@ -19,7 +19,7 @@ def with_faults(events: DataFrame, runs: DataFrame) -> DataFrame:
     require_schema(events, required)
     second, start, end = F.col("event_info_.timestamp"), F.col("_start"), F.col("_end")
     # Spelled out for twelve tracks, these tests would be too long for the JVM to compile.
-    tracks = F.array(*UNITS)
+    tracks = all_tracks(events.schema)
     faults = {
         "no_time": second.isNull(),
         "unknown_run": start.isNull(),

@@ -9,8 +9,8 @@ from protonflow.config import DEFAULT, LEFT, RIGHT, T_AXIS, TOPOLOGIES, Analysis
 from protonflow.functions.bands import passes, residual
 from protonflow.functions.kinematics import finite_kinematics
 from protonflow.operators.deliveries import first_deliveries_where
-from protonflow.operators.fits import Gaussian, fit_mixture
 from protonflow.operators.histograms import all_bins, histogram
+from protonflow.operators.mixtures import Gaussian, fit_mixture
 from protonflow.operators.ordering import with_following
 from protonflow.operators.reconstruction import reconstruct
 from protonflow.operators.samples import finite_events, marked_events

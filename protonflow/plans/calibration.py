@@ -12,7 +12,7 @@ from protonflow.config import DEFAULT, MEASURING_ROLES, ROLES, T_AXIS, Analysis
 from protonflow.functions.bands import passes_all
 from protonflow.functions.kinematics import finite_kinematics
 from protonflow.functions.scalars import pick
-from protonflow.operators.fits import fit_lines
+from protonflow.operators.clipping import fit_lines
 from protonflow.operators.histograms import histogram, zero_fill
 from protonflow.operators.hits import name_units, unit_hits
 from protonflow.operators.optics_matching import Match, match_optics_sets

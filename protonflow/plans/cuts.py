@@ -19,11 +19,13 @@ from protonflow.config import (
     Axis,
 )
 from protonflow.functions.bands import passes, passes_all, residual
-from protonflow.functions.scalars import is_true
+from protonflow.functions.scalars import all_of, is_true
 from protonflow.functions.tracks import coincidence, has_coordinates, majority
+from protonflow.operators.clipping import clip_outliers
 from protonflow.operators.cut_studies import count_cut_sets, scan_widths
-from protonflow.operators.fits import MIN_ROWS, clip_outliers, principal_axis
+from protonflow.operators.fits import MIN_ROWS, principal_axis
 from protonflow.operators.histograms import count_columns, histogram
+from protonflow.operators.joins import join_lookup
 from protonflow.operators.reconstruction import reconstruct
 from protonflow.operators.reshape import stack
 from protonflow.operators.samples import finite_events, reconstructed_events
@@ -115,3 +117,27 @@ def tune_cuts(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAUL
     widths = F.create_map(*(F.lit(item) for cut in analysis.cuts for item in (cut.number, cut.si)))
     residuals = stack(events, ["run_id"], "cut_no", layers)
     return clip_outliers(residuals, ["run_id", "cut_no"], start_width=widths[F.col("cut_no")])
+
+
+def tuned_selection_yields(
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+) -> DataFrame:
+    """Select again with each run's tuned bands, and count the events that this gains and loses.
+
+    A cut that could not be tuned for a run stays as it is.
+    """
+    bands = [
+        F.max(F.when(F.col("cut_no") == cut.number, F.struct("center", "width"))).alias(cut.name)
+        for cut in analysis.cuts
+    ]
+    per_run = tune_cuts(spark, data_dir, analysis=analysis).groupBy("run_id").agg(*bands)
+    tuned = all_of(
+        F.abs(residual(cut) - F.zeroifnull(f"{cut.name}.center"))
+        <= F.coalesce(f"{cut.name}.width", F.lit(cut.si)) * cut.n_si
+        for cut in analysis.cuts
+    )
+    fixed = passes_all(analysis.cuts)
+    counts = {"n_events": None, "n_fixed": fixed, "n_tuned": tuned}
+    counts |= {"n_gained": tuned & ~fixed, "n_lost": fixed & ~tuned}
+    events = finite_events(read_events(spark, data_dir), analysis)
+    return join_lookup(events, per_run, ["run_id"]).groupBy("run_id").agg(*count_columns(counts))

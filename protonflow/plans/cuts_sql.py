@@ -64,8 +64,7 @@ SELECT run_id, quantity, count(*) AS n_events, a, b,
     -avg(a * qa + b * qb) AS c, stddev_pop(a * qa + b * qb) AS si
 FROM pairs JOIN directions USING (run_id, quantity) GROUP BY ALL"""
 
-TUNE_CUTS = f"""{WITH},
-    residuals AS MATERIALIZED (
+_TUNED = """residuals AS MATERIALIZED (
         SELECT run_id, unnest([1, 2, 7]) AS cut_no, unnest([d1, d2, d7]) AS d,
             unnest([9.5e-6, 2.8e-6, 12e-3]) AS si
         FROM finite_events),
@@ -79,6 +78,19 @@ TUNE_CUTS = f"""{WITH},
         FROM (SELECT *, if(abs(d - center) <= 3 * width, d, NULL) AS kept
             FROM clipped JOIN residuals USING (run_id, cut_no)
             WHERE step < 20 AND width IS NOT NULL)
-        GROUP BY ALL)
-SELECT run_id, cut_no, n_kept, center, width FROM clipped
-QUALIFY step = max(step) OVER (PARTITION BY run_id, cut_no)"""
+        GROUP BY ALL),
+    tuned AS (FROM clipped QUALIFY step = max(step) OVER (PARTITION BY run_id, cut_no))"""
+
+TUNE_CUTS = f"{WITH}, {_TUNED} SELECT run_id, cut_no, n_kept, center, width FROM tuned"
+
+TUNED_SELECTION_YIELDS = f"""{WITH}, {_TUNED}
+SELECT run_id, count(*) AS n_events, count(*) FILTER (all_cuts) AS n_fixed,
+    count(*) FILTER (kept) AS n_tuned, count(*) FILTER (kept AND NOT all_cuts) AS n_gained,
+    count(*) FILTER (all_cuts AND NOT kept) AS n_lost
+FROM (SELECT run_id, all_cuts,
+        abs(d1 - coalesce(a.center, 0)) <= 4 * coalesce(a.width, 9.5e-6)
+        AND abs(d2 - coalesce(b.center, 0)) <= 4 * coalesce(b.width, 2.8e-6)
+        AND abs(d7 - coalesce(c.center, 0)) <= 4 * coalesce(c.width, 12e-3) AS kept
+    FROM finite_events JOIN tuned a USING (run_id) JOIN tuned b USING (run_id)
+    JOIN tuned c USING (run_id) WHERE (a.cut_no, b.cut_no, c.cut_no) = (1, 2, 7))
+GROUP BY ALL"""

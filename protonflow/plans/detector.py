@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from protonflow.config import DEFAULT, UNITS, Analysis
-from protonflow.functions.tracks import coincidence, majority, valid
+from protonflow.functions.bands import passes_all
+from protonflow.functions.tracks import coincidence, majority, seen_in_both_arms, valid
 from protonflow.operators.histograms import count_columns, rate_series
-from protonflow.operators.hits import dense_regions, frequent_cells, hit_cells, hit_map
+from protonflow.operators.hits import dense_regions, frequent_cells, hit_cells, hit_map, mask_cells
+from protonflow.operators.samples import marked_events
 from protonflow.operators.selection import rebase_clock
 from protonflow.sources.files import read_events
 
@@ -34,6 +36,26 @@ def approx_noisy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return noisy.withColumnRenamed("n_hits", "n_hits_estimate")
 
 
+def noise_masked_yields(
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+) -> DataFrame:
+    """Mask the noisy positions, and count each run's events before and after.
+
+    A good mask takes away two-arm events that noise faked, and hardly any selected ones.
+    """
+    units = analysis.topology.units
+    events = read_events(spark, data_dir).withColumn("was_distilled", seen_in_both_arms(units))
+    masked = mask_cells(events, approx_noisy_positions(spark, data_dir), NOISE_CELLS_PER_MM)
+    rows = marked_events(masked, analysis)
+    counts = {
+        "n_distilled_before": rows.was_distilled,
+        "n_distilled_after": rows.is_distilled,
+        "n_selected_before": rows.was_distilled & passes_all(analysis.cuts),
+        "n_selected_after": rows.is_selected,
+    }
+    return rows.groupBy("run_id").agg(*count_columns(counts))
+
+
 def unit_efficiency(
     spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
 ) -> DataFrame:

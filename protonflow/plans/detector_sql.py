@@ -1,7 +1,7 @@
 """DuckDB statements for the jobs in ``detector``."""
 
 from protonflow.config import DEFAULT, UNITS
-from protonflow.plans.shared_sql import ORIGIN, WITH, each
+from protonflow.plans.shared_sql import ORIGIN, WITH, analysed, each
 
 
 def _cells(per_mm: int) -> str:
@@ -17,6 +17,22 @@ APPROX_NOISY_POSITIONS = f"""{WITH}, {_cells(128)}
 SELECT unit, cell_x, cell_y, n_hits AS n_hits_estimate
 FROM cells WHERE n_hits >= 5 AND 250 * n_hits >= unit_hits"""
 
+_MASKED_TRACK = """struct_update({0}, valid := if({0}.valid AND abs({0}.x) < 32 AND abs({0}.y) < 32
+    AND EXISTS (FROM noisy WHERE unit = '{0}'
+        AND cell_x = floor(128 * {0}.x) AND cell_y = floor(128 * {0}.y)),
+    false, {0}.valid)) AS {0}"""
+
+NOISE_MASKED_YIELDS = f"""{WITH}, noisy AS MATERIALIZED ({APPROX_NOISY_POSITIONS}),
+    masked AS (SELECT run_id, event_info_, {each(_MASKED_TRACK, UNITS)} FROM ntuple_events),
+    sides AS (
+        SELECT false AS later, run_id, all_cuts, distilled FROM marked
+        UNION ALL SELECT true, run_id, all_cuts, distilled FROM ({analysed("masked")}))
+SELECT run_id, count(*) FILTER (distilled AND NOT later) AS n_distilled_before,
+    count(*) FILTER (distilled AND later) AS n_distilled_after,
+    count(*) FILTER (distilled AND all_cuts AND NOT later) AS n_selected_before,
+    count(*) FILTER (distilled AND all_cuts AND later) AS n_selected_after
+FROM sides GROUP BY ALL"""
+
 DENSE_HIT_REGIONS = f"""{WITH}, {_cells(8)},
     dense AS MATERIALIZED (
         SELECT row_number() OVER (ORDER BY unit, cell_x, cell_y) AS id, *

@@ -11,12 +11,13 @@ from protonflow.config import ARMS, DEFAULT, MISSING_BIN, Analysis, Axis
 from protonflow.functions.bands import passes, passes_all
 from protonflow.functions.binning import bin_of
 from protonflow.functions.kinematics import SINGLE_ARM_QUANTITIES, arm_difference
-from protonflow.functions.scalars import floor_to, pick
+from protonflow.functions.scalars import floor_to
 from protonflow.operators.deliveries import latest
 from protonflow.operators.histograms import count_columns, fill_book, merge_histograms
 from protonflow.operators.quantiles import median_and_spread
 from protonflow.operators.reshape import stack
 from protonflow.operators.samples import elastic_events, finite_events, reconstructed_events
+from protonflow.operators.sketches import approximate_percentiles
 from protonflow.operators.statistics import covariance_matrix
 from protonflow.sources.files import read_events, read_table, save
 from protonflow.workspace import output_folder
@@ -34,8 +35,7 @@ CONTROL_AXES = {
 PROFILE_AXIS = Axis(21, -1.05e-4, 1.05e-4)
 RESOLUTION_WINDOW_S = 300
 PERCENTILES = (1, 5, 16, 50, 84, 95, 99)
-# An estimated percentile is off by at most one in this many of the values, in rank.
-PERCENTILE_ACCURACY = 2000
+MAIN_QUANTITIES = ("th_x", "th_y", "vtx_x", "t")
 
 
 def kinematic_histograms(
@@ -131,17 +131,6 @@ def approx_kinematic_quantiles(
     spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
 ) -> DataFrame:
     """Estimate percentiles of the main quantities per run, in one pass with mergeable sketches."""
-    quantities = ["th_x", "th_y", "vtx_x", "t"]
-    shares = [pct / 100 for pct in PERCENTILES]
-    return (
-        finite_events(read_events(spark, data_dir), analysis)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("n_events"),
-            *(F.percentile_approx(q, shares, PERCENTILE_ACCURACY).alias(q) for q in quantities),
-        )
-        .unpivot(["run_id", "n_events"], quantities, "quantity", "estimates")
-        .select("*", F.posexplode("estimates").alias("index", "estimate"))
-        .withColumn("pct", pick(PERCENTILES, "index"))
-        .select("run_id", "quantity", "pct", "n_events", "estimate")
-    )
+    events = finite_events(read_events(spark, data_dir), analysis)
+    estimates = approximate_percentiles(events, ["run_id"], MAIN_QUANTITIES, PERCENTILES)
+    return estimates.withColumnRenamed("n_rows", "n_events")

@@ -184,14 +184,18 @@ def rate_comparison_by_dataset(
         .groupBy("dataset", "timestamp")
         .agg(F.sum("n_all").alias("n_all"), F.sum("n_cut1").alias("n_cut1"))
     )
-    # Any text can name a dataset, so its folder gets a harmless form of it plus a digest.
-    readable = F.regexp_extract("dataset", r"\w{1,64}", 0)
-    folder_name = F.concat_ws("-", readable, F.md5("dataset"))
     table = VersionedTable(spark, output_folder(spark, "dataset-rates", output), "series")
-    table.replace_partitions(zero_fill(counts, seconds).withColumn("series", folder_name))
+    redone = table.partitions_of(_with_series_name(runs)) if table.version else ()
+    table.replace_partitions(_with_series_name(zero_fill(counts, seconds)), clear=redone)
     return table.read().drop("series")
 
 
+def _with_series_name(rows: DataFrame) -> DataFrame:
+    """Any text can name a dataset, so its folder gets a harmless part of the name and a digest."""
+    readable = F.regexp_extract("dataset", r"\w{1,64}", 0)
+    return rows.withColumn("series", F.concat_ws("-", readable, F.md5("dataset")))
+
+
 def incremental_rate_store(
     spark: SparkSession,
     data_dir: str,

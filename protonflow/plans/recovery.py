@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from protonflow.config import ARMS, DEFAULT, MEASURING_ROLES, Analysis
 from protonflow.functions.bands import passes
 from protonflow.functions.tracks import has_position
+from protonflow.operators.arm_fit import fit_arms
 from protonflow.operators.conditions import apply_alignments
 from protonflow.operators.reconstruction import reconstruct
-from protonflow.operators.recovery import best_track_pairs, fit_arms
 from protonflow.operators.selection import assign_roles, keep_arm_majority, two_arm_events
+from protonflow.operators.track_pairs import best_track_pairs
 from protonflow.sources.files import read_events, read_table
 
 

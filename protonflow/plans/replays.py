@@ -1,6 +1,7 @@
 """The streaming jobs, run over stored tables to catch up on data that has already arrived.
 
-To follow a live folder, or to resume after a stop, use the classes in ``protonflow.streaming``.
+Run again with the same ``output``, a job resumes where it stopped. To follow a live folder instead,
+use the classes in ``protonflow.streaming``.
 """
 
 from __future__ import annotations
@@ -9,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protonflow.config import DEFAULT, Analysis
-from protonflow.sources.files import EVENT_TABLE, read_table, table_path
+from protonflow.sources.files import read_table
 from protonflow.sources.schemas import REPROCESSED_EVENTS
-from protonflow.streaming.arrivals import replay
 from protonflow.streaming.feeds import ReprocessingMatchFeed, SelectionFeed, UniqueEventFeed
 from protonflow.streaming.monitors import (
     ActivityMonitor,
@@ -24,71 +24,67 @@ from protonflow.workspace import output_folder
 
 
 def stream_rate_comparison(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
 ) -> DataFrame:
     """Build up the rate comparison batch by batch."""
-    job = RateMonitor(spark, output_folder(spark, "rate-monitor"), analysis)
-    return job.run(_replayed_events(spark, data_dir))
+    job = RateMonitor(spark, output_folder(spark, "rate-monitor", output), analysis)
+    return job.run(job.replay(data_dir))
 
 
 def stream_unit_occupancy(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
 ) -> DataFrame:
     """Follow the share of events in which each unit fires, in sliding windows."""
-    job = OccupancyMonitor(spark, output_folder(spark, "occupancy-monitor"), analysis)
-    return job.run(_replayed_events(spark, data_dir))
+    job = OccupancyMonitor(spark, output_folder(spark, "occupancy-monitor", output), analysis)
+    return job.run(job.replay(data_dir))
 
 
 def stream_activity_periods(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
 ) -> DataFrame:
     """Follow each run's periods of unbroken two-arm data taking."""
-    job = ActivityMonitor(spark, output_folder(spark, "activity-monitor"), analysis)
-    return job.run(_replayed_events(spark, data_dir))
+    job = ActivityMonitor(spark, output_folder(spark, "activity-monitor", output), analysis)
+    return job.run(job.replay(data_dir))
 
 
 def stream_late_arrivals(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
 ) -> DataFrame:
     """Count prompt, late and early arrivals per minute, and keep the late rows for a catch-up."""
-    job = LateArrivalMonitor(spark, output_folder(spark, "arrival-monitor"), analysis)
-    return job.run(_replayed_events(spark, data_dir))
+    job = LateArrivalMonitor(spark, output_folder(spark, "arrival-monitor", output), analysis)
+    return job.run(job.replay(data_dir))
 
 
 def stream_certified_t_histogram(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
 ) -> DataFrame:
     """Build up each run's momentum-transfer histogram from certified sections."""
-    job = CertifiedSpectrumMonitor(spark, output_folder(spark, "spectrum-monitor"), analysis)
-    return job.run(_replayed_events(spark, data_dir), read_table(spark, data_dir, "lumi_sections"))
+    job = CertifiedSpectrumMonitor(spark, output_folder(spark, "t-monitor", output), analysis)
+    return job.run(job.replay(data_dir), read_table(spark, data_dir, "lumi_sections"))
 
 
 def stream_select_events(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
 ) -> DataFrame:
     """Select events as they come, set unusable ones aside, and list both."""
-    job = SelectionFeed(spark, output_folder(spark, "selection-feed"), analysis)
+    job = SelectionFeed(spark, output_folder(spark, "selection-feed", output), analysis)
     t = F.when(F.col("destination") == "selected", F.col("kinematics.t.t"))
-    routed = job.run(_replayed_events(spark, data_dir))
+    routed = job.run(job.replay(data_dir))
     return routed.select("destination", "event_id", "run_id", "timestamp", t.alias("t"))
 
 
 def stream_deduplicate_events(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
 ) -> DataFrame:
     """Pass each two-arm event on once, however often it is delivered."""
-    job = UniqueEventFeed(spark, output_folder(spark, "unique-feed"), analysis)
-    return job.run(_replayed_events(spark, data_dir)).select(*job.KEYS)
+    job = UniqueEventFeed(spark, output_folder(spark, "unique-feed", output), analysis)
+    return job.run(job.replay(data_dir)).select(*job.KEYS)
 
 
 def stream_reprocessing_match(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
 ) -> DataFrame:
     """Match events with their prompt reprocessing, to see where cut 1 changes its verdict."""
-    job = ReprocessingMatchFeed(spark, output_folder(spark, "reprocessing-feed"), analysis)
-    passes = replay(spark, table_path(data_dir, "reprocessed_events"), REPROCESSED_EVENTS)
-    return job.run(_replayed_events(spark, data_dir), passes)
-
-
-def _replayed_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(spark, table_path(data_dir, EVENT_TABLE))
+    job = ReprocessingMatchFeed(spark, output_folder(spark, "reprocessing-feed", output), analysis)
+    passes = job.replay(data_dir, "reprocessed_events", REPROCESSED_EVENTS)
+    return job.run(job.replay(data_dir), passes)

@@ -12,16 +12,15 @@ from protonflow.operators.deliveries import delivery_order
 from protonflow.operators.histograms import count_columns
 from protonflow.operators.joins import join_lookup
 from protonflow.operators.ordering import top_per_group
+from protonflow.operators.random_draws import bootstrap_mean, sample_per_group
 from protonflow.operators.reshape import stack
 from protonflow.operators.samples import elastic_events, marked_events
 from protonflow.operators.selection import DISTILLED_COLUMNS, rebase_clock, two_arm_events
-from protonflow.operators.statistics import bootstrap_mean, distance_from_rest, sample_per_group
+from protonflow.operators.sketches import distinct_sketches
+from protonflow.operators.statistics import distance_from_rest
 from protonflow.sources.files import read_events, read_table, save
 from protonflow.workspace import checkpoint, output_folder
 
-# 2^14 registers make a summary of at most 16 kB, with a standard error under 1%.
-SKETCH_BITS = 14
-
 
 def run_summary(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT) -> DataFrame:
     """Give yields, time span and mean momentum transfer per run, per dataset and overall.
@@ -101,14 +100,7 @@ def approx_distinct_events(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
     """Store a HyperLogLog sketch per run, and estimate distinct events from the sketches alone."""
-    sketches = (
-        read_events(spark, data_dir)
-        .groupBy("run_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.hll_sketch_agg("event_id", SKETCH_BITS).alias("sketch"),
-        )
-    )
+    sketches = distinct_sketches(read_events(spark, data_dir), ["run_id"], "event_id")
     stored = save(sketches, output_folder(spark, "run-sketches", output))
     overall = stored.agg(
         F.zeroifnull(F.sum("n_rows")).alias("n_rows"), F.hll_union_agg("sketch").alias("sketch")

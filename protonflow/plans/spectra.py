@@ -2,28 +2,38 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from protonflow.config import DEFAULT, T_AXIS, Analysis
-from protonflow.functions.binning import bin_between
+from protonflow.config import DEFAULT, T_AXIS, TOPOLOGIES, Analysis
+from protonflow.functions.binning import bin_between, bin_of
 from protonflow.functions.kinematics import finite_kinematics
-from protonflow.functions.scalars import floor_div, pick
+from protonflow.functions.scalars import floor_div, pick, square
 from protonflow.operators.conditions import certified, keep_in_sections, with_usable_luminosity
+from protonflow.operators.cuts import keep_passing
 from protonflow.operators.deliveries import first_deliveries_where
 from protonflow.operators.fits import fit_exponential
 from protonflow.operators.histograms import all_bins, histogram
 from protonflow.operators.quantiles import order_statistics
+from protonflow.operators.reconstruction import reconstruct_finite
+from protonflow.operators.reshape import keep_computed
 from protonflow.operators.response import bin_corrections, measure_response, unfold
 from protonflow.operators.samples import elastic_events, marked_events
+from protonflow.operators.selection import distill_topologies
 from protonflow.sources.files import read_events, read_table, save
-from protonflow.workspace import cached, output_folder
+from protonflow.workspace import cached, checkpoint, output_folder
 
 # Bin edges in GeV^2 that widen as the spectrum falls.
 T_EDGES = (0.0, 0.02, 0.03, 0.04, 0.05, 0.06, 0.08, 0.1, 0.15, 0.2, 0.3, 0.5, 1.0, 2.0)
 
 # One diagonal sees half of the azimuth.
 AZIMUTH_FACTOR = 2
+DIAGONALS = ("d45b_56t", "d45t_56b")
+# Vertical angles that stay clear of both the sensors' inner edge and the beam pipe.
+FULLY_SEEN_TH_Y = (2.1e-5, 1e-4)
+
 SLOPE_FIT_RANGE = (0.05, 0.3)
 SLOPE_LIMITS = (1.0, 200.0)
 MIN_SLOPE_EVENTS = 5
@@ -71,6 +81,56 @@ def equal_population_t_bins(
     )
 
 
+def diagonal_comparison(
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+) -> DataFrame:
+    """Compare the spectra that the two diagonals see after cut 1.
+
+    They measure the same physics with no unit in common, so their ``ratio`` should be flat.
+    ``pull`` is each bin's distance from the overall ratio in standard deviations; a large one
+    points to a fault in alignment or acceptance.
+    """
+    diagonals = [TOPOLOGIES[name] for name in DIAGONALS]
+    samples = distill_topologies(read_events(spark, data_dir), diagonals)
+    events = keep_passing(reconstruct_finite(samples, analysis.optics), [analysis.cut(1)])
+    counts = {f"n_{name}": events.topology == name for name in DIAGONALS}
+    spectra = checkpoint(all_bins(histogram(events, "t", T_AXIS, counts=counts), T_AXIS.bins))
+    first, second = map(F.col, counts)
+    both = first + second
+    share = spectra.agg(F.try_divide(F.sum(first), F.sum(both))).scalar()
+    pull = F.try_divide(first - both * share, F.sqrt(both * share * (1 - share)))
+    return spectra.withColumns({"ratio": F.try_divide(first, second), "pull": pull})
+
+
+def azimuth_corrected_spectrum(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    analysis: Analysis = DEFAULT,
+    th_y_window: tuple[float, float] = FULLY_SEEN_TH_Y,
+) -> DataFrame:
+    """Correct the spectrum for the detector's geometry alone, as a check on the simulation.
+
+    The units see every pair within a window of vertical angles. Scattering has no preferred
+    azimuth, so each event in the window is scaled up from the part of its circle of angles
+    that lies inside to the whole.
+    """
+    low, high = th_y_window
+    th, th_y = F.col("th"), F.abs("th_y")
+    events = elastic_events(read_events(spark, data_dir), analysis)
+    weight = math.pi / (F.asin(F.least(high / th, F.lit(1.0))) - F.asin(low / th))
+    filled = (
+        keep_computed(events, (th_y > low) & (th_y < high))
+        .groupBy(bin_of("t", T_AXIS).alias("bin"))
+        .agg(
+            F.count("*").alias("n_events"),
+            F.sum(weight).alias("corrected"),
+            F.sqrt(F.sum(square(weight))).alias("stat_error"),
+        )
+    )
+    return all_bins(filled, T_AXIS.bins).fillna(0)
+
+
 def response_matrix(
     spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
 ) -> DataFrame:

@@ -20,6 +20,24 @@ EQUAL_POPULATION_T_BINS = f"""{WITH},
 SELECT bin::INT AS bin, t AS t_high, at_most - lag(at_most, 1, 0) OVER (ORDER BY bin) AS entries
 FROM range(1, 21) bins(bin) JOIN ranked ON place = (bin * n + 19) // 20"""
 
+DIAGONAL_COMPARISON = f"""{WITH},
+    kept AS (FROM ({with_results("topology_samples")}) WHERE finite AND cut1),
+    counts AS (
+        SELECT bin, count(*) FILTER (topology = 'd45b_56t') AS a,
+            count(*) FILTER (topology = 'd45t_56b') AS b
+        FROM t_bins LEFT JOIN kept ON bin = {T_BIN} GROUP BY bin)
+SELECT bin, a AS n_d45b_56t, b AS n_d45t_56b, a / nullif(b, 0) AS ratio,
+    (a - (a + b) * p) / nullif(sqrt((a + b) * p * (1 - p)), 0) AS pull
+FROM counts, (SELECT sum(a) / nullif(sum(a + b), 0) AS p FROM counts)"""
+
+AZIMUTH_CORRECTED_SPECTRUM = f"""{WITH},
+    weighted AS (
+        SELECT t, pi() / (acos(2.1e-5 / th) - acos(least(1e-4 / th, 1))) AS weight
+        FROM elastic WHERE abs(th_y) > 2.1e-5 AND abs(th_y) < 1e-4)
+SELECT bin, count(t) AS n_events, coalesce(sum(weight), 0) AS corrected,
+    coalesce(sqrt(sum(weight * weight)), 0) AS stat_error
+FROM t_bins LEFT JOIN weighted ON bin = {T_BIN} GROUP BY bin"""
+
 _RESPONSE = f"""response AS (
     SELECT least(floor(50 * true_t), 20)::BIGINT AS true_bin,
         if(distilled AND all_cuts AND finite, {T_BIN}, -1) AS reco_bin, count(*) AS entries,

@@ -58,7 +58,9 @@ def save(
 def publish(rows: DataFrame, view: str, cache: bool = False) -> DataFrame:
     """Name ``rows`` for SQL. With ``cache``, only the first pass over the view reads files."""
     spark = rows.sparkSession
-    rows.createOrReplaceTempView(view)
+    # Dropping an earlier view also drops its cache, which may stem from older files.
+    spark.catalog.dropTempView(view)
+    rows.createTempView(view)
     if cache:
         spark.catalog.cacheTable(view)
     return spark.table(view)

@@ -17,8 +17,8 @@ class Folder:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._new_path(self.path).getFileSystem(settings)
 
-    def names(self, subfolder: str) -> list[str]:
-        """What lies directly in a subfolder; nothing if that does not exist."""
+    def names(self, subfolder: str = "") -> list[str]:
+        """What lies directly in the folder or a subfolder; nothing if that does not exist."""
         location = self._locate(subfolder)
         if not self._files.exists(location):
             return []

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from protonflow.sources.files import read_files
+from protonflow.sources.folders import Folder
 from protonflow.sources.schemas import EVENTS, require_schema
-from protonflow.workspace import output_folder
 
 REPLAY_BATCHES = 3
+_SOURCE_NOTE = "source.txt"
 
 
 def read_arrivals(
@@ -21,25 +23,41 @@ def read_arrivals(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of the Parquet files in a folder, those there now and those still to come."""
-    reader = spark.readStream.schema(schema)
+    # By default Spark skips a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
 def replay(
-    spark: SparkSession, path: str, schema: StructType = EVENTS, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    path: str,
+    staging: str,
+    schema: StructType = EVENTS,
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """A stored table as a stream of several batches, to catch up on data that is already there.
 
     A folder of enough files is read in place. A batch cannot be less than a file, so a table of
-    fewer files is first copied, unchanged, into smaller ones.
+    fewer files is first copied, unchanged, into smaller ones under ``staging``. A replay with the
+    same ``staging`` uses that copy again, which lets a stopped job resume.
     """
+    notes = Folder(spark, staging)
+    if _SOURCE_NOTE not in notes.names():
+        notes.publish_text(_SOURCE_NOTE, _in_enough_files(spark, path, staging, schema, batches))
+    source = notes.read_text(_SOURCE_NOTE)
+    n_files = len(spark.read.schema(schema).parquet(source).inputFiles())
+    return read_arrivals(spark, source, schema, math.ceil(n_files / batches))
+
+
+def _in_enough_files(
+    spark: SparkSession, path: str, staging: str, schema: StructType, batches: int
+) -> str:
     table = read_files(spark, path)
     require_schema(table, schema)
-    n_files = len(table.inputFiles())
-    if n_files < max(batches, 2):
-        path = output_folder(spark, "arrivals")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(path)
-        n_files = len(spark.read.schema(schema).parquet(path).inputFiles())
-    return read_arrivals(spark, path, schema, math.ceil(n_files / batches))
+    if len(table.inputFiles()) >= max(batches, 2):
+        return path
+    copy = f"{staging}/copy-{uuid.uuid4().hex}"
+    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(copy)
+    return copy

@@ -15,9 +15,11 @@ from pyspark.sql.types import StructType
 from protonflow.config import DEFAULT, Analysis
 from protonflow.functions.scalars import floor_div
 from protonflow.session import temporary_settings
-from protonflow.sources.files import UNSORTED_WRITES
+from protonflow.sources.files import EVENT_TABLE, UNSORTED_WRITES, table_path
 from protonflow.sources.folders import Folder
+from protonflow.sources.schemas import EVENTS
 from protonflow.sources.versioned import VersionedTable
+from protonflow.streaming.arrivals import replay
 
 # Stored totals are partitioned into blocks of their first key; for times that is about an hour.
 KEYS_PER_BLOCK = 4096
@@ -77,6 +79,13 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+    def replay(
+        self, data_dir: str, table: str = EVENT_TABLE, schema: StructType = EVENTS
+    ) -> DataFrame:
+        """A table of a data folder as a stream for this job."""
+        staging = f"{self.folder}/replays/{table}"
+        return replay(self.spark, table_path(data_dir, table), staging, schema)
+
     def _append(self, rows: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
         """Append to a Parquet folder. The sink's own log hides the files of a failed batch."""
         # The schema is kept apart, so that the folder can be read while it is still empty.

@@ -8,23 +8,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from protonflow.operators.fits import (
-    Gaussian,
-    clip_outliers,
-    fit_exponential,
-    fit_lines,
-    fit_mixture,
-    principal_axis,
-)
-from protonflow.operators.statistics import (
-    bootstrap_mean,
-    covariance_matrix,
-    distance_from_rest,
-    sample_per_group,
-)
-from protonflow.plans import distributions, runs
+from protonflow.operators.clipping import clip_outliers, fit_lines
+from protonflow.operators.fits import fit_exponential, principal_axis
+from protonflow.operators.mixtures import Gaussian, fit_mixture
+from protonflow.operators.random_draws import bootstrap_mean, sample_per_group
+from protonflow.operators.sketches import approximate_percentiles
+from protonflow.operators.statistics import covariance_matrix, distance_from_rest
+from protonflow.plans import distributions, runs, spectra
 from protonflow.plans.shared_sql import WITH
-from tests.builders import columns_frame
+from tests.builders import columns_frame, event, pair_tracks, write_tables
 from tests.compare import assert_same_table, rows_of, run_sql
 
 
@@ -53,6 +45,12 @@ def test_percentiles_are_right_to_two_in_a_thousand_ranks(spark, data_dir):
         assert (values <= estimate).sum() >= (pct / 100 - 0.002) * n_events - 1
 
 
+def test_percentiles_stay_right_when_many_full_sketches_are_merged(spark):
+    values = spark.range(0, 1_000_000, 1, 40).selectExpr("id % 2 AS g", "double(id) AS x")
+    found = rows_of(approximate_percentiles(values, ["g"], ["x"], [1, 50, 99]))
+    assert [row[-1] for row in found] == pytest.approx([10_000, 500_000, 990_000] * 2, abs=2000)
+
+
 def test_distinct_counts_are_right_to_five_percent(spark, data_dir):
     ids = values_by_run(data_dir, "event_id", "ntuple_events")
     ids[None] = [event_id for found in ids.values() for event_id in found]
@@ -106,7 +104,7 @@ def test_a_band_follows_its_points(spark):
     shapes = {
         "diagonal": [(0, 1), (1, 2), (2, 3)],
         "flat": [(0, 2), (1, 2), (2, 2)],
-        "round": [(0, 0), (0, 0), (0, 0)],
+        "point": [(0, 0), (0, 0), (0, 0)],
         "upright": [(3, 0), (3, 1), (3, 2)],
     }
     rows = [(name, float(a), float(b)) for name, points in shapes.items() for a, b in points]
@@ -167,3 +165,13 @@ def test_a_constant_has_a_covariance_but_no_correlation(spark):
 def test_a_lone_group_has_no_distance_from_the_rest(spark):
     rows = columns_frame(spark, g=[1, 1], x=[0.5, 0.7])
     assert rows_of(distance_from_rest(rows, "g", "x")) == [(1, 2, 0, None)]
+
+
+def test_the_azimuth_correction_restores_whole_circles(spark, tmp_path):
+    azimuths = [2 * math.pi * (step + 0.5) / 1000 for step in range(1000)]
+    angles = [(th * math.cos(a), th * math.sin(a)) for th in (2.5e-5, 9e-5) for a in azimuths]
+    seen = [event(0, tracks=pair_tracks(th_x, th_y)) for th_x, th_y in angles if th_y > 0]
+    data_dir = write_tables(tmp_path, ntuple_events=seen)
+    result = spectra.azimuth_corrected_spectrum(spark, data_dir, th_y_window=(2e-5, 7e-5))
+    occupied = [corrected for _, n_events, corrected, _ in rows_of(result) if n_events]
+    assert occupied == pytest.approx([1000, 1000], rel=0.01)

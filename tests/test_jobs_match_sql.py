@@ -24,7 +24,7 @@ WITHOUT_SQL = {
     "sample_events_by_run",
 }
 WITH_SQL = [name for name in JOBS if name not in WITHOUT_SQL]
-WHOLE_JOBS = [name for name in WITH_SQL if not JOBS[name].__module__.endswith(".steps")]
+STEPS = [name for name in WITH_SQL if JOBS[name].__module__.endswith(".steps")]
 
 # The jobs that take another path when their side tables are large or their rows span partitions.
 SIZE_DEPENDENT = [
@@ -50,19 +50,15 @@ def check(spark, name, data_dir):
     assert_same_table(job(spark, data_dir), run_sql(statement, data_dir))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_data(spark, awkward_data, name):
-    check(spark, name, awkward_data)
-
+@pytest.mark.parametrize("data", ["typical_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in STEPS])
+def test_job(spark, request, name, data):
+    check(spark, name, request.getfixturevalue(data))
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_typical_data(spark, typical_data, name):
-    check(spark, name, typical_data)
 
-
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
+@pytest.mark.parametrize("name", STEPS)
+def test_single_step(spark, awkward_data, name):
+    check(spark, name, awkward_data)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

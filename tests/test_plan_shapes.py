@@ -21,6 +21,7 @@ ONE_SCAN_JOBS = [
     "apply_cut_sets",
     "approx_kinematic_quantiles",
     "arm_correlation_maps",
+    "azimuth_corrected_spectrum",
     "beam_position_match",
     "bootstrap_mean_t",
     "compare_cut_readings",
@@ -33,6 +34,7 @@ ONE_SCAN_JOBS = [
     "flag_cuts",
     "hit_maps",
     "kinematic_correlations",
+    "noise_masked_yields",
     "pile_up_by_bunch",
     "preview_events",
     "rate_by_selection",
@@ -46,6 +48,7 @@ ONE_SCAN_JOBS = [
     "t_spectrum",
     "top_t_events",
     "trigger_overlaps",
+    "tuned_selection_yields",
     "unit_efficiency",
     "unit_outages",
     "vertex_angle_profile",

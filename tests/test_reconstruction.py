@@ -18,10 +18,11 @@ from protonflow.config import (
     BandCut,
 )
 from protonflow.functions.kinematics import QUANTITIES
+from protonflow.operators.arm_fit import fit_arms
 from protonflow.operators.cuts import keep_passing, time_flags, with_cut_flags
-from protonflow.operators.recovery import best_track_pairs, fit_arms
 from protonflow.operators.samples import finite_events, flagged_events, reconstructed_events
 from protonflow.operators.selection import assign_roles
+from protonflow.operators.track_pairs import best_track_pairs
 from tests.builders import columns_frame, event, frame, pair_tracks, track
 from tests.compare import rows_of
 

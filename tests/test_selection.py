@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from protonflow.config import DEFAULT, ROLES, TOPOLOGIES, Analysis
+from protonflow.operators.hits import hit_map
 from protonflow.operators.selection import (
     assign_roles,
     distill,
@@ -46,6 +47,12 @@ def test_distilling_needs_only_what_it_reads(spark):
     assert (row.timestamp, row.trigger_data_, row.L_1_F.chi2) == (21000, "any type", 1.5)
 
 
+def test_tracks_with_further_fields_give_the_same_hits(spark):
+    events = frame(spark, [event(1), event(2, track_rp_5_=None)])
+    wider = events.withColumn("track_rp_5_", F.col("track_rp_5_").withField("chi2", F.lit(1.5)))
+    assert rows_of(hit_map(wider)) == rows_of(hit_map(events)) != []
+
+
 def test_every_missing_or_mistyped_field_is_named(spark):
     events = (
         frame(spark, [event(1)])

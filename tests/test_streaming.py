@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from protonflow.plans.replays import stream_select_events
 from protonflow.sources.schemas import REPROCESSED_EVENTS
 from protonflow.streaming.arrivals import read_arrivals, replay
 from protonflow.streaming.feeds import ReprocessingMatchFeed, SelectionFeed, UniqueEventFeed
@@ -14,7 +15,7 @@ from protonflow.streaming.monitors import (
     OccupancyMonitor,
     RateMonitor,
 )
-from tests.builders import ORIGIN, event, frame, pair_tracks, track, write_file
+from tests.builders import ORIGIN, event, frame, pair_tracks, track, write_file, write_tables
 from tests.compare import rows_of
 
 BROKEN = pair_tracks() | {"track_rp_21_": track(None, 1.0)}
@@ -133,6 +134,15 @@ def test_a_replay_comes_in_several_batches(spark, tmp_path, n_files):
     for number in range(n_files):
         write_file(tmp_path / "table" / f"{number}.parquet", FIRST_FILE * (6 // n_files))
     job = RateMonitor(spark, str(tmp_path / "job"))
-    (query,) = job.start(replay(spark, str(tmp_path / "table")))
+    (query,) = job.start(replay(spark, str(tmp_path / "table"), str(tmp_path / "staging")))
     query.awaitTermination()
     assert [batch["numInputRows"] for batch in query.recentProgress] == [4, 4, 4]
+
+
+def test_a_replay_that_is_run_again_doubles_nothing(spark, tmp_path):
+    data_dir = write_tables(tmp_path, ntuple_events=FIRST_FILE + SECOND_FILE)
+    output = str(tmp_path / "job")
+    once = rows_of(stream_select_events(spark, data_dir, output=output))
+    forget_last_commits(output)
+    assert rows_of(stream_select_events(spark, data_dir, output=output)) == once
+    assert len(once) == 4
