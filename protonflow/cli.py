@@ -11,16 +11,21 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from protonflow import plans
 from protonflow.config import Analysis
 from protonflow.session import build_session
 from protonflow.sources.files import FORMAT_OPTIONS, save
-from protonflow.sources.schemas import SchemaError
 
 Job = Callable[..., DataFrame]
 
+_PATH_PROBLEMS = {
+    "PATH_NOT_FOUND": "does not exist",
+    "PATH_ALREADY_EXISTS": "exists already; results are only written to new folders",
+}
+
 
 def find_jobs() -> dict[str, Job]:
     """Every public function in ``protonflow.plans`` that starts from a session, by name."""
@@ -49,10 +54,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     try:
         result = job(build_session(args.master), args.input, **keywords)
-    except SchemaError as error:
+        if args.save:
+            result = save(result, args.save, args.format)
+    except ValueError as error:
         parser.exit(1, f"{args.job}: {error}\n")
-    if args.save:
-        result = save(result, args.save, args.format)
+    except AnalysisException as error:
+        if error.getCondition() not in _PATH_PROBLEMS:
+            raise
+        path = next(iter(error.getMessageParameters().values()))
+        parser.exit(1, f"{args.job}: {path} {_PATH_PROBLEMS[error.getCondition()]}\n")
     result.show(args.show, truncate=False)
 
 

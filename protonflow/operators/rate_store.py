@@ -54,8 +54,7 @@ class RateStore:
         starts = sorted(start for (start,) in counts.select("last_load_s").distinct().collect())
         for start in starts:
             self.table.merge(counts.where(counts.last_load_s == start), _add_up, tag=start)
-        if not self.table.version:
-            self.table.replace_all(counts)
+        self.table.create_if_absent(counts.schema)
 
     def rates(self) -> DataFrame:
         """Counts per run and second, with how many loads added to them and which was the last."""

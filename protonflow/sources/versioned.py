@@ -24,6 +24,8 @@ from pyspark.sql.types import StructType
 from protonflow.sources.folders import Folder
 from protonflow.workspace import checkpoint
 
+Tag = int | str
+
 
 class VersionedTable:
     """The table at ``path``, as of its latest version when this object was made or last wrote.
@@ -46,7 +48,7 @@ class VersionedTable:
         return self._state["version"]
 
     @property
-    def tags(self) -> list[int | str]:
+    def tags(self) -> list[Tag]:
         """The tags of all changes so far. A tag is recorded in the same step as its change."""
         return list(self._state["tags"])
 
@@ -67,6 +69,11 @@ class VersionedTable:
             reader = reader.option("basePath", data)
         return reader.parquet(*(f"{data}/{stored[key]}" for key in wanted)).select(*schema.names)
 
+    def create_if_absent(self, schema: StructType) -> None:
+        """Start the table without rows, so that it can be read before anything is added."""
+        if not self.version:
+            self._commit(schema, {})
+
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the table."""
         self.replace_partitions(rows, clear=self._state["partitions"])
@@ -75,7 +82,7 @@ class VersionedTable:
         self,
         rows: DataFrame,
         clear: Iterable[str] = (),
-        tag: int | str | None = None,
+        tag: Tag | None = None,
         rebalance: bool = True,
     ) -> None:
         """Replace the partitions that occur in ``rows``, and empty the others in ``clear``.
@@ -94,22 +101,18 @@ class VersionedTable:
         }
         cleared = set(clear)
         kept = {key: at for key, at in self._state["partitions"].items() if key not in cleared}
-        state = {
-            "version": self.version + 1,
-            "schema": rows.schema.jsonValue(),
-            "partitions": kept | written,
-            "tags": self.tags if tag is None else [*self.tags, tag],
-        }
-        self._folder.publish_text(f"versions/{state['version']:010d}.json", json.dumps(state))
-        self._state = state
+        self._commit(rows.schema, kept | written, tag)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        tag: int | str | None = None,
+        tag: Tag | None = None,
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``."""
+        """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
+
+        An empty table takes the changes as they are.
+        """
         if not self._state["partitions"]:
             self.replace_partitions(changes, tag=tag)
             return
@@ -131,3 +134,15 @@ class VersionedTable:
             for name in self._folder.names(f"data/{write}")
             if name.startswith(f"{self._column}=") and f"{write}/{name}" not in current
         ]
+
+    def _commit(
+        self, schema: StructType, partitions: dict[str, str], tag: Tag | None = None
+    ) -> None:
+        state = {
+            "version": self.version + 1,
+            "schema": schema.jsonValue(),
+            "partitions": partitions,
+            "tags": self.tags if tag is None else [*self.tags, tag],
+        }
+        self._folder.publish_text(f"versions/{state['version']:010d}.json", json.dumps(state))
+        self._state = state

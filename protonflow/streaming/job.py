@@ -106,6 +106,7 @@ class StreamJob(ABC):
         """
         table = self._totals_table()
         blocks = totals.withColumn("block", floor_div(keys[0], KEYS_PER_BLOCK))
+        table.create_if_absent(blocks.schema)
         writer = self._writer(blocks, "totals").outputMode("update")
         tasks = math.ceil(self.spark.sparkContext.defaultParallelism / CORES_PER_TOTALS_PARTITION)
         with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(tasks)}):

@@ -38,6 +38,18 @@ def test_mistakes_are_explained_before_spark_starts(capsys, arguments, complaint
     assert complaint in capsys.readouterr().err
 
 
+def test_wrong_paths_and_tables_are_explained_in_one_line(spark, empty_data, capsys):
+    cases = {
+        "does not exist": ["cut_flow", f"{empty_data}/absent"],
+        "exists already": ["cut_flow", empty_data, "--save", empty_data],
+        "event_info_ is missing": ["compare_rates", f"{empty_data}/simulated_events.parquet"],
+    }
+    for complaint, arguments in cases.items():
+        with pytest.raises(SystemExit, match="1"):
+            main(arguments)
+        assert complaint in capsys.readouterr().err
+
+
 def test_the_help_describes_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

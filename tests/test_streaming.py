@@ -113,18 +113,19 @@ def test_either_side_of_a_match_may_come_first(spark, tmp_path, watermark):
     assert rows_of(run()) == [(1, 2, True, False), (2, 2, True, True)]
 
 
-def test_a_running_job_updates_its_table_after_each_batch(spark, tmp_path):
+@pytest.mark.parametrize("job_class", [RateMonitor, UniqueEventFeed])
+def test_a_running_job_can_be_read_before_and_after_each_batch(spark, tmp_path, job_class):
     landing = tmp_path / "landing"
-    write_file(landing / "first.parquet", FIRST_FILE)
-    job = RateMonitor(spark, str(tmp_path / "job"), interval="100 milliseconds")
+    landing.mkdir()
+    job = job_class(spark, str(tmp_path / "job"), interval="100 milliseconds")
     (query,) = job.start(read_arrivals(spark, str(landing)))
     try:
-        query.processAllAvailable()
-        assert job.result().count() == 2
-        write_file(tmp_path / "second.parquet", SECOND_FILE)
-        (tmp_path / "second.parquet").rename(landing / "second.parquet")
-        query.processAllAvailable()
-        assert job.result().count() == 3
+        assert job.result().count() == 0
+        for n_rows, rows in ((2, FIRST_FILE), (3, SECOND_FILE)):
+            write_file(tmp_path / "next.parquet", rows)
+            (tmp_path / "next.parquet").rename(landing / f"{n_rows}.parquet")
+            query.processAllAvailable()
+            assert job.result().count() == n_rows
     finally:
         query.stop()
 
