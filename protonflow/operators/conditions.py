@@ -106,7 +106,7 @@ def with_beam_position(
 
 
 def certified(sections: DataFrame) -> DataFrame:
-    """The luminosity sections that were judged good for physics."""
+    """The luminosity sections that are certified as good for physics."""
     return sections.where("certified")
 
 

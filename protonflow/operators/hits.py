@@ -50,8 +50,8 @@ def frequent_cells(cells: DataFrame, one_in: int, min_hits: int) -> DataFrame:
     """``n_hits`` of the cells with at least ``min_hits`` and one in ``one_in`` of a unit's hits.
 
     Fine cells are far too many to count them all. A first pass counts hashed buckets of cells, of
-    which at most ``one_in`` per unit can be full enough to hide a frequent cell. A second
-    pass counts the cells of those buckets only. No cell is missed, and the counts are exact.
+    which at most ``one_in`` per unit can be full enough to hide a frequent cell. A second pass
+    counts the cells of those buckets only. No cell is missed, and the counts are exact.
     """
     n_buckets = 16 * one_in
     hashed = cells.withColumn("bucket", F.pmod(F.xxhash64(*_CELL), F.lit(n_buckets)))

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from protonflow.session import shuffle_partitions
+
 _CHUNK = 4096
 
 
@@ -44,12 +46,11 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     Ranges are spread over the tasks in chunks, so a long one is no burden to any single task.
     """
     start = F.col("_chunk")
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = rows.where(first <= last).withColumn(
         "_chunk", F.explode(F.sequence(first.cast("long"), last, F.lit(_CHUNK)))
     )
     return (
-        chunks.repartition(tasks, *chunks.columns)
+        chunks.repartition(shuffle_partitions(rows.sparkSession), *chunks.columns)
         .withColumn(name, F.explode(F.sequence(start, F.least(start + (_CHUNK - 1), last))))
         .drop("_chunk")
     )

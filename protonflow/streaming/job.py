@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from protonflow.config import DEFAULT, Analysis
 from protonflow.functions.scalars import floor_div
-from protonflow.session import temporary_settings
+from protonflow.session import shuffle_partitions, temporary_settings
 from protonflow.sources.files import EVENT_TABLE, UNSORTED_WRITES, table_path
 from protonflow.sources.folders import Folder
 from protonflow.sources.schemas import EVENTS
@@ -24,8 +24,8 @@ from protonflow.streaming.arrivals import replay
 # Stored totals are partitioned into blocks of their first key; for times that is about an hour.
 KEYS_PER_BLOCK = 4096
 
-# Tasks hand on a few sums each, so one state partition can serve many cores.
-CORES_PER_TOTALS_PARTITION = 8
+# Tasks hand on only a few sums each, so totals need fewer partitions than a shuffle of events.
+TOTALS_PARTITION_SHARE = 1 / 8
 
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -108,7 +108,7 @@ class StreamJob(ABC):
         blocks = totals.withColumn("block", floor_div(keys[0], KEYS_PER_BLOCK))
         table.create_if_absent(blocks.schema)
         writer = self._writer(blocks, "totals").outputMode("update")
-        tasks = math.ceil(self.spark.sparkContext.defaultParallelism / CORES_PER_TOTALS_PARTITION)
+        tasks = math.ceil(shuffle_partitions(self.spark) * TOTALS_PARTITION_SHARE)
         with temporary_settings(self.spark, {"spark.sql.shuffle.partitions": str(tasks)}):
             return writer.foreachBatch(lambda changed, _: table.upsert(changed, keys)).start()
 
