@@ -43,6 +43,14 @@ SIZE_DEPENDENT = [
     "validate_events",
 ]
 
+# One job for each way of carrying results from one pass over the events to the next.
+SEVERAL_PASSES = [
+    "equal_population_t_bins",
+    "mixed_event_background",
+    "run_shape_comparison",
+    "tune_cuts",
+]
+
 
 def check(spark, name, data_dir):
     job = JOBS[name]
@@ -65,3 +73,23 @@ def test_single_step(spark, awkward_data, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_without_broadcasts(spark, awkward_data, name):
     check(spark, name, awkward_data)
+
+
+@pytest.mark.parametrize("name", SEVERAL_PASSES)
+def test_when_executors_lose_their_data_between_passes(spark, awkward_data, monkeypatch, name):
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    frame_class = type(spark.range(1))
+    checkpoint, losses = frame_class.checkpoint, []
+
+    def checkpoint_and_lose_the_rest(rows):
+        saved = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(context.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+        losses.append(saved)
+        return saved
+
+    monkeypatch.setattr(frame_class, "checkpoint", checkpoint_and_lose_the_rest)
+    check(spark, name, awkward_data)
+    assert losses
