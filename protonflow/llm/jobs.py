@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from protonflow.llm.backoff_lm import score_documents
 from protonflow.llm.bpe import Bpe
 from protonflow.llm.decontamination import find_contamination
 from protonflow.llm.language_id import identify_languages, train_language_model
+from protonflow.llm.near_duplicates import Similarity, group_near_duplicates
 from protonflow.llm.packing import Limits, pack
 from protonflow.llm.personal_data import PATTERN_KINDS, find_personal_data
 from protonflow.llm.quality import QualityModel, grade_documents, train_quality_model
+from protonflow.llm.repeated_passages import remove_repeated_passages
 from protonflow.llm.tables import join_on_id
 from protonflow.llm.token_counts import count_tokens
+from protonflow.llm.top_k import quantize, top_k
 from protonflow.sources.files import read_table
 from protonflow.workspace import checkpoint
 
@@ -27,6 +31,22 @@ TOKEN_LIMIT = 512
 END_ID = 1
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that have at least 85% of their five-word shingles in common."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(0.85))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, find the ten others with the highest inner product."""
+    vectors = quantize(read_table(spark, data_dir, "embeddings"))
+    return top_k(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a trigram model of all the other documents."""
+    return score_documents(read_table(spark, data_dir, "documents"))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a fifth of them ``held_out`` from training."""
     docs = read_table(spark, data_dir, "documents")
@@ -41,6 +61,17 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return grade_documents(docs, quality_model(spark, data_dir), CLEAN)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the passages of 50 bytes that an earlier document has, and report what is left."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's tokens, and say where to cut those that are ``over_limit``."""
     bpe = Bpe.named("byte_bpe_50k.json", tokenizer_dir)

@@ -14,7 +14,12 @@ _DRAWS = 2**30
 
 def join_on_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a key that is rare on both sides. ``table`` is broadcast if it measures small."""
-    return rows.join(F.broadcast(table) if fits_broadcast(table) else table, key, how)
+    table = F.broadcast(table) if fits_broadcast(table) else table
+    if how in ("left_semi", "left_anti"):
+        # Joining by name would move the key to the front.
+        same_key = F.col(f"own.{key}") == F.col(f"listed.{key}")
+        return rows.alias("own").join(table.alias("listed"), same_key, how)
+    return rows.join(table, key, how)
 
 
 def join_spread(
