@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-import numpy as np
+import warnings
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from protonflow.functions.scalars import square, sum_of
 from protonflow.learning.features import disagreement
+from protonflow.workspace import cached
 
 FEATURES = ("z_x", "z_y", "z_vtx")
-# With features from -50 to 50, this makes at most 51^3 cells: about 7 MB.
-CELL_SIZE = 2.0
-MAX_ITERATIONS = 100
 
 Center = tuple[float, ...]
 
@@ -23,49 +24,25 @@ def with_disagreements(events: DataFrame) -> DataFrame:
     return events.withColumns(dict(zip(FEATURES, values, strict=True)))
 
 
-def find_centers(events: DataFrame, k: int, seed: int, attempts: int = 12) -> list[Center]:
-    """Up to ``k`` cluster centres, sorted, by k-means after one pass over the events.
+def find_centers(
+    events: DataFrame, k: int, seed: int, attempts: int, max_iterations: int
+) -> list[Center]:
+    """The sorted centres of the tightest of several k-means fits to all events.
 
-    The features are bounded, so that pass can reduce any number of events to the count and mean of
-    each occupied cell of a fixed grid. The weighted cells stand in for the events, which makes
-    iterations so cheap that the tightest of many attempts can be kept.
+    There are fewer than ``k`` only if there are fewer distinct events. It is a warning if the best
+    fit was still moving after ``max_iterations``.
     """
-    cells = (
-        events.groupBy(*(F.floor(F.col(z) / CELL_SIZE).alias(f"cell_{z}") for z in FEATURES))
-        .agg(F.count("*").alias("n"), *(F.avg(z).alias(z) for z in FEATURES))
-        .toArrow()
-        .sort_by([(f"cell_{z}", "ascending") for z in FEATURES])
-    )
-    if not cells.num_rows:
-        return []
-    points, weights = np.column_stack([cells[z] for z in FEATURES]), cells["n"].to_numpy()
-    rng = np.random.default_rng(seed)
-    fits = [_weighted_k_means(points, weights, min(k, len(points)), rng) for _ in range(attempts)]
-    return min(fits)[1]
-
-
-def _weighted_k_means(
-    points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
-) -> tuple[float, list[Center]]:
-    """Lloyd's iteration from a k-means++ start. Returns the summed squared distance and centres."""
-
-    def squared_distances(centers: np.ndarray) -> np.ndarray:
-        return np.stack([((points - center) ** 2).sum(axis=1) for center in centers])
-
-    centers, odds = np.empty((0, points.shape[1])), weights
-    for _ in range(k):
-        centers = np.vstack([centers, rng.choice(points, p=odds / odds.sum())])
-        odds = weights * squared_distances(centers).min(axis=0)
-
-    labels = None
-    for _ in range(MAX_ITERATIONS):
-        previous, labels = labels, squared_distances(centers).argmin(axis=0)
-        if np.array_equal(previous, labels):
-            break
-        for label in np.unique(labels):
-            centers[label] = np.average(points, axis=0, weights=weights * (labels == label))
-    cost = weights @ squared_distances(centers).min(axis=0)
-    return float(cost), sorted(map(tuple, centers.tolist()))
+    with cached(events.select(array_to_vector(F.array(*FEATURES)).alias("features"))) as points:
+        if points.isEmpty():
+            return []
+        fits = [
+            KMeans(k=k, seed=seed * attempts + attempt, maxIter=max_iterations).fit(points)
+            for attempt in range(attempts)
+        ]
+    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    if best.summary.numIter == max_iterations:
+        warnings.warn(f"k-means used all of its {max_iterations} iterations", stacklevel=2)
+    return sorted(tuple(center.tolist()) for center in best.clusterCenters())
 
 
 def with_cluster(events: DataFrame, centers: list[Center]) -> DataFrame:

@@ -17,8 +17,9 @@ from protonflow.functions.bands import passes
 from protonflow.functions.scalars import is_finite, square
 from protonflow.functions.tracks import valid
 from protonflow.operators.conditions import count_per_section
+from protonflow.operators.joins import join_lookup
 from protonflow.operators.ordering import Total, running_totals
-from protonflow.operators.quantiles import MAD_TO_SIGMA
+from protonflow.operators.quantiles import MAD_TO_SIGMA, medians
 from protonflow.operators.reshape import stack
 from protonflow.operators.samples import marked_events
 
@@ -61,16 +62,19 @@ def section_features(
 
 def learn_normal(features: DataFrame) -> DataFrame:
     """Per feature: its ``typical`` value, its ``center`` level, and its ``excess`` variance."""
-
-    def median(value: Column | str) -> Column:
-        return F.percentile_approx(value, 0.5)
-
-    centers = features.groupBy("feature").agg(
-        median("value").alias("typical"), median("level").alias("center")
+    names = {"value": "typical", "level": "center", "noise": "usual_noise"}
+    layers = {name: {"value": F.col(column)} for column, name in names.items()}
+    centers = (
+        medians(stack(features, ["feature"], "name", layers), ["feature", "name"])
+        .groupBy("feature")
+        .pivot("name", list(layers))
+        .max("median")
     )
-    spread = median(F.abs(F.col("level") - F.col("center"))) * MAD_TO_SIGMA
-    excess = F.greatest(square(spread) - median("noise"), F.lit(0.0))
-    return features.join(centers, "feature").groupBy(*centers.columns).agg(excess.alias("excess"))
+    deviation = F.abs(F.col("level") - F.col("center")).alias("value")
+    deviations = join_lookup(features, centers, ["feature"]).select("feature", deviation)
+    excess = F.greatest(square(F.col("median") * MAD_TO_SIGMA) - F.col("usual_noise"), F.lit(0.0))
+    normal = centers.join(medians(deviations, ["feature"]), "feature")
+    return normal.select("feature", "typical", "center", excess.alias("excess"))
 
 
 def rank_sections(features: DataFrame, normal: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 An event that reprocessing withdraws keeps its row, marked ``withdrawn``. Without that row, an older
 pass arriving later could not be told from a new event and would bring it back.
+
+A step shuffles whole rows at most once, by event, and writes them to their runs from there.
 """
 
 from __future__ import annotations
@@ -9,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from protonflow.operators.deliveries import FIRST_PASS, first_deliveries, latest
-from protonflow.operators.joins import fits_broadcast, join_lookup
+from protonflow.operators.deliveries import FIRST_PASS, delivery_order, first_deliveries, latest
+from protonflow.operators.joins import broadcast_if_small
 from protonflow.sources.versioned import VersionedTable
 from protonflow.workspace import checkpoint
 
@@ -23,8 +25,31 @@ class EventArchive:
 
     def build(self, deliveries: DataFrame) -> None:
         """Start afresh from raw events, keeping the first delivery of each as the first pass."""
-        status = {"pass_no": F.lit(FIRST_PASS), "withdrawn": F.lit(False)}
-        self.table.replace_all(first_deliveries(deliveries).withColumns(status))
+        self.table.replace_all(_as_first_pass(deliveries), rebalance=False)
+
+    def add_deliveries(self, deliveries: DataFrame) -> None:
+        """Take in raw events, of which any may be in the archive already. Applied passes stay.
+
+        An event is stored if it is new, or if it is still in its first pass and now comes with an
+        earlier delivery or with more of them. Which events those are is found on narrow columns.
+        """
+        if not self.table.version:
+            self.build(deliveries)
+            return
+        standing = F.struct(delivery_order().alias("first"), (-F.col("n_deliveries")).alias("count"))
+        stored = self.table.read().select("event_id", "pass_no", standing.alias("stored"))
+        offered = F.struct(F.min(delivery_order()).alias("first"), (-F.count("*")).alias("count"))
+        is_better = (F.col("pass_no") == FIRST_PASS) & (F.col("offered") < F.col("stored"))
+        ids = checkpoint(
+            deliveries.groupBy("event_id")
+            .agg(offered.alias("offered"))
+            .join(stored, "event_id", "left")
+            .where(F.isnull("pass_no") | is_better)
+            .select("event_id")
+        )
+        if not ids.isEmpty():
+            rows = _as_first_pass(deliveries).join(broadcast_if_small(ids), "event_id", "left_semi")
+            self._store(checkpoint(rows))
 
     def apply_passes(self, passes: DataFrame) -> None:
         """Replace, insert and withdraw events by the rows of later track-finding passes.
@@ -32,28 +57,28 @@ class EventArchive:
         Only a pass above the stored one counts, so passes may come in any order and any number of
         times. Only the runs that gain or lose a row are written again.
         """
-        stored = self.table.read()
-        current = stored.select(
-            "event_id", F.col("pass_no").alias("stored_pass"), F.col("run_id").alias("stored_run")
-        )
-        changes = checkpoint(
+        stored = self.table.read().select("event_id", F.col("pass_no").alias("stored_pass"))
+        changes = (
             latest(passes, ["event_id"], "pass_no")
-            .join(current, "event_id", "left")
+            .join(stored, "event_id", "left")
             .where(F.isnull("stored_pass") | (F.col("pass_no") > F.col("stored_pass")))
         )
-        both_runs = changes.select(F.explode(F.array("run_id", "stored_run")).alias("run_id"))
-        touched = self.table.partitions_of(both_runs.dropna())
-        if not touched:
-            return
-        changed_ids = changes.select("event_id")
-        few = fits_broadcast(changed_ids)
-        unchanged = join_lookup(
-            self.table.read(touched), changed_ids, ["event_id"], "left_anti", broadcast=few
-        )
-        # Past a broadcast, the stored rows are still grouped by run and need no shuffle at all.
-        rows = unchanged.unionByName(changes.hint("rebalance", "run_id"), allowMissingColumns=True)
-        self.table.replace_partitions(rows.select(*stored.columns), touched, rebalance=not few)
+        self._store(checkpoint(changes))
 
     def events(self) -> DataFrame:
         """The archived events, whole, with the ``pass_no`` that each comes from."""
         return self.table.read().where("not withdrawn").drop("withdrawn")
+
+    def _store(self, changes: DataFrame) -> None:
+        """Put rows in the place of their events, which may have been in another run."""
+        ids = broadcast_if_small(changes.select("event_id"))
+        left = self.table.read().join(ids, "event_id", "left_semi").select("run_id")
+        if touched := self.table.partitions_of(left.union(changes.select("run_id"))):
+            unchanged = self.table.read(touched).join(ids, "event_id", "left_anti")
+            rows = unchanged.unionByName(changes, allowMissingColumns=True)
+            self.table.replace_partitions(rows.select(*unchanged.columns), touched, rebalance=False)
+
+
+def _as_first_pass(deliveries: DataFrame) -> DataFrame:
+    status = {"pass_no": F.lit(FIRST_PASS), "withdrawn": F.lit(False)}
+    return first_deliveries(deliveries).withColumns(status)

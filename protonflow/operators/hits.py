@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -10,12 +12,11 @@ from pyspark.sql import functions as F
 from protonflow.config import UNITS
 from protonflow.functions.scalars import all_of, pick
 from protonflow.functions.tracks import all_tracks
-from protonflow.operators.joins import join_lookup
+from protonflow.operators.joins import fits_broadcast, join_lookup
 from protonflow.workspace import checkpoint
 
 SENSOR_HALF_WIDTH_MM = 32.0
 MAP_CELLS_PER_MM = 8
-MAX_MASKED_CELLS = 10_000
 
 _CELL = ("cell_x", "cell_y")
 
@@ -70,22 +71,27 @@ def frequent_cells(cells: DataFrame, one_in: int, min_hits: int) -> DataFrame:
     return name_units(counted.where(is_frequent).drop("needed"))
 
 
-def mask_cells(events: DataFrame, cells: DataFrame, cells_per_mm: int) -> DataFrame:
-    """Mark as invalid the tracks that lie in one of the given cells of their unit.
+def mask_cells(
+    events: DataFrame, cells: DataFrame, cells_per_mm: int, units: Sequence[str] = UNITS
+) -> DataFrame:
+    """Mark as invalid the tracks of ``units`` that lie in one of the given cells of their unit.
 
-    The cells become constants of the plan, so there must be few, as from ``frequent_cells``.
+    Each unit is one lookup in the mask, which may have any size.
     """
-    listed = cells.select("unit", _cell_code(*map(F.col, _CELL))).take(MAX_MASKED_CELLS + 1)
-    if len(listed) > MAX_MASKED_CELLS:
-        raise ValueError(f"a mask can have at most {MAX_MASKED_CELLS} cells")
-    masked = {}
-    for unit in sorted({unit for unit, _ in listed}):
+    unit_no = F.array_position(F.lit(list(UNITS)), F.col("unit")) - 1
+    code = _cell_code(unit_no, *(F.col(name).cast("long") for name in _CELL))
+    mask = checkpoint(cells.select(code.alias("_cell"), F.lit(False).alias("_valid")).distinct())
+    small = fits_broadcast(mask)
+    for unit in units:
         track = F.col(unit)
-        cell = _cell_code(*(F.floor(track[plane] * cells_per_mm) for plane in "xy"))
-        is_listed = cell.isin([code for owner, code in listed if owner == unit])
-        is_noise = F.when(_is_hit(track), is_listed)
-        masked[unit] = track.withField("valid", F.when(is_noise, False).otherwise(track["valid"]))
-    return events.withColumns(masked)
+        place = (F.floor(track[plane] * cells_per_mm) for plane in "xy")
+        cell = F.when(_is_hit(track), _cell_code(UNITS.index(unit), *place))
+        events = (
+            join_lookup(events.withColumn("_cell", cell), mask, ["_cell"], "left", broadcast=small)
+            .withColumn(unit, track.withField("valid", F.coalesce("_valid", track["valid"])))
+            .drop("_cell", "_valid")
+        )
+    return events
 
 
 def dense_regions(cells: DataFrame, min_hits: int, one_in: int) -> DataFrame:
@@ -128,5 +134,5 @@ def _is_hit(track: Column) -> Column:
     return track["valid"] & all_of(F.abs(track[plane]) < SENSOR_HALF_WIDTH_MM for plane in "xy")
 
 
-def _cell_code(cell_x: Column, cell_y: Column) -> Column:
-    return cell_x * 2**32 + cell_y
+def _cell_code(unit_no: Column | int, cell_x: Column, cell_y: Column) -> Column:
+    return cell_x * 2**28 + cell_y + unit_no * 2**56

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from protonflow.functions.binning import first_true
 from protonflow.functions.scalars import all_of
+from protonflow.session import shuffle_partitions
 
 BROADCAST_LIMIT_SETTING = "spark.protonflow.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -27,6 +28,28 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """For a join on a key that is rare on both sides, and so needs no salt if it is shuffled."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
+def join_spread(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join on a key that may be hot in ``rows``, whose ``spread_by`` then tells the rows apart.
+
+    ``table`` is broadcast if it measures small. Otherwise the rows are salted, and a row of the
+    table is copied only to the salts that its key has: few for a rare key, all for a hot one. That
+    costs a second, narrow pass over ``rows``, and suits a table too large to copy many times.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    salts = 4 * shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
 def join_lookup(
     facts: DataFrame,
     table: DataFrame,

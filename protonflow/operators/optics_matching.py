@@ -30,7 +30,6 @@ COLLINEARITY_CUTS = SYMMETRIC_CUTS[:2]
 MAX_VERTEX_X_MM = 0.2
 MAX_NEAR_FAR_DISAGREEMENT = 0.1
 
-MIN_EVENTS = 100
 SCALE_TOLERANCE = 1e-4
 SLOPE_TOLERANCE_MM = 1.0
 
@@ -69,9 +68,13 @@ class Match:
 
 
 def match_optics_sets(
-    events: DataFrame, starts: Mapping[Hashable, BeamOptics], max_passes: int = 10
+    events: DataFrame, starts: Mapping[Hashable, BeamOptics], min_events: int, max_passes: int
 ) -> dict[Hashable, Match]:
-    """Refine each set of optics on two-arm events. One pass serves all sets that still move."""
+    """Refine each set of optics on two-arm events. One pass serves all sets that still move.
+
+    A set stops without having converged after ``max_passes``, or with fewer than ``min_events``
+    trusted pairs to measure it on.
+    """
     matches: dict[Hashable, Match] = {}
     moving = dict(starts)
     with cached(events.select(*MEASURING_ROLES)) as hits:
@@ -79,7 +82,7 @@ def match_optics_sets(
             moments = _moments(reconstruct_under(hits, moving.values()))
             for number, (tag, optics) in enumerate(moving.items()):
                 row = moments.get(number)
-                now = _mismatches(row)
+                now = _mismatches(row) if row and row.n >= max(min_events, 2) else {}
                 before = matches[tag].before if tag in matches else now
                 matches[tag] = Match(optics, n_passes, row.n if row else 0, before, now)
             moving = {
@@ -120,8 +123,8 @@ def _moments(reconstructed: DataFrame) -> dict[int, Row]:
     return {row.optics_no: row for row in rows}
 
 
-def _mismatches(row: Row | None) -> dict[str, Mismatch]:
-    if row is None or row.n < MIN_EVENTS or min(row.x.shared, row.y.shared) <= 0:
+def _mismatches(row: Row) -> dict[str, Mismatch]:
+    if min(row.x.shared, row.y.shared) <= 0:
         return {}
     return {
         plane: Mismatch(math.sqrt(m.left / m.right), m.vertex_l / m.shared, m.vertex_r / m.shared)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from protonflow.sources.versioned import VersionedTable
 from protonflow.workspace import checkpoint
 
 LOAD_SECONDS = 3600
-_KEYS = ("run_id", "timestamp", "hour")
+_OPEN = "open-"
 _SUMS = ("n_all", "n_cut1", "n_loads")
 
 
@@ -22,7 +24,8 @@ class RateStore:
 
     The table is partitioned by the hour of the collision, so a load rewrites only the hours that it
     has events for. A load is marked as finished in the same step that adds its counts; a stop at
-    any point can therefore neither lose it nor count it twice.
+    any point can therefore neither lose it nor count it twice. A load that may still grow is kept
+    in a partition of its own, which counts towards the rates but is replaced when it comes again.
     """
 
     def __init__(self, spark: SparkSession, path: str, analysis: Analysis = DEFAULT) -> None:
@@ -31,39 +34,53 @@ class RateStore:
 
     @property
     def finished_loads(self) -> list[int]:
-        """The start, in Unix seconds, of each load that has been added."""
+        """The start, in Unix seconds, of each load that has been added for good."""
         return self.table.tags
 
     def add_loads(self, events: DataFrame, complete_until_s: int | None = None) -> None:
         """Add, oldest first, the loads among ``events`` that are not finished yet.
 
-        While events still arrive, pass the Unix second up to which they are all there, so that an
-        hour is not closed early. The events are read once, however many loads they hold.
+        A load must come with all its events so far. It is finished once there is a later one or,
+        if ``complete_until_s`` is given, once it ends by that Unix second. The events are read once,
+        however many loads they hold.
         """
         load = floor_to(F.unix_seconds("received_at"), LOAD_SECONDS)
-        pending = events.where(~load.isin(self.finished_loads))
-        if complete_until_s is not None:
-            pending = pending.where(load + LOAD_SECONDS <= complete_until_s)
+        hour = floor_div("timestamp", 3600).cast("string")
         counts = checkpoint(
-            reconstructed_events(pending, self._analysis)
+            reconstructed_events(events.where(~load.isin(self.finished_loads)), self._analysis)
             .where(F.isnotnull("timestamp"))
             .groupBy("run_id", "timestamp", load.alias("last_load_s"))
             .agg(*count_columns(rate_counts(self._analysis)))
-            .withColumns({"hour": floor_div("timestamp", 3600), "n_loads": F.lit(1).cast("long")})
+            .withColumns({"hour": hour, "n_loads": F.lit(1).cast("long")})
         )
-        starts = sorted(start for (start,) in counts.select("last_load_s").distinct().collect())
-        for start in starts:
-            self.table.merge(counts.where(counts.last_load_s == start), _add_up, tag=start)
+        kept_open = {
+            int(name.removeprefix(_OPEN)): self.table.read([name]).withColumn("hour", hour)
+            for name in self.table.partitions
+            if name.startswith(_OPEN)
+        }
+        starts = [start for (start,) in counts.select("last_load_s").distinct().collect()]
+        loads = kept_open | {start: counts.where(counts.last_load_s == start) for start in starts}
+        if complete_until_s is None:
+            complete_until_s = max([*loads, *self.finished_loads], default=0)
+        for start in sorted(loads):
+            rows, partition = loads[start], f"{_OPEN}{start}"
+            if start + LOAD_SECONDS <= complete_until_s:
+                self.table.merge(rows, _add_up, tag=start, clear=[partition])
+            elif start not in kept_open or _has_grown(kept_open[start], rows):
+                self.table.replace_partitions(rows.withColumn("hour", F.lit(partition)))
         self.table.create_if_absent(counts.schema)
 
     def rates(self) -> DataFrame:
         """Counts per run and second, with how many loads added to them and which was the last."""
-        return self.table.read().select("run_id", "timestamp", *_SUMS, "last_load_s")
+        return _add_up(self.table.read().drop("hour"))
+
+
+def _has_grown(stored: DataFrame, offered: DataFrame) -> bool:
+    return not offered.exceptAll(stored.select(*offered.columns)).isEmpty()
 
 
-def _add_up(stored: DataFrame, load: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(load)
-        .groupBy(*_KEYS)
-        .agg(F.max("last_load_s").alias("last_load_s"), *(F.sum(n).alias(n) for n in _SUMS))
-    )
+def _add_up(*parts: DataFrame) -> DataFrame:
+    rows = reduce(DataFrame.unionByName, parts)
+    keys = rows.drop(*_SUMS, "last_load_s").columns
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    return rows.groupBy(*keys).agg(*sums, F.max("last_load_s").alias("last_load_s"))

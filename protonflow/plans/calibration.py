@@ -76,17 +76,28 @@ def optics_systematics(
 
 
 def match_optics(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    analysis: Analysis = DEFAULT,
+    output: str | None = None,
+    min_events: int = 100,
+    max_passes: int = 10,
 ) -> DataFrame:
     """Refine the analysis's optics and every usable set in ``optics_sets`` until the arms agree.
 
-    The refined sets are saved in the catalogue's layout, tagged ``matched`` or ``matched:<tag>``.
-    The result has one row for each, with the mismatch before and after and the refined lengths.
+    The sets are saved in the catalogue's layout, tagged ``matched`` or ``matched:<tag>``. One that
+    had fewer than ``min_events`` trusted pairs, or still moved after ``max_passes``, is tagged
+    ``unconverged`` instead. The result has the mismatch before and after, and the refined lengths.
+
+    Matching moves any slope of the vertex against the angle into the lengths. With matched optics a
+    cut on that slope, such as the default cut 7, therefore needs ``a`` set to about 0.
     """
     events = two_arm_tracks(read_events(spark, data_dir), analysis.topology)
     parts = []
     for batch in optics_batches(read_table(spark, data_dir, "optics_sets"), first=analysis.optics):
-        rows = [_match_row(tag, match) for tag, match in match_optics_sets(events, batch).items()]
+        matches = match_optics_sets(events, batch, min_events, max_passes)
+        rows = [_match_row(tag, match) for tag, match in matches.items()]
         parts.append(small_table(spark, rows, _MATCH_SCHEMA))
     stored = save(reduce(DataFrame.union, parts), output_folder(spark, "matched-optics", output))
     lengths = {
@@ -102,8 +113,9 @@ def _match_row(tag: str | None, match: Match) -> dict[str, object]:
         column: getattr(getattr(match, when).get(plane), name, None)
         for column, (when, plane, name) in _MISMATCH_COLUMNS.items()
     }
+    outcome = "matched" if match.converged else "unconverged"
     return {
-        "optics_tag": "matched" if tag is None else f"matched:{tag}",
+        "optics_tag": outcome if tag is None else f"{outcome}:{tag}",
         "converged": match.converged,
         "n_passes": match.n_passes,
         "n_selected": match.n_selected,

@@ -45,7 +45,7 @@ def noise_masked_yields(
     """
     units = analysis.topology.units
     events = read_events(spark, data_dir).withColumn("was_distilled", seen_in_both_arms(units))
-    masked = mask_cells(events, approx_noisy_positions(spark, data_dir), NOISE_CELLS_PER_MM)
+    masked = mask_cells(events, approx_noisy_positions(spark, data_dir), NOISE_CELLS_PER_MM, units)
     rows = marked_events(masked, analysis)
     counts = {
         "n_distilled_before": rows.was_distilled,

@@ -13,7 +13,7 @@ from protonflow.operators.ordering import first_rows
 from protonflow.operators.reconstruction import nest_kinematics, unnest_kinematics, with_kinematics
 from protonflow.operators.samples import flagged_events, reconstructed_events, selected_events
 from protonflow.operators.selection import distill, distill_topologies
-from protonflow.sources.files import publish, read_events, save
+from protonflow.sources.files import publish, read_events, save, snapshot_events
 from protonflow.workspace import output_folder
 
 
@@ -22,10 +22,11 @@ def distill_events(
 ) -> DataFrame:
     """Publish the events seen in both arms as the cached SQL view ``distilled``, and list them.
 
-    The view keeps the six role structs, ``event_info_`` and ``trigger_data_`` whole.
+    The view keeps the six role structs, ``event_info_`` and ``trigger_data_`` whole. It shows the
+    files of this moment, and no other job is served from it.
     """
-    distilled = publish(distill(read_events(spark, data_dir), analysis), "distilled", cache=True)
-    return distilled.select(
+    distilled = distill(snapshot_events(spark, data_dir), analysis)
+    return publish(distilled, "distilled", cache=True).select(
         "event_id",
         "run_id",
         "timestamp",

@@ -91,10 +91,9 @@ def deduplicate_events(
 def merge_reprocessed_events(
     spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
 ) -> DataFrame:
-    """Apply later track-finding passes to the archive, building it first if there is none."""
+    """Bring the archive up to date: take in new deliveries, then later track-finding passes."""
     archive = EventArchive(spark, output_folder(spark, "archive", output))
-    if not archive.table.version:
-        archive.build(read_events(spark, data_dir))
+    archive.add_deliveries(read_events(spark, data_dir))
     archive.apply_passes(read_table(spark, data_dir, "reprocessed_events"))
     return rebase_clock(archive.events(), analysis.time_origin).select(
         "event_id",

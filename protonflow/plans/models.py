@@ -59,11 +59,13 @@ def learn_background_clusters(
     output: str | None = None,
     n_clusters: int = 4,
     seed: int = 0,
+    attempts: int = 5,
+    max_iterations: int = 100,
 ) -> DataFrame:
     """Cluster the events that fail cut 1 by how their arms disagree, and save the centres."""
     failing = finite_events(read_events(spark, data_dir), analysis).where(~passes(analysis.cut(1)))
     events = with_disagreements(failing).select("event_id", *FEATURES)
-    centers = find_centers(events, n_clusters, seed)
+    centers = find_centers(events, n_clusters, seed, attempts, max_iterations)
     rows = [dict(zip(FEATURES, at, strict=True), cluster_no=n) for n, at in enumerate(centers)]
     table = small_table(spark, rows, "cluster_no int, z_x double, z_y double, z_vtx double")
     save(table, output_folder(spark, "background-clusters", output))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from protonflow.config import DEFAULT, T_AXIS, TOPOLOGIES, Analysis
+from protonflow.functions.bands import passes
 from protonflow.functions.binning import bin_between, bin_of
 from protonflow.functions.kinematics import finite_kinematics
-from protonflow.functions.scalars import floor_div, pick, square
+from protonflow.functions.scalars import any_of, clamp, floor_div, pick, square
 from protonflow.operators.conditions import certified, keep_in_sections, with_usable_luminosity
-from protonflow.operators.cuts import keep_passing
 from protonflow.operators.deliveries import first_deliveries_where
 from protonflow.operators.fits import fit_exponential
 from protonflow.operators.histograms import all_bins, histogram
@@ -82,17 +84,29 @@ def equal_population_t_bins(
 
 
 def diagonal_comparison(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    analysis: Analysis = DEFAULT,
+    bands: Mapping[str, Mapping[str, float]] | None = None,
 ) -> DataFrame:
     """Compare the spectra that the two diagonals see after cut 1.
 
     They measure the same physics with no unit in common, so their ``ratio`` should be flat.
     ``pull`` is each bin's distance from the overall ratio in standard deviations; a large one
-    points to a fault in alignment or acceptance.
+    points to a fault in alignment or acceptance. A band is tuned on one diagonal, so ``bands`` may
+    give either its own parameters for cut 1, as in ``{"d45t_56b": {"c": -3e-7, "si": 1e-5}}``.
     """
+    bands = bands or {}
+    if unknown := set(bands) - set(DIAGONALS):
+        raise ValueError(f"unknown diagonals {sorted(unknown)}; choose from {DIAGONALS}")
+    in_own_band = any_of(
+        (F.col("topology") == name) & passes(replace(analysis.cut(1), **bands.get(name, {})))
+        for name in DIAGONALS
+    )
     diagonals = [TOPOLOGIES[name] for name in DIAGONALS]
     samples = distill_topologies(read_events(spark, data_dir), diagonals)
-    events = keep_passing(reconstruct_finite(samples, analysis.optics), [analysis.cut(1)])
+    events = keep_computed(reconstruct_finite(samples, analysis.optics), in_own_band)
     counts = {f"n_{name}": events.topology == name for name in DIAGONALS}
     spectra = checkpoint(all_bins(histogram(events, "t", T_AXIS, counts=counts), T_AXIS.bins))
     first, second = map(F.col, counts)
@@ -113,7 +127,8 @@ def azimuth_corrected_spectrum(
 
     The units see every pair within a window of vertical angles. Scattering has no preferred
     azimuth, so each event in the window is scaled up from the part of its circle of angles
-    that lies inside to the whole.
+    that lies inside to the whole. Circles that miss the window cannot be scaled up: ``coverage`` is
+    the share of a bin that reaches it, and a bin that is not fully covered gets no estimate.
     """
     low, high = th_y_window
     th, th_y = F.col("th"), F.abs("th_y")
@@ -128,7 +143,10 @@ def azimuth_corrected_spectrum(
             F.sqrt(F.sum(square(weight))).alias("stat_error"),
         )
     )
-    return all_bins(filled, T_AXIS.bins).fillna(0)
+    first_seen = ((low * analysis.optics.p) ** 2 - T_AXIS.low) / T_AXIS.bin_width
+    coverage = clamp(F.col("bin") + 1 - first_seen, 0.0, 1.0)
+    estimates = {n: F.when(coverage == 1, F.zeroifnull(n)) for n in ("corrected", "stat_error")}
+    return all_bins(filled, T_AXIS.bins).withColumns({**estimates, "coverage": coverage})
 
 
 def response_matrix(

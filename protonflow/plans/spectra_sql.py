@@ -34,8 +34,9 @@ AZIMUTH_CORRECTED_SPECTRUM = f"""{WITH},
     weighted AS (
         SELECT t, pi() / (acos(2.1e-5 / th) - acos(least(1e-4 / th, 1))) AS weight
         FROM elastic WHERE abs(th_y) > 2.1e-5 AND abs(th_y) < 1e-4)
-SELECT bin, count(t) AS n_events, coalesce(sum(weight), 0) AS corrected,
-    coalesce(sqrt(sum(weight * weight)), 0) AS stat_error
+SELECT bin, count(t) AS n_events, if(bin > 0, coalesce(sum(weight), 0), NULL) AS corrected,
+    if(bin > 0, coalesce(sqrt(sum(weight * weight)), 0), NULL) AS stat_error,
+    if(bin > 0, 1, 1 - 50 * (6500 * 2.1e-5) ** 2) AS coverage
 FROM t_bins LEFT JOIN weighted ON bin = {T_BIN} GROUP BY bin"""
 
 _RESPONSE = f"""response AS (

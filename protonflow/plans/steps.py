@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,16 +188,18 @@ def hist_rate(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAUL
     return _rate_passing(spark, data_dir, analysis)
 
 
-def hist_selected(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT) -> DataFrame:
-    """Histogram the events that pass cut 1 per second."""
-    return _rate_passing(spark, data_dir, analysis, 1)
+def hist_selected(
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, cut: int = 1
+) -> DataFrame:
+    """Histogram the events that pass one cut per second."""
+    return _rate_passing(spark, data_dir, analysis, cut)
 
 
 def hist_conjunction(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, cuts: Sequence[int] = (1, 2)
 ) -> DataFrame:
-    """Histogram the events that pass both cut 1 and cut 2 per second."""
-    return _rate_passing(spark, data_dir, analysis, 1, 2)
+    """Histogram the events that pass all of several cuts per second."""
+    return _rate_passing(spark, data_dir, analysis, *cuts)
 
 
 def hist_shifted(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT) -> DataFrame:

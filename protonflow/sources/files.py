@@ -6,6 +6,7 @@ never replace anything: they fail if their folder exists.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
 
@@ -41,6 +42,16 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EVENT_TABLE)
 
 
+def snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that are there now, in a plan unlike any other, so that it can be cached.
+
+    Spark serves all equal plans from one cache. Without the unique option, other jobs on the same
+    folder would get the cached rows, and miss the files that have come since.
+    """
+    reader = spark.read.option("snapshot", uuid.uuid4().hex)
+    return reader.parquet(table_path(data_dir, EVENT_TABLE))
+
+
 def save(
     rows: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None
 ) -> DataFrame:

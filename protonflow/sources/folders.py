@@ -24,6 +24,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(location))
 
+    def file_stamp(self) -> str | None:
+        """If the path is a plain file after all, its size and modification time."""
+        status = self._files.getFileStatus(self._new_path(self.path))
+        if not status.isFile():
+            return None
+        return f"{status.getLen()} bytes, modified at {status.getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
         try:
@@ -33,14 +40,27 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear with all its text at once."""
-        target, draft = self._locate(name), self._locate(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._locate(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or subfolder its name.
+
+        This is atomic where renaming is: on HDFS and POSIX file systems, but not on object stores.
+        """
+        target = self._locate(name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._locate(draft), target):
             raise FileExistsError(f"another writer has made {self.path}/{name}")
 
+    def remove(self, name: str) -> None:
+        """Remove a file or subfolder that the caller itself has made."""
+        self._files.delete(self._locate(name), True)
+
     def _locate(self, name: str) -> JavaObject:
         return self._new_path(f"{self.path}/{name}")

@@ -7,8 +7,8 @@ partition is renamed into place::
     <path>/data/write=<id>/<partition column>=<value>/part-*.parquet
     <path>/versions/0000000007.json
 
-One writer at a time is assumed. Nothing is ever deleted; ``stale_folders`` lists what a retention
-job may remove.
+One writer at a time is assumed. With ``keep_versions`` a writer clears away the old versions that it
+made itself. It deletes nothing else; ``stale_folders`` lists what earlier writers have left.
 """
 
 from __future__ import annotations
@@ -33,14 +33,21 @@ class VersionedTable:
     The partition column must hold integers or non-empty names, and no nulls.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str, keep_versions: int | None = None
+    ) -> None:
+        if keep_versions is not None and keep_versions < 1:
+            raise ValueError("a table must keep at least its current version")
         self._spark = spark
+        self._keep_versions = keep_versions
+        # What this object has written: the folders that each of its versions uses, and its data.
+        self._own_versions: dict[int, set[str]] = {}
+        self._own_writes: dict[str, set[str]] = {}
         self._folder = Folder(spark, path)
         self._column = partition_by
         self._state = {"version": 0, "schema": None, "partitions": {}, "tags": []}
-        versions = [name for name in self._folder.names("versions") if name.endswith(".json")]
-        if versions:
-            self._state = json.loads(self._folder.read_text(f"versions/{max(versions)}"))
+        if version := self._latest_version():
+            self._state = json.loads(self._folder.read_text(_version_file(version)))
 
     @property
     def version(self) -> int:
@@ -52,6 +59,10 @@ class VersionedTable:
         """The tags of all changes so far. A tag is recorded in the same step as its change."""
         return list(self._state["tags"])
 
+    @property
+    def partitions(self) -> list[str]:
+        return list(self._state["partitions"])
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that some rows belong to: one value per folder, whatever their number."""
         return [str(value) for (value,) in rows.select(self._column).distinct().collect()]
@@ -74,9 +85,9 @@ class VersionedTable:
         if not self.version:
             self._commit(schema, {})
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, rebalance: bool = True) -> None:
         """Make ``rows`` the content of the table."""
-        self.replace_partitions(rows, clear=self._state["partitions"])
+        self.replace_partitions(rows, clear=self.partitions, rebalance=rebalance)
 
     def replace_partitions(
         self,
@@ -99,6 +110,7 @@ class VersionedTable:
             for name in self._folder.names(f"data/{write}")
             if name.startswith(f"{self._column}=")
         }
+        self._own_writes[write] = set(written.values())
         cleared = set(clear)
         kept = {key: at for key, at in self._state["partitions"].items() if key not in cleared}
         self._commit(rows.schema, kept | written, tag)
@@ -108,18 +120,19 @@ class VersionedTable:
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         tag: Tag | None = None,
+        clear: Sequence[str] = (),
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
 
-        An empty table takes the changes as they are.
+        Those in ``clear`` are emptied in the same step. An empty table takes the changes as they are.
         """
         if not self._state["partitions"]:
             self.replace_partitions(changes, tag=tag)
             return
         changes = checkpoint(changes)
         touched = self.partitions_of(changes)
-        if touched or tag is not None:
-            self.replace_partitions(combine(self.read(touched), changes), touched, tag)
+        if touched or clear or tag is not None:
+            self.replace_partitions(combine(self.read(touched), changes), [*touched, *clear], tag)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows, replacing stored ones with the same keys. Keys must fix the partition."""
@@ -144,5 +157,30 @@ class VersionedTable:
             "partitions": partitions,
             "tags": self.tags if tag is None else [*self.tags, tag],
         }
-        self._folder.publish_text(f"versions/{state['version']:010d}.json", json.dumps(state))
+        if self._latest_version() != self.version:
+            raise FileExistsError(f"another writer has changed {self._folder.path}")
+        self._folder.publish_text(_version_file(state["version"]), json.dumps(state))
         self._state = state
+        if self._keep_versions:
+            self._own_versions[self.version] = set(partitions.values())
+            self._expire(self.version - self._keep_versions)
+
+    def _expire(self, version: int) -> None:
+        """Remove one of this object's versions, and those of its folders that no later one uses."""
+        if self._own_versions.pop(version, None) is None:
+            return
+        self._folder.remove(_version_file(version))
+        in_use = set().union(*self._own_versions.values())
+        for write, folders in self._own_writes.items():
+            for unused in folders - in_use if folders & in_use else [write]:
+                self._folder.remove(f"data/{unused}")
+            folders &= in_use
+        self._own_writes = {write: left for write, left in self._own_writes.items() if left}
+
+    def _latest_version(self) -> int:
+        names = [name for name in self._folder.names("versions") if name.endswith(".json")]
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
+
+
+def _version_file(version: int) -> str:
+    return f"versions/{version:010d}.json"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 
@@ -13,7 +14,7 @@ from protonflow.sources.folders import Folder
 from protonflow.sources.schemas import EVENTS, require_schema
 
 REPLAY_BATCHES = 3
-_SOURCE_NOTE = "source.txt"
+_SOURCE_NOTE, _COPY = "source.json", "copy"
 
 
 def read_arrivals(
@@ -39,25 +40,23 @@ def replay(
 ) -> DataFrame:
     """A stored table as a stream of several batches, to catch up on data that is already there.
 
-    A folder of enough files is read in place. A batch cannot be less than a file, so a table of
-    fewer files is first copied, unchanged, into smaller ones under ``staging``. A replay with the
-    same ``staging`` uses that copy again, which lets a stopped job resume.
+    A folder is read in place, so a resumed job also finds the files that have come since. A plain
+    file cannot be streamed: it is copied once, unchanged, into smaller ones under ``staging``.
+    ``staging`` remembers its source, and refuses another path or a plain file that has changed.
     """
-    notes = Folder(spark, staging)
-    if _SOURCE_NOTE not in notes.names():
-        notes.publish_text(_SOURCE_NOTE, _in_enough_files(spark, path, staging, schema, batches))
-    source = notes.read_text(_SOURCE_NOTE)
-    n_files = len(spark.read.schema(schema).parquet(source).inputFiles())
-    return read_arrivals(spark, source, schema, math.ceil(n_files / batches))
-
-
-def _in_enough_files(
-    spark: SparkSession, path: str, staging: str, schema: StructType, batches: int
-) -> str:
-    table = read_files(spark, path)
+    table, notes = read_files(spark, path), Folder(spark, staging)
     require_schema(table, schema)
-    if len(table.inputFiles()) >= max(batches, 2):
-        return path
-    copy = f"{staging}/copy-{uuid.uuid4().hex}"
-    table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(copy)
-    return copy
+    source = {"path": path.rstrip("/"), "file": Folder(spark, path).file_stamp()}
+    if _SOURCE_NOTE not in notes.names():
+        notes.publish_text(_SOURCE_NOTE, json.dumps(source))
+    elif (first := json.loads(notes.read_text(_SOURCE_NOTE))) != source:
+        raise ValueError(f"this job was started on {first} and cannot resume on {source}")
+    if not source["file"]:
+        return read_arrivals(spark, path, schema, math.ceil(len(table.inputFiles()) / batches))
+
+    if _COPY not in notes.names():
+        draft, rows_per_file = f"draft-{uuid.uuid4().hex}", math.ceil(table.count() / batches)
+        table.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{staging}/{draft}")
+        notes.publish(draft, _COPY)
+    n_files = sum(name.endswith(".parquet") for name in notes.names(_COPY))
+    return read_arrivals(spark, f"{staging}/{_COPY}", schema, math.ceil(n_files / batches))

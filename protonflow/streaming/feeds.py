@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from protonflow.functions.bands import passes_all
 from protonflow.functions.kinematics import finite_kinematics
-from protonflow.functions.scalars import is_true
-from protonflow.operators.deliveries import thin_repeats
+from protonflow.functions.scalars import all_of, is_true
+from protonflow.operators.joins import join_spread
 from protonflow.operators.reconstruction import nest_kinematics, reconstruct
-from protonflow.operators.reshape import keep_computed
+from protonflow.operators.reshape import explode_range, keep_computed
 from protonflow.operators.samples import marked_events
 from protonflow.operators.selection import distill
 from protonflow.streaming.job import StreamJob
@@ -39,59 +40,75 @@ class SelectionFeed(StreamJob):
 class UniqueEventFeed(StreamJob):
     """Appends each two-arm event to ``events`` the first time that it is delivered.
 
-    A repeat may come at any later time, so every key is remembered for good, on disk.
+    A repeat may come at any later time, and the folder itself is the memory of what has been seen.
+    Each task first drops the repeats among its own rows, so a hot event never meets in one task.
+    The rest are compared with the stored keys of the same runs.
     """
 
     KEYS = ("event_id", "run_id", "timestamp")
 
     def start(self, events: DataFrame) -> list[StreamingQuery]:
-        thinned = thin_repeats(distill(events, self.analysis), self.KEYS)
-        unique = thinned.dropDuplicates(list(self.KEYS))
-        with self._state_on_disk():
-            return [self._append(unique, "events")]
+        distilled = distill(events, self.analysis)
+        self._declare("events", distilled.schema)
+        return [self._each_batch(distilled, "events", self._pass_on_new)]
 
     def result(self) -> DataFrame:
         return self._appended("events")
 
+    def _pass_on_new(self, batch: DataFrame, number: int) -> None:
+        first_run, last_run = batch.agg(F.min("run_id"), F.max("run_id")).first()
+        seen = self._appended("events", before_batch=number).select(*self.KEYS)
+        seen = seen.where(seen.run_id.between(first_run, last_run) | seen.run_id.isNull())
+        unique = batch.dropDuplicates(list(self.KEYS))
+        same_event = all_of(unique[key].eqNullSafe(seen[key]) for key in self.KEYS)
+        self._append_batch(unique.join(seen, same_event, "left_anti"), "events", number)
+
 
 class ReprocessingMatchFeed(StreamJob):
     """Appends to ``matches`` each pair of a delivery and a pass that followed within half an hour.
 
-    Both streams are reduced to their verdict on cut 1 before they are joined, so the state holds a
-    few bytes per row. Deliveries are salted and the much rarer passes copied to every salt, which
-    spreads an event that is delivered very often over several tasks.
-
-    Rows match in whatever order they come. If files come roughly in the order of ``received_at``,
-    give both streams a watermark on that column: rows that can no longer match are then let go.
+    Each batch is reduced, before any shuffle, to counts of equal arrivals with their verdict on
+    cut 1, and these are kept in ``arrivals``. New arrivals then meet the kept ones that are close
+    enough in time, so rows match in whatever order they come, and no executor holds any state.
     """
 
-    MAX_WAIT = "30 minutes"
-    SALTS = 4
+    MAX_WAIT_MICROS = 1800 * 10**6
+    _MATCHES = "event_id long, pass_no int, passed_before boolean, passed_after boolean"
 
     def start(self, events: DataFrame, passes: DataFrame) -> list[StreamingQuery]:
-        before = marked_events(events, self.analysis).select(
-            "event_id",
-            (F.spark_partition_id() % self.SALTS).alias("salt"),
-            F.col("received_at").alias("delivered_at"),
-            F.col("is_cut1").alias("passed_before"),
-        )
-        after = marked_events(passes, self.analysis).select(
-            F.col("event_id").alias("reprocessed_id"),
-            F.explode(F.lit(list(range(self.SALTS)))).alias("reprocessed_salt"),
-            F.col("received_at").alias("reprocessed_at"),
-            "pass_no",
-            (F.col("is_cut1") & ~F.col("withdrawn")).alias("passed_after"),
-        )
-        deadline = before.delivered_at + F.expr(f"interval {self.MAX_WAIT}")
-        matches = before.join(
-            after,
-            (before.event_id == after.reprocessed_id)
-            & (before.salt == after.reprocessed_salt)
-            & (after.reprocessed_at >= before.delivered_at)
-            & (after.reprocessed_at <= deadline),
-        ).select("event_id", "pass_no", "passed_before", "passed_after")
-        with self._state_on_disk():
-            return [self._append(matches, "matches")]
+        arrival = "event_id", F.unix_micros("received_at").alias("instant")
+        passed = (F.col("is_cut1") & ~F.col("withdrawn")).alias("is_cut1")
+        deliveries = marked_events(events, self.analysis).select(*arrival, "is_cut1")
+        later = marked_events(passes, self.analysis).select(*arrival, passed, "pass_no")
+        arrivals = deliveries.unionByName(later, allowMissingColumns=True)
+        self._declare("arrivals", arrivals.groupBy(*arrivals.columns).count().schema)
+        self._declare("matches", StructType.fromDDL(self._MATCHES))
+        return [self._each_batch(arrivals, "matches", self._match_new)]
 
     def result(self) -> DataFrame:
         return self._appended("matches")
+
+    def _match_new(self, batch: DataFrame, number: int) -> None:
+        new = self._append_batch(batch.groupBy(*batch.columns).count(), "arrivals", number)
+        wait = self.MAX_WAIT_MICROS
+        earliest, latest = new.agg(F.min("instant") - wait, F.max("instant") + wait).first()
+        old = self._appended("arrivals", before_batch=number)
+        old = old.where(old.instant.between(earliest, latest))
+        both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
+
+        deliveries = both.where(F.isnull("pass_no"))
+        passes = both.where(F.isnotnull("pass_no")).select("event_id", F.struct("*").alias("later"))
+        matches = (
+            join_spread(deliveries, passes, "event_id", spread_by="instant")
+            .where((F.col("later.instant") - F.col("instant")).between(0, wait))
+            .where("is_new or later.is_new")
+            .groupBy(
+                "event_id",
+                "later.pass_no",
+                F.col("is_cut1").alias("passed_before"),
+                F.col("later.is_cut1").alias("passed_after"),
+            )
+            .agg(F.sum(F.col("count") * F.col("later.count")).alias("pairs"))
+        )
+        rows = explode_range(matches, F.lit(1), F.col("pairs"), "pair").drop("pairs", "pair")
+        self._append_batch(rows, "matches", number)

@@ -1,12 +1,12 @@
-"""What all streaming jobs share: their folder, their triggers and their two kinds of sink."""
+"""What all streaming jobs share: their folder, their triggers and their kinds of sink."""
 
 from __future__ import annotations
 
 import json
 import math
+import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -27,16 +27,8 @@ KEYS_PER_BLOCK = 4096
 # Tasks hand on only a few sums each, so totals need fewer partitions than a shuffle of events.
 TOTALS_PARTITION_SHARE = 1 / 8
 
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Counting the state's rows would cost a lookup before every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store per partition for both sides of a join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
-}
+# A reader of the totals has this many further batches to finish in.
+TOTALS_VERSIONS_KEPT = 20
 
 
 class StreamJob(ABC):
@@ -88,16 +80,39 @@ class StreamJob(ABC):
 
     def _append(self, rows: DataFrame, name: str, *partition_by: str) -> StreamingQuery:
         """Append to a Parquet folder. The sink's own log hides the files of a failed batch."""
-        # The schema is kept apart, so that the folder can be read while it is still empty.
-        if f"{name}.json" not in self._files.names("schemas"):
-            self._files.publish_text(f"schemas/{name}.json", rows.schema.json())
+        self._declare(name, rows.schema)
         writer = self._writer(rows, name).format("parquet").partitionBy(*partition_by)
         with temporary_settings(self.spark, UNSORTED_WRITES):
             return writer.start(f"{self.folder}/{name}")
 
-    def _appended(self, name: str) -> DataFrame:
+    def _each_batch(
+        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand each batch and its number to ``handle``. After a failure a batch may come again."""
+        return self._writer(rows, name).foreachBatch(handle).start()
+
+    def _append_batch(self, rows: DataFrame, name: str, number: int) -> DataFrame:
+        """Make ``rows`` appear, whole, as ``batch=<number>`` of a folder, unless they have already."""
+        batch = f"batch={number}"
+        if batch not in self._files.names(name):
+            draft = f"drafts/{uuid.uuid4().hex}"
+            rows.write.parquet(f"{self.folder}/{draft}")
+            self._files.publish(draft, f"{name}/{batch}")
+        return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}/{batch}")
+
+    def _declare(self, name: str, schema: StructType) -> None:
+        """Keep a folder's schema apart, so that it can be read while it is still empty."""
+        if f"{name}.json" not in self._files.names("schemas"):
+            self._files.publish_text(f"schemas/{name}.json", schema.json())
+
+    def _appended(self, name: str, before_batch: int | None = None) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._files.read_text(f"schemas/{name}.json")))
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        if name not in self._files.names():
+            return self.spark.read.schema(schema).parquet()
+        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+        if before_batch is not None:
+            rows = rows.where(rows.batch < before_batch)
+        return rows.select(*schema.names)
 
     def _upsert(self, totals: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Store the totals that each batch changes, rewriting only the blocks that hold them.
@@ -116,12 +131,8 @@ class StreamJob(ABC):
         return self._totals_table().read().drop("block")
 
     def _totals_table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/totals", "block")
+        return VersionedTable(self.spark, f"{self.folder}/totals", "block", TOTALS_VERSIONS_KEPT)
 
     def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
         progress = f"{self.folder}/progress/{name}"
         return rows.writeStream.option("checkpointLocation", progress).trigger(**self._trigger)
-
-    def _state_on_disk(self) -> AbstractContextManager[None]:
-        """Queries started in this block keep their state in RocksDB, so it can outgrow memory."""
-        return temporary_settings(self.spark, _DISK_STATE)

@@ -10,13 +10,13 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from protonflow.operators.deliveries import thin_repeats
 from protonflow.operators.gaps import missing_ranges, neighbours
 from protonflow.operators.joins import (
     BROADCAST_LIMIT_SETTING,
     fits_broadcast,
     join_intervals,
     join_lookup,
+    join_spread,
 )
 from protonflow.operators.ordering import Total, running_totals, top_per_group, with_following
 from protonflow.operators.quantiles import medians, order_statistics
@@ -164,10 +164,10 @@ def test_a_long_range_is_exploded_by_several_tasks(spark):
     assert exploded.select(F.spark_partition_id()).distinct().count() > 3
 
 
-def test_thinning_keeps_every_key_and_few_copies(spark, rng):
-    keys = [None, None, *skewed_groups(rng, 2000)]
-    table = columns_frame(spark, key=keys, payload=range(len(keys)))
-    thinned = rows_of(thin_repeats(table, ["key"]))
-    assert {key for key, _ in thinned} == set(keys)
-    assert all(keys[payload] == key for key, payload in thinned)
-    assert sum(key == 0 for key, _ in thinned) <= table.rdd.getNumPartitions()
+def test_a_hot_key_is_spread_over_all_tasks_of_a_large_join(spark, as_on_a_cluster):
+    keys = [0] * 900 + list(range(1, 101))
+    rows = columns_frame(spark, key=keys, row=range(1000))
+    table = columns_frame(spark, key=range(0, 101, 2), value=range(51))
+    joined = join_spread(rows, table, "key", "row", "left")
+    assert rows_of(joined) == [(k, n, None if k % 2 else k // 2) for n, k in enumerate(keys)]
+    assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 300

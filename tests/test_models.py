@@ -64,15 +64,16 @@ def test_training_on_nothing_is_an_error(spark, empty_data):
         models.learn_signal_classifier(spark, empty_data)
 
 
-def test_four_clusters_explain_most_of_the_background(spark, typical_data, tmp_path):
-    output = str(tmp_path / "centres")
-    result = models.learn_background_clusters(spark, typical_data, output=output)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_four_clusters_explain_most_of_the_background(spark, data_root, tmp_path, size):
+    data_dir, output = str(data_root / size), str(tmp_path / "centres")
+    result = models.learn_background_clusters(spark, data_dir, output=output)
     expected = f"""{WITH} SELECT event_id,
         least(greatest((th_x_l - th_x_r) / 9.5e-6, -50), 50) AS z_x,
         least(greatest((th_y_l - th_y_r) / 2.8e-6, -50), 50) AS z_y,
         least(greatest((vtx_x_r - vtx_x_l) / 12e-3, -50), 50) AS z_vtx
         FROM finite_events WHERE NOT cut1"""
-    assert_same_table(result.drop("cluster_no"), run_sql(expected, typical_data))
+    assert_same_table(result.drop("cluster_no"), run_sql(expected, data_dir))
     rows = result.toPandas()
     points = rows[["z_x", "z_y", "z_vtx"]]
     within = ((points - points.groupby(rows.cluster_no).transform("mean")) ** 2).sum().sum()
@@ -81,6 +82,17 @@ def test_four_clusters_explain_most_of_the_background(spark, typical_data, tmp_p
     assert set(rows.cluster_no) == {0, 1, 2, 3}
 
 
+def test_tight_groups_that_lie_close_together_are_told_apart(spark, tmp_path):
+    rng, rows = random.Random(3), []
+    for n in range(600):
+        z_x, z_y = 6.3 + n % 2 + rng.gauss(0, 0.01), 0.3 + n // 2 % 2 + rng.gauss(0, 0.01)
+        left = arm_tracks(ARMS[0], 2e-5 + z_x * 9.5e-6, 4e-5 + z_y * 2.8e-6)
+        rows.append(event(n, tracks=pair_tracks() | left))
+    result = models.learn_background_clusters(spark, write_tables(tmp_path, ntuple_events=rows))
+    pairs = rows_of(result.selectExpr("cluster_no", "event_id % 4").distinct())
+    assert [cluster for cluster, _ in pairs] == [0, 1, 2, 3]
+
+
 @pytest.mark.parametrize("copies", [0, 3])
 def test_fewer_distinct_events_than_clusters(spark, tmp_path, copies):
     tracks = pair_tracks() | arm_tracks(ARMS[0], 3e-4, 4e-5)
@@ -161,6 +173,10 @@ def test_matching_finds_the_optics_that_made_the_hits(spark, tmp_path):
             assert found.unit(role).l_x == pytest.approx(true.unit(role).l_x, abs=10)
             assert found.unit(role).l_y == pytest.approx(true.unit(role).l_y, rel=1e-3)
 
+    for limits in ({"max_passes": 1}, {"min_events": 3001}):
+        stopped = calibration.match_optics(spark, data_dir, **limits).where("optics_tag NOT LIKE '%:%'")
+        assert rows_of(stopped.select("optics_tag", "converged")) == [("unconverged", False)]
+
 
 @pytest.mark.parametrize(("data", "n_sets"), [("awkward_data", 5), ("empty_data", 1)])
 def test_matching_reports_every_usable_set(spark, request, data, n_sets):

@@ -4,13 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from protonflow.cli import find_jobs
-from protonflow.config import DEFAULT
-from protonflow.operators.histograms import rate_series
-from protonflow.operators.samples import elastic_events, rate_counts, reconstructed_events
+from protonflow.operators.samples import elastic_events
+from protonflow.sources import files
 from protonflow.sources.files import read_events
 from protonflow.workspace import shared_folder
+from tests.builders import event, write_tables
 
 JOBS = find_jobs()
 # The JVM interprets methods with more bytes than this, which is about ten times slower.
@@ -53,6 +54,12 @@ ONE_SCAN_JOBS = [
     "unit_outages",
     "vertex_angle_profile",
 ]
+# These first learn something from the events: a noise mask, their seconds, or tuned bands.
+EARLIER_SCANS = {
+    "noise_masked_yields": 2,
+    "reconstruct_aligned_events": 1,
+    "tuned_selection_yields": 1,
+}
 
 
 @pytest.fixture(autouse=True)
@@ -69,9 +76,36 @@ def longest_method(result):
     return max(stages.apply(index)._3().maxMethodCodeSize() for index in range(stages.size()))
 
 
-def test_the_main_job_reads_only_what_it_needs_and_shuffles_only_counts(spark, typical_data):
-    events = reconstructed_events(read_events(spark, typical_data))
-    plan = plan_of(rate_series(events, DEFAULT.time_range, rate_counts()))
+def shuffles_of(result):
+    """The columns of each shuffle in a plan, and the operator that feeds it."""
+    found, nodes = [], [result._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        children = [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found.append((node.schema().catalogString(), children[0].toString().splitlines()[0]))
+        nodes += children
+    return found
+
+
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """The plan and the shuffles of everything that is written or checkpointed during the test."""
+    recorded, frame_class = [], type(spark.range(1))
+    write, checkpoint = frame_class.write.fget, frame_class.checkpoint
+
+    def record(rows):
+        recorded.append(SimpleNamespace(plan=plan_of(rows), shuffles=shuffles_of(rows)))
+        return rows
+
+    monkeypatch.setattr(frame_class, "write", property(lambda rows: write(record(rows))))
+    monkeypatch.setattr(frame_class, "checkpoint", lambda rows: checkpoint(record(rows)))
+    return recorded
+
+
+def test_the_main_job_reads_only_what_it_needs_and_shuffles_only_counts(spark, typical_data, steps):
+    JOBS["rate_comparison"](spark, typical_data)
+    (plan,) = (step.plan for step in steps)
     assert plan.count("FileScan") == plan.count("Exchange hashpartitioning") == 1
     assert "partial_count" in plan and "ATAN2" not in plan
 
@@ -92,6 +126,42 @@ def test_one_compiled_pass_without_python_or_cross_joins(spark, typical_data, na
     assert longest_method(result) <= LONGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize("name", ONE_SCAN_JOBS)
+def test_how_often_the_whole_job_reads_the_events(spark, data_root, monkeypatch, name):
+    data_dir, read_files = str(data_root / "sf0.001"), files.read_files
+    n_events, rows_read = read_events(spark, data_dir).count(), spark.sparkContext.accumulator(0)
+    tally = F.udf(lambda: rows_read.add(1) or True, "boolean", useArrow=False).asNondeterministic()
+
+    def read_and_count(session, path, *more):
+        rows = read_files(session, path, *more)
+        return rows.where(tally()) if "ntuple_events" in path else rows
+
+    monkeypatch.setattr(files, "read_files", read_and_count)
+    JOBS[name](spark, data_dir).collect()
+    assert rows_read.value == n_events * (1 + EARLIER_SCANS.get(name, 0))
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_each_archive_step_shuffles_whole_rows_at_most_once_and_unsalted(spark, tmp_path, steps):
+    passes = [event(1, pass_no=2, withdrawn=False)]
+    for size in (2, 3):
+        rows = [event(n) for n in range(size)]
+        data_dir = write_tables(tmp_path / str(size), ntuple_events=rows, reprocessed_events=passes)
+        JOBS["merge_reprocessed_events"](spark, data_dir, output=str(tmp_path / "archive"))
+    wide = [sum("track_rp_" in columns for columns, _ in step.shuffles) for step in steps]
+    assert max(wide) == 1
+    assert "partial_min_by" in steps[0].shuffles[0][1]
+    assert not any("_salt" in step.plan for step in steps)
+
+
+@pytest.mark.parametrize("name", ["stream_deduplicate_events", "stream_reprocessing_match"])
+def test_streams_reduce_repeats_before_they_shuffle_and_use_no_python(spark, tmp_path, steps, name):
+    JOBS[name](spark, write_tables(tmp_path, ntuple_events=[event(1)], reprocessed_events=[]))
+    first_shuffles = next(step.shuffles for step in steps if step.shuffles)
+    assert all("partial_" in source for _, source in first_shuffles)
+    assert not any(re.search("Python|Pandas|Arrow", step.plan) for step in steps)
+
+
 def test_a_filter_after_the_cuts_still_reaches_the_scan(spark, typical_data):
     events = elastic_events(read_events(spark, typical_data))
     assert "EqualTo(run_id,7)" in plan_of(events.where("run_id = 7").select("t"))

@@ -16,7 +16,7 @@ from protonflow.plans import distributions, events, intake, rates
 from protonflow.sources.files import read_events, save
 from protonflow.sources.folders import Folder
 from protonflow.sources.versioned import VersionedTable
-from tests.builders import ORIGIN, columns_frame, event, frame, pair_tracks, write_tables
+from tests.builders import ORIGIN, columns_frame, event, frame, pair_tracks, write_file, write_tables
 from tests.compare import rows_of
 
 
@@ -72,6 +72,16 @@ def test_the_distilled_view_is_served_from_the_cache(spark, tmp_path):
     spark.catalog.dropTempView("distilled")
 
 
+def test_the_distilled_view_does_not_hide_new_files_from_other_jobs(spark, tmp_path):
+    write_file(tmp_path / "ntuple_events.parquet" / "a.parquet", [event(1), event(2)])
+    assert events.distill_events(spark, str(tmp_path)).count() == 2
+    write_file(tmp_path / "ntuple_events.parquet" / "b.parquet", [event(n) for n in (3, 4, 5)])
+    for job in (events.flag_cuts, events.select_events, events.reconstruct_kinematics):
+        assert job(spark, str(tmp_path)).count() == 5
+    assert spark.table("distilled").count() == 2
+    spark.catalog.dropTempView("distilled")
+
+
 def test_the_time_distribution_is_a_view(spark, awkward_data):
     result = rates.time_distribution_auto_range(spark, awkward_data)
     assert rows_of(spark.sql("SELECT * FROM timestamp_distribution")) == rows_of(result)
@@ -135,6 +145,23 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, output):
     assert [Path(folder).name for folder in reopened.stale_folders()] == ["part=2"]
 
 
+def test_retention_removes_only_what_the_same_writer_has_superseded(spark, output):
+    VersionedTable(spark, output, "part").replace_all(columns_frame(spark, part=[1], n=[0]))
+    outdated = VersionedTable(spark, output, "part")
+    table = VersionedTable(spark, output, "part", keep_versions=2)
+    table.replace_partitions(columns_frame(spark, part=[1, 2], n=[1, 1]))
+    for n in (2, 3, 4):
+        previous = table.read()
+        table.replace_partitions(columns_frame(spark, part=[1], n=[n]))
+    assert rows_of(previous) == [(1, 3), (2, 1)]
+    assert rows_of(VersionedTable(spark, output, "part").read()) == [(1, 4), (2, 1)]
+    assert sorted(int(path.stem) for path in Path(output).glob("versions/*.json")) == [1, 4, 5]
+    left = spark.read.parquet(f"{output}/data").select("part", "n")
+    assert rows_of(left) == [(1, 0), (1, 3), (1, 4), (2, 1)]
+    with pytest.raises(FileExistsError):
+        outdated.replace_all(columns_frame(spark, part=[1], n=[9]))
+
+
 def test_a_writer_with_an_outdated_view_is_refused(spark, output):
     first, second = VersionedTable(spark, output, "id"), VersionedTable(spark, output, "id")
     with pytest.raises(FileNotFoundError):
@@ -156,7 +183,8 @@ def test_the_rate_store_resumes_without_losing_or_doubling_a_load(spark, output,
         store = RateStore(spark, output)
         store.add_loads(loads)
         assert rows_of(store.rates()) == [(1, 21000, 6, 6, 3, ORIGIN + 25200)]
-        assert store.table.version == len(store.finished_loads) == 3
+        assert store.table.version == 3
+        assert store.finished_loads == [ORIGIN + 18000, ORIGIN + 21600]
 
 
 def test_the_rate_store_leaves_an_unfinished_hour_open(spark, output):
@@ -167,6 +195,21 @@ def test_the_rate_store_leaves_an_unfinished_hour_open(spark, output):
     assert rows_of(store.rates().select("n_all", "n_loads")) == [(3, 2)]
 
 
+def test_default_calls_that_split_an_hour_equal_one_pass(spark, tmp_path, output):
+    for number, arrived in enumerate([21010, 21020, 25000, 25010], 1):
+        write_file(tmp_path / f"ntuple_events.parquet/{number}.parquet", [event(1, arrived=arrived)])
+        stored = rates.incremental_rate_store(spark, str(tmp_path), output=output)
+        assert rows_of(stored.select("n_all", "n_loads")) == [(number, 1 + (number > 2))]
+
+
+def test_an_open_load_is_finished_even_if_it_is_not_offered_again(spark, output):
+    store = RateStore(spark, output)
+    store.add_loads(frame(spark, [event(1, arrived=21010)]))
+    store.add_loads(frame(spark, [event(2, arrived=25000)]), complete_until_s=ORIGIN + 25200)
+    assert rows_of(store.rates()) == [(1, 21000, 2, 2, 2, ORIGIN + 21600)]
+    assert store.finished_loads == [ORIGIN + 18000, ORIGIN + 21600]
+
+
 def test_building_the_archive_twice_leaves_the_same_whole_rows(spark, output):
     deliveries = frame(spark, [event(1, arrived=9, run_id=5), event(1, arrived=8), event(2)])
     for _ in range(2):
@@ -204,6 +247,25 @@ def test_passes_may_come_in_any_order_and_again(spark, request, output, large):
     assert archive.table.read(["4"]).inputFiles() == untouched
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_new_deliveries_join_the_archive_and_applied_passes_stay(spark, request, tmp_path, large):
+    if large:
+        request.getfixturevalue("as_on_a_cluster")
+    output, first = str(tmp_path / "archive"), [event(n) for n in (1, 2, 3, 4)]
+    passes = [event(1, pass_no=2, withdrawn=True), event(2, pass_no=3, withdrawn=False, run_id=8)]
+    data_dir = write_tables(tmp_path / "a", ntuple_events=first, reprocessed_events=passes)
+    intake.merge_reprocessed_events(spark, data_dir, output=output)
+
+    grown = [*first, *(event(n, arrived=5, run_id=6) for n in (1, 2, 3)), event(4), event(5)]
+    data_dir = write_tables(tmp_path / "b", ntuple_events=grown, reprocessed_events=[])
+    for _ in range(2):
+        intake.merge_reprocessed_events(spark, data_dir, output=output)
+        assert archived(spark, output) == [(2, 3, 8), (3, 1, 6), (4, 1, 1), (5, 1, 1)]
+    archive = EventArchive(spark, output)
+    assert rows_of(archive.events().select("n_deliveries")) == [(1,), (2,), (2,), (None,)]
+    assert archive.table.version == 3
+
+
 def test_a_merge_that_stops_midway_leaves_the_archive_as_it_was(spark, output, stop_at_version):
     EventArchive(spark, output).build(frame(spark, [event(1), event(2)]))
     passes = reprocessed(spark, (1, 2, True, 1))

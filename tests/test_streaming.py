@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from protonflow.plans import replays, replays_sql
 from protonflow.plans.replays import stream_select_events
 from protonflow.sources.schemas import REPROCESSED_EVENTS
 from protonflow.streaming.arrivals import read_arrivals, replay
@@ -16,7 +17,7 @@ from protonflow.streaming.monitors import (
     RateMonitor,
 )
 from tests.builders import ORIGIN, event, frame, pair_tracks, track, write_file, write_tables
-from tests.compare import rows_of
+from tests.compare import assert_same_table, rows_of, run_sql
 
 BROKEN = pair_tracks() | {"track_rp_21_": track(None, 1.0)}
 # The second file repeats event 1, and its late event 3 closes the gap between the first two.
@@ -84,10 +85,10 @@ def test_selection_and_quarantine(run_with_a_stop):
     ]
 
 
-def test_seen_events_are_remembered(spark, run_with_a_stop):
+def test_seen_events_are_remembered(run_with_a_stop):
     unique = run_with_a_stop(UniqueEventFeed).result()
     assert rows_of(unique.select("event_id")) == [(1,), (2,), (3,)]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert rows_of(unique.selectExpr("L_2_N.x IS NULL")) == [(False,), (False,), (True,)]
 
 
 @pytest.mark.parametrize("watermark", [None, "3 hours"])
@@ -130,12 +131,12 @@ def test_a_running_job_can_be_read_before_and_after_each_batch(spark, tmp_path,
         query.stop()
 
 
-@pytest.mark.parametrize("n_files", [1, 6])
-def test_a_replay_comes_in_several_batches(spark, tmp_path, n_files):
+@pytest.mark.parametrize(("path", "n_files"), [("table/0.parquet", 1), ("table", 6)])
+def test_a_replay_comes_in_several_batches(spark, tmp_path, path, n_files):
     for number in range(n_files):
         write_file(tmp_path / "table" / f"{number}.parquet", FIRST_FILE * (6 // n_files))
     job = RateMonitor(spark, str(tmp_path / "job"))
-    (query,) = job.start(replay(spark, str(tmp_path / "table"), str(tmp_path / "staging")))
+    (query,) = job.start(replay(spark, str(tmp_path / path), str(tmp_path / "staging")))
     query.awaitTermination()
     assert [batch["numInputRows"] for batch in query.recentProgress] == [4, 4, 4]
 
@@ -147,3 +148,37 @@ def test_a_replay_that_is_run_again_doubles_nothing(spark, tmp_path):
     forget_last_commits(output)
     assert rows_of(stream_select_events(spark, data_dir, output=output)) == once
     assert len(once) == 4
+
+
+STREAM_JOBS = [name for name in vars(replays) if name.startswith("stream_")]
+
+
+@pytest.mark.parametrize("n_files", [1, 2, 3])
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_resumed_job_takes_in_the_files_that_came_since(spark, tmp_path, name, n_files):
+    files = [FIRST_FILE, SECOND_FILE, [event(4, None)] * 2, [event(4, None), event(5)]][: n_files + 1]
+    passes = [[event(n, arrived=21500, pass_no=2, withdrawn=False)] for n in (5, 1, 2, 4)]
+    section = {"run_id": 1, "start_s": ORIGIN, "end_s": ORIGIN + 30000, "certified": True}
+    data_dir = write_tables(tmp_path / "growing", lumi_sections=[section])
+    for number, rows in enumerate(files):
+        for table, own in (("ntuple_events", rows), ("reprocessed_events", passes[number])):
+            write_file(f"{data_dir}/{table}.parquet/{number}.parquet", own, table)
+        if number >= n_files - 1:
+            result = getattr(replays, name)(spark, data_dir, output=str(tmp_path / "job"))
+    whole = write_tables(
+        tmp_path / "whole",
+        ntuple_events=[row for rows in files for row in rows],
+        reprocessed_events=[row for rows in passes[: len(files)] for row in rows],
+        lumi_sections=[section],
+    )
+    assert_same_table(result, run_sql(getattr(replays_sql, name.upper()), whole))
+
+
+def test_a_replay_refuses_a_changed_file_and_another_path(spark, tmp_path):
+    first, other, staging = (str(tmp_path / name) for name in ("a.parquet", "b.parquet", "staging"))
+    write_file(first, FIRST_FILE)
+    replay(spark, first, staging)
+    for path in (other, first):
+        write_file(path, FIRST_FILE + SECOND_FILE)
+        with pytest.raises(ValueError, match="cannot resume"):
+            replay(spark, path, staging)
