@@ -1,12 +1,11 @@
-"""Relational helpers that stay balanced when one key holds a large share of the rows."""
+"""Joining documents by id, and drawing bounded training samples from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from protonflow.operators.joins import fits_broadcast
-from protonflow.session import shuffle_partitions
+from protonflow.operators.joins import broadcast_if_small
 
 MAX_CLASSES = 1000
 _DRAWS = 2**30
@@ -14,7 +13,7 @@ _DRAWS = 2**30
 
 def join_on_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a key that is rare on both sides. ``table`` is broadcast if it measures small."""
-    table = F.broadcast(table) if fits_broadcast(table) else table
+    table = broadcast_if_small(table)
     if how in ("left_semi", "left_anti"):
         # Joining by name would move the key to the front.
         same_key = F.col(f"own.{key}") == F.col(f"listed.{key}")
@@ -22,22 +21,6 @@ def join_on_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return rows.join(table, key, how)
 
 
-def join_spread(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join on a key that may be hot in ``rows``, whose ``spread_by`` then tells the rows apart.
-
-    ``table`` is broadcast if it measures small. Otherwise the rows are salted, and a row of the
-    table is copied only to the salts that its key has: few for a rare key, all for a hot one.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-    salts = 4 * shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    copies = salted.select(key, "salt").distinct().join(table, key)
-    return salted.join(copies, [key, "salt"], how).drop("salt")
-
-
 def balanced_sample(examples: DataFrame, label: str, max_rows: int) -> tuple[DataFrame, list]:
     """At most ``max_rows`` distinct rows of ``text`` and ``label``, and all labels in order.
 
