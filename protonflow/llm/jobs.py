@@ -26,7 +26,7 @@ from protonflow.sources.files import read_table
 from protonflow.workspace import checkpoint
 
 # The grades that ratings stand for, from worst to best.
-JUNK, TOXIC, CLEAN = range(3)
+TOXIC, JUNK, CLEAN = range(3)
 TOKEN_LIMIT = 512
 END_ID = 1
 
@@ -127,8 +127,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """Learn from the rated documents. Of several ratings for one document, the worst counts."""
-    well_formed = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, CLEAN)
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, well_formed)
+    toxic, quality = F.col("toxic"), F.col("quality")
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK)
+    grade = grade.when((toxic == 0) & (quality == 1), CLEAN)
     grades = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min(grade).alias("grade"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return train_quality_model(join_on_id(docs, checkpoint(grades), "doc_id"))

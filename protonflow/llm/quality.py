@@ -40,7 +40,7 @@ _BYTE_KINDS = bytes.maketrans(
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
 _TRAINING_TASKS = 16
-_STEPS, _BATCH_ROWS, _LEARNING_RATE = 1500, 256, 0.5
+_STEPS, _BATCH_ROWS, _LEARNING_RATE = 1500, 256, 2.0
 
 
 @dataclass(frozen=True)
@@ -197,8 +197,8 @@ def _per_text(text: np.ndarray, feature: np.ndarray, n_texts: int) -> tuple[np.n
 def _text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a text's number and a feature: its words, their stems, and levels of its shares.
 
-    The shares are those of each kind of byte, of words that repeat the word before, and of word
-    triples that repeat an earlier one.
+    The shares are those of each kind of byte, of words with a long gap after them, of words that
+    repeat the word before, and of word triples that repeat an earlier one.
     """
     joined, n_texts = as_bytes(texts), len(texts)
     raw, n_bytes = joined.symbols.tobytes(), np.diff(joined.bounds)
@@ -214,16 +214,17 @@ def _text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         found.append((text[long], ~span_hashes(lower, starts[long], starts[long] + size)))
 
     per_kind = np.bincount(owners_of(n_bytes) * 128 + kinds, minlength=n_texts * 128)
-    stutters = text[1:][(words[1:] == words[:-1]) & (text[1:] == text[:-1])]
+    gaps, inner = starts[1:] - ends[:-1], text[1:] == text[:-1]
+    per_pair = [
+        np.bincount(text[1:][inner & is_odd], minlength=n_texts)
+        for is_odd in (gaps > 1, gaps > 2, gaps > 3, words[1:] == words[:-1])
+    ]
     whole = text[2:] == text[:-2]
     triples = _narrow(combine(words[:-2], words[1:-1], words[2:]))
     _, triple_bounds = _per_text(text[2:][whole], triples[whole], n_texts)
-    shares = np.column_stack(
-        [
-            per_kind.reshape(n_texts, 128) / n_bytes[:, None],
-            np.bincount(stutters, minlength=n_texts) / np.maximum(n_words, 1),
-            (n_words - 2 - np.diff(triple_bounds)) / np.maximum(n_words, 1),
-        ]
+    per_word = np.column_stack([*per_pair, n_words - 2 - np.diff(triple_bounds)])
+    shares = np.hstack(
+        [per_kind.reshape(-1, 128) / n_bytes[:, None], per_word / np.maximum(n_words, 1)[:, None]]
     )
     share_text, share, level = np.nonzero(shares[:, :, None] >= _LEVELS)
     found.append((share_text, combine(share, level)))
