@@ -32,7 +32,7 @@ CUES = {
 _CUE_PARTS = ("is", "by", "no", "number")
 
 
-def seed_mentions(n_texts: int = 600, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
+def seed_mentions(n_texts: int = 1500, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
     """Texts with their spans. Look-alikes without a cue, repeated or not, have no span."""
     draw = random.Random(seed)
     texts, spans = [], []

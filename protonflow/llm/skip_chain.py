@@ -34,7 +34,7 @@ _STEM_CHARS = 6
 _LENGTH_STEPS = np.array([2, 3, 5, 9, 16, 32])
 _EDGE_TYPES = ("neighbour", "repeat", "similar")
 _MAX_SWEEPS, _TOLERANCE = 12, 0.01
-_MIN_TEXTS_PER_FEATURE = 3
+_MIN_TEXTS_PER_FEATURE = 4
 _MIN_CUE_PRECISION = 0.9
 
 
@@ -76,7 +76,7 @@ class SkipChain:
 
     @classmethod
     def fit(
-        cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 80, l2: float = 0.1
+        cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 60, l2: float = 0.1
     ) -> SkipChain:
         """Maximise the approximate likelihood of the annotations by Adam."""
         kinds = tuple(sorted({span.kind for own in spans for span in own}))
