@@ -38,7 +38,8 @@ def count_ngrams(docs: DataFrame, order: int = 3) -> DataFrame:
                 lengths = np.full(len(hashes), n, np.int32)
                 yield pa.record_batch({"n": lengths, "hash": hashes, "count": counts})
 
-    partial = docs.select(whole_text().alias("text")).mapInArrow(count, "n int, hash long, count long")
+    texts = docs.select(whole_text().alias("text"))
+    partial = texts.mapInArrow(count, "n int, hash long, count long")
     return partial.groupBy("n", "hash").agg(F.sum("count").alias("count"))
 
 

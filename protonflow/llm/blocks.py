@@ -57,7 +57,8 @@ class Blocks:
 
         schema = "task long, place long, size long, docs binary"
         saved = checkpoint(id_and_text(docs).mapInArrow(cut, schema))
-        tasks, places, size = saved.agg(F.max("task") + 1, F.max("place") + 1, F.sum("size")).first()
+        extent = saved.agg(F.max("task") + 1, F.max("place") + 1, F.sum("size"))
+        tasks, places, size = extent.first()
         number = F.col("task") * (places or 1) + F.col("place")
         self.n_bytes = size or 0
         self.route = Route.to((tasks or 1) * (places or 1), docs.sparkSession)
@@ -108,7 +109,8 @@ class Blocks:
 
         parcels = self._rows.mapInArrow(ask, PARCELS)
         if stored is not None:
-            parcels = parcels.union(stored.select("hash", "count").dropna().mapInArrow(offer, PARCELS))
+            offered = stored.select("hash", "count").dropna()
+            parcels = parcels.union(offered.mapInArrow(offer, PARCELS))
         return back.deliver(outward.deliver(parcels).applyInArrow(answer, PARCELS))
 
     def join(

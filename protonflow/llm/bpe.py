@@ -38,7 +38,7 @@ _WORD_END_STEPS = [
     {**_BYTE_LEVEL, "use_regex": False},
 ]
 # Latin letters and common punctuation are composed already, and Python lowers them the same way.
-_BEYOND_LATIN = re.compile("[^\x00-˿‐-‧]")
+_BEYOND_LATIN = re.compile(r"[^\x00-\u02ff\u2010-\u2027]")
 # With fewer unfinished words than this, numpy's overhead per step exceeds its gain.
 _FEW_WORDS = 32
 

@@ -64,6 +64,6 @@ def _unsettled(stars: DataFrame) -> DataFrame:
             F.max("target").alias("highest"),
             F.bool_or(F.isnull("target")).alias("has_children"),
         )
-        .where(F.isnotnull("lowest") & (F.col("has_children") | (F.col("lowest") < F.col("highest"))))
+        .where("lowest is not null and (has_children or lowest < highest)")
         .drop("has_children")
     )

@@ -10,7 +10,7 @@ match nothing, repeated items count once, and with an empty benchmark every docu
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -81,7 +81,7 @@ def _matches_per_portion(benchmark: DataFrame, search: LeakSearch) -> Iterator[C
             yield _matches(*zip(*items), search)
 
 
-def _matches(item_ids: tuple[int | None, ...], items: tuple[str, ...], search: LeakSearch) -> Column:
+def _matches(item_ids: Sequence[int | None], items: Sequence[str], search: LeakSearch) -> Column:
     walks = walks_for_recall(items, search.edit_rate, search.recall)
 
     def find(texts: pa.Array) -> dict[str, list]:

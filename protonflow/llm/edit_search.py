@@ -193,7 +193,7 @@ def walks_for_recall(items: Sequence[str], edit_rate: float, recall: float) -> d
 
 
 def closest_passage(item: str, text: str) -> tuple[int, int, int]:
-    """The least edit distance between the item and a passage of the text, and the first such one."""
+    """The least edit distance from the item to a passage of the text, and the first such span."""
     if (start := text.find(item)) >= 0:
         return 0, start, start + len(item)
     distance, end = _closest_end(item, text, free_start=True)

@@ -99,7 +99,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
 
     return find_personal_data(read_table(spark, data_dir, "documents")).select(
         "doc_id",
@@ -112,7 +113,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Pack all documents into training sequences, and list each piece with a checksum of its ids."""
+    """Pack all documents into training sequences, and list each piece with a checksum."""
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
@@ -130,6 +131,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     toxic, quality = F.col("toxic"), F.col("quality")
     grade = F.when(toxic == 1, TOXIC).when(quality == 0, JUNK)
     grade = grade.when((toxic == 0) & (quality == 1), CLEAN)
-    grades = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min(grade).alias("grade"))
+    labels = read_table(spark, data_dir, "labels")
+    grades = labels.groupBy("doc_id").agg(F.min(grade).alias("grade"))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return train_quality_model(join_on_id(docs, checkpoint(grades), "doc_id"))

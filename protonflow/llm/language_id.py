@@ -79,8 +79,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each row's ``doc_id``, ``lang_pred`` and ``score``, from its whole text alone.
 
     The score is the winning regression's output, held between 0 and 1; a tie goes to the first
-    language in order. A text that is null or has no letter is ``und`` with score 0, as is every text
-    if the model had no examples. Null ids and repeated rows stay, and nothing is shuffled.
+    language in order. A text that is null or has no letter is ``und`` with score 0, as is every
+    text if the model had no examples. Null ids and repeated rows stay, and nothing is shuffled.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 

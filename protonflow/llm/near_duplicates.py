@@ -3,7 +3,7 @@
 1. One pass reduces each text to a digest of its shingle set and the bands of its SuperMinHash.
 2. Equal sets are linked to their first document, which alone goes on.
 3. Each bucket of a band has its first document as *leader*. A leader and everything in its buckets
-   form a *tile*, or several of bounded size, and a task compares a tile's full sets with each other.
+   form a *tile*, or several of bounded size, and a task compares the full sets within a tile.
 4. That settles every bucket that lay in one tile or is now one component. In the others, the
    documents outside the largest component are tiled against all of the bucket, so no link is lost.
 5. Union-find turns the confirmed links into components.
@@ -138,7 +138,7 @@ def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
 
     members = join_spread(members, split_leaders, "leader", "doc_id", "left_semi")
     members = join_on_id(members, roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.select("bucket", "doc_id", "weight", F.coalesce("root", "doc_id").alias("node"))
+    members = members.withColumn("node", F.coalesce("root", "doc_id")).drop("leader", "root")
     tiles = _remainder_tiles(checkpoint(members), similarity.tile_weight)
     late_links = checkpoint(_verify(docs, tiles, similarity))
     if late_links.isEmpty():
@@ -148,8 +148,9 @@ def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
 
 def _shared_buckets(sets: DataFrame) -> DataFrame:
     """``bucket``, ``doc_id``, ``weight`` and ``leader`` for the buckets with several members."""
-    members = sets.select(F.explode("buckets").alias("bucket"), F.col("root").alias("doc_id"), "weight")
-    leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    members = sets.selectExpr("explode(buckets) as bucket", "root as doc_id", "weight")
+    size = F.count("*").alias("n")
+    leaders = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), size)
     leaders = checkpoint(leaders.where(F.col("n") > 1).drop("n"))
     return checkpoint(join_spread(members, leaders, "bucket", "doc_id"))
 
@@ -187,11 +188,13 @@ def _remainder_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     )
     plans = checkpoint(plans.where(F.col("stray_parts") > 0).dropDuplicates(["membership"]))
 
-    is_stray, strays, parts = F.col("node") != F.col("largest"), F.col("stray_parts"), F.col("parts")
+    strays, parts = F.col("stray_parts"), F.col("parts")
+    is_stray = F.col("node") != F.col("largest")
+    own = F.when(is_stray, _share(strays)).otherwise(strays + _share(parts - strays))
     tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
     return (
         join_spread(members, plans, "bucket", "doc_id")
-        .withColumn("own", F.when(is_stray, _share(strays)).otherwise(strays + _share(parts - strays)))
+        .withColumn("own", own)
         .withColumn("other", F.explode(_up_to(F.when(is_stray, parts).otherwise(strays))))
         .select(tile.alias("tile"), "doc_id", "node")
     )

@@ -82,13 +82,15 @@ def pack(
 
 def assemble(pieces: DataFrame) -> DataFrame:
     """Join the pieces of ``pack`` into a row per sequence: ``ids``, unpadded, and ``segments``."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "loss_tokens", "doc_id", "ids")))
+    piece = F.struct("offset", "length", "loss_tokens", "doc_id", "ids")
+    parts = F.sort_array(F.collect_list(piece))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         pieces.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("segments"),
         )
     )

@@ -1,7 +1,8 @@
 """Shuffling very many tiny records as compressed columns.
 
 A Spark row costs several times the size of an n-gram hash, and a microsecond. Records that go from
-one task to the same receiver therefore travel as one row, a *parcel*, which Spark shuffles as usual.
+one task to the same receiver therefore travel as one row, a *parcel*, which Spark shuffles as
+usual.
 """
 
 from __future__ import annotations
@@ -98,8 +99,9 @@ def _pack(columns: Sequence[np.ndarray], compressor: zstandard.ZstdCompressor) -
         width = (int(offsets.view(np.uint64).max()).bit_length() + 7) // 8
         header.append((_ASCENDING if ascending else _PLAIN, width, least, column[0]))
         planes.extend(offsets.view(np.uint8).reshape(-1, 8).T[:width])
-    stream, parts = compressor.compressobj(sum(plane.size for plane in planes) + 32 * len(header)), []
-    for plane in (np.array(header, np.int64), *planes):
+    planes.insert(0, np.array(header, np.int64))
+    stream, parts = compressor.compressobj(sum(plane.nbytes for plane in planes)), []
+    for plane in planes:
         parts += stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 

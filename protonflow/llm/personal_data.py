@@ -11,7 +11,6 @@ as they are. Null and empty texts have no spans, and an empty table gives an emp
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -76,7 +75,7 @@ def mask_personal_data(docs: DataFrame, tagger: SkipChain | None = None) -> Data
     def mask(texts: pa.Array) -> dict[str, list]:
         texts = texts.to_pylist()
         found = zip(texts, _all_spans(texts, tagger))
-        return {"masked": ["".join(_masked(text, spans)) if spans else None for text, spans in found]}
+        return {"masked": [_masked(text, spans) if spans else None for text, spans in found]}
 
     # Most texts do not change, and need not travel back from Python.
     return docs.withColumn("text", F.coalesce(map_texts(mask, "masked string").masked, "text"))
@@ -105,13 +104,13 @@ def _all_spans(texts: list[str], tagger: SkipChain) -> list[list[Span]]:
     return results
 
 
-def _masked(text: str, spans: list[Span]) -> Iterator[str]:
-    done = 0
+def _masked(text: str, spans: list[Span]) -> str:
+    parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
         if start >= done:
-            yield f"{text[done:start]}[{kind.upper()}]"
+            parts += text[done:start], f"[{kind.upper()}]"
         done = max(done, end)
-    yield text[done:]
+    return "".join([*parts, text[done:]])
 
 
 def _is_address(match: str) -> bool:

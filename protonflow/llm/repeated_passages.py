@@ -77,8 +77,8 @@ def remove_repeated_passages(
     result has each row's ``doc_id``, ``n_bytes``, the maximal ``removed`` spans with their end
     excluded, and the ``kept`` bytes, which may have lost part of a character.
 
-    There is a shard per ``shard_bytes`` of text. Its queues hold ``queue_bytes`` each in memory, and
-    the rest in ``spill_folder``, by default the shared one; pyarrow must be able to open it.
+    There is a shard per ``shard_bytes`` of text. Its queues hold ``queue_bytes`` each in memory,
+    and the rest in ``spill_folder``, by default the shared one; pyarrow must be able to open it.
 
     A null text is empty. Rows with equal ids take nothing from each other, and a row with a null id
     neither takes nor loses anything. An empty table gives no rows.
@@ -134,7 +134,8 @@ def _find_segments(block: pa.RecordBatch, window: int, space: KeySpace) -> _Segm
         run = owners_of(pieces)
         start = start[run] + _MAX_WINDOWS_PER_SEGMENT * ranges(np.zeros_like(pieces), pieces)
         length = np.minimum(end[run] - start, _MAX_WINDOWS_PER_SEGMENT) + window - 1
-        found.append((space.keys(mix(anchors[start])), row[run] + rows.start, start + offset, length))
+        keys = space.keys(mix(anchors[start]))
+        found.append((keys, row[run] + rows.start, start + offset, length))
         offset += len(anchors)
     columns = [np.concatenate(parts) for parts in zip(*found)]
     order = np.argsort(columns[0], kind="stable")

@@ -240,7 +240,9 @@ def _learnable_features(graph: _Graph, is_entity: np.ndarray) -> pd.Index:
     return pd.Index(np.setdiff1d(features[n_texts >= _MIN_TEXTS_PER_FEATURE], weak))
 
 
-def _true_labels(graph: _Graph, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
+def _true_labels(
+    graph: _Graph, spans: Sequence[Sequence[Span]], kinds: Sequence[str]
+) -> np.ndarray:
     labels = np.zeros(len(graph.text), np.int64)
     places = graph.text << 32 | graph.start
     for text, own in enumerate(spans):

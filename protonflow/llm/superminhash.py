@@ -1,8 +1,9 @@
 """Shingle sets and their SuperMinHash signatures (Ertl, 2017).
 
-Each element visits the slots of the signature in an order of its own and offers the ``j``-th a value
-in ``[j, j + 1)``. An element that wins one slot is thus unlikely to win another, which lowers the
-variance against independent hashes, and a set is finished as soon as all its slots hold a value.
+Each element visits the slots of the signature in an order of its own and offers the ``j``-th a
+value in ``[j, j + 1)``. An element that wins one slot is thus unlikely to win another, which lowers
+the variance against independent hashes, and a set is finished as soon as all its slots hold a
+value.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, length: int) -> np.ndar
     An element's order is an arithmetic progression modulo a prime number of slots. That needs no
     state, and any two slots are ranked as by a full shuffle, so the variance is the same.
     """
-    slots = next(n for n in count(max(length, 2)) if all(n % d for d in range(2, math.isqrt(n) + 1)))
+    slots = _prime_from(length)
     values = np.full((len(bounds) - 1, slots), _EMPTY)
     open_sets = np.flatnonzero(np.diff(bounds))
     sizes = np.diff(bounds)[open_sets]
@@ -65,3 +66,7 @@ def signatures(elements: np.ndarray, bounds: np.ndarray, length: int) -> np.ndar
         slot += stride
         slot -= slots * (slot >= slots)
     return values[:, :length]
+
+
+def _prime_from(least: int) -> int:
+    return next(n for n in count(max(least, 2)) if all(n % d for d in range(2, math.isqrt(n) + 1)))

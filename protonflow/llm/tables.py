@@ -27,7 +27,7 @@ def balanced_sample(examples: DataFrame, label: str, max_rows: int) -> tuple[Dat
     Rare labels keep all their texts, and frequent ones share the rest evenly. Texts are drawn by
     their hash, so the sample depends neither on the partitioning nor on the number of copies.
     """
-    rows = examples.where(F.isnotnull(label)).select(label, "text", F.xxhash64("text").alias("draw"))
+    rows = examples.select(label, "text", F.xxhash64("text").alias("draw")).dropna()
     sizes = rows.groupBy(label).agg(F.count_distinct("draw")).limit(MAX_CLASSES + 1).collect()
     if len(sizes) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} values, too many for a class label")

@@ -2,8 +2,8 @@
 
 Every query is scored against every candidate, but scores are never sorted or shuffled. Each pass
 adds up a histogram per query and narrows its range to the bin that holds the k-th highest score,
-until that score is known. A last pass keeps only what reaches it. Scores are integers, so the result
-is exact and the same on any cluster.
+until that score is known. A last pass keeps only what reaches it. Scores are integers, so the
+result is exact and the same on any cluster.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ class _Queries(NamedTuple):
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each ``x`` of ``embedding``.
+    """``vec_id`` and the integer ``vector``: ``floor(scale * x)`` for each x of ``embedding``.
 
     Rows are left out if their id or vector is null, a component is null or not finite, or the
     vector is so long that its scores would not fit in 64 bits.
@@ -67,7 +67,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_block: int =
 
     folder = output_folder(spark, "top-k")
     for number in range(n_blocks):
-        rows = queries.where(F.pmod(F.hash("vec_id", "vector"), F.lit(n_blocks)) == number).toArrow()
+        in_block = F.pmod(F.hash("vec_id", "vector"), F.lit(n_blocks)) == number
+        rows = queries.where(in_block).toArrow()
         block = _Queries(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
         if len(rows):
             cutoffs, ties = _kth_scores(block, candidates, k, longest)
@@ -144,7 +145,7 @@ def _scores(
             ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
             width = min(vectors.shape[1], queries.vectors.shape[1])
             # Doubles multiply much faster, and are exact while every sum stays below 2 ** 53.
-            kind = np.float64 if heaviest * int(np.abs(vectors).max(initial=0)) < 2**53 else np.int64
+            kind = float if heaviest * int(np.abs(vectors).max(initial=0)) < 2**53 else np.int64
             scores = queries.vectors[:, :width].astype(kind) @ vectors[:, :width].T.astype(kind)
             yield ids, scores.astype(np.int64), queries.ids[:, None] != ids
 

@@ -66,7 +66,8 @@ def test_tables_without_rows_or_words(spark):
 
 def test_parcels_return_every_column_unchanged():
     extremes = np.array([-(2**63), 2**63 - 1, 0, -1, 5, 5])
-    columns = [extremes, np.sort(extremes), np.arange(6), np.arange(18, dtype=np.uint8).reshape(6, 3)]
+    byte_rows = np.arange(18, dtype=np.uint8).reshape(6, 3)
+    columns = [extremes, np.sort(extremes), np.arange(6), byte_rows]
     parcels = Route(fan_out=4, hops=1).send(0, np.array([0, 0, 0, 0, 0, 3]), *columns)
     assert parcels["address"].to_pylist() == [0, 3]
     for sent, parts in zip(columns, zip(*receive([parcels])), strict=True):

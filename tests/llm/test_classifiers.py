@@ -17,7 +17,8 @@ LANGUAGES = sorted(SYLLABLES)
 def test_languages_of_held_out_and_odd_texts(spark):
     examples = [(prose(i, 10 + i % 60, LANGUAGES[i % 3]), LANGUAGES[i % 3]) for i in range(240)]
     examples += [(None, "xx"), (prose(0, 30), None), *[examples[0]] * 50]
-    model = train_language_model(spark.createDataFrame(examples, "text string, lang string"), 200, 60)
+    examples = spark.createDataFrame(examples, "text string, lang string")
+    model = train_language_model(examples, max_examples=200, landmarks=60)
     assert model.languages == ("de", "en", "fr")
 
     held_out = [(i, prose(i, 8, LANGUAGES[i % 3]).title()) for i in range(1000, 1150)]

@@ -67,7 +67,8 @@ def test_quality_of_documents_whose_labels_were_held_out(spark, data_root, tmp_p
     labels = table(data_root / "sf0.1", "labels")
     labels[labels.doc_id % 3 > 0].to_parquet(tmp_path / "labels.parquet", index=False)
     (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1" / "documents.parquet")
-    rows = jobs.quality_grades(spark, str(tmp_path)).toPandas().merge(labels[labels.doc_id % 3 == 0])
+    held_out = labels[labels.doc_id % 3 == 0]
+    rows = jobs.quality_grades(spark, str(tmp_path)).toPandas().merge(held_out)
     kept = rows.groupby(["quality", "toxic"]).keep.mean()
     assert kept[1, 0] >= 0.98 and kept[0, 0] <= 0.05 and kept[1, 1] <= 0.05
 
@@ -126,5 +127,6 @@ def test_the_stages_take_odd_rows_and_clashing_columns(spark, small_data, tokeni
         result = stage(spark, docs, small_data)
         assert result.dtypes == docs.dtypes
         lost = {doc_id for doc_id, _ in rows} - set(by_id(result))
-        assert name == "quality" or lost == ({9008} if rows and name == "near_duplicates" else set())
+        if name != "quality":
+            assert lost == ({9008} if rows and name == "near_duplicates" else set())
     assert pack(spark, docs, small_data).where(F.col("start") == 0).count() == len(rows)

@@ -50,7 +50,8 @@ def test_every_id_is_placed_once_with_little_padding(spark, set_conf, bpe, encod
     draw, limits = random.Random(0), Limits(tokens=256)
     rows = [(i, prose(i, int(draw.lognormvariate(3, 1)))) for i in range(900)] + ODD_ROWS
     pieces = pack(documents(spark, rows), bpe, END, limits).collect()
-    expected = [(str(i), n, t, True) for i, text in rows for n, t in enumerate([*encode(text), END])]
+    ids = [(str(i), [*encode(text), END]) for i, text in rows]
+    expected = [(i, n, token, True) for i, own in ids for n, token in enumerate(own)]
     assert placed_tokens(pieces) == sorted(expected)
     assert {(p.doc_id, p.doc_tokens) for p in pieces} == {(i, len(encode(t)) + 1) for i, t in rows}
     assert len(expected) > 0.99 * limits.tokens * len(checked_sequences(pieces, limits))
@@ -60,7 +61,8 @@ def test_instruction_data_meets_all_three_limits(spark, bpe, encode):
     draw, limits = random.Random(1), Limits(tokens=128, segments=4, loss_tokens=40)
     sizes = [(draw.choice([0, 2, 30, 70]), draw.choice([0, 3, 25])) for _ in range(200)]
     rows = [(i, prose(i, ask), prose(-i, answer)) for i, (ask, answer) in enumerate(sizes)]
-    examples = spark.createDataFrame([*rows, (900, None, None)], "doc_id long, ask string, text string")
+    schema = "doc_id long, ask string, text string"
+    examples = spark.createDataFrame([*rows, (900, None, None)], schema)
     packed = pack(examples.coalesce(2), bpe, END, limits, prompt="ask")
     pieces = packed.collect()
     expected = [("900", 0, END, True)]
@@ -68,7 +70,8 @@ def test_instruction_data_meets_all_three_limits(spark, bpe, encode):
         ids = [(t, False) for t in encode(ask)] + [(t, True) for t in [*encode(answer), END]]
         expected += [(str(i), n, *token) for n, token in enumerate(ids)]
     assert placed_tokens(pieces) == sorted(expected)
-    whole = {i: b"".join(p.ids for p in own) for i, own in checked_sequences(pieces, limits).items()}
+    sequences = checked_sequences(pieces, limits)
+    whole = {i: b"".join(piece.ids for piece in own) for i, own in sequences.items()}
     assert dict(assemble(packed).select("sequence_id", "ids").collect()) == whole
 
 

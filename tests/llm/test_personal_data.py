@@ -23,7 +23,8 @@ from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, unordered
 LETTER = (
     "Yesterday Dr. Okafor met the board in Lisbon. The board agreed. "
     f"{prose(0, 300)}, and then Okafor left Lisbon while Okafors car stayed. "
-    'Write to né.x@mail.example.com in 2019, with token = "9f3a77c01be24d5e" or call +1 (202) 555-0143.'
+    'Write to né.x@mail.example.com in 2019, with token = "9f3a77c01be24d5e" '
+    "or call +1 (202) 555-0143."
 )
 
 

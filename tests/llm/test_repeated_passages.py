@@ -3,7 +3,6 @@ import random
 import re
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -76,7 +75,7 @@ def test_tables_without_rows_or_windows(spark):
 def assert_sorted(strings, scratch, depth=12):
     text, whole = Tape(scratch), b"".join(string + b"\0" for string in strings)
     for first in range(0, len(strings), 5):
-        text.append(np.frombuffer(b"".join(s + b"\0" for s in strings[first : first + 5]), np.uint8))
+        text.append(np.frombuffer(b"\0".join([*strings[first : first + 5], b""]), np.uint8))
     batches = list(induced_sort.sort_suffixes(text, scratch, depth))
     positions = [position for batch, _ in batches for position in batch]
     suffixes = [whole[start : whole.index(0, start)] for start in positions]

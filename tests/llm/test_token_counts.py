@@ -19,10 +19,11 @@ from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, unordered
 
 FRAGMENTS = [
     *("a", "the", "E", "aaa", "'", "s", "re", "ll", " ", " ", "\n", "\t", "1", "23", "!", "--"),
-    *("é", "é", "İ", "Σ", "中", "😀", "²", "\xa0", "\x1c", "\x85", " ", "　"),
+    *("é", "e\u0301", "İ", "Σ", "中", "😀", "²", "\xa0", "\x1c", "\x85", "\u2028", "\u3000"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|"),
 ]
-TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), max_size=30)
+TEXT = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)
+TEXTS = st.lists(TEXT, max_size=30)
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +55,7 @@ def test_every_prefix_counts_as_if_it_were_encoded_alone(load, texts):
 
 def test_odd_rows_are_counted_whole(spark, load):
     bpe, encode = load["bytes"]
-    result = count_tokens(documents(spark, ODD_ROWS), bpe, 10).select("doc_id", "n_bytes", "n_tokens")
+    result = count_tokens(documents(spark, ODD_ROWS), bpe, 10)["doc_id", "n_bytes", "n_tokens"]
     texts = [(doc_id, text or "") for doc_id, text in ODD_ROWS]
     expected = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]
     assert unordered(result.collect()) == unordered(expected)
