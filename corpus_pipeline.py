@@ -20,7 +20,7 @@ from protonflow.workspace import output_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop junk and toxic documents, by a model of the folder's ``labels``. Without any, keep all."""
+    """Drop junk and toxic documents, as learned from the folder's ``labels``, if it has any."""
     return keep_good(docs, jobs.quality_model(spark, sf_dir), jobs.CLEAN)
 
 
@@ -35,7 +35,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date. No row is dropped."""
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
     masked = mask_personal_data(docs)
     if "n_chars" not in docs.columns:
         return masked
@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each is saved under ``output``, or in the shared folder."""
+    """Apply the stages to ``documents``, saving each under ``output`` or in the shared folder."""
     docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, "corpus", output)
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
