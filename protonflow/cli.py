@@ -75,7 +75,7 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("job", choices=jobs, metavar="JOB", help="one of the jobs listed below")
-    parser.add_argument("input", help="the data folder; for compare_rates, the event files")
+    parser.add_argument("input", help="the data folder, or the files for a job that takes its own")
     parser.add_argument("--settings", type=Path, help="a JSON file with analysis settings")
     parser.add_argument("--output", help="the folder for what the job itself stores")
     parser.add_argument(

@@ -36,9 +36,9 @@ class EventArchive:
         if not self.table.version:
             self.build(deliveries)
             return
-        standing = F.struct(delivery_order().alias("first"), (-F.col("n_deliveries")).alias("count"))
+        standing = _standing(delivery_order(), F.col("n_deliveries"))
         stored = self.table.read().select("event_id", "pass_no", standing.alias("stored"))
-        offered = F.struct(F.min(delivery_order()).alias("first"), (-F.count("*")).alias("count"))
+        offered = _standing(F.min(delivery_order()), F.count("*"))
         is_better = (F.col("pass_no") == FIRST_PASS) & (F.col("offered") < F.col("stored"))
         ids = checkpoint(
             deliveries.groupBy("event_id")
@@ -79,6 +79,11 @@ class EventArchive:
             self.table.replace_partitions(rows.select(*unchanged.columns), touched, rebalance=False)
 
 
+def _standing(first_delivery: Column, n_deliveries: Column) -> Column:
+    """Smaller is better: an earlier first delivery, and then more deliveries."""
+    return F.struct(first_delivery.alias("first"), (-n_deliveries).alias("fewness"))
+
+
 def _as_first_pass(deliveries: DataFrame) -> DataFrame:
     status = {"pass_no": F.lit(FIRST_PASS), "withdrawn": F.lit(False)}
     return first_deliveries(deliveries).withColumns(status)

@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from protonflow.config import DEFAULT, MEASURING_ROLES, Topology
-from protonflow.functions.scalars import floor_div, is_finite, sum_of
+from protonflow.config import DEFAULT, MEASURING_ROLES, Analysis, Topology
+from protonflow.functions.scalars import clamp, floor_div, is_finite, sum_of
 from protonflow.operators.gaps import number_periods
 from protonflow.operators.histograms import Counts, count_columns
 from protonflow.operators.joins import join_intervals, join_lookup
+from protonflow.operators.reshape import explode_range
 from protonflow.workspace import checkpoint
 
 MONITORS = ("left_x", "left_y", "right_x", "right_y")
@@ -114,6 +115,21 @@ def with_usable_luminosity(sections: DataFrame) -> DataFrame:
     return sections.where(is_finite("luminosity") & (F.col("luminosity") > 0))
 
 
+def luminosity_per_second(sections: DataFrame, analysis: Analysis = DEFAULT) -> DataFrame:
+    """Each run's ``luminosity`` in every ``timestamp`` of the time range that a section holds.
+
+    A section spreads its luminosity evenly over all its seconds, and overlapping ones add up.
+    """
+    origin, seconds = analysis.time_origin, analysis.time_range.seconds
+    start, end = (
+        clamp(sections[name], origin + seconds.start, origin + seconds.stop) - origin
+        for name in ("start_s", "end_s")
+    )
+    share = sections.luminosity / (sections.end_s.cast("double") - sections.start_s)
+    held = explode_range(sections, start, end - 1, "timestamp")
+    return held.groupBy("run_id", "timestamp").agg(F.sum(share).alias("luminosity"))
+
+
 def keep_in_sections(
     events: DataFrame, sections: DataFrame, second: str = "event_info_.timestamp"
 ) -> DataFrame:

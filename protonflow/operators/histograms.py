@@ -51,26 +51,36 @@ def histogram(
     return rows.groupBy(*by, bin_of(quantity, axis).alias("bin")).agg(*count_columns(counts))
 
 
-def fill_book(rows: DataFrame, book: Book, counts: Counts = ENTRIES) -> DataFrame:
-    """Fill several named histograms, each on its own axis, in one pass.
+def fill_book(
+    rows: DataFrame,
+    book: Book,
+    counts: Counts = ENTRIES,
+    selections: Mapping[str, Column] | None = None,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Fill several named histograms, each on its own axis and with its own selection, in one pass.
 
-    The result has ``hist_name``, the axis as ``n_bins``, ``low_edge`` and ``high_edge``, ``bin``
-    and the counts.
+    The result has the groups ``by``, ``hist_name``, the axis as ``n_bins``, ``low_edge`` and
+    ``high_edge``, ``bin`` and the counts.
     """
     values = F.array(*(as_column(quantity).cast("double") for quantity, _ in book.values()))
     conditions = {name: test for name, test in counts.items() if test is not None}
+    if selections:
+        conditions["_selected"] = F.array(*(selections.get(name, F.lit(True)) for name in book))
     entries = rows.withColumns(conditions).select(
-        F.posexplode(values).alias("_page", "_value"), *conditions
+        F.posexplode(values).alias("_page", "_value"), *conditions, *by
     )
     page = _pages(book)[F.col("_page")]
     filled = histogram(
         entries.withColumn("_axis", page),
         "_value",
         F.col("_axis"),
+        selection=F.col("_selected")[F.col("_page")] if selections else None,
         counts={name: F.col(name) if name in conditions else None for name in counts},
-        by=["_page"],
+        by=[*by, "_page"],
     )
     return filled.select(
+        *by,
         page["hist_name"].alias("hist_name"),
         page["n_bins"].alias("n_bins"),
         page["low"].alias("low_edge"),
@@ -80,6 +90,18 @@ def fill_book(rows: DataFrame, book: Book, counts: Counts = ENTRIES) -> DataFram
     )
 
 
+def as_page(filled: DataFrame, name: str, axis: Axis) -> DataFrame:
+    """A single histogram's ``entries`` in the layout of a filled book, with its name and axis."""
+    return filled.select(
+        F.lit(name).alias("hist_name"),
+        F.lit(axis.n_bins).alias("n_bins"),
+        F.lit(float(axis.low)).alias("low_edge"),
+        F.lit(float(axis.high)).alias("high_edge"),
+        "bin",
+        "entries",
+    )
+
+
 def look_up(filled: DataFrame, name: str) -> DataFrame:
     """One histogram or series of a book."""
     return filled.where(F.col("hist_name") == name).drop("hist_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -78,20 +79,20 @@ def mask_cells(
 
     Each unit is one lookup in the mask, which may have any size.
     """
-    unit_no = F.array_position(F.lit(list(UNITS)), F.col("unit")) - 1
-    code = _cell_code(unit_no, *(F.col(name).cast("long") for name in _CELL))
-    mask = checkpoint(cells.select(code.alias("_cell"), F.lit(False).alias("_valid")).distinct())
-    small = fits_broadcast(mask)
+    mask = checkpoint(cells.select("unit", *_CELL).distinct())
+    small, masked = fits_broadcast(mask), {}
     for unit in units:
-        track = F.col(unit)
-        place = (F.floor(track[plane] * cells_per_mm) for plane in "xy")
-        cell = F.when(_is_hit(track), _cell_code(UNITS.index(unit), *place))
-        events = (
-            join_lookup(events.withColumn("_cell", cell), mask, ["_cell"], "left", broadcast=small)
-            .withColumn(unit, track.withField("valid", F.coalesce("_valid", track["valid"])))
-            .drop("_cell", "_valid")
-        )
-    return events
+        track, is_listed = F.col(unit), f"_{unit}"
+        own = mask.where(mask.unit == unit).select(*_CELL, F.lit(True).alias(is_listed))
+        # Rounding down would turn NaN into cell 0.
+        place = {
+            f"cell_{plane}": F.floor(F.nanvl(track[plane], F.lit(math.inf)) * cells_per_mm)
+            for plane in "xy"
+        }
+        events = join_lookup(events.withColumns(place), own, _CELL, "left", broadcast=small)
+        is_noise = F.col(is_listed) & track["valid"]
+        masked[unit] = track.withField("valid", F.when(is_noise, False).otherwise(track["valid"]))
+    return events.withColumns(masked).drop(*(f"_{unit}" for unit in units))
 
 
 def dense_regions(cells: DataFrame, min_hits: int, one_in: int) -> DataFrame:
@@ -132,7 +133,3 @@ def dense_regions(cells: DataFrame, min_hits: int, one_in: int) -> DataFrame:
 
 def _is_hit(track: Column) -> Column:
     return track["valid"] & all_of(F.abs(track[plane]) < SENSOR_HALF_WIDTH_MM for plane in "xy")
-
-
-def _cell_code(unit_no: Column | int, cell_x: Column, cell_y: Column) -> Column:
-    return cell_x * 2**28 + cell_y + unit_no * 2**56

@@ -40,8 +40,8 @@ class RateStore:
     def add_loads(self, events: DataFrame, complete_until_s: int | None = None) -> None:
         """Add, oldest first, the loads among ``events`` that are not finished yet.
 
-        A load must come with all its events so far. It is finished once there is a later one or,
-        if ``complete_until_s`` is given, once it ends by that Unix second. The events are read once,
+        A load must come with all its events so far. It is finished once there is a later one or, if
+        ``complete_until_s`` is given, once it ends by that Unix second. The events are read once,
         however many loads they hold.
         """
         load = floor_to(F.unix_seconds("received_at"), LOAD_SECONDS)

@@ -5,18 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from protonflow.config import DEFAULT, UNITS, Analysis
+from protonflow.config import DEFAULT, MEASURING_ROLES, UNITS, Analysis
 from protonflow.functions.bands import passes_all
 from protonflow.functions.tracks import coincidence, majority, seen_in_both_arms, valid
-from protonflow.operators.histograms import count_columns, rate_series
+from protonflow.operators.conditions import certified, luminosity_per_second, with_usable_luminosity
+from protonflow.operators.histograms import count_columns, grid, rate_series, zero_fill
 from protonflow.operators.hits import dense_regions, frequent_cells, hit_cells, hit_map, mask_cells
+from protonflow.operators.incidents import find_outages, flag_spikes
+from protonflow.operators.reshape import explode_range
 from protonflow.operators.samples import marked_events
 from protonflow.operators.selection import rebase_clock
-from protonflow.sources.files import read_events
+from protonflow.sources.files import read_events, read_table, save
+from protonflow.workspace import checkpoint, output_folder
 
 NOISE_CELLS_PER_MM = 128
-MIN_OUTAGE_S = 30
-MIN_OUTAGE_EVENTS = 5
 
 
 def hit_maps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +53,7 @@ def noise_masked_yields(
         "n_distilled_before": rows.was_distilled,
         "n_distilled_after": rows.is_distilled,
         "n_selected_before": rows.was_distilled & passes_all(analysis.cuts),
-        "n_selected_after": rows.is_selected,
+        "n_selected_after": rows.is_distilled & passes_all(analysis.cuts),
     }
     return rows.groupBy("run_id").agg(*count_columns(counts))
 
@@ -92,21 +94,42 @@ def unit_outages(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEF
     """Find the stretches of half a minute or more in which events came but a unit saw none."""
     events = rebase_clock(read_events(spark, data_dir), analysis.time_origin)
     counts = {"n_events": None} | {unit: valid(unit) for unit in UNITS}
-    seconds = rate_series(events, analysis.time_range, counts).unpivot(
-        ["timestamp", "n_events"], list(UNITS), "unit", "n_valid"
-    )
-    # A unit's running count of tracks stands still throughout one silence, and so labels it.
-    tracks_so_far = F.sum("n_valid").over(Window.partitionBy("unit").orderBy("timestamp"))
-    silences = (
-        seconds.withColumn("silence", tracks_so_far)
-        .where("n_valid = 0")
-        .groupBy("unit", "silence")
+    return find_outages(rate_series(events, analysis.time_range, counts), UNITS)
+
+
+def good_time_intervals(
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
+) -> DataFrame:
+    """Save each run's periods that are fit for analysis, with their luminosity and yields.
+
+    A second is fit if a certified section holds it, its rate is no spike, and no measuring unit is
+    out. Spikes, outages and yields all come from the counts of one pass over the events.
+    """
+    units = [analysis.topology.unit(role) for role in MEASURING_ROLES]
+    rows = rebase_clock(marked_events(read_events(spark, data_dir), analysis), analysis.time_origin)
+    counts = {"n_events": None, "n_all": rows.is_distilled, "n_cut1": rows.is_cut1}
+    counts |= dict(zip(units, map(valid, MEASURING_ROLES), strict=True))
+    in_range = rows.where(rows.timestamp.between(analysis.time_range.first, analysis.time_range.last))
+    per_run = checkpoint(in_range.groupBy("run_id", "timestamp").agg(*count_columns(counts)))
+
+    totals = per_run.groupBy("timestamp").agg(*(F.sum(name).alias(name) for name in counts))
+    series = zero_fill(totals, grid(spark, "timestamp", analysis.time_range.seconds))
+    ends = F.col("first_second"), F.col("last_second")
+    out = explode_range(find_outages(series, units), *ends, "timestamp").select("timestamp")
+    unfit = flag_spikes(series).where("is_spike").select("timestamp").union(out)
+
+    sections = with_usable_luminosity(certified(read_table(spark, data_dir, "lumi_sections")))
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy("timestamp"))
+    intervals = (
+        luminosity_per_second(sections, analysis)
+        .join(per_run, ["run_id", "timestamp"], "left")
+        .join(unfit, "timestamp", "left_anti")
+        .withColumn("stretch", F.col("timestamp") - place)
+        .groupBy("run_id", "stretch")
         .agg(
             F.min("timestamp").alias("first_second"),
             F.max("timestamp").alias("last_second"),
-            F.sum("n_events").alias("n_events"),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in ("luminosity", "n_all", "n_cut1")),
         )
     )
-    duration = silences.last_second - silences.first_second + 1
-    is_outage = (duration >= MIN_OUTAGE_S) & (silences.n_events >= MIN_OUTAGE_EVENTS)
-    return silences.where(is_outage).drop("silence")
+    return save(intervals.drop("stretch"), output_folder(spark, "good-intervals", output))

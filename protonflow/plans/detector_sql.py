@@ -1,6 +1,7 @@
 """DuckDB statements for the jobs in ``detector``."""
 
 from protonflow.config import DEFAULT, UNITS
+from protonflow.plans.rates_sql import RATE_SPIKES
 from protonflow.plans.shared_sql import ORIGIN, WITH, analysed, each
 
 
@@ -76,3 +77,23 @@ SELECT name AS unit, min(timestamp) AS first_second, max(timestamp) AS last_seco
 FROM (SELECT *, timestamp - row_number() OVER (PARTITION BY name ORDER BY timestamp) AS stretch
     FROM silent)
 GROUP BY name, stretch HAVING count(*) >= 30 AND n_events >= 5"""
+
+GOOD_TIME_INTERVALS = f"""{WITH},
+    outages AS MATERIALIZED (
+        FROM ({UNIT_OUTAGES}) WHERE regexp_matches(unit, '_(21|25|120|124)_')),
+    fit AS (
+        SELECT run_id, timestamp, sum(luminosity / (end_s::DOUBLE - start_s)) AS luminosity,
+            timestamp - row_number() OVER (PARTITION BY run_id ORDER BY timestamp) AS stretch
+        FROM seconds JOIN good_sections
+            ON timestamp + {ORIGIN} >= start_s AND timestamp + {ORIGIN} < end_s
+        WHERE timestamp NOT IN (SELECT timestamp FROM ({RATE_SPIKES}) WHERE is_spike)
+            AND NOT EXISTS (FROM outages WHERE timestamp BETWEEN first_second AND last_second)
+        GROUP BY run_id, timestamp),
+    intervals AS (
+        SELECT run_id, min(timestamp) AS first_second, max(timestamp) AS last_second,
+            sum(luminosity) AS luminosity
+        FROM fit GROUP BY run_id, stretch)
+SELECT i.*, count(event_id) AS n_all, count(*) FILTER (cut1) AS n_cut1
+FROM intervals i LEFT JOIN flagged e
+    ON e.run_id = i.run_id AND timestamp BETWEEN first_second AND last_second
+GROUP BY ALL"""

@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from protonflow.config import ARMS, DEFAULT, MISSING_BIN, Analysis, Axis
+from protonflow.config import ARMS, DEFAULT, MISSING_BIN, T_AXIS, Analysis, Axis
+from protonflow.config.requests import DEFAULT_REQUESTS, HistogramRequest
 from protonflow.functions.bands import passes, passes_all
 from protonflow.functions.binning import bin_of
-from protonflow.functions.kinematics import SINGLE_ARM_QUANTITIES, arm_difference
-from protonflow.functions.scalars import floor_to
+from protonflow.functions.kinematics import QUANTITIES, SINGLE_ARM_QUANTITIES, arm_difference
+from protonflow.functions.scalars import floor_to, is_true, square
+from protonflow.operators.cuts import keep_passing
 from protonflow.operators.deliveries import latest
 from protonflow.operators.histograms import count_columns, fill_book, merge_histograms
 from protonflow.operators.quantiles import median_and_spread
+from protonflow.operators.reconstruction import reconstruct_finite
 from protonflow.operators.reshape import stack
 from protonflow.operators.samples import elastic_events, finite_events, reconstructed_events
+from protonflow.operators.selection import two_arm_tracks
 from protonflow.operators.sketches import approximate_percentiles
 from protonflow.operators.statistics import covariance_matrix
-from protonflow.sources.files import read_events, read_table, save
+from protonflow.sources.files import read_events, read_files, read_table, save, table_path
 from protonflow.workspace import output_folder
 
 CONTROL_BINS = 101
@@ -51,18 +58,106 @@ def kinematic_histograms(
     return stored.select(F.col("hist_name").alias("quantity"), "bin", "n_all", "n_selected")
 
 
+def fill_requested_histograms(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    analysis: Analysis = DEFAULT,
+    output: str | None = None,
+    requests: Sequence[HistogramRequest | Mapping[str, Any]] = DEFAULT_REQUESTS,
+) -> DataFrame:
+    """Fill any quantities, on any axes and under any combinations of cuts, in one pass.
+
+    A null verdict counts as false and a null time as 0. The histograms are saved with their axes,
+    in the form that ``merge_histogram_files`` reads.
+    """
+    requests = [HistogramRequest.from_dict(r) if isinstance(r, Mapping) else r for r in requests]
+    names = [request.hist_name for request in requests]
+    if not names or len(set(names)) < len(names):
+        raise ValueError(f"there must be requests, each with a name of its own, not {names}")
+    flags = {cut.name: is_true(passes(cut)) for cut in analysis.cuts}
+    events = reconstructed_events(read_events(spark, data_dir), analysis)
+    events = events.withColumns({**flags, "timestamp": F.zeroifnull("timestamp")})
+    for request in requests:
+        _check_request(request, events.select(*flags))
+    filled = fill_book(
+        events,
+        {request.hist_name: (request.quantity, request.axis) for request in requests},
+        selections={request.hist_name: F.expr(request.selection) for request in requests},
+    )
+    stored = save(filled, output_folder(spark, "requested-histograms", output))
+    return stored.select("hist_name", "bin", "entries")
+
+
+def _check_request(request: HistogramRequest, flags: DataFrame) -> None:
+    name = f"histogram {request.hist_name!r}"
+    if request.quantity not in ("timestamp", *QUANTITIES):
+        raise ValueError(f"{name}: unknown quantity {request.quantity!r}")
+    try:
+        flags.where(request.selection)
+    except AnalysisException as error:
+        message = f"{name}: {request.selection!r} is not a combination of {flags.columns}"
+        raise ValueError(message) from error
+
+
 def merge_partial_histograms(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Add up the histograms of separate tasks, each task's last attempt only, and save the sums.
+    """Add up the histograms of separate tasks, each task's last attempt only, and save the sums."""
+    return merge_histogram_files(spark, [table_path(data_dir, "task_histograms")], output=output)
+
+
+def merge_histogram_files(
+    spark: SparkSession, paths: str | Sequence[str], *, output: str | None = None
+) -> DataFrame:
+    """Add up any number of saved histograms, earlier sums included, and save the result.
 
-    Items off their axis or without a positive count are ignored. The saved table can be given to
-    ``merge_histograms`` again.
+    ``paths`` is a list, or one text with commas. Each holds a row per bin, as this job writes it,
+    or a row per task attempt with a list of bins. Histograms add only if name and axis are equal.
+    Bins off their axis or without a positive count are ignored.
     """
-    attempts = latest(read_table(spark, data_dir, "task_histograms"), ["task_id"], "attempt")
-    items = attempts.select("hist_name", "n_bins", "low_edge", "high_edge", F.inline("bins"))
-    sound = items.where(items.bin.between(MISSING_BIN, items.n_bins) & (items.entries > 0))
-    return save(merge_histograms(sound), output_folder(spark, "merged-histograms", output))
+    identity, parts = ("hist_name", "n_bins", "low_edge", "high_edge"), []
+    for path in paths.split(",") if isinstance(paths, str) else paths:
+        bins = read_files(spark, path)
+        if "task_id" in bins.columns:
+            bins = latest(bins, ["task_id"], "attempt").select(*identity, F.inline("bins"))
+        sound = bins.bin.between(MISSING_BIN, bins.n_bins) & (bins.entries > 0)
+        parts.append(bins.where(sound).select(*identity, "bin", "entries"))
+    return save(merge_histograms(*parts), output_folder(spark, "merged-histograms", output))
+
+
+def compare_data_simulation(
+    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT
+) -> DataFrame:
+    """Compare every quantity of selected events with simulation, reweighted to their spectrum.
+
+    A simulated event weighs the recorded over the simulated events in its bin of ``t``. Histograms
+    are filled per such bin and weighted afterwards, so each table is read only once.
+    """
+    signal = read_table(spark, data_dir, "simulated_events").where("is_signal")
+    simulated = reconstruct_finite(two_arm_tracks(signal, analysis.topology), analysis.optics)
+    simulated = keep_passing(simulated, analysis.cuts).select(*QUANTITIES, F.lit(False))
+    recorded = elastic_events(read_events(spark, data_dir), analysis)
+    recorded = recorded.select(*QUANTITIES, F.lit(True).alias("real"))
+    filled = fill_book(
+        recorded.union(simulated).withColumn("t_bin", bin_of("t", T_AXIS)),
+        {name: (name, axis) for name, axis in CONTROL_AXES.items()},
+        {"n_data": F.col("real"), "n_sim": ~F.col("real")},
+        by=["t_bin"],
+    )
+    same_t = Window.partitionBy("hist_name", "t_bin")
+    weight = F.try_divide(F.sum("n_data").over(same_t), F.sum("n_sim").over(same_t))
+    return (
+        filled.withColumn("weight", F.zeroifnull(weight))
+        .groupBy(F.col("hist_name").alias("quantity"), "bin")
+        .agg(
+            F.sum("n_data").alias("n_data"),
+            F.sum("n_sim").alias("n_sim"),
+            F.sum(F.col("n_sim") * F.col("weight")).alias("expected"),
+            F.sqrt(F.sum(F.col("n_sim") * square("weight"))).alias("expected_error"),
+        )
+        .withColumn("ratio", F.try_divide("n_data", "expected"))
+    )
 
 
 def arm_correlation_maps(

@@ -1,6 +1,15 @@
 """DuckDB statements for the jobs in ``distributions``."""
 
-from protonflow.plans.shared_sql import ARM_VALUES, VALUES, WITH, flow_bin, union_of
+from protonflow.plans.shared_sql import (
+    ARM_VALUES,
+    T_BIN,
+    VALUES,
+    WITH,
+    flow_bin,
+    union_of,
+    with_results,
+    with_roles,
+)
 
 _RANGES = {"th_": (-2e-4, 2e-4), "vtx": (-0.5, 0.5), "th": (0, 2e-4), "phi": (-3.2, 3.2)}
 
@@ -15,6 +24,35 @@ FROM (SELECT all_cuts, unnest({VALUES}) AS quantity,
     unnest([{", ".join(map(_control_bin, VALUES))}]) AS bin FROM flagged)
 GROUP BY ALL"""
 
+FILL_REQUESTED_HISTOGRAMS = f"""{WITH}
+SELECT hist_name, bin, count(*) AS entries
+FROM (SELECT 'rate_1_and_7' AS hist_name,
+        {flow_bin("coalesce(timestamp, 0)", 10601, 20899.5, 31500.5)} AS bin
+        FROM flagged WHERE cut1 AND cut7
+    UNION ALL SELECT 't_2_or_7', {flow_bin("t", 40, 0, 0.4)} FROM flagged WHERE cut2 OR cut7
+    UNION ALL SELECT 'th_x_not_1', {_control_bin("th_x")} FROM flagged WHERE cut1 IS NOT TRUE
+    UNION ALL SELECT 'phi_1_not_2', {_control_bin("phi")}
+        FROM flagged WHERE cut1 AND cut2 IS NOT TRUE)
+GROUP BY ALL"""
+
+COMPARE_DATA_SIMULATION = f"""{WITH},
+    recorded AS MATERIALIZED (SELECT {", ".join(VALUES)}, {T_BIN} AS t_bin FROM elastic),
+    simulated AS MATERIALIZED (
+        SELECT {", ".join(VALUES)}, {T_BIN} AS t_bin
+        FROM ({with_results(f"({with_roles('simulated_events')})")})
+        WHERE is_signal AND distilled AND all_cuts AND finite),
+    weighted AS (
+        SELECT *, (SELECT count(*) FROM recorded r WHERE r.t_bin = s.t_bin)
+            / count(*) OVER (PARTITION BY t_bin) AS weight
+        FROM simulated s
+        UNION ALL SELECT *, NULL FROM recorded)
+SELECT quantity, bin, count(*) - count(weight) AS n_data, count(weight) AS n_sim,
+    coalesce(sum(weight), 0) AS expected, coalesce(sqrt(sum(weight ** 2)), 0) AS expected_error,
+    n_data / nullif(expected, 0) AS ratio
+FROM (SELECT weight, unnest({VALUES}) AS quantity,
+    unnest([{", ".join(map(_control_bin, VALUES))}]) AS bin FROM weighted)
+GROUP BY quantity, bin"""
+
 MERGE_PARTIAL_HISTOGRAMS = """
 WITH last_attempts AS (
     FROM task_histograms QUALIFY row_number() OVER (PARTITION BY task_id ORDER BY attempt DESC) = 1)

@@ -22,12 +22,12 @@ from protonflow.operators.histograms import (
     to_series,
     zero_fill,
 )
+from protonflow.operators.incidents import flag_spikes
 from protonflow.operators.ordering import Total, running_totals
 from protonflow.operators.rate_store import RateStore
 from protonflow.operators.reshape import explode_range
 from protonflow.operators.samples import rate_counts, reconstructed_events
 from protonflow.operators.selection import two_arm_events
-from protonflow.operators.statistics import moving_median
 from protonflow.sources.files import (
     EVENT_TABLE,
     publish,
@@ -41,8 +41,6 @@ from protonflow.sources.versioned import VersionedTable
 from protonflow.workspace import checkpoint, output_folder
 
 OVERLAY_SHIFT_S = 1000
-SPIKE_REACH_S = 30
-SPIKE_SIGMAS = 5
 
 
 def compare_rates(
@@ -213,12 +211,7 @@ def incremental_rate_store(
 def rate_spikes(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT) -> DataFrame:
     """Flag the seconds whose rate stands far above the median of the minute around them."""
     events = two_arm_events(read_events(spark, data_dir), analysis)
-    series = rate_series(events, analysis.time_range, {"n_all": None})
-    baseline = F.col("median")
-    is_spike = F.col("n_all") - baseline > F.sqrt(baseline + 1) * SPIKE_SIGMAS
-    return moving_median(series, "timestamp", "n_all", SPIKE_REACH_S).select(
-        "timestamp", "n_all", baseline.alias("baseline"), is_spike.alias("is_spike")
-    )
+    return flag_spikes(rate_series(events, analysis.time_range, {"n_all": None}))
 
 
 def luminosity_normalised_rate(

@@ -76,13 +76,18 @@ _CORRECTED_HIT = """if(of_{0} IS NULL, {{x: {0}.x, y: {0}.y}}, {{
     x: {0}.x - coalesce(of_{0}.tilt, 0) * {0}.y - coalesce(of_{0}.shift_x, 0),
     y: {0}.y - coalesce(of_{0}.shift_y, 0)}}) AS {0}"""
 
-RECONSTRUCT_ALIGNED_EVENTS = f"""{WITH},
-    matched AS (
-        SELECT *, {_ALIGNMENTS} FROM (SELECT *, event_info_.timestamp AS second FROM flagged)),
-    corrected AS (
+
+def aligned(source: str) -> str:
+    """The corrected hits of some two-arm events."""
+    return f"""
         SELECT event_id, {each("(of_{0} IS NOT NULL)::INT", MEASURING_ROLES, " + ")} AS n_aligned,
             {each(_CORRECTED_HIT, MEASURING_ROLES)}
-        FROM matched),
+        FROM (SELECT *, {_ALIGNMENTS}
+            FROM (SELECT *, event_info_.timestamp AS second FROM {source}))"""
+
+
+RECONSTRUCT_ALIGNED_EVENTS = f"""{WITH},
+    corrected AS ({aligned("flagged")}),
     checked AS (
         SELECT *, {each("isfinite({0}.x) AND isfinite({0}.y)", MEASURING_ROLES, " AND ")} AS sound
         FROM corrected)

@@ -1,4 +1,4 @@
-"""The momentum-transfer spectrum, from raw counts to the differential cross section."""
+"""The momentum-transfer spectrum, its cross-checks, and the detector's response to it."""
 
 from __future__ import annotations
 
@@ -12,26 +12,21 @@ from pyspark.sql import functions as F
 from protonflow.config import DEFAULT, T_AXIS, TOPOLOGIES, Analysis
 from protonflow.functions.bands import passes
 from protonflow.functions.binning import bin_between, bin_of
-from protonflow.functions.kinematics import finite_kinematics
 from protonflow.functions.scalars import any_of, clamp, floor_div, pick, square
-from protonflow.operators.conditions import certified, keep_in_sections, with_usable_luminosity
-from protonflow.operators.deliveries import first_deliveries_where
 from protonflow.operators.fits import fit_exponential
 from protonflow.operators.histograms import all_bins, histogram
 from protonflow.operators.quantiles import order_statistics
 from protonflow.operators.reconstruction import reconstruct_finite
 from protonflow.operators.reshape import keep_computed
-from protonflow.operators.response import bin_corrections, measure_response, unfold
-from protonflow.operators.samples import elastic_events, marked_events
+from protonflow.operators.response import measure_response, unfold
+from protonflow.operators.samples import elastic_events
 from protonflow.operators.selection import distill_topologies
-from protonflow.sources.files import read_events, read_table, save
-from protonflow.workspace import cached, checkpoint, output_folder
+from protonflow.sources.files import read_events, read_table
+from protonflow.workspace import cached, checkpoint
 
 # Bin edges in GeV^2 that widen as the spectrum falls.
 T_EDGES = (0.0, 0.02, 0.03, 0.04, 0.05, 0.06, 0.08, 0.1, 0.15, 0.2, 0.3, 0.5, 1.0, 2.0)
 
-# One diagonal sees half of the azimuth.
-AZIMUTH_FACTOR = 2
 DIAGONALS = ("d45b_56t", "d45t_56b")
 # Vertical angles that stay clear of both the sensors' inner edge and the beam pipe.
 FULLY_SEEN_TH_Y = (2.1e-5, 1e-4)
@@ -156,32 +151,6 @@ def response_matrix(
     return measure_response(read_table(spark, data_dir, "simulated_events"), analysis)
 
 
-def differential_cross_section(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
-) -> DataFrame:
-    """Save the physics result: the corrected spectrum of certified data per unit of luminosity.
-
-    Each event counts once, as first delivered. The cross section is in millibarn per GeV^2.
-    """
-    sections = with_usable_luminosity(certified(read_table(spark, data_dir, "lumi_sections")))
-    marked = marked_events(read_events(spark, data_dir), analysis)
-    elastic = marked.is_selected & finite_kinematics()
-    second = F.col("event_info_.timestamp").alias("second")
-    events = first_deliveries_where(marked, elastic, "run_id", second, "t")
-    good = keep_in_sections(events, sections, "second")
-    filled = histogram(good, "t", T_AXIS, counts={"n_events": None})
-    corrections = bin_corrections(response_matrix(spark, data_dir, analysis=analysis))
-    luminosity = sections.agg(F.sum("luminosity")).scalar()
-    per_event = F.col("correction") * AZIMUTH_FACTOR / (luminosity * T_AXIS.bin_width)
-    result = (
-        all_bins(filled, T_AXIS.bins)
-        .join(corrections, "bin", "left")
-        .withColumn("cross_section", F.col("n_events") * per_event)
-        .withColumn("stat_error", F.sqrt("n_events") * per_event)
-    )
-    return save(result, output_folder(spark, "cross-section", output))
-
-
 def unfold_t_spectrum(
     spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, iterations: int = 8
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """DuckDB statements for the jobs in ``spectra``."""
 
-from protonflow.plans.shared_sql import T_BIN, WITH, analysed, with_results, with_roles
+from protonflow.plans.shared_sql import T_BIN, WITH, with_results, with_roles
 
 _EDGES = "[0, 0.02, 0.03, 0.04, 0.05, 0.06, 0.08, 0.1, 0.15, 0.2, 0.3, 0.5, 1, 2]::DOUBLE[]"
 
@@ -39,33 +39,22 @@ SELECT bin, count(t) AS n_events, if(bin > 0, coalesce(sum(weight), 0), NULL) AS
     if(bin > 0, 1, 1 - 50 * (6500 * 2.1e-5) ** 2) AS coverage
 FROM t_bins LEFT JOIN weighted ON bin = {T_BIN} GROUP BY bin"""
 
-_RESPONSE = f"""response AS (
+
+def response(cuts: str = "all_cuts") -> str:
+    """The response matrix under a selection."""
+    return f"""
     SELECT least(floor(50 * true_t), 20)::BIGINT AS true_bin,
-        if(distilled AND all_cuts AND finite, {T_BIN}, -1) AS reco_bin, count(*) AS entries,
+        if(distilled AND {cuts} AND finite, {T_BIN}, -1) AS reco_bin, count(*) AS entries,
         entries / sum(entries) OVER (PARTITION BY true_bin) AS probability
     FROM (SELECT *, 6500 * 6500 * (pow(true_th_x, 2) + pow(true_th_y, 2)) AS true_t
         FROM ({with_results(f"({with_roles('simulated_events')})")})
         WHERE is_signal AND isfinite(true_th_x) AND isfinite(true_th_y))
-    GROUP BY true_bin, reco_bin)"""
+    GROUP BY true_bin, reco_bin"""
 
-RESPONSE_MATRIX = f"WITH {_RESPONSE} FROM response"
 
-DIFFERENTIAL_CROSS_SECTION = f"""{WITH}, {_RESPONSE},
-    counted AS (
-        SELECT {T_BIN} AS t_bin FROM ({analysed("first_deliveries")}) e
-        WHERE distilled AND all_cuts AND finite AND EXISTS (
-            FROM good_sections s WHERE s.run_id = e.run_id
-                AND event_info_.timestamp >= start_s AND event_info_.timestamp < end_s)),
-    corrected AS (
-        SELECT bin, (SELECT count(*) FROM counted WHERE t_bin = bin) AS n_events,
-            (SELECT sum(entries) FROM response WHERE true_bin = bin)
-                / (SELECT sum(entries) FROM response WHERE reco_bin = bin) AS correction
-        FROM t_bins)
-SELECT corrected.*, 2 * n_events * correction / (2e-2 * lumi) AS cross_section,
-    2 * sqrt(n_events) * correction / (2e-2 * lumi) AS stat_error
-FROM corrected, (SELECT sum(luminosity) AS lumi FROM good_sections)"""
+RESPONSE_MATRIX = response()
 
-UNFOLD_T_SPECTRUM = f"""{WITH}, {_RESPONSE},
+UNFOLD_T_SPECTRUM = f"""{WITH}, response AS ({RESPONSE_MATRIX}),
     smearing AS MATERIALIZED (
         SELECT true_bin, reco_bin, probability,
             sum(probability) OVER (PARTITION BY true_bin) AS efficiency

@@ -196,7 +196,11 @@ def hist_selected(
 
 
 def hist_conjunction(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, cuts: Sequence[int] = (1, 2)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    analysis: Analysis = DEFAULT,
+    cuts: Sequence[int] = (1, 2),
 ) -> DataFrame:
     """Histogram the events that pass all of several cuts per second."""
     return _rate_passing(spark, data_dir, analysis, *cuts)

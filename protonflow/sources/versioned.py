@@ -7,8 +7,8 @@ partition is renamed into place::
     <path>/data/write=<id>/<partition column>=<value>/part-*.parquet
     <path>/versions/0000000007.json
 
-One writer at a time is assumed. With ``keep_versions`` a writer clears away the old versions that it
-made itself. It deletes nothing else; ``stale_folders`` lists what earlier writers have left.
+One writer at a time is assumed. With ``keep_versions`` a writer clears away the old versions that
+it made itself. It deletes nothing else; ``stale_folders`` lists what earlier writers have left.
 """
 
 from __future__ import annotations
@@ -124,7 +124,8 @@ class VersionedTable:
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(their rows, changes)``.
 
-        Those in ``clear`` are emptied in the same step. An empty table takes the changes as they are.
+        Those in ``clear`` are emptied in the same step. An empty table takes the changes as they
+        are.
         """
         if not self._state["partitions"]:
             self.replace_partitions(changes, tag=tag)

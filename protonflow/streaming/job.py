@@ -92,7 +92,7 @@ class StreamJob(ABC):
         return self._writer(rows, name).foreachBatch(handle).start()
 
     def _append_batch(self, rows: DataFrame, name: str, number: int) -> DataFrame:
-        """Make ``rows`` appear, whole, as ``batch=<number>`` of a folder, unless they have already."""
+        """Make ``rows`` appear, whole and only once, as ``batch=<number>`` of a folder."""
         batch = f"batch={number}"
         if batch not in self._files.names(name):
             draft = f"drafts/{uuid.uuid4().hex}"

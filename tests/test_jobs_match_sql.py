@@ -21,6 +21,7 @@ WITHOUT_SQL = {
     "learn_background_clusters",
     "learn_signal_classifier",
     "match_optics",
+    "merge_histogram_files",
     "sample_events_by_run",
 }
 WITH_SQL = [name for name in JOBS if name not in WITHOUT_SQL]
@@ -34,11 +35,14 @@ SIZE_DEPENDENT = [
     "beam_position_match",
     "differential_cross_section",
     "luminosity_normalised_rate",
+    "merge_reprocessed_events",
     "mixed_event_background",
+    "noise_masked_yields",
     "reconstruct_aligned_events",
     "resolution_over_time",
     "run_shape_comparison",
     "stream_certified_t_histogram",
+    "stream_reprocessing_match",
     "tune_cuts",
     "validate_events",
 ]

@@ -174,7 +174,8 @@ def test_matching_finds_the_optics_that_made_the_hits(spark, tmp_path):
             assert found.unit(role).l_y == pytest.approx(true.unit(role).l_y, rel=1e-3)
 
     for limits in ({"max_passes": 1}, {"min_events": 3001}):
-        stopped = calibration.match_optics(spark, data_dir, **limits).where("optics_tag NOT LIKE '%:%'")
+        stopped = calibration.match_optics(spark, data_dir, **limits)
+        stopped = stopped.where("optics_tag NOT LIKE '%:%'")
         assert rows_of(stopped.select("optics_tag", "converged")) == [("unconverged", False)]
 
 

@@ -16,8 +16,16 @@ from protonflow.plans import distributions, events, intake, rates
 from protonflow.sources.files import read_events, save
 from protonflow.sources.folders import Folder
 from protonflow.sources.versioned import VersionedTable
-from tests.builders import ORIGIN, columns_frame, event, frame, pair_tracks, write_file, write_tables
-from tests.compare import rows_of
+from tests.builders import (
+    ORIGIN,
+    columns_frame,
+    event,
+    frame,
+    pair_tracks,
+    write_file,
+    write_tables,
+)
+from tests.compare import assert_same_table, rows_of
 
 
 @pytest.fixture
@@ -108,6 +116,13 @@ def test_merged_histograms_can_be_merged_again(spark, typical_data, output):
     once = distributions.merge_partial_histograms(spark, typical_data, output=output)
     twice = merge_histograms(spark.read.parquet(output), once)
     assert rows_of(twice) == rows_of(once.withColumn("entries", once.entries * 2))
+    assert_same_table(distributions.merge_histogram_files(spark, f"{output},{output}"), twice)
+
+
+def test_the_merge_job_reads_its_own_output(spark, awkward_data, tmp_path):
+    saved = str(tmp_path / "task_histograms.parquet")
+    once = distributions.merge_partial_histograms(spark, awkward_data, output=saved)
+    assert_same_table(distributions.merge_partial_histograms(spark, str(tmp_path)), once)
 
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, awkward_data, output):
@@ -197,7 +212,7 @@ def test_the_rate_store_leaves_an_unfinished_hour_open(spark, output):
 
 def test_default_calls_that_split_an_hour_equal_one_pass(spark, tmp_path, output):
     for number, arrived in enumerate([21010, 21020, 25000, 25010], 1):
-        write_file(tmp_path / f"ntuple_events.parquet/{number}.parquet", [event(1, arrived=arrived)])
+        write_file(tmp_path / "ntuple_events.parquet" / str(number), [event(1, arrived=arrived)])
         stored = rates.incremental_rate_store(spark, str(tmp_path), output=output)
         assert rows_of(stored.select("n_all", "n_loads")) == [(number, 1 + (number > 2))]
 

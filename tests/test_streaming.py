@@ -156,7 +156,8 @@ STREAM_JOBS = [name for name in vars(replays) if name.startswith("stream_")]
 @pytest.mark.parametrize("n_files", [1, 2, 3])
 @pytest.mark.parametrize("name", STREAM_JOBS)
 def test_a_resumed_job_takes_in_the_files_that_came_since(spark, tmp_path, name, n_files):
-    files = [FIRST_FILE, SECOND_FILE, [event(4, None)] * 2, [event(4, None), event(5)]][: n_files + 1]
+    files = [FIRST_FILE, SECOND_FILE, [event(4, None)] * 2, [event(4, None), event(5)]]
+    files = files[: n_files + 1]
     passes = [[event(n, arrived=21500, pass_no=2, withdrawn=False)] for n in (5, 1, 2, 4)]
     section = {"run_id": 1, "start_s": ORIGIN, "end_s": ORIGIN + 30000, "certified": True}
     data_dir = write_tables(tmp_path / "growing", lumi_sections=[section])
