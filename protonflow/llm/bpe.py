@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Sequence
+from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
@@ -148,36 +149,41 @@ class Bpe:
             starts, ends = starts[longer], ends[longer]
             self._extend_words(table, starts, starts + depth)
             depth += 1
-        for start, end in zip(starts.tolist(), ends.tolist()):
-            for at in range(start + depth, end):
-                self._extend_word(table, start, at)
+        for start, end in zip(starts, ends):
+            self._finish_word(table, slice(start, end), depth)
         for special, token in self.specials.items():
             if (word := pc.index(words, special.encode()).as_py()) >= 0:
                 table.last_token[bounds[word + 1] - 1], table.count[bounds[word + 1] - 1] = token, 1
         return table
 
-    def _extend_word(self, table: PrefixTable, start: int, at: int) -> None:
-        """Find the last token of the prefix that ends at ``at``, given all shorter prefixes.
-
-        Its left neighbour is at first a byte, then ever larger right halves of the token that ends
-        before it. It merges with the first of those that is still there when their turn comes.
+    def _finish_word(self, table: PrefixTable, word: slice, depth: int) -> None:
+        """Fill one word's table from ``depth`` on: each new byte merges leftwards while it can."""
+        last, count = table.last_token[word].tolist(), table.count[word].tolist()
+        merge = lru_cache(2**16)(self._merge)
+        for at in range(depth, len(last)):
+            before = at - 1
+            while before >= 0 and (merged := merge(last[before], last[at])):
+                last[at], size = merged
+                before = at - size
+            count[at] = count[before] + 1 if before >= 0 else 1
+        table.last_token[word], table.count[word] = last, count
+
+    def _merge(self, left: int, token: int) -> tuple[int, int] | None:
+        """What ``token`` becomes, and how long that is, after a prefix that ends with ``left``.
+
+        Its neighbour is at first a byte, then ever larger right halves of ``left``. It merges with
+        the first of those that is still there when their turn comes.
         """
-        token, before = table.last_token[at], at - 1
-        while before >= start:
-            left, deadline, merge = int(table.last_token[before]), len(self._merged), -1
-            while deadline > self._rank[token]:
-                pair = left * self._n_ids + int(token)
-                if pair in self._pairs and (rank := self._pairs.get_loc(pair)) < deadline:
-                    merge = rank
-                left, deadline = int(self._right_half[left]), self._rank[left]
-            if merge < 0:
-                table.count[at] = table.count[before] + 1
-                break
-            table.last_token[at] = token = self._merged[merge]
-            before = at - self._size[token]
+        deadline, merged = len(self._merged), None
+        while deadline > self._rank[token]:
+            pair = left * self._n_ids + token
+            if pair in self._pairs and (rank := self._pairs.get_loc(pair)) < deadline:
+                merged = int(self._merged[rank])
+            left, deadline = int(self._right_half[left]), self._rank[left]
+        return None if merged is None else (merged, int(self._size[merged]))
 
     def _extend_words(self, table: PrefixTable, start: np.ndarray, at: np.ndarray) -> None:
-        """``_extend_word`` for many words at once."""
+        """One step of ``_finish_word`` for many words at once."""
         token, before = table.last_token[at], at - 1
         while len(at):
             left, deadline = table.last_token[before].astype(np.int64), len(self._merged)

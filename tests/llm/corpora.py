@@ -57,7 +57,7 @@ ODD_ROWS = [
     (9004, "x"),
     (9005, "naïve 😀 中文 İstanbul ΟΔΟΣ é \x00   done"),
     (9006, prose("long", 30_000)),
-    (9007, "a" * 5000),
+    (9007, "a" * 20_000),
     (9008, prose("twice", 30)),
     (9008, prose("twice", 30)),
     (None, prose("nameless", 30)),
