@@ -154,10 +154,12 @@ def book_series(filled: DataFrame, book: Book) -> DataFrame:
     return reduce(DataFrame.union, grids).join(counts, ["hist_name", "bin"], "left").fillna(0)
 
 
-def count_per_second(rows: DataFrame, time_range: TimeRange, counts: Counts) -> DataFrame:
+def count_per_second(
+    rows: DataFrame, time_range: TimeRange, counts: Counts, by: Sequence[str] = ()
+) -> DataFrame:
     """Counts for the occupied seconds of a range, all in one pass. Works on streams too."""
     in_range = rows.where(F.col("timestamp").between(time_range.first, time_range.last))
-    return in_range.groupBy("timestamp").agg(*count_columns(counts))
+    return in_range.groupBy(*by, "timestamp").agg(*count_columns(counts))
 
 
 def rate_series(rows: DataFrame, time_range: TimeRange, counts: Counts) -> DataFrame:

@@ -9,7 +9,13 @@ from protonflow.config import DEFAULT, MEASURING_ROLES, UNITS, Analysis
 from protonflow.functions.bands import passes_all
 from protonflow.functions.tracks import coincidence, majority, seen_in_both_arms, valid
 from protonflow.operators.conditions import certified, luminosity_per_second, with_usable_luminosity
-from protonflow.operators.histograms import count_columns, grid, rate_series, zero_fill
+from protonflow.operators.histograms import (
+    count_columns,
+    count_per_second,
+    grid,
+    rate_series,
+    zero_fill,
+)
 from protonflow.operators.hits import dense_regions, frequent_cells, hit_cells, hit_map, mask_cells
 from protonflow.operators.incidents import find_outages, flag_spikes
 from protonflow.operators.reshape import explode_range
@@ -109,8 +115,7 @@ def good_time_intervals(
     rows = rebase_clock(marked_events(read_events(spark, data_dir), analysis), analysis.time_origin)
     counts = {"n_events": None, "n_all": rows.is_distilled, "n_cut1": rows.is_cut1}
     counts |= dict(zip(units, map(valid, MEASURING_ROLES), strict=True))
-    in_range = rows.where(rows.timestamp.between(analysis.time_range.first, analysis.time_range.last))
-    per_run = checkpoint(in_range.groupBy("run_id", "timestamp").agg(*count_columns(counts)))
+    per_run = checkpoint(count_per_second(rows, analysis.time_range, counts, by=["run_id"]))
 
     totals = per_run.groupBy("timestamp").agg(*(F.sum(name).alias(name) for name in counts))
     series = zero_fill(totals, grid(spark, "timestamp", analysis.time_range.seconds))
