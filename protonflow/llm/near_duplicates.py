@@ -39,6 +39,7 @@ from protonflow.workspace import checkpoint
 _DOCUMENT_WEIGHT = 1024
 _MATRIX_CELLS = 2**21
 _TILES_PER_BATCH = 1024
+_COPIES_PER_BUNDLE = 256
 
 
 @dataclass(frozen=True)
@@ -161,11 +162,12 @@ def _leader_tiles(members: DataFrame, tile_weight: int) -> tuple[DataFrame, Data
     sizes = circles.groupBy("leader").agg(F.ceil(F.sum("weight") / tile_weight).alias("parts"))
     sizes = checkpoint(sizes.where(F.col("parts") > 1))
     parts = F.coalesce("parts", F.lit(1))
-    own_parts = F.when(F.col("doc_id") == F.col("leader"), _up_to(parts))
+    is_leader = F.col("doc_id") == F.col("leader")
+    tile = F.xxhash64("leader", F.when(is_leader, F.col("copy")).otherwise(_share(parts)))
     tiles = (
         join_spread(circles, sizes, "leader", "doc_id", "left")
-        .withColumn("part", F.explode(own_parts.otherwise(F.array(_share(parts)))))
-        .select(F.xxhash64("leader", "part").alias("tile"), "doc_id", F.col("doc_id").alias("node"))
+        .transform(_repeat, F.when(is_leader, parts).otherwise(1))
+        .withColumns({"tile": tile, "node": F.col("doc_id")})
     )
     return tiles, sizes.select("leader")
 
@@ -191,12 +193,12 @@ def _remainder_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
     strays, parts = F.col("stray_parts"), F.col("parts")
     is_stray = F.col("node") != F.col("largest")
     own = F.when(is_stray, _share(strays)).otherwise(strays + _share(parts - strays))
-    tile = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
+    tile = F.xxhash64("bucket", F.least("own", "copy"), F.greatest("own", "copy"))
     return (
         join_spread(members, plans, "bucket", "doc_id")
         .withColumn("own", own)
-        .withColumn("other", F.explode(_up_to(F.when(is_stray, parts).otherwise(strays))))
-        .select(tile.alias("tile"), "doc_id", "node")
+        .transform(_repeat, F.when(is_stray, parts).otherwise(strays))
+        .withColumn("tile", tile)
     )
 
 
@@ -204,8 +206,11 @@ def _share(parts: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id"), parts)
 
 
-def _up_to(parts: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), parts - 1)
+def _repeat(rows: DataFrame, times: Column) -> DataFrame:
+    """Number the repeats in ``copy``. Consecutive ones share a ``bundle`` of bounded size."""
+    bundles = F.sequence(F.lit(0).cast("long"), times - 1, F.lit(_COPIES_PER_BUNDLE))
+    copies = F.sequence("bundle", F.least(F.col("bundle") + _COPIES_PER_BUNDLE, times) - 1)
+    return rows.withColumn("bundle", F.explode(bundles)).withColumn("copy", F.explode(copies))
 
 
 def _verify(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -227,9 +232,13 @@ def _verify(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFr
         while some := list(islice(forests, _TILES_PER_BATCH)):
             yield pa.concat_batches(some)
 
-    places = checkpoint(tiles.groupBy("doc_id", "node").agg(F.collect_list("tile").alias("tiles")))
-    texts = join_on_id(id_and_text(docs), places, "doc_id").dropDuplicates(["doc_id", "text"])
-    texts = texts.select(F.explode("tiles").alias("tile"), "node", "text")
+    # A text that many tiles need is spread out by bundle before it is copied to each.
+    places = tiles.groupBy("doc_id", "node", "bundle").agg(F.collect_list("tile").alias("tiles"))
+    texts = (
+        join_on_id(id_and_text(docs), checkpoint(places), "doc_id")
+        .dropDuplicates(["doc_id", "bundle", "text"])
+        .select(F.explode("tiles").alias("tile"), "node", "text")
+    )
     return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, LINKS)
 
 
