@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from protonflow.llm.arrays import run_bounds
-from protonflow.llm.parcels import PARCELS, Route, receive
+from protonflow.llm.parcels import PARCELS, Route, by_address, receive
 from protonflow.llm.texts import ROW_BYTES, chunks, id_and_text
 from protonflow.workspace import checkpoint
 
@@ -62,7 +62,7 @@ class Blocks:
         number = F.col("task") * (places or 1) + F.col("place")
         self.n_bytes = size or 0
         self.route = Route.to((tasks or 1) * (places or 1), docs.sparkSession)
-        self._rows = saved.select(number.alias("address"), "docs")
+        self._rows = saved.select(number.cast("int").alias("address"), "docs")
 
     def key_space(self, bytes_per_shard: int) -> KeySpace:
         """Keys long enough for this corpus, with a shard for so many bytes of its text."""
@@ -125,7 +125,7 @@ class Blocks:
             docs = _decompress(block["docs"][0])
             return function(key[0].as_py(), docs, receive(arrived.to_batches()))
 
-        return self._rows.groupBy("address").cogroup(parcels).applyInArrow(apply, schema)
+        return by_address(self._rows).cogroup(parcels).applyInArrow(apply, schema)
 
 
 def read_counts(replies: Iterable[list[np.ndarray]], at_most: int) -> np.ndarray:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from protonflow.llm.arrays import run_bounds
 
-PARCELS = "address long, sender long, payload binary"
-PARCEL_SCHEMA = pa.schema({"address": pa.int64(), "sender": pa.int64(), "payload": pa.binary()})
+PARCELS = "address int, sender long, payload binary"
+PARCEL_SCHEMA = pa.schema({"address": pa.int32(), "sender": pa.int64(), "payload": pa.binary()})
 FAN_OUT_SETTING = "spark.protonflow.maxParcelFanOut"
 
 _PLAIN, _ASCENDING, _BYTE_ROWS = range(3)
@@ -64,7 +64,7 @@ class Route:
     def deliver(self, parcels: DataFrame) -> GroupedData:
         """Group what ``send`` made by receiver."""
         if self.hops == 1:
-            return parcels.groupBy("address")
+            return by_address(parcels)
         onward = Route(self.fan_out, self.hops - 1)
 
         def relay(key: tuple, pool: pa.Table) -> pa.Table:
@@ -76,6 +76,12 @@ class Route:
         return onward.deliver(pools.groupBy("address", "sender").applyInArrow(relay, PARCELS))
 
 
+def by_address(rows: DataFrame) -> GroupedData:
+    """Deal the addresses out in turn. Hashing would give some tasks many of these large groups."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(partitions, "address").groupBy("address")
+
+
 def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """The columns of each parcel, as they were sent."""
     decompressor = zstandard.ZstdDecompressor()
