@@ -17,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from protonflow.llm.arrays import bounds_of, combine, distinct, owners_of, ranges, run_bounds
+from protonflow.llm.arrays import bounds_of, combine, distinct, owners_of, ranges
 from protonflow.llm.blocks import BLOCK_BYTES, Blocks, KeyCounts, KeySpace, read_counts
-from protonflow.llm.texts import chunks, slices, whole_text, word_hashes
+from protonflow.llm.texts import chunks, whole_text, word_hashes
 
 _SCORES = "doc_id long, n_words long, n_backed_off long, n_unknown long, log10_score double"
-_WORDS_AT_ONCE = 2**15
 
 
 def count_ngrams(docs: DataFrame, order: int = 3) -> DataFrame:
@@ -72,10 +71,16 @@ def score_documents(
             yield keys, occurrences * own_counts
 
     def score(_: int, block: pa.RecordBatch, replies: Iterator[list[np.ndarray]]) -> pa.Table:
-        words, n_words = _words(block["text"])
-        totals = read_counts(replies, order * len(words) + 1)
-        tables = _counts_per_word(words, n_words, order, space, totals, own_counts)
-        return pa.table({"doc_id": block["doc_id"], **_sum_scores(tables, n_words, backoff)})
+        asked = [keys for keys, _ in ngrams_of(block)]
+        bounds = bounds_of([len(keys) for keys in asked])
+        tables = list(zip(asked, np.split(read_counts(replies, bounds[-1]), bounds[1:-1])))
+        results = []
+        for rows in (block[part] for part in chunks(block["text"])):
+            words, n_words = word_hashes(rows["text"])
+            found = _look_up(words, n_words, tables, space, own_counts)
+            sums = _sum_scores(found, n_words, backoff)
+            results.append(pa.record_batch({"doc_id": rows["doc_id"], **sums}))
+        return pa.Table.from_batches(results)
 
     scores = blocks.join(blocks.count_keys(ngrams_of, space, counts), score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
@@ -98,37 +103,25 @@ def _ngrams(
         hashes = combine(np.roll(hashes, 1), words) if n < order else hashes
 
 
-def _counts_per_word(
+def _look_up(
     words: np.ndarray,
     n_words: np.ndarray,
-    order: int,
+    tables: list[KeyCounts],
     space: KeySpace,
-    totals: np.ndarray,
     leave_own_out: bool,
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Like ``_ngrams``, with each n-gram's count from the answers to the block's distinct keys."""
-    for n, (ends_here, hashes) in enumerate(_ngrams(words, n_words, order)):
-        keys = space.keys(hashes)
-        by_key = np.argsort(keys)
-        occurrences = np.diff(run_bounds(keys[by_key]))
-        counts = np.empty_like(keys)
-        counts[by_key] = np.repeat(totals[: len(occurrences)], occurrences)
-        totals = totals[len(occurrences) :]
+    """Like ``_ngrams``, but with the count of each n-gram, from a table for each n."""
+    text, ngrams = owners_of(n_words), _ngrams(words, n_words, len(tables) - 1)
+    for (ends_here, hashes), (listed, totals) in zip(ngrams, tables):
+        keys, place = np.unique(space.keys(hashes), return_inverse=True)
+        counts = totals[np.searchsorted(listed, keys)][place]
         if leave_own_out:
-            _subtract_own(counts, keys, np.maximum(n_words - max(n - 1, 0), 0))
+            in_text = text[ends_here] * len(keys) + place
+            _, place, repeats = np.unique(in_text, return_inverse=True, return_counts=True)
+            counts -= repeats[place]
         yield ends_here, counts
 
 
-def _subtract_own(counts: np.ndarray, keys: np.ndarray, keys_per_text: np.ndarray) -> None:
-    bounds = bounds_of(keys_per_text)
-    for texts in slices(keys_per_text, _WORDS_AT_ONCE):
-        part = slice(bounds[texts.start], bounds[texts.stop])
-        in_text = combine(keys[part], owners_of(keys_per_text[texts]))
-        order = np.argsort(in_text)
-        repeats = np.diff(run_bounds(in_text[order]))
-        counts[part][order] -= np.repeat(repeats, repeats)
-
-
 def _sum_scores(
     tables: Iterator[tuple[np.ndarray, np.ndarray]], n_words: np.ndarray, backoff: float
 ) -> dict[str, np.ndarray]:
