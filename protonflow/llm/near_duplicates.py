@@ -36,7 +36,7 @@ from protonflow.operators.joins import join_spread
 from protonflow.workspace import checkpoint
 
 # What a document weighs in a tile besides its shingles, which bounds a tile of short texts too.
-_DOCUMENT_WEIGHT = 1024
+_DOCUMENT_WEIGHT = 4096
 _MATRIX_CELLS = 2**21
 _TILES_PER_BATCH = 1024
 _COPIES_PER_BUNDLE = 256
