@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from protonflow.functions.bands import passes_all
 from protonflow.functions.kinematics import finite_kinematics
-from protonflow.functions.scalars import all_of, is_true
+from protonflow.functions.scalars import is_true
 from protonflow.operators.joins import join_spread
 from protonflow.operators.reconstruction import nest_kinematics, reconstruct
 from protonflow.operators.reshape import explode_range, keep_computed
@@ -57,11 +57,13 @@ class UniqueEventFeed(StreamJob):
 
     def _pass_on_new(self, batch: DataFrame, number: int) -> None:
         first_run, last_run = batch.agg(F.min("run_id"), F.max("run_id")).first()
-        seen = self._appended("events", before_batch=number).select(*self.KEYS)
+        seen = self._appended("events", before_batch=number)
         seen = seen.where(seen.run_id.between(first_run, last_run) | seen.run_id.isNull())
-        unique = batch.dropDuplicates(list(self.KEYS))
-        same_event = all_of(unique[key].eqNullSafe(seen[key]) for key in self.KEYS)
-        self._append_batch(unique.join(seen, same_event, "left_anti"), "events", number)
+        # In a struct two nulls are equal, so the join can reuse the aggregate's one shuffle.
+        key = F.struct(*self.KEYS).alias("_key")
+        unique = batch.select("*", key).dropDuplicates(["_key"])
+        new = unique.join(seen.select(key), "_key", "left_anti").drop("_key")
+        self._append_batch(new, "events", number)
 
 
 class ReprocessingMatchFeed(StreamJob):

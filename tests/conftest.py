@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 from pathlib import Path
 
@@ -21,6 +22,8 @@ def spark(tmp_path_factory):
         # The tests run many short jobs, and the same plans on several inputs.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.driver.memory": "3g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
@@ -51,6 +54,31 @@ def empty_data(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, spark, finished_cases):
+    """A function that calls ``check(session, **parameters)`` for this case of a parametrized test.
+
+    Small jobs leave most cores idle, so the first case runs them all, several at a time and each
+    in a session of its own. The later cases only report their outcome.
+    """
+
+    def run(check):
+        if request.node not in finished_cases:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(5) as pool:
+                for case in cases:
+                    parameters = case.callspec.params
+                    finished_cases[case] = pool.submit(check, spark.newSession(), **parameters)
+        finished_cases[request.node].result()
+
+    return run
+
+
 @pytest.fixture
 def set_conf(spark):
     """A function that changes session settings until the end of the test."""

@@ -173,5 +173,5 @@ def test_the_azimuth_correction_restores_whole_circles(spark, tmp_path):
     seen = [event(0, tracks=pair_tracks(th_x, th_y)) for th_x, th_y in angles if th_y > 0]
     data_dir = write_tables(tmp_path, ntuple_events=seen)
     result = spectra.azimuth_corrected_spectrum(spark, data_dir, th_y_window=(2e-5, 7e-5))
-    occupied = [corrected for _, n_events, corrected, _ in rows_of(result) if n_events]
+    occupied = [corrected for _, n_events, corrected, *_ in rows_of(result) if n_events]
     assert occupied == pytest.approx([1000, 1000], rel=0.01)

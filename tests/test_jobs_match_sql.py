@@ -1,6 +1,7 @@
 """Every job that has a DuckDB statement returns exactly what the statement does."""
 
 import importlib
+from functools import partial
 
 import pytest
 
@@ -62,15 +63,19 @@ def check(spark, name, data_dir):
     assert_same_table(job(spark, data_dir), run_sql(statement, data_dir))
 
 
-@pytest.mark.parametrize("data", ["typical_data", "awkward_data", "empty_data"])
 @pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in STEPS])
-def test_job(spark, request, name, data):
-    check(spark, name, request.getfixturevalue(data))
+def test_on_typical_data(side_by_side, typical_data, name):
+    side_by_side(partial(check, data_dir=typical_data))
 
 
-@pytest.mark.parametrize("name", STEPS)
-def test_single_step(spark, awkward_data, name):
-    check(spark, name, awkward_data)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_awkward_data(side_by_side, awkward_data, name):
+    side_by_side(partial(check, data_dir=awkward_data))
+
+
+@pytest.mark.parametrize("name", [name for name in WITH_SQL if name not in STEPS])
+def test_on_empty_tables(side_by_side, empty_data, name):
+    side_by_side(partial(check, data_dir=empty_data))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")

@@ -1,5 +1,6 @@
 """Stopping and resuming the streaming jobs."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -153,21 +154,20 @@ def test_a_replay_that_is_run_again_doubles_nothing(spark, tmp_path):
 STREAM_JOBS = [name for name in vars(replays) if name.startswith("stream_")]
 
 
-@pytest.mark.parametrize("n_files", [1, 2, 3])
-@pytest.mark.parametrize("name", STREAM_JOBS)
-def test_a_resumed_job_takes_in_the_files_that_came_since(spark, tmp_path, name, n_files):
+def check_resumed(spark, scratch, name, n_files):
+    folder = scratch / f"{name}-{n_files}"
     files = [FIRST_FILE, SECOND_FILE, [event(4, None)] * 2, [event(4, None), event(5)]]
     files = files[: n_files + 1]
     passes = [[event(n, arrived=21500, pass_no=2, withdrawn=False)] for n in (5, 1, 2, 4)]
     section = {"run_id": 1, "start_s": ORIGIN, "end_s": ORIGIN + 30000, "certified": True}
-    data_dir = write_tables(tmp_path / "growing", lumi_sections=[section])
+    data_dir = write_tables(folder / "growing", lumi_sections=[section])
     for number, rows in enumerate(files):
         for table, own in (("ntuple_events", rows), ("reprocessed_events", passes[number])):
             write_file(f"{data_dir}/{table}.parquet/{number}.parquet", own, table)
         if number >= n_files - 1:
-            result = getattr(replays, name)(spark, data_dir, output=str(tmp_path / "job"))
+            result = getattr(replays, name)(spark, data_dir, output=str(folder / "job"))
     whole = write_tables(
-        tmp_path / "whole",
+        folder / "whole",
         ntuple_events=[row for rows in files for row in rows],
         reprocessed_events=[row for rows in passes[: len(files)] for row in rows],
         lumi_sections=[section],
@@ -175,6 +175,12 @@ def test_a_resumed_job_takes_in_the_files_that_came_since(spark, tmp_path, name,
     assert_same_table(result, run_sql(getattr(replays_sql, name.upper()), whole))
 
 
+@pytest.mark.parametrize("n_files", [1, 2, 3])
+@pytest.mark.parametrize("name", STREAM_JOBS)
+def test_a_resumed_job_takes_in_the_files_that_came_since(side_by_side, tmp_path, name, n_files):
+    side_by_side(partial(check_resumed, scratch=tmp_path))
+
+
 def test_a_replay_refuses_a_changed_file_and_another_path(spark, tmp_path):
     first, other, staging = (str(tmp_path / name) for name in ("a.parquet", "b.parquet", "staging"))
     write_file(first, FIRST_FILE)
