@@ -159,9 +159,9 @@ def test_each_archive_step_shuffles_whole_rows_at_most_once_and_unsalted(spark,
 def test_streams_reduce_repeats_before_they_shuffle_and_use_no_python(spark, tmp_path, steps, name):
     JOBS[name](spark, write_tables(tmp_path, ntuple_events=[event(1)] * 2, reprocessed_events=[]))
     shuffles = [shuffle for step in steps for shuffle in step.shuffles]
-    of_arrivals = [source for columns, source in shuffles if re.search("L_2_N|is_cut1", columns)]
+    of_arrivals = [source for columns, source in shuffles if re.search("valid|is_cut1", columns)]
     assert "partial_" in of_arrivals[0]
-    assert all(sum("L_2_N" in columns for columns, _ in step.shuffles) <= 1 for step in steps)
+    assert all(sum("valid" in columns for columns, _ in step.shuffles) <= 1 for step in steps)
     assert not any(re.search("Python|Pandas|Arrow", step.plan) for step in steps)
 
 
