@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 
 from protonflow.llm.arrays import binary_array, bounds_of, owners_of
 from protonflow.llm.bpe import Bpe
-from protonflow.llm.texts import binary_lengths, slices, whole_text
+from protonflow.llm.texts import binary_lengths, prefer_small_batches, slices, whole_text
 
 # Pieces are placed from pools of about this much text, or this many examples if they are short.
 POOL_BYTES = 2**22
 POOL_EXAMPLES = 2**12
+_ENCODED_AT_ONCE = 2**21
 # The emptiest sequences of a pool are undone, and their pieces join the next pool.
 _REOPENED_SEQUENCES = 8
 
@@ -63,15 +64,16 @@ def pack(
     rows are packed like any other, ties go to the earlier piece, and an empty table gives no rows.
     """
 
+    def pieces_of(pool: pa.RecordBatch) -> pa.Table:
+        parts = _parts(pool, _ENCODED_AT_ONCE)
+        return pa.concat_tables(_cut_pieces(part, bpe, end_id, limits) for part in parts)
+
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pools = (
-            _cut_pieces(batch[rows], bpe, end_id, limits)
-            for batch in batches
-            for rows in slices(_pool_weights(batch), POOL_BYTES)
-        )
+        pools = (pieces_of(pool) for batch in batches for pool in _parts(batch, POOL_BYTES))
         for placed in _place_pools(pools, limits, TaskContext.get().partitionId() << 32):
             yield from placed.to_batches()
 
+    prefer_small_batches(examples.sparkSession)
     rows = examples.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         (whole_text(prompt) if prompt else F.lit("")).alias("prompt"),
@@ -118,9 +120,10 @@ def fill_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
     return bins
 
 
-def _pool_weights(examples: pa.RecordBatch) -> np.ndarray:
-    size = binary_lengths(examples["prompt"]) + binary_lengths(examples["text"])
-    return np.maximum(size, POOL_BYTES // POOL_EXAMPLES)
+def _parts(examples: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    sizes = binary_lengths(examples["prompt"]) + binary_lengths(examples["text"])
+    weights = np.maximum(sizes, POOL_BYTES // POOL_EXAMPLES)
+    return (examples[rows] for rows in slices(weights, limit))
 
 
 def _cut_pieces(examples: pa.RecordBatch, bpe: Bpe, end_id: int, limits: Limits) -> pa.Table:

@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +20,7 @@ from protonflow.llm.arrays import bounds_of, run_bounds, span_hashes, true_runs
 CHUNK_BYTES = 2**18
 # What a row counts besides its text, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**23
 
 
 class Texts(NamedTuple):
@@ -84,6 +85,7 @@ def map_texts(
 
     Only the text goes to Python, and nothing is shuffled.
     """
+    prefer_small_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
@@ -98,6 +100,15 @@ def map_texts(
     return F.arrow_udf(apply, struct)(whole_text())
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it has its own limit.
+
+    A batch is held several times over, by the JVM on and off its heap and by the Python worker.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut rows into chunks of about ``limit`` bytes. No text is split."""
     return slices(binary_lengths(texts) + ROW_BYTES, limit)

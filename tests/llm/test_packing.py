@@ -93,3 +93,12 @@ def test_an_empty_table_and_impossible_limits(spark, bpe):
     assert pack(documents(spark, []), bpe, END).collect() == []
     with pytest.raises(ValueError, match="at least 1"):
         Limits(loss_tokens=0)
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, 2**23), (2**28, 2**28)])
+def test_batches_are_small_unless_the_session_says_otherwise(spark, bpe, chosen, expected):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    if chosen:
+        session.conf.set(setting, str(chosen))
+    pack(documents(session, []), bpe, END)
+    assert int(session.conf.get(setting)) == expected
