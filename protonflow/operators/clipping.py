@@ -6,12 +6,12 @@ are not shuffled, so the size of a group does not matter. Group keys must not be
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from protonflow.functions.scalars import any_of, clamp, is_true, root_of_variance
+from protonflow.functions.scalars import all_of, any_of, clamp, is_true, root_of_variance
 from protonflow.operators.fits import MIN_ROWS
 from protonflow.operators.joins import fits_broadcast, join_lookup
 from protonflow.workspace import cached, checkpoint
@@ -23,57 +23,69 @@ _LINE = ("intercept", "slope", "rms")
 def clip_outliers(
     values: DataFrame,
     by: Sequence[str],
-    start_width: Column,
+    start_widths: Mapping[str, float],
     n_sigma: float = 3.0,
     iterations: int = 20,
 ) -> DataFrame:
-    """Each group's ``center`` and ``width`` of ``value``, by sigma clipping from a centre of 0.
+    """Each group's centre and width of some columns, by sigma clipping from a centre of 0.
 
     Every iteration keeps, of all the group's values, those within ``n_sigma`` widths of the centre,
-    and takes their mean and population standard deviation. ``n_kept`` counts those of the last one.
-    A group that keeps fewer than ``MIN_ROWS`` stops there, with a null centre and width.
-    ``start_width`` is an expression over the keys.
+    and takes their mean and population standard deviation. Each column named in ``start_widths``
+    is clipped by itself, in passes that all share, and becomes a struct of ``n_kept`` in the last
+    iteration, ``center`` and ``width``. One that keeps fewer than ``MIN_ROWS`` values stops there,
+    with a null centre and width.
     """
-    unknown = F.lit(None).cast("double")
-    start = {"n_kept": F.lit(0).cast("long"), "center": F.lit(0.0), "width": start_width}
-    start |= {"least": unknown, "most": unknown, "done": F.lit(False)}
-    next_band = _next_band(n_sigma)
+    start = [part for name, width in start_widths.items() for part in _first_band(name, width)]
+    next_bands = [part for name in start_widths for part in _next_band(name, n_sigma)]
+    done = all_of(F.col(f"{name}_done") for name in start_widths)
 
-    with cached(values.select(*by, "value")) as rows:
-        bands = checkpoint(rows.select(*by).distinct().withColumns(start))
+    with cached(values.select(*by, *start_widths)) as rows:
+        bands = checkpoint(rows.select(*by).distinct().select(*by, *start))
         broadcast = fits_broadcast(bands)
         for finished in range(0, iterations, _PASSES_PER_CHECKPOINT):
-            moving = bands.where("not done")
+            moving = bands.where(~done)
             if finished and moving.isEmpty():
                 break
             for _ in range(min(_PASSES_PER_CHECKPOINT, iterations - finished)):
                 banded = join_lookup(rows, moving, by, broadcast=broadcast)
-                moving = banded.groupBy(*by).agg(*next_band)
-            bands = checkpoint(moving.unionByName(bands.where("done")))
+                moving = banded.groupBy(*by).agg(*next_bands)
+            bands = checkpoint(moving.unionByName(bands.where(done)))
+    return bands.select(*by, *map(_fitted_band, start_widths))
+
 
-    fitted = [F.when(bands.n_kept >= MIN_ROWS, bands[n]).alias(n) for n in ("center", "width")]
-    return bands.select(*by, "n_kept", *fitted)
+def _first_band(name: str, width: float) -> list[Column]:
+    unknown = F.lit(None).cast("double")
+    band = {"n_kept": F.lit(0).cast("long"), "center": F.lit(0.0), "width": F.lit(float(width))}
+    band |= {"least": unknown, "most": unknown, "done": F.lit(False)}
+    return [value.alias(f"{name}_{part}") for part, value in band.items()]
 
 
-def _next_band(n_sigma: float) -> list[Column]:
+def _next_band(name: str, n_sigma: float) -> list[Column]:
     """The aggregates that turn a group's values, each beside its current band, into the next."""
-    value, center, width = map(F.col, ("value", "center", "width"))
+    value, center, width = map(F.col, (name, f"{name}_center", f"{name}_width"))
     kept = F.when(F.abs(value - center) <= width * n_sigma, value)
     least, most = F.min(kept), F.max(kept)
     # The kept values are a range of the sorted ones, so its two ends tell whether they changed.
-    unchanged = is_true((least == F.first("least")) & (most == F.first("most")))
+    unchanged = is_true((least == F.first(f"{name}_least")) & (most == F.first(f"{name}_most")))
     # A plain mean of many nearly equal values could miss them by more than their tiny width.
     mean = clamp(F.first(center) + F.avg(kept - center), least, most)
-    # A group with too few values keeps its band, so that further iterations change nothing.
+    # With too few values the band stays, so that further iterations change nothing.
     enough = F.count(kept) >= MIN_ROWS
-    return [
-        F.count(kept).alias("n_kept"),
-        F.when(enough, mean).otherwise(F.first(center)).alias("center"),
-        F.when(enough, F.stddev_pop(kept)).otherwise(F.first(width)).alias("width"),
-        least.alias("least"),
-        most.alias("most"),
-        (unchanged | ~enough).alias("done"),
-    ]
+    band = {
+        "n_kept": F.count(kept),
+        "center": F.when(enough, mean).otherwise(F.first(center)),
+        "width": F.when(enough, F.stddev_pop(kept)).otherwise(F.first(width)),
+        "least": least,
+        "most": most,
+        "done": unchanged | ~enough,
+    }
+    return [value.alias(f"{name}_{part}") for part, value in band.items()]
+
+
+def _fitted_band(name: str) -> Column:
+    n_kept = F.col(f"{name}_n_kept")
+    fit = [F.when(n_kept >= MIN_ROWS, F.col(f"{name}_{p}")).alias(p) for p in ("center", "width")]
+    return F.struct(n_kept.alias("n_kept"), *fit).alias(name)
 
 
 def fit_lines(

@@ -112,11 +112,12 @@ def cut_band_axes(spark: SparkSession, data_dir: str, *, analysis: Analysis = DE
 
 def tune_cuts(spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT) -> DataFrame:
     """Find each cut's centre and width anew for every run, by clipping outliers repeatedly."""
-    layers = {cut.number: {"value": residual(cut)} for cut in analysis.cuts}
+    layers = {
+        cut.number: {part: F.col(cut.name)[part] for part in ("n_kept", "center", "width")}
+        for cut in analysis.cuts
+    }
     events = finite_events(read_events(spark, data_dir), analysis)
-    widths = F.create_map(*(F.lit(item) for cut in analysis.cuts for item in (cut.number, cut.si)))
-    residuals = stack(events, ["run_id"], "cut_no", layers)
-    return clip_outliers(residuals, ["run_id", "cut_no"], start_width=widths[F.col("cut_no")])
+    return stack(_tuned_bands(events, analysis), ["run_id"], "cut_no", layers)
 
 
 def tuned_selection_yields(
@@ -126,11 +127,6 @@ def tuned_selection_yields(
 
     A cut that could not be tuned for a run stays as it is.
     """
-    bands = [
-        F.max(F.when(F.col("cut_no") == cut.number, F.struct("center", "width"))).alias(cut.name)
-        for cut in analysis.cuts
-    ]
-    per_run = tune_cuts(spark, data_dir, analysis=analysis).groupBy("run_id").agg(*bands)
     tuned = all_of(
         F.abs(residual(cut) - F.zeroifnull(f"{cut.name}.center"))
         <= F.coalesce(f"{cut.name}.width", F.lit(cut.si)) * cut.n_si
@@ -140,4 +136,11 @@ def tuned_selection_yields(
     counts = {"n_events": None, "n_fixed": fixed, "n_tuned": tuned}
     counts |= {"n_gained": tuned & ~fixed, "n_lost": fixed & ~tuned}
     events = finite_events(read_events(spark, data_dir), analysis)
-    return join_lookup(events, per_run, ["run_id"]).groupBy("run_id").agg(*count_columns(counts))
+    banded = join_lookup(events, _tuned_bands(events, analysis), ["run_id"])
+    return banded.groupBy("run_id").agg(*count_columns(counts))
+
+
+def _tuned_bands(events: DataFrame, analysis: Analysis) -> DataFrame:
+    """A row per run, with each cut's tuned band under the cut's name."""
+    residuals = events.select("run_id", *(residual(cut).alias(cut.name) for cut in analysis.cuts))
+    return clip_outliers(residuals, ["run_id"], {cut.name: cut.si for cut in analysis.cuts})

@@ -124,11 +124,22 @@ def test_clipping_finds_a_peak_among_outliers(spark):
     samples = {"constant": [0.1] * 30, "far": [0.0] * 4 + [50.0] * 20, "peak": peak}
     rows = [(name, value) for name, values in samples.items() for value in values]
     table = columns_frame(spark, **dict(zip(("g", "value"), zip(*rows))))
-    constant, far, peak = rows_of(clip_outliers(table, ["g"], start_width=F.lit(5.0)))
+    bands = clip_outliers(table, ["g"], {"value": 5.0})
+    constant, far, peak = rows_of(bands.select("g", "value.*"))
     assert (constant, far) == (("constant", 30, 0.1, 0.0), ("far", 4, None, None))
     assert peak[1:] == pytest.approx((3000, 1, 0.5), rel=0.05)
 
 
+def test_columns_clipped_together_do_not_affect_each_other(spark):
+    rng = random.Random(5)
+    wide = [rng.gauss(0, 20) for _ in range(400)]
+    table = columns_frame(spark, g=[1] * 400, constant=[0.1] * 400, far=[50.0] * 400, wide=wide)
+    together = clip_outliers(table, ["g"], {"constant": 1.0, "far": 1.0, "wide": 1.0}).first()
+    assert (together.constant, together.far) == ((400, 0.1, 0.0), (0, None, None))
+    assert together.wide == pytest.approx(clip_outliers(table, ["g"], {"wide": 1.0}).first().wide)
+    assert together.wide.width == pytest.approx(20, rel=0.1)
+
+
 def test_a_line_is_recovered_exactly_once_its_outliers_are_gone(spark):
     y = [float(n % 50) for n in range(200)]
     x = [0.3 + 0.01 * value + {7: 50, 8: 1, 9: 0.01}.get(n, 0) for n, value in enumerate(y)]
