@@ -1,7 +1,8 @@
 """Finding documents that quote a benchmark item, exactly or with a few edits.
 
 A document is contaminated if some passage of it is within ``edit_rate`` edits per character of a
-whole item, once case and runs of white space are folded. See ``edit_search`` for the method.
+whole item, or of an excerpt of a long one, once case and runs of white space are folded. See
+``edit_search`` for the method.
 
 The benchmark goes to the tasks and the corpus is not shuffled. Each row is judged by its own text,
 so null ids and repeated rows stay as they are. Null and empty texts are clean. Items without text
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from protonflow.llm.edit_search import ItemIndex, normalised, walks_for_recall
+from protonflow.llm.edit_search import LARGEST_SCALE, ItemIndex, normalised, walks_for_recall
 from protonflow.llm.texts import ROW_BYTES, chunks, id_and_text, map_texts, slices, whole_text
 from protonflow.workspace import checkpoint
 
@@ -34,15 +35,21 @@ class LeakSearch:
 
     ``recall`` is the share to find of copies that use up their edits. Exact copies are always
     found, and no match is false. A benchmark above ``portion_bytes`` takes a pass per portion.
+
+    An item longer than ``excerpt_chars`` is also sought in excerpts of that length, which overlap
+    by half. Any quotation of one and a half times that length holds one, and so is a leak.
     """
 
     edit_rate: float = 0.1
     recall: float = 0.995
     portion_bytes: int = 2**25
+    excerpt_chars: int = 256
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate < 0.5 and 0 < self.recall <= 1):
             raise ValueError("edit_rate must lie in [0, 0.5) and recall in (0, 1]")
+        if self.excerpt_chars < LARGEST_SCALE:
+            raise ValueError(f"excerpt_chars must be at least {LARGEST_SCALE}")
 
 
 def find_contamination(
@@ -51,7 +58,8 @@ def find_contamination(
     """Each row's ``doc_id``, whether it is ``contaminated``, and its ``matches``.
 
     ``benchmark`` has ``item_id`` and ``text``. A match gives the item, the edit distance and the
-    span in code points of the closest passage; among equally close ones, the first.
+    span in code points of the closest passage; among equally close ones, the first. An excerpt is
+    reported only where the whole item is not found.
     """
     rows = id_and_text(docs).withColumn("matches", F.array().cast(_MATCHES))
     for number, matches in enumerate(_matches_per_portion(benchmark, search)):
@@ -82,15 +90,29 @@ def _matches_per_portion(benchmark: DataFrame, search: LeakSearch) -> Iterator[C
 
 
 def _matches(item_ids: Sequence[int | None], items: Sequence[str], search: LeakSearch) -> Column:
-    walks = walks_for_recall(items, search.edit_rate, search.recall)
+    # The shortest form in which an item is sought is the hardest to find.
+    shortest = [item[: search.excerpt_chars] for item in items]
+    walks = walks_for_recall(shortest, search.edit_rate, search.recall)
 
     def find(texts: pa.Array) -> dict[str, list]:
-        found = [[] for _ in range(len(texts))]
-        for part in slices(np.array([len(item) for item in items]), _INDEX_CHARS):
-            index = ItemIndex(items[part], search.edit_rate, walks)
+        owners, sought = zip(*_items_and_excerpts(items, search.excerpt_chars))
+        best = [{} for _ in range(len(texts))]
+        for part in slices(np.array([len(wanted) for wanted in sought]), _INDEX_CHARS):
+            index = ItemIndex(sought[part], search.edit_rate, walks)
             for rows in chunks(texts):
-                for text, item, *match in index.search(texts[rows].to_pylist()):
-                    found[rows.start + text].append((item_ids[part.start + item], *match))
-        return {"matches": found}
+                for text, place, *match in index.search(texts[rows].to_pylist()):
+                    own, item = best[rows.start + text], owners[part.start + place]
+                    ranked = -len(sought[part.start + place]), match
+                    own[item] = min(ranked, own.get(item, ranked))
+        return {"matches": [[(item_ids[i], *own[i][1]) for i in own] for own in best]}
 
     return map_texts(find, f"matches {_MATCHES}", _SEARCH_BYTES).matches
+
+
+def _items_and_excerpts(items: Sequence[str], size: int) -> Iterator[tuple[int, str]]:
+    """All that is to be sought, each with the place of its item."""
+    for place, item in enumerate(items):
+        yield place, item
+        if (last := len(item) - size) > 0:
+            for start in (*range(0, last, size // 2), last):
+                yield place, item[start : start + size]

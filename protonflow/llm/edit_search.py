@@ -24,8 +24,9 @@ from protonflow.llm.arrays import owners_of, ranges, run_bounds
 from protonflow.llm.texts import CharacterTable, Texts, as_code_points, fold_character, slices
 
 MAX_WALKS = 32
+# Items of at least this many characters are all searched with the same walks.
+LARGEST_SCALE = 64
 
-_LARGEST_SCALE = 64
 _SAMPLINGS_PER_WALK = 3
 _TRIALS = 1000
 _GRAM = 4
@@ -240,7 +241,7 @@ def _edited(item: str, edit_rate: float, random: np.random.Generator) -> str:
 
 
 def _scale(item: str) -> int:
-    return min(1 << (len(item).bit_length() - 1), _LARGEST_SCALE)
+    return min(1 << (len(item).bit_length() - 1), LARGEST_SCALE)
 
 
 def _codes(points: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from protonflow.llm.decontamination import LeakSearch, drop_contaminated, find_contamination
 from protonflow.llm.edit_search import ItemIndex, Walk, closest_passage, walks_for_recall
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
 
 ITEMS = [prose(f"item {i}", 14 + i) for i in range(40)]
 
@@ -87,6 +87,27 @@ def test_leaks_are_found_with_their_spans_and_all_else_stays(spark, portion_byte
     assert kept.columns == docs.columns and kept.count() == len(clean) + len(ODD_ROWS)
 
 
+def test_a_long_quotation_from_any_part_of_a_long_item_is_a_leak(spark):
+    item, draw = prose("reading passage", 400), random.Random(2)
+    starts = [*range(0, len(item) - 384, 97), len(item) - 384]
+    quotes = {start: f"{prose(start, 20)} {item[start : start + 384]}" for start in starts}
+    others = {
+        -1: with_typos(item[700:1200], 15, draw),
+        -2: item[:1000] + "q" + item[1000:],
+        -3: f"{prose(3, 50)} {item[500:600]} {prose(4, 50)}",
+    }
+    docs = documents(spark, [*quotes.items(), *others.items()])
+    found = by_id(find_contamination(docs, benchmark(spark, [(7, item)])))
+    for doc_id, text in quotes.items():
+        ((item_id, distance, start, end),) = found[doc_id].matches
+        assert (item_id, distance, end - start) == (7, 0, 256) and text[start:end] in item
+    assert 0 < found[-1].matches[0].distance <= 15
+    assert found[-2].matches == [(7, 1, 0, len(item) + 1)]
+    assert not found[-3].contaminated
+    with pytest.raises(ValueError, match="excerpt_chars"):
+        LeakSearch(excerpt_chars=10)
+
+
 def test_empty_tables(spark):
     result = find_contamination(documents(spark, [(1, ITEMS[0])]), benchmark(spark, []))
     assert result.collect() == [(1, False, [])]
