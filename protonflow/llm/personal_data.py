@@ -2,7 +2,8 @@
 
 Patterns find what has a fixed form: e-mail and IP addresses, card and phone numbers. A skip-chain
 conditional random field adds what only context reveals: names, secrets and account numbers,
-wherever in the text they recur. It never removes or overlaps a span that a pattern found.
+wherever in the text they recur. A card or phone number that fails its check only because another
+number stands next to it is added as ``number``. No added span overlaps one that a pattern found.
 
 Each row is judged by its own whole text and nothing is shuffled, so null ids and repeated rows stay
 as they are. Null and empty texts have no spans, and an empty table gives an empty result.
@@ -29,6 +30,7 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+_UNSPACED_CARD = re.compile(r"[0-9](?:-?[0-9]){12,}")
 _DIGIT = re.compile(r"[0-9]")
 
 
@@ -97,13 +99,36 @@ def _all_spans(texts: list[str], tagger: SkipChain) -> list[list[Span]]:
     results = []
     for text, tagged in zip(texts, tagger.tag(texts)):
         spans = pattern_spans(text)
-        taken = bytearray(len(text) if tagged else 0)
-        for _, start, end in spans if tagged else ():
-            taken[start:end] = b"\1" * (end - start)
-        results.append(spans + sorted(s for s in tagged if not any(taken[s.start : s.end])))
+        added = _adjoining_numbers(text, spans)
+        rest = _blanked(text, spans + added)
+        added += [s for s in tagged if rest[s.start : s.end] == text[s.start : s.end]]
+        results.append(spans + sorted(added))
     return results
 
 
+def _adjoining_numbers(text: str, found: list[Span]) -> list[Span]:
+    """The numbers that the patterns miss because a match runs on into a neighbour's digits.
+
+    Only cards without spaces are cut out of a longer run: some stretch of any row of small numbers
+    would pass the Luhn check by chance.
+    """
+    if not _DIGIT.search(rest := _blanked(text, found)):
+        return []
+    added = [Span("card", *m.span()) for m in _UNSPACED_CARD.finditer(rest) if _is_card(m[0])]
+    if found or added:
+        added += pattern_spans(_blanked(rest, added))
+    return [span._replace(kind="number") for span in added]
+
+
+def _blanked(text: str, spans: list[Span]) -> str:
+    """The text with the spans overwritten by a character that no pattern matches."""
+    parts, done = [], 0
+    for _, start, end in sorted(spans, key=lambda span: span.start):
+        parts += text[done:start], "\0" * (end - max(start, done))
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def _masked(text: str, spans: list[Span]) -> str:
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):

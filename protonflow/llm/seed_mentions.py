@@ -30,6 +30,12 @@ CUES = {
     ),
 }
 _CUE_PARTS = ("is", "by", "no", "number")
+_SECRET_ALPHABETS = (
+    string.hexdigits.lower(),
+    string.hexdigits.upper(),
+    string.ascii_letters + string.digits,
+    string.ascii_uppercase + string.digits,
+)
 
 
 def seed_mentions(n_texts: int = 1500, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
@@ -39,7 +45,7 @@ def seed_mentions(n_texts: int = 1500, seed: int = 0) -> tuple[list[str], list[l
     for _ in range(n_texts):
         parts = [part for _ in range(draw.randint(2, 5)) for part in _occurrences(draw)]
         draw.shuffle(parts)
-        text, own, openers = "", [], [_word(draw).title() for _ in range(draw.randint(1, 12))]
+        text, own, openers = "", [], [_word(draw, 1).title() for _ in range(draw.randint(1, 12))]
         for cue, mention, kind in parts:
             text += _filler(draw, openers) + cue
             if kind:
@@ -61,6 +67,9 @@ def _occurrences(draw: random.Random) -> list[tuple[str, str, str | None]]:
         return [(draw.choice(CUES[kind]), mention, kind), *(("", text, kind) for text in repeats)]
     lead = draw.choice(["", "", "", "", f"{_word(draw)}: ", f"{_word(draw)}="])
     run = draw.choice([mention, mention, mention.upper(), " ".join([short] * draw.randint(2, 9))])
+    if kind == "account" and draw.random() < 0.15:
+        digits = draw.randint(1, 6)
+        run = " ".join(str(draw.randrange(10**digits)) for _ in range(draw.randint(4, 16)))
     return [(lead, run, None), *(("", text, None) for text in repeats)]
 
 
@@ -71,22 +80,23 @@ def _mention(draw: random.Random, kind: str) -> str:
     if kind == "person":
         return " ".join(_word(draw).title() for _ in range(draw.randint(1, 2)))
     if kind == "secret":
-        alphabet = draw.choice([string.hexdigits.lower(), string.ascii_letters + string.digits])
-        return symbols(alphabet, 6, 44)
+        return symbols(draw.choice(_SECRET_ALPHABETS), 6, 44)
     groups = [symbols(string.digits, 2, 9) for _ in range(draw.randint(1, 3))]
     return symbols(string.ascii_uppercase, 0, 2) + draw.choice("- ").join(groups)
 
 
 def _filler(draw: random.Random, openers: list[str]) -> str:
-    """Words between mentions. Some open a sentence; some are parts of cues, harmless alone."""
-    text = ""
-    for _ in range(draw.randint(1, 6)):
-        text += draw.choice(_CUE_PARTS) if draw.random() < 0.2 else _word(draw)
+    """Words between mentions. Some have a capital; some are parts of cues, harmless alone."""
+    text, n_words = "", draw.randint(1, 6)
+    for place in range(n_words):
+        word = draw.choice(_CUE_PARTS) if draw.random() < 0.2 else _word(draw, 1)
+        # Right beside a name, a capital could not be told from a part of that name.
+        text += word.title() if 0 < place < n_words - 1 and draw.random() < 0.05 else word
         text += draw.choice([" ", " ", " ", " ", ", ", ". ", ".\n", " | ", "! "])
         if text[-2] in ".!" and draw.random() < 0.8:
             text += draw.choice(openers) + draw.choice([" ", " ", ", "])
     return text
 
 
-def _word(draw: random.Random) -> str:
-    return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(3, 10)))
+def _word(draw: random.Random, least: int = 3) -> str:
+    return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(least, 10)))

@@ -76,7 +76,11 @@ class SkipChain:
 
     @classmethod
     def fit(
-        cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 60, l2: float = 0.1
+        cls,
+        texts: Sequence[str],
+        spans: Sequence[Sequence[Span]],
+        steps: int = 120,
+        l2: float = 0.1,
     ) -> SkipChain:
         """Maximise the approximate likelihood of the annotations by Adam."""
         kinds = tuple(sorted({span.kind for own in spans for span in own}))
@@ -161,6 +165,9 @@ class SkipChain:
             first = first / (first * (factor @ second)).sum(axis=0)
             observed = truth[:, ends[0]] @ truth[:, ends[1]].T
             by_coupling.append(observed - factor * (first @ second.T))
+        # A skip edge rewards agreement on any label alike. Were one label ahead by however little,
+        # enough repeats of a harmless word would add up to it.
+        by_coupling[1:] = [np.trace(own) * np.eye(len(own)) for own in by_coupling[1:]]
         return by_weight, np.stack(by_coupling)
 
 

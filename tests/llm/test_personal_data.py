@@ -116,6 +116,33 @@ def test_finding_and_masking_on_odd_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("secret", ["9F3A77C01BE24D5E", "QX7T2LMW90ZK4RPB", "qX7t2LmW90zK4rPb"])
+@pytest.mark.parametrize("line", ['TOKEN = "{}"!! AND SO ON', "then set api_key={} there"])
+def test_secrets_are_found_in_any_case(line, secret):
+    text = line.format(secret)
+    assert found_in(text, default_tagger().tag([text])[0]) == [("secret", secret)]
+
+
+@pytest.mark.parametrize("word", ["A", "Un", "The", "Yesterday", "NATO", "2019"])
+def test_repetition_alone_makes_no_entity(word):
+    texts = [" ".join(f"{word} {prose(i, 8)}." for i in range(n)) for n in (1, 5, 50, 2000)]
+    assert default_tagger().tag(texts) == [[]] * len(texts)
+
+
+def test_numbers_that_touch_each_other_are_all_masked(spark):
+    cases = {
+        "call +1 (202) 555-0143 192.168.10.200 now": "call [NUMBER] [IP] now",
+        "paid 4111 1111 1111 1111 10.0.0.1 now": "paid [NUMBER] [IP] now",
+        "paid 4111111111111111 5500-0000-0000-0004 now": "paid [NUMBER] [NUMBER] now",
+        "call +1 (202) 555-0143 4111111111111111 now": "call [NUMBER] [NUMBER] now",
+    }
+    years = "in " + " ".join(map(str, range(1950, 2000)))
+    docs = documents(spark, list(enumerate([*cases, years])))
+    masked = mask_personal_data(docs).orderBy("doc_id")
+    assert [row.text for row in masked.collect()] == [*cases.values(), years]
+    assert by_id(find_personal_data(docs))[0].spans == [("ip", 23, 37), ("number", 5, 22)]
+
+
 def test_a_tagger_learns_other_kinds_from_annotations(spark):
     rows = [(None, None)]
     for i in range(40):
