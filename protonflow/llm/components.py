@@ -18,13 +18,10 @@ LINKS = "node long, root long"
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` the smallest id that it reaches, as ``root``. Roots get no row.
 
-    ``links`` has the same two columns, in any direction. A round shuffles links by their larger
-    end, so those of a huge star stay spread out, and no task sees more than a batch at a time.
+    ``links`` has the same two columns, in any direction. No task sees more than a batch at a time.
     """
     while True:
-        ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-        by_node = links.select(*ends).repartition("node").sortWithinPartitions("node")
-        stars = checkpoint(by_node.mapInArrow(_contract, LINKS))
+        stars = checkpoint(links_by_node(links).mapInArrow(_contract, LINKS))
         unsettled = checkpoint(_unsettled(stars))
         if unsettled.isEmpty():
             return stars.distinct()
@@ -33,6 +30,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = jumped.union(unsettled.select("highest", "lowest"))
 
 
+def links_by_node(links: DataFrame) -> DataFrame:
+    """Links that connect the same ids, partitioned and sorted by their larger end, ``node``.
+
+    Each batch is contracted first, so even the hub of a huge star is shuffled only once per batch.
+    """
+    return links.mapInArrow(_contract, LINKS).repartition("node").sortWithinPartitions("node")
+
+
 def union_find(first: np.ndarray, second: np.ndarray) -> dict[str, np.ndarray]:
     """Links from every node of these edges to the smallest node that they connect it with."""
     nodes, ends = np.unique(np.stack([first, second]), return_inverse=True)

@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from protonflow.llm.arrays import mix
-from protonflow.llm.components import LINKS, connected_components
+from protonflow.llm.components import LINKS, connected_components, links_by_node
 from protonflow.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from protonflow.llm.superminhash import signatures
 from tests.llm.corpora import ODD_ROWS, documents, lowered_words, prose, unordered, words
@@ -85,6 +86,14 @@ def test_components_of_a_long_chain_and_a_large_star(spark, set_conf):
     assert sorted(result) == sorted((n, root) for n, root in expected.items() if n != root)
 
 
+@pytest.mark.parametrize("hub", [-1, 10**6])
+def test_the_links_of_a_hub_are_spread_over_the_tasks(spark, as_on_a_cluster, hub):
+    star = spark.range(8000).select(F.lit(hub).cast("long").alias("node"), F.expr("id as root"))
+    tasks = links_by_node(star).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 1200
+
+
 def test_signatures_are_unbiased_and_vary_less_than_independent_hashes():
     trials, length, similarity = 1500, 128, 0.5
     elements = mix(np.arange(trials * 40, dtype=np.uint64)).reshape(trials, 40)
