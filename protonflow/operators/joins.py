@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protonflow.functions.binning import first_true
@@ -20,12 +20,16 @@ _LEVEL_SHIFTS = range(0, 64, _BITS_PER_LEVEL)
 _LARGEST_LONG = 2**63 - 1
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes to send to every task, as set by ``spark.protonflow.maxBroadcastBytes``."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table, as JSON text, against ``spark.protonflow.maxBroadcastBytes``."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """Measure a table, as JSON text, against the broadcast limit."""
     text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     (size,) = table.agg(F.sum(F.octet_length(text))).first()
-    return (size or 0) <= limit
+    return (size or 0) <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
