@@ -69,21 +69,22 @@ class Bpe:
 
     Two layouts are supported: byte-level BPE whose words carry the space before them, and
     lower-casing BPE that drops white space and marks word ends. A special string inside a text is
-    its one token. Any other file is refused.
+    its one token, or without ``special_strings`` ordinary text. Any other file is refused.
     """
 
-    def __init__(self, path: str | Path) -> None:
+    def __init__(self, path: str | Path, special_strings: bool = True) -> None:
         tokenizer = Tokenizer.from_file(str(path))
         spec = json.loads(tokenizer.to_str())
         _check_layout(spec)
         self.normalizer = tokenizer.normalizer
-        self.specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
+        added = [own for own in spec["added_tokens"] if special_strings or not own["special"]]
+        self.specials = {token["content"]: token["id"] for token in added}
         self._classes = CharacterTable(_character_class)
 
         ids, merges = spec["model"]["vocab"], spec["model"]["merges"]
         suffix = spec["model"]["end_of_word_suffix"] or ""
-        self._inner_bytes = np.array([ids[symbol] for symbol in _byte_symbols()], np.int32)
-        self._final_bytes = np.array([ids[symbol + suffix] for symbol in _byte_symbols()], np.int32)
+        self._inner_bytes = np.array([ids[symbol] for symbol in byte_symbols()], np.int32)
+        self._final_bytes = np.array([ids[symbol + suffix] for symbol in byte_symbols()], np.int32)
 
         self._n_ids = max([*ids.values(), *self.specials.values()]) + 1
         self._merged = np.array([ids[left + right] for left, right in merges], np.int32)
@@ -251,7 +252,7 @@ def _character_class(character: str) -> int:
     return _SPACE
 
 
-def _byte_symbols() -> list[str]:
+def byte_symbols() -> list[str]:
     """How vocabularies spell each byte: as itself if printable, else from U+0100 upwards."""
     alphabet = set(pre_tokenizers.ByteLevel.alphabet())
     stand_ins = iter(sorted(symbol for symbol in alphabet if ord(symbol) > 255))
