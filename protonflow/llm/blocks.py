@@ -7,7 +7,7 @@ answers need no document ids: the block finds its keys again in its own text.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,17 +46,20 @@ class KeySpace:
 class Blocks:
     """Whole documents in numbered, compressed blocks, saved in the shared folder.
 
-    Saving fixes what a block holds, so a retried task asks the same questions as before.
+    Saving fixes what a block holds, so a retried task asks the same questions as before. Besides id
+    and text, a block holds the columns named in ``carry``.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> None:
+    def __init__(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, carry: Sequence[str] = ()
+    ) -> None:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for place, block in enumerate(_gather(batches, block_bytes)):
                 cells = [TaskContext.get().partitionId(), place, block.nbytes, _compress(block)]
                 yield pa.record_batch([[cell] for cell in cells], ["task", "place", "size", "docs"])
 
         schema = "task long, place long, size long, docs binary"
-        saved = checkpoint(id_and_text(docs).mapInArrow(cut, schema))
+        saved = checkpoint(id_and_text(docs, *carry).mapInArrow(cut, schema))
         extent = saved.agg(F.max("task") + 1, F.max("place") + 1, F.sum("size"))
         tasks, places, size = extent.first()
         number = F.col("task") * (places or 1) + F.col("place")

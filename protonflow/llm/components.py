@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from protonflow.llm.tables import join_on_id
 from protonflow.operators.joins import join_spread
 from protonflow.workspace import checkpoint
 
@@ -30,6 +31,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = jumped.union(unsettled.select("highest", "lowest"))
 
 
+def with_component(rows: DataFrame, roots: DataFrame, name: str) -> DataFrame:
+    """Add each ``doc_id``'s component, given the ``roots`` that ``connected_components`` found."""
+    rows = join_on_id(rows, roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return rows.withColumn(name, F.coalesce("root", "doc_id")).drop("root")
+
+
 def links_by_node(links: DataFrame) -> DataFrame:
     """Links that connect the same ids, partitioned and sorted by their larger end, ``node``.
 

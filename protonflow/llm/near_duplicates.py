@@ -4,8 +4,9 @@
 2. Equal sets are linked to their first document, which alone goes on.
 3. Each bucket of a band has its first document as *leader*. A leader and everything in its buckets
    form a *tile*, or several of bounded size, and a task compares the full sets within a tile.
-4. That settles every bucket that lay in one tile or is now one component. In the others, the
-   documents outside the largest component are tiled against all of the bucket, so no link is lost.
+4. That settles every bucket that lay in one tile or is now one component. The members of the others
+   go through an exact prefix and positional filter, and what it leaves is compared as well. So no
+   link is lost, and yet pages that only share a template are not compared with each other.
 5. Union-find turns the confirmed links into components.
 
 Only candidates' texts are shuffled, a tile returns a spanning forest instead of pairs, and a huge
@@ -16,34 +17,29 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from fractions import Fraction
-from itertools import groupby, islice, pairwise
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from protonflow.llm.arrays import combine, list_array, owners_of, run_bounds
-from protonflow.llm.components import LINKS, connected_components, union_find
+from protonflow.llm.arrays import combine, list_array
+from protonflow.llm.components import connected_components, with_component
+from protonflow.llm.jaccard import Jaccard
+from protonflow.llm.prefix_filter import prefix_postings
 from protonflow.llm.superminhash import shingle_sets, signatures
 from protonflow.llm.tables import join_on_id
-from protonflow.llm.texts import chunks, id_and_text, map_texts, per_document
+from protonflow.llm.texts import id_and_text, map_texts, per_document
+from protonflow.llm.tiles import DOCUMENT_WEIGHT, TILE_WEIGHT, confirm_links, posting_tiles
 from protonflow.operators.joins import join_spread
 from protonflow.workspace import checkpoint
 
-# What a document weighs in a tile besides its shingles, which bounds a tile of short texts too.
-_DOCUMENT_WEIGHT = 4096
-_MATRIX_CELLS = 2**21
-_TILES_PER_BATCH = 1024
 _COPIES_PER_BUNDLE = 256
 
 
 @dataclass(frozen=True)
-class Similarity:
+class Similarity(Jaccard):
     """When two documents are linked, and how they are found.
 
     There are as many bands of ``band_rows`` as it takes for a pair at the ``threshold`` to share
@@ -51,15 +47,14 @@ class Similarity:
     task compares at once.
     """
 
-    threshold: float = 0.8
-    shingle_words: int = 5
     band_rows: int = 6
     miss_rate: float = 1e-6
-    tile_weight: int = 2**19
+    tile_weight: int = TILE_WEIGHT
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
-            raise ValueError("threshold must lie in (0, 1] and miss_rate in (0, 1)")
+        super().__post_init__()
+        if not 0 < self.miss_rate < 1:
+            raise ValueError("miss_rate must lie in (0, 1)")
 
     @property
     def bands(self) -> int:
@@ -73,14 +68,14 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     Words lie between ASCII white space, with A-Z in lower case. ``component_id`` is the smallest id
     that links reach, and that document is the one kept. Null texts and texts without words link
     with nothing. So do rows with a null id, which are kept with a null component. Rows that share
-    an id count as one document with the links of all its texts. An empty table gives no rows.
+    an id count as one document with the links of all its texts. An empty table gives no rows. A
+    pair exactly at the threshold is linked. A text is never split: it takes about 25 times its
+    size.
     """
     sketches = _sketch(docs, similarity)
-    roots = _roots(docs, sketches, similarity).withColumnRenamed("node", "doc_id")
-    component = F.coalesce("root", "doc_id")
-    return join_on_id(sketches.select("doc_id", "n_shingles"), roots, "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.isnull("root").alias("kept")
-    )
+    sizes, roots = sketches.select("doc_id", "n_shingles"), _roots(docs, sketches, similarity)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return with_component(sizes, roots, "component_id").withColumn("kept", kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -123,7 +118,7 @@ def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
         linkable.groupBy("digest").agg(
             F.min("doc_id").alias("root"),
             F.max("doc_id").alias("last"),
-            (F.first("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
+            (F.first("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
             F.first("buckets").alias("buckets"),
         )
     )
@@ -133,15 +128,18 @@ def _roots(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> Data
 
     members = _shared_buckets(sets)
     tiles, split_leaders = _leader_tiles(members, similarity.tile_weight)
-    roots = checkpoint(connected_components(_verify(docs, tiles, similarity).union(copy_links)))
+    links = confirm_links(_with_texts(docs, tiles), similarity)
+    roots = checkpoint(connected_components(links.union(copy_links)))
     if split_leaders.isEmpty():
         return roots
 
     members = join_spread(members, split_leaders, "leader", "doc_id", "left_semi")
-    members = join_on_id(members, roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    members = members.withColumn("node", F.coalesce("root", "doc_id")).drop("leader", "root")
-    tiles = _remainder_tiles(checkpoint(members), similarity.tile_weight)
-    late_links = checkpoint(_verify(docs, tiles, similarity))
+    unsettled = _in_unsettled_buckets(with_component(members, roots, "node"))
+    if unsettled.isEmpty():
+        return roots
+    texts = checkpoint(join_on_id(id_and_text(docs), unsettled, "doc_id").distinct())
+    tiles = posting_tiles(prefix_postings(texts, similarity), similarity.tile_weight)
+    late_links = checkpoint(confirm_links(join_on_id(texts, tiles, "doc_id"), similarity))
     if late_links.isEmpty():
         return roots
     return checkpoint(connected_components(roots.union(late_links)))
@@ -163,47 +161,22 @@ def _leader_tiles(members: DataFrame, tile_weight: int) -> tuple[DataFrame, Data
     sizes = checkpoint(sizes.where(F.col("parts") > 1))
     parts = F.coalesce("parts", F.lit(1))
     is_leader = F.col("doc_id") == F.col("leader")
-    tile = F.xxhash64("leader", F.when(is_leader, F.col("copy")).otherwise(_share(parts)))
+    part = F.when(is_leader, F.col("copy")).otherwise(F.pmod(F.xxhash64("doc_id"), parts))
     tiles = (
         join_spread(circles, sizes, "leader", "doc_id", "left")
         .transform(_repeat, F.when(is_leader, parts).otherwise(1))
-        .withColumns({"tile": tile, "node": F.col("doc_id")})
+        .withColumn("tile", F.xxhash64("leader", part))
     )
     return tiles, sizes.select("leader")
 
 
-def _remainder_tiles(members: DataFrame, tile_weight: int) -> DataFrame:
-    """Tiles that bring together all pairs of a bucket whose components, ``node``, still differ.
-
-    The strays, outside the bucket's largest component, fill its first parts, and that component the
-    rest. Each part of strays meets every part. Buckets with the same members are tiled once.
-    """
-    components = members.groupBy("bucket", "node").agg(
-        F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("doc_id")).alias("membership")
-    )
-    stray_parts = F.ceil((F.sum("weight") - F.max("weight")) / tile_weight)
-    plans = components.groupBy("bucket").agg(
-        F.max(F.struct("weight", "node")).node.alias("largest"),
-        stray_parts.alias("stray_parts"),
-        (stray_parts + F.ceil(F.max("weight") / tile_weight)).alias("parts"),
-        F.bit_xor("membership").alias("membership"),
-    )
-    plans = checkpoint(plans.where(F.col("stray_parts") > 0).dropDuplicates(["membership"]))
-
-    strays, parts = F.col("stray_parts"), F.col("parts")
-    is_stray = F.col("node") != F.col("largest")
-    own = F.when(is_stray, _share(strays)).otherwise(strays + _share(parts - strays))
-    tile = F.xxhash64("bucket", F.least("own", "copy"), F.greatest("own", "copy"))
-    return (
-        join_spread(members, plans, "bucket", "doc_id")
-        .withColumn("own", own)
-        .transform(_repeat, F.when(is_stray, parts).otherwise(strays))
-        .withColumn("tile", tile)
-    )
-
-
-def _share(parts: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), parts)
+def _in_unsettled_buckets(members: DataFrame) -> DataFrame:
+    """``doc_id`` and component, ``node``, of the members of buckets with several components."""
+    members = checkpoint(members.select("bucket", "doc_id", "node"))
+    buckets = members.groupBy("bucket").agg((F.min("node") < F.max("node")).alias("unsettled"))
+    buckets = checkpoint(buckets.where("unsettled").select("bucket"))
+    members = join_spread(members, buckets, "bucket", "doc_id", "left_semi")
+    return checkpoint(members.select("doc_id", "node").distinct())
 
 
 def _repeat(rows: DataFrame, times: Column) -> DataFrame:
@@ -213,48 +186,11 @@ def _repeat(rows: DataFrame, times: Column) -> DataFrame:
     return rows.withColumn("bundle", F.explode(bundles)).withColumn("copy", F.explode(copies))
 
 
-def _verify(docs: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the full sets in each ``tile``, and link the ``node`` of similar documents."""
-
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, np.ndarray]]:
-        for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
-            shingles, bounds = shingle_sets(chunk["text"], similarity.shingle_words)
-            sets = np.split(shingles, bounds[1:-1])
-            yield from zip(chunk["tile"].to_pylist(), chunk["node"].to_pylist(), sets)
-
-    def forest(tile: Iterator[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-        _, nodes, sets = zip(*tile)
-        pairs = np.array(nodes)[_similar_pairs(sets, similarity.threshold)]
-        return pa.record_batch(union_find(*pairs))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forests = (forest(tile) for _, tile in groupby(rows(batches), itemgetter(0)))
-        while some := list(islice(forests, _TILES_PER_BATCH)):
-            yield pa.concat_batches(some)
-
-    # A text that many tiles need is spread out by bundle before it is copied to each.
-    places = tiles.groupBy("doc_id", "node", "bundle").agg(F.collect_list("tile").alias("tiles"))
-    texts = (
+def _with_texts(docs: DataFrame, tiles: DataFrame) -> DataFrame:
+    """A text that many tiles need is spread out by bundle before it is copied to each."""
+    places = tiles.groupBy("doc_id", "bundle").agg(F.collect_list("tile").alias("tiles"))
+    return (
         join_on_id(id_and_text(docs), checkpoint(places), "doc_id")
         .dropDuplicates(["doc_id", "bundle", "text"])
-        .select(F.explode("tiles").alias("tile"), "node", "text")
+        .select(F.explode("tiles").alias("tile"), F.col("doc_id").alias("node"), "text")
     )
-    return texts.repartition("tile").sortWithinPartitions("tile").mapInArrow(link, LINKS)
-
-
-def _similar_pairs(sets: Sequence[np.ndarray], threshold: float) -> np.ndarray:
-    """The pairs of sets that reach the threshold, from a product over their shared elements."""
-    sizes = np.array([len(own) for own in sets])
-    elements = np.concatenate(sets)
-    order = np.argsort(elements)
-    holders = np.diff(run_bounds(elements[order]))
-    row = owners_of(sizes)[order][np.repeat(holders > 1, holders)]
-    column = owners_of(holders[holders > 1])
-
-    common = np.zeros((len(sets), len(sets)), np.int64)
-    for start, end in pairwise(run_bounds(column // max(_MATRIX_CELLS // len(sets), 1))):
-        present = np.zeros((len(sets), column[end - 1] - column[start] + 1), np.float32)
-        present[row[start:end], column[start:end] - column[start]] = 1
-        common += (present @ present.T).astype(np.int64)
-    ratio, union = Fraction(threshold).limit_denominator(10**6), sizes[:, None] + sizes - common
-    return np.argwhere((common > 0) & (common * ratio.denominator >= union * ratio.numerator)).T

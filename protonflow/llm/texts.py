@@ -68,8 +68,9 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+def id_and_text(docs: DataFrame, *others: str) -> DataFrame:
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return docs.select(doc_id, whole_text().alias("text"), *others)
 
 
 def per_document(docs: DataFrame, result: Column) -> DataFrame:

@@ -19,12 +19,13 @@ def smallest_reachable(nodes, links):
     return root
 
 
+def shingles_of(text):
+    own = lowered_words(text)
+    return {tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))} if own else set()
+
+
 def brute_force(rows, percent):
-    sets = []
-    for doc_id, text in rows:
-        own = lowered_words(text)
-        shingles = {tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))} if own else set()
-        sets.append((doc_id, shingles))
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in rows]
     linkable = [(doc_id, own) for doc_id, own in sets if own and doc_id is not None]
     links = [
         (i, j) for i, a in linkable for j, b in linkable if 100 * len(a & b) >= percent * len(a | b)
