@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from protonflow.llm.alignment import align_tokens, score_links
 from protonflow.llm.backoff_lm import score_documents
 from protonflow.llm.bpe import Bpe
 from protonflow.llm.decontamination import find_contamination
+from protonflow.llm.fill_in_middle import fill_in_middle, restore
+from protonflow.llm.jaccard import Jaccard
+from protonflow.llm.jaccard_join import JaccardJoin
 from protonflow.llm.language_id import identify_languages, train_language_model
 from protonflow.llm.near_duplicates import Similarity, group_near_duplicates
 from protonflow.llm.packing import Limits, pack
@@ -22,6 +26,7 @@ from protonflow.llm.repeated_passages import remove_repeated_passages
 from protonflow.llm.tables import join_on_id
 from protonflow.llm.token_counts import count_tokens
 from protonflow.llm.top_k import quantize, top_k
+from protonflow.llm.vocabularies import load_vocabulary
 from protonflow.sources.files import read_table
 from protonflow.workspace import checkpoint
 
@@ -117,6 +122,33 @@ def packed_sequences(
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connect, without missing a pair, the documents that share 80% of their five-word shingles."""
+    return JaccardJoin(read_table(spark, data_dir, "documents"), Jaccard(0.8)).components()
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move some lines of each document to its end, with digests of the result and its reversal."""
+    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore("output", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and rate their links."""
+    files = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    vocabularies = (load_vocabulary(name, tokenizer_dir) for name in files)
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), *vocabularies)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of sequences of 2048 tokens, with their ``ids`` and the CRC-32 of those."""
     pieces = pack(docs, Bpe.named("word_bpe_49k.json", tokenizer_dir), END_ID, Limits(tokens=2048))

@@ -6,7 +6,7 @@ _WORDS = r"""(
         '[^\x20\x09-\x0D]+'), []) AS words
     FROM documents)"""
 
-NEAR_DUPLICATES = f"""
+_REACHED = f"""
 WITH RECURSIVE
     shingles AS MATERIALIZED (
         SELECT DISTINCT doc_id, unnest([array_to_string(words[i:i + 4], ' ')
@@ -19,13 +19,45 @@ WITH RECURSIVE
         SELECT a.doc_id AS source, b.doc_id AS target
         FROM (FROM shingles JOIN sizes USING (doc_id)) a
         JOIN (FROM shingles JOIN sizes USING (doc_id)) b USING (shingle)
-        GROUP BY source, target, a.n, b.n HAVING 100 * count(*) >= 85 * (a.n + b.n - count(*))),
+        GROUP BY source, target, a.n, b.n
+        HAVING 100 * count(*) >= {{percent}} * (a.n + b.n - count(*))),
     reach(doc_id, reached) AS (
         SELECT doc_id, doc_id FROM documents
-        UNION SELECT doc_id, target FROM reach JOIN links ON source = reached)
+        UNION SELECT doc_id, target FROM reach JOIN links ON source = reached)""".format
+
+NEAR_DUPLICATES = f"""{_REACHED(percent=85)}
 SELECT doc_id, n AS n_shingles, min(reached) AS component_id, doc_id = min(reached) AS kept
 FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n"""
 
+SIMILAR_DOCUMENTS = f"""{_REACHED(percent=80)}
+SELECT doc_id, n AS n_shingles, min(reached) AS component_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n"""
+
+INFILLING_EXAMPLES = r"""
+WITH drawn AS (
+        SELECT doc_id, coalesce(text, '') AS whole,
+            regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+            [('0x' || substr(sha256(concat('7:', doc_id)), i, 8))::BIGINT
+                FOR i IN [1, 9, 17, 25]] AS h
+        FROM documents),
+    cut AS (
+        SELECT doc_id, n, whole,
+            least(h[1] % (n + 1), h[2] % (n + 1)) AS i,
+            greatest(h[1] % (n + 1), h[2] % (n + 1)) AS j,
+            coalesce(array_to_string(lines[1:i], ''), '') AS prefix,
+            coalesce(array_to_string(lines[i + 1:j], ''), '') AS middle,
+            coalesce(array_to_string(lines[j + 1:n], ''), '') AS suffix,
+            CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+        FROM drawn)
+SELECT doc_id, n, form, if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+    if(form = 'plain', NULL, length(middle)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN concat('<P>', prefix, '<S>', suffix, '<M>', middle)
+        WHEN 'spm' THEN concat('<S>', suffix, '<P>', prefix, '<M>', middle)
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM cut"""
+
 NEAREST_VECTORS = """
 WITH vectors AS (
     SELECT vec_id, [floor(1024 * x::DOUBLE) FOR x IN embedding] AS vector FROM embeddings

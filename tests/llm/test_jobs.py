@@ -42,7 +42,7 @@ def executors_keep_failing(spark, monkeypatch):
 
 
 @pytest.mark.usefixtures("executors_keep_failing")
-@pytest.mark.parametrize("name", ["near_duplicates", "nearest_vectors", "language_model_scores"])
+@pytest.mark.parametrize("name", [name.lower() for name in dir(jobs_sql) if name[0] != "_"])
 def test_job_equals_its_sql(spark, typical_data, name):
     expected = run_sql(getattr(jobs_sql, name.upper()), typical_data)
     assert_same_table(getattr(jobs, name)(spark, typical_data), expected)
