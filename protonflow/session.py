@@ -7,7 +7,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# A batch is held several times over, by the JVM on and off its heap and by the Python worker.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**23)}
+
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Lets Spark drop the files of a checkpoint once no DataFrame uses it any more.
@@ -29,6 +33,13 @@ def build_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session made elsewhere the ``SMALL_BATCHES``, for good, unless it sets its own."""
+    for name, value in SMALL_BATCHES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
