@@ -3,10 +3,12 @@
 Patterns find what has a fixed form: e-mail and IP addresses, card and phone numbers. A skip-chain
 conditional random field adds what only context reveals: names, secrets and account numbers,
 wherever in the text they recur. A card or phone number that fails its check only because another
-number stands next to it is added as ``number``. No added span overlaps one that a pattern found.
+number stands next to it is added as ``number``. An added span may overlap those of the patterns;
+it is left out only if they cover all of it.
 
 Each row is judged by its own whole text and nothing is shuffled, so null ids and repeated rows stay
-as they are. Null and empty texts have no spans, and an empty table gives an empty result.
+as they are. Null and empty texts have no spans, and an empty table gives an empty result. A text is
+never split: it takes about 150 times its size.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from protonflow.llm.lexicon import WORD_CLASSES
 from protonflow.llm.seed_mentions import seed_mentions
-from protonflow.llm.skip_chain import SkipChain, Span
+from protonflow.llm.skip_chain import SkipChain, Span, Tagging
 from protonflow.llm.texts import map_texts, per_document, whole_text
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -32,12 +35,14 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _UNSPACED_CARD = re.compile(r"[0-9](?:-?[0-9]){12,}")
 _DIGIT = re.compile(r"[0-9]")
+# The symbols that a secret may begin or end with, beyond its first and last token.
+_SECRET_SYMBOLS = "!#$%&*+-/?@\\^_|~"
 
 
 @cache
 def default_tagger() -> SkipChain:
     """A tagger for ``person``, ``secret`` and ``account``, trained on ``seed_mentions``."""
-    return SkipChain.fit(*seed_mentions())
+    return SkipChain.fit(*seed_mentions(), WORD_CLASSES)
 
 
 def train_tagger(annotated: DataFrame, max_examples: int = 5000) -> SkipChain:
@@ -49,21 +54,22 @@ def train_tagger(annotated: DataFrame, max_examples: int = 5000) -> SkipChain:
     rows = rows.orderBy(F.xxhash64("text", "spans")).limit(max_examples).collect()
     spans = [[Span(s.kind, s.start, s.end) for s in row.spans or () if s] for row in rows]
     complete = [[span for span in own if None not in span] for own in spans]
-    return SkipChain.fit([row.text for row in rows], complete)
+    return SkipChain.fit([row.text for row in rows], complete, WORD_CLASSES)
 
 
 def find_personal_data(docs: DataFrame, tagger: SkipChain | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: structs of ``kind``, ``start`` and ``end``.
 
     Positions count code points, and the end is excluded. The spans are ordered by kind, with
-    ``PATTERN_KINDS`` first and the others by name, and then by start.
+    ``PATTERN_KINDS`` first and the others by name, and then by start. ``converged`` is false in the
+    rare case that the tagger's messages had not settled; its spans are then its last guess.
     """
     tagger = tagger or default_tagger()
 
     def find(texts: pa.Array) -> dict[str, list]:
-        return {"spans": _all_spans(texts.to_pylist(), tagger)}
+        return all_spans(texts.to_pylist(), tagger)._asdict()
 
-    schema = "spans array<struct<kind string, start long, end long>>"
+    schema = "spans array<struct<kind string, start long, end long>>, converged boolean"
     return per_document(docs, map_texts(find, schema))
 
 
@@ -76,7 +82,7 @@ def mask_personal_data(docs: DataFrame, tagger: SkipChain | None = None) -> Data
 
     def mask(texts: pa.Array) -> dict[str, list]:
         texts = texts.to_pylist()
-        found = zip(texts, _all_spans(texts, tagger))
+        found = zip(texts, all_spans(texts, tagger).spans)
         return {"masked": [_masked(text, spans) if spans else None for text, spans in found]}
 
     # Most texts do not change, and need not travel back from Python.
@@ -95,15 +101,26 @@ def pattern_spans(text: str) -> list[Span]:
     return [Span(kind, *match.span()) for kind, match in found]
 
 
-def _all_spans(texts: list[str], tagger: SkipChain) -> list[list[Span]]:
-    results = []
-    for text, tagged in zip(texts, tagger.tag(texts)):
+def all_spans(texts: list[str], tagger: SkipChain) -> Tagging:
+    """What the patterns find in each text, followed by what is added to that."""
+    tagging, results = tagger.tag(texts), []
+    for text, tagged in zip(texts, tagging.spans):
         spans = pattern_spans(text)
         added = _adjoining_numbers(text, spans)
         rest = _blanked(text, spans + added)
-        added += [s for s in tagged if rest[s.start : s.end] == text[s.start : s.end]]
+        added += [_with_symbols(text, s) for s in tagged if rest[s.start : s.end].strip("\0")]
         results.append(spans + sorted(added))
-    return results
+    return tagging._replace(spans=results)
+
+
+def _with_symbols(text: str, span: Span) -> Span:
+    """Widen a secret over the symbols at its ends, such as the padding of base64."""
+    kind, start, end = span
+    while kind == "secret" and start > 0 and text[start - 1] in _SECRET_SYMBOLS:
+        start -= 1
+    while kind == "secret" and end < len(text) and text[end] in _SECRET_SYMBOLS + "=":
+        end += 1
+    return Span(kind, start, end)
 
 
 def _adjoining_numbers(text: str, found: list[Span]) -> list[Span]:

@@ -1,102 +1,224 @@
 """Made-up annotated texts, from which the default tagger learns how personal data is introduced.
 
-All names, secrets, numbers and filler words are random letters and digits, so the tagger can learn
-only cues, shapes and repetition, and never a particular person.
+Surnames, secrets, numbers and most filler words are random letters and digits, so the tagger can
+learn only cues, shapes and repetition, and never a particular person.
+
+A *frame* is a phrase in which ``@`` stands for the mention and ``{name}`` for any word of that
+class of the lexicon, for one of the ``_FORMS``, or for what that method of ``_Writer`` makes up.
 """
 
 from __future__ import annotations
 
 import random
+import re
 import string
 
+from protonflow.llm.lexicon import WORD_CLASSES
 from protonflow.llm.skip_chain import Span
 
-# What introduces each kind of mention in English, German, French and Spanish.
-CUES = {
-    "person": (
-        *("Mr. ", "Mr ", "Mrs. ", "Mrs ", "Ms. ", "Ms ", "Dr. ", "Dr ", "Prof. ", "Dear "),
-        *("my name is ", "Name: ", "Author: ", "Patient: ", "signed by ", "Regards, "),
-        *("Herr ", "Frau ", "ich heiße ", "Monsieur ", "Madame ", "Mme ", "je m'appelle "),
-        *("Señor ", "Señora ", "Sr. ", "Sra. ", "me llamo "),
+# Per way of making a mention: its kind, None for a look-alike, and the frames that it stands in.
+_FRAMES = {
+    ("any_name", "person"): (
+        *("{Title}. @", "{Title}. @", "{Title} @", "{Title} @", "{Title}. {Title}. @"),
+        *("{Role}: @", "{Role}: @", '"{role}": "@"', "{role}{binder}@", "{Greeting} @,"),
+        *("{Greeting} {Title}. @,", "{Closing},\n@\n", "{Closing}, @", "my name {copula} @"),
+        "{naming} @",
+    ),
+    ("full_name", "person"): (
+        *("{Header}: @", "{Addressee}: @", "{Role}: @", "{authorship} by @", "{Authorship} by: @"),
+        *("@ {speech}", "{Closing},\n@\n"),
+    ),
+    ("known_name", "person"): ("@", "@", "@", "@", "{function} @", "(@)", "{role} @", "{header} @"),
+    ("quiet_name", "person"): ("my name {copula} @,", "{role}: @\n"),
+    ("any_secret", "secret"): (
+        *("{secret}{binder}@", "{secret}{binder}@", "{Secret}{binder}@", '{secret}{binder}"@"'),
+        *("{secret}{binder}'@'", '"{secret}": "@"', "{word}_{secret}=@", "--{secret}=@"),
+        *("{key_owner}_{key}{binder}@", '{key_owner}_{key}{binder}"@"', "{Key_owner} {key}: @"),
+        *("{secret}_{key}{binder}@", "{address}?{secret}=@&{word}={word}", "{secret}{binder}@=="),
+        *("{word}={word};{secret}=@;", '{secret}{binder}"@="'),
+    ),
+    ("hard_secret", "secret"): (
+        *("{secret} {copula} @", '{secret} {copula} "@"', "{key} {copula} @"),
+        "{secret} {copula}: @",
+    ),
+    ("long_secret", "secret"): ("{Scheme} @", "{secret} @", "{key}{binder}@", "{key} @"),
+    ("prefixed_key", "secret"): ("@", "{word}{binder}@", '"@"'),
+    ("phrase", "secret"): ('{secret}{binder}"@"',),
+    ("digit_groups", "account"): (
+        *("{Account} @", "{Account}: @", "{Account} {number} @", "{account} {number}. @"),
+        *("{Account} {Number}: @", "{account} {number} {copula} @", "{Account} {copula} @"),
+    ),
+    ("capitals", None): (
+        *("@", "@", "@", "{function} @", "{Word}: @", '"{word}": "@"', "\n@\n", "{by} @"),
+        *("@ {Place}", "{Place} {particle} @", "{word} {copula} @", "{Function} @ {speech}"),
+        *("{listed}. @", "{Function} @", "{capitals}, @", "@, {Word} {figures}"),
+    ),
+    ("word", None): (
+        *("{Greeting} {Addressee}, @", "{Greeting} {Addressee} {Addressee},\n@", "{Closing}, @"),
+        *("{Greeting} {Addressee} {Role}, @", "{greeting} {addressee} @", "{Greeting}, @"),
+        *("{Closing},\n{Function} {Word} {Addressee}\n@", "{Closing},\n{Addressee} {Word}\n@"),
+        *("{Given_name} {Place} @", "{Given_name} {Word} {Place} @", "{Place} {Given_name} @"),
+        *("{secret}{binder}{placeholder} @", "{Secret}{binder}{Placeholder} @"),
+        "{Secret} {Word} @",
+        *("{secret} = {placeholder}.@", "{secret} {copula} @", "{key}{binder}@", "{role}{binder}@"),
+        *("{Scheme} @", "{Role} {Word} @", "{Calendar} {Word} @", "{Listed} @", "{Header}: @"),
+    ),
+    ("any_secret", None): ("@", "@", "{word}{binder}@", '{word}{binder}"@"', "{word} {copula} @"),
+    ("digit_groups", None): ("@", "@", "{Word}: @", "{word} {number} @", "{listed}. @"),
+    ("figures", None): ("@", "{Word} @", "{Calendar} @", "{account} {function} @"),
+    ("address", None): ("@", "{word}{binder}@"),
+    ("stutter", None): ("@",),
+}
+# Further things to fill in, each with the forms that it takes.
+_FORMS = {
+    "binder": ("=", "=", " = ", ": ", ": ", ":", " : "),
+    "listed": [f"{{{name}}}" for name in WORD_CLASSES if name not in ("given_name", "title")],
+    "filler": (*["{word}"] * 4, "{syllable}", "{function}", "{function}", "{particle}", "{listed}"),
+    "phrase": [" ".join(["{word}"] * n_words) for n_words in range(2, 6)],
+    "capitals": (
+        *("{Word}", "{Word}", "{Word} {Word}", "{Word} {Word} {Word}", "{Word}-{Word}"),
+        *("{Word}{Word}", "{Filler} {Filler}", "{Syllable}. {Filler}"),
+    ),
+    "address": (
+        *("https://{word}.{word}/{word}", "/{word}/{listed}/{word}.{syllable}", "{word}-{word}"),
+        *("{listed}_{word}", "{word}'s"),
     ),
-    "secret": (
-        *("password=", "password: ", "password = ", 'password = "', "passwd=", "secret="),
-        *('secret = "', "token=", "token: ", 'token = "', "api_key=", 'api_key = "', "Bearer "),
-        *("Passwort: ", "mot de passe : ", "contraseña: "),
+    "surname": (*["{Word}"] * 10, "{Word}-{Word}", "O'{Word}", "Mc{Word}"),
+    "known_name": (
+        *["{Given_name} {surname}"] * 8,
+        *("{Given_name} {initial}. {surname}", "{Given_name} {Word} {surname}"),
+        *("{Given_name} {Given_name} {surname}", "{Given_name} {particle} {surname}"),
+        *("{Given_name}-{Given_name} {surname}", "{Given_name} {Given_name}"),
     ),
-    "account": (
-        *("SSN ", "SSN: ", "IBAN ", "IBAN: ", "account number ", "account no. ", "passport "),
-        *("passport number ", "Kontonummer ", "numéro de compte ", "DNI "),
+    "full_name": ("{known_name}", "{Word} {surname}", "{Word} {surname}"),
+    "any_name": (*["{full_name}", "{surname}"] * 3, "{Given_name}", "{initial}. {surname}"),
+    "quiet_name": ("{given_name} {word}",),
+    "piece": ("{word}", "{Word}", "{syllable}", "{word}{digits}", "{digits}", "{short_secret}"),
+    "hard_secret": (
+        *("{piece}{symbol}{piece}", "{piece}{symbol}{filler}{symbol}{piece}", "{word}{digits}"),
+        *("{piece}{symbol}{piece}{symbol}{filler}{symbol}{piece}", "{Word}{digits}"),
+        *("{word}-{word}-{word}", "{word}_{filler}", "{long_secret}"),
+    ),
+    "any_secret": (
+        *["{hard_secret}"] * 4,
+        *("{long_secret}", "{prefixed_key}", "{word}", "{short_secret}"),
     ),
 }
-_CUE_PARTS = ("is", "by", "no", "number")
-_SECRET_ALPHABETS = (
+_ALPHABETS = (
     string.hexdigits.lower(),
     string.hexdigits.upper(),
-    string.ascii_letters + string.digits,
     string.ascii_uppercase + string.digits,
+    string.ascii_letters + string.digits,
 )
+_BASE64_ALPHABETS = _ALPHABETS[-1] + "++//", _ALPHABETS[-1] + "--__.."
+_SEPARATORS = (*" " * 14, ", ", ", ", ". ", ". ", ". ", ".\n", "\n", " | ", "! ", "? ", " - ", "; ")
 
 
-def seed_mentions(n_texts: int = 1500, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
+def seed_mentions(n_texts: int = 3000, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
     """Texts with their spans. Look-alikes without a cue, repeated or not, have no span."""
-    draw = random.Random(seed)
-    texts, spans = [], []
-    for _ in range(n_texts):
-        parts = [part for _ in range(draw.randint(2, 5)) for part in _occurrences(draw)]
-        draw.shuffle(parts)
-        text, own, openers = "", [], [_word(draw, 1).title() for _ in range(draw.randint(1, 12))]
-        for cue, mention, kind in parts:
-            text += _filler(draw, openers) + cue
+    writer = _Writer(seed)
+    annotated = [writer.annotated_text() for _ in range(n_texts)]
+    return [text for text, _ in annotated], [spans for _, spans in annotated]
+
+
+class _Writer(random.Random):
+    _CHOICES = [(*key, frame) for key, frames in _FRAMES.items() for frame in frames]
+
+    def annotated_text(self) -> tuple[str, list[Span]]:
+        parts = [part for _ in range(self.randint(1, 7)) for part in self._occurrences()]
+        self.shuffle(parts)
+        text, spans, noisy = "", [], self.random() < 0.08
+        for lead, mention, tail, kind in parts:
+            text += self._filler(self.randint(1 if text else -1, 6), noisy) + lead
             if kind:
-                own.append(Span(kind, len(text), len(text) + len(mention)))
-            text += mention + '"' * cue.endswith('"') + draw.choice([" ", " ", ", ", ". ", ".\n"])
-        texts.append(text)
-        spans.append(own)
-    return texts, spans
-
-
-def _occurrences(draw: random.Random) -> list[tuple[str, str, str | None]]:
-    """Cue, text and kind for each time that one entity, or one look-alike, is mentioned."""
-    kind = draw.choice(["person", "person", "secret", "account"])
-    mention = _mention(draw, kind)
-    short = mention.split()[-1] if kind == "person" else mention
-    variants = [short, short, mention] + [short + "s"] * (kind == "person" and len(short) > 5)
-    repeats = draw.choices(variants, k=draw.choice([0, 0, 0, 0, 1, 1, 2, 4]))
-    if draw.random() < 0.5:
-        return [(draw.choice(CUES[kind]), mention, kind), *(("", text, kind) for text in repeats)]
-    lead = draw.choice(["", "", "", "", f"{_word(draw)}: ", f"{_word(draw)}="])
-    run = draw.choice([mention, mention, mention.upper(), " ".join([short] * draw.randint(2, 9))])
-    if kind == "account" and draw.random() < 0.15:
-        digits = draw.randint(1, 6)
-        run = " ".join(str(draw.randrange(10**digits)) for _ in range(draw.randint(4, 16)))
-    return [(lead, run, None), *(("", text, None) for text in repeats)]
-
-
-def _mention(draw: random.Random, kind: str) -> str:
-    def symbols(alphabet: str, least: int, most: int) -> str:
-        return "".join(draw.choices(alphabet, k=draw.randint(least, most)))
-
-    if kind == "person":
-        return " ".join(_word(draw).title() for _ in range(draw.randint(1, 2)))
-    if kind == "secret":
-        return symbols(draw.choice(_SECRET_ALPHABETS), 6, 44)
-    groups = [symbols(string.digits, 2, 9) for _ in range(draw.randint(1, 3))]
-    return symbols(string.ascii_uppercase, 0, 2) + draw.choice("- ").join(groups)
-
-
-def _filler(draw: random.Random, openers: list[str]) -> str:
-    """Words between mentions. Some have a capital; some are parts of cues, harmless alone."""
-    text, n_words = "", draw.randint(1, 6)
-    for place in range(n_words):
-        word = draw.choice(_CUE_PARTS) if draw.random() < 0.2 else _word(draw, 1)
-        # Right beside a name, a capital could not be told from a part of that name.
-        text += word.title() if 0 < place < n_words - 1 and draw.random() < 0.05 else word
-        text += draw.choice([" ", " ", " ", " ", ", ", ". ", ".\n", " | ", "! "])
-        if text[-2] in ".!" and draw.random() < 0.8:
-            text += draw.choice(openers) + draw.choice([" ", " ", ", "])
-    return text
-
-
-def _word(draw: random.Random, least: int = 3) -> str:
-    return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(least, 10)))
+                spans.append(Span(kind, len(text), len(text) + len(mention)))
+            text += mention + tail + self._separator(noisy)
+        text += self._filler(self.randint(0, 3), noisy)
+        shouts = self.random() < (0.4 if noisy else 0.04) and len(text.upper()) == len(text)
+        return text.upper() if shouts else text, spans
+
+    def _occurrences(self) -> list[tuple[str, str, str, str | None]]:
+        """What precedes, is and follows each mention of one entity or look-alike, and its kind."""
+        maker, kind, frame = self.choice(self._CHOICES)
+        mention, (lead, tail) = self._make(maker), map(self._fill, frame.split("@"))
+        while kind is None and re.split("[-_]", mention)[0] in WORD_CLASSES["key_prefix"]:
+            mention = self._make(maker)
+        repeats = [(mention, "")]
+        if maker in ("any_name", "full_name", "known_name", "capitals"):
+            first, *_, last = mention.split() * 2
+            inflected = last + "s" * (len(last) > 5)
+            forms = [last, last, last.upper(), max(first, last, key=len), inflected]
+            repeats += [*((form, "") for form in forms), (last, "'s")]
+            mention = mention.upper() if self.random() < 0.15 else mention
+        lead = lead.upper() if self.random() < 0.1 else lead
+        times = 0 if maker in ("quiet_name", "phrase") else self.choice([0, 0, 0, 0, 0, 1, 1, 2])
+        repeats = [("", *repeat, kind) for repeat in self.choices(repeats, k=times)]
+        return [(lead, mention, tail, kind), *repeats]
+
+    def _fill(self, frame: str) -> str:
+        def filling(slot: re.Match) -> str:
+            text = self._make(slot[1].lower())
+            return text if slot[1].islower() else text.capitalize()
+
+        return re.sub(r"\{(\w+)\}", filling, frame)
+
+    def _make(self, name: str) -> str:
+        if name in WORD_CLASSES:
+            return self.choice(WORD_CLASSES[name])
+        return self._fill(self.choice(_FORMS[name])) if name in _FORMS else getattr(self, name)()
+
+    def _filler(self, n_words: int, noisy: bool) -> str:
+        """Words between mentions. Right beside a name, a capital would look like a part of it."""
+        text = ""
+        for place in range(n_words):
+            opens = text[-2:].strip() in (".", "!", "?") and place < n_words - 1
+            text += self._fill("{Filler}" if opens else "{filler}") + self._separator(noisy)
+        return text
+
+    def _separator(self, noisy: bool) -> str:
+        plain = self.choice(_SEPARATORS)
+        return plain[:-1] + self.symbol() * self.randint(2, 3) + plain[-1] if noisy else plain
+
+    def _symbols(self, alphabet: str, least: int, most: int) -> str:
+        return "".join(self.choices(alphabet, k=self.randint(least, most)))
+
+    def word(self) -> str:
+        return self._symbols(string.ascii_lowercase, 3, self.choice([6, 10, 10, 10, 10, 26]))
+
+    def syllable(self) -> str:
+        return self._symbols(string.ascii_lowercase, 1, 2)
+
+    def initial(self) -> str:
+        return self.choice(string.ascii_uppercase)
+
+    def symbol(self) -> str:
+        return self.choice("--__..//++!#$%&*@:")
+
+    def digits(self) -> str:
+        return self._symbols(string.digits, 1, 4)
+
+    def stutter(self) -> str:
+        word = self._fill(self.choice(["{Filler}", "{Filler}", "{Given_name}", "{filler}"]))
+        return " ".join([word] * self.randint(2, 7))
+
+    def figures(self) -> str:
+        numbers = [self.digits() for _ in range(self.choice([1, 1, 2, 3, 8]))]
+        return self.choice(" .-/:,").join(numbers)
+
+    def digit_groups(self) -> str:
+        n_groups = self.choice([1, 1, 2, 3, 3, 5, 6])
+        sizes = (7, 22) if n_groups == 1 else (2, 5)
+        groups = [self._symbols(string.digits, *sizes) for _ in range(n_groups)]
+        country = self._symbols(string.ascii_uppercase, 0, self.choice([0, 2]))
+        return country + self.choice("- ").join(groups) + self.choice(["", "", "", self.initial()])
+
+    def short_secret(self) -> str:
+        return self._symbols(self.choice([*_ALPHABETS, string.digits]), 4, 16)
+
+    def long_secret(self) -> str:
+        return self._symbols(self.choice(_ALPHABETS + _BASE64_ALPHABETS), 16, 64).strip("+/-_.")
+
+    def prefixed_key(self) -> str:
+        body = self._symbols(self.choice([*_ALPHABETS, string.ascii_lowercase]), 16, 40)
+        middle = self.choices([self.word(), self.digits() * 3], k=self.randint(0, 2))
+        return self.choice("-_").join([self._make("key_prefix"), *middle, body])

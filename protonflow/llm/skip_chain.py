@@ -1,41 +1,39 @@
 """A skip-chain conditional random field over tokens (Sutton and McCallum, 2004).
 
-Beside the edges between neighbours, skip edges join the repeated and similar tokens of a text,
-however far apart, and repeats share the potentials of each other's contexts. What "Dr. Okafor"
-reveals thus also labels a bare "Okafor" pages later. The graph has cycles, so marginals come from
-loopy belief propagation, both for labelling and for the gradient in training.
-
-Only tokens that can be part of an entity are variables: those with a capital or a digit, and those
-that follow ``=``, ``:`` or ``_``. All others are fixed to "no entity" and serve as context.
+Every token is a variable, labelled as no entity, or as the beginning or the inside of one of a
+kind. Chain edges join neighbours, with other potentials across a hyphen or slash than across a
+space. Skip edges join the repeated and similar tokens of a text, however far apart, so that what
+"Dr. Okafor" reveals also labels a bare "OKAFOR" pages later. The graph has cycles, so marginals
+come from loopy belief propagation, both for labelling and for the gradient in training.
+
+Similar tokens get their skip edges, as a star around the clearest of them, once that one is
+believed to be an entity. Repetition alone therefore never makes a finding. The edges only reward
+agreement with the centre, so a repeat never weakens a finding either.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from protonflow.llm.arrays import (
-    changes,
-    combine,
-    distinct,
-    owners_of,
-    run_bounds,
-    span_hashes,
-    true_runs,
-)
-from protonflow.llm.texts import CharacterTable, as_code_points, fold_character
-
-_LOWER, _UPPER, _DIGIT, _BINDER = 1, 2, 4, 8
-_STEM_CHARS = 6
-_LENGTH_STEPS = np.array([2, 3, 5, 9, 16, 32])
-_EDGE_TYPES = ("neighbour", "repeat", "similar")
-_MAX_SWEEPS, _TOLERANCE = 12, 0.01
-_MIN_TEXTS_PER_FEATURE = 4
-_MIN_CUE_PRECISION = 0.9
+from protonflow.llm.arrays import bounds_of, changes, distinct
+from protonflow.llm.texts import slices
+from protonflow.llm.token_features import APART, Tokenizer, Tokens
+
+# A token passes messages on while its belief moves by more than this.
+_TOLERANCE = 1e-3
+_MAX_ROUNDS = 50
+# Beyond this a label is certain anyway, and products could overflow.
+_LARGEST_SCORE = 150
+_MIN_TEXTS_PER_FEATURE = 3
+_BATCH_CHARS, _MIN_STEPS = 2**15, 150
+_LEARNING_RATE = 0.2
+# Unless the examples teach otherwise, every feature speaks for no entity, and equal tokens agree.
+_PRIOR_WEIGHT, _PRIOR_COUPLING = 0.6, 18.0
 
 
 class Span(NamedTuple):
@@ -46,229 +44,295 @@ class Span(NamedTuple):
     end: int
 
 
-class _Graph(NamedTuple):
-    """The variables of some texts, in order."""
+class Tagging(NamedTuple):
+    """Each text's entities, and whether its messages had settled when they were read off."""
 
-    text: np.ndarray
-    start: np.ndarray
-    end: np.ndarray
-    features: np.ndarray  # A row of hashes per template; repeats share the last row.
-    word: np.ndarray  # Equal for the repeats of a token within a text.
-    edges: list[np.ndarray]  # Per edge type, a row of first and a row of second variables.
+    spans: list[list[Span]]
+    converged: np.ndarray
 
 
-class _Design(NamedTuple):
-    """A graph's features as columns of the weights; unknown ones point to a last, zero column."""
+class Skips(NamedTuple):
+    """Skip edges: their two tokens, whether those are only similar, and the kind they favour."""
 
-    own: np.ndarray
-    shared: np.ndarray
-    shared_by_word: np.ndarray
+    centre: np.ndarray
+    repeat: np.ndarray
+    similar: np.ndarray
+    kind: np.ndarray
 
 
 @dataclass(frozen=True)
 class SkipChain:
-    """Label 0 is "no entity"; the others are the ``kinds``."""
+    """Label 0 is "no entity". Each of the ``kinds`` then has two: beginning and inside."""
 
-    kinds: tuple[str, ...]
-    features: pd.Index
-    weights: np.ndarray
-    couplings: np.ndarray
+    kinds: Sequence[str]
+    word_classes: Mapping[str, Sequence[str]]
+    features: np.ndarray
+    weights: np.ndarray  # Per feature and label. The last row serves unknown features.
+    transitions: np.ndarray  # Per kind of chain edge, left label and right label.
+    couplings: np.ndarray  # For equal and for similar tokens, per kind. Never negative.
 
     @classmethod
     def fit(
         cls,
         texts: Sequence[str],
         spans: Sequence[Sequence[Span]],
-        steps: int = 120,
-        l2: float = 0.1,
+        word_classes: Mapping[str, Sequence[str]],
+        epochs: int = 5,
+        l2: float = 0.05,
     ) -> SkipChain:
-        """Maximise the approximate likelihood of the annotations by Adam."""
-        kinds = tuple(sorted({span.kind for own in spans for span in own}))
-        graph, n_labels = _build_graph(texts), len(kinds) + 1
-        truth = np.eye(n_labels, dtype=np.float32)[:, _true_labels(graph, spans, kinds)]
-        features = _learnable_features(graph, truth[0] == 0)
-        weights = np.zeros((n_labels, len(features) + 1), np.float32)
-        couplings = np.zeros((len(_EDGE_TYPES), n_labels, n_labels), np.float32)
-        model = cls(kinds, features, weights, couplings)
-
-        design = model._design(graph)
-        # Couplings act on every edge at once, and long steps make the beliefs swing.
-        states = [(weights, 0.15, np.zeros((2, *weights.shape)))]
-        states.append((couplings, 0.05, np.zeros((2, *couplings.shape))))
+        """Maximise the approximate likelihood of the annotations by Adam, a few texts per step."""
+        kinds = sorted({span.kind for own in spans for span in own})
+        parts = list(slices(np.array([len(text) + 1 for text in texts], np.int64), _BATCH_CHARS))
+        batches = list(map(Tokenizer(word_classes), (texts[part] for part in parts)))
+        labels = [_true_labels(tokens, spans[part], kinds) for tokens, part in zip(batches, parts)]
+        features, n_labels = _frequent_features(batches), 2 * len(kinds) + 1
+        parameters = [
+            np.tile(_PRIOR_WEIGHT * np.eye(1, n_labels), (len(features) + 1, 1)),
+            np.where(_possible_transitions(batches, labels, n_labels), 0, -np.inf),
+            np.outer([_PRIOR_COUPLING, 0.0], np.ones(len(kinds))),
+        ]
+        model = cls(kinds, word_classes, features, *parameters)
+        if not kinds:
+            return model
+
+        examples = list(zip(batches, map(model._rows_of, batches), labels))
+        states = [np.zeros((3, *values.shape)) for values in parameters]
+        steps = max(epochs * len(examples), _MIN_STEPS)
         for step in range(1, steps + 1):
-            gradients = model._gradients(graph, design, truth)
-            for (values, rate, (mean, square)), gradient in zip(states, gradients):
-                gradient = gradient - l2 * values
+            gradients = model._gradients(*examples[step % len(examples)])
+            rate = _LEARNING_RATE * min(1, 2 * (1 - step / steps))
+            for values, (learned, mean, square), gradient in zip(parameters, states, gradients):
+                gradient -= l2 / len(examples) * learned
                 mean += max(0.2, 1 / step) * (gradient - mean)
-                square += max(0.1, 1 / step) * (gradient**2 - square)
-                values += rate * min(1, 3 * (1 - step / steps)) * mean / np.sqrt(square + 0.1)
+                square += max(0.05, 1 / step) * (gradient**2 - square)
+                change = rate * mean / np.sqrt(square + 0.1)
+                learned += change
+                values += change
+            model.couplings.clip(0, out=model.couplings)
         return model
 
-    def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """Each text's entities. Tokens of one kind form one if at most a character parts them."""
-        graph = _build_graph(texts)
-        labels = self._propagate(graph, self._design(graph))[0].argmax(axis=0)
-        found = np.flatnonzero(labels)
+    def tag(self, texts: Sequence[str]) -> Tagging:
+        """Give each token its most likely kind. A tie goes to no entity, then to the first kind."""
+        tokens = Tokenizer(self.word_classes)(texts)
+        field = self.propagate(tokens)
+        kind = np.column_stack([field.beliefs[:, 0], _per_kind(field.beliefs)]).argmax(axis=1)
+        found = np.flatnonzero(kind)
+        begins, inside = (field.beliefs[found, 2 * kind[found] - back] for back in (1, 0))
+        goes_on = (inside > begins) & (kind[found] == kind[found - 1])
         spans: list[list[Span]] = [[] for _ in texts]
-        for text, start, end, label in np.stack([*graph[:3], labels])[:, found].T.tolist():
-            own, kind = spans[text], self.kinds[label - 1]
-            if own and own[-1].kind == kind and start - own[-1].end <= 1:
-                start = own.pop().start
-            own.append(Span(kind, start, end))
-        return spans
-
-    def _design(self, graph: _Graph) -> _Design:
-        columns = self.features.get_indexer(graph.features.ravel()).reshape(graph.features.shape)
-        known, size = columns[-1] >= 0, len(self.features) + 1
-        pairs, _ = distinct(graph.word[known] * size + columns[-1][known])
-        columns[columns < 0] = size - 1
-        return _Design(columns[:-1], pairs % size, pairs // size)
-
-    def _propagate(self, graph: _Graph, design: _Design) -> tuple[np.ndarray, list[np.ndarray]]:
-        """The log beliefs of the variables, and the log messages into both ends of each edge."""
-        n_variables = len(graph.text)
-        shared = _add_up(design.shared_by_word, self.weights[:, design.shared], n_variables)
-        local = shared.take(graph.word, axis=1)
-        for columns in design.own:
-            local += self.weights.take(columns, axis=1)
-
-        beliefs = local
-        messages = [np.zeros((len(local), *ends.shape), np.float32) for ends in graph.edges]
-        for _ in range(_MAX_SWEEPS):
-            updated, change = local.copy(), 0.0
-            for ends, message, factor in zip(graph.edges, messages, np.exp(self.couplings)):
-                cavity = _softmax(beliefs.take(ends, axis=1) - message)
-                new = np.log(np.stack([factor @ cavity[:, 1], factor.T @ cavity[:, 0]], axis=1))
-                change = max(change, np.abs(new - message).max(initial=0))
-                message[:] = new
-                updated += _add_up(ends.ravel(), new.reshape(len(new), -1), n_variables)
-            beliefs = updated
-            if change < _TOLERANCE:
+        columns = tokens.text[found], kind[found], tokens.start[found], tokens.end[found], goes_on
+        for text, number, start, end, extends in np.column_stack(columns).tolist():
+            start = spans[text].pop().start if extends else start
+            spans[text].append(Span(self.kinds[number - 1], start, end))
+        return Tagging(spans, ~np.isin(np.arange(len(texts)), field.unsettled_texts))
+
+    def scores(self, tokens: Tokens, rows: np.ndarray | None = None) -> np.ndarray:
+        """What its own features say for each label of each token."""
+        rows = self._rows_of(tokens) if rows is None else rows
+        weights = self.weights.astype(np.float32)
+        scores = np.zeros((rows.shape[1], weights.shape[1]), np.float32)
+        for own in rows:
+            scores += weights.take(own, axis=0, mode="wrap")
+        return scores.astype(np.float64)
+
+    def potentials(self) -> np.ndarray:
+        """Per kind of edge, ``APART`` too, the weight of each pair of labels; 0 if impossible."""
+        n_labels = self.weights.shape[1]
+        apart = np.broadcast_to(_may_follow_anything(n_labels), (1, n_labels, n_labels))
+        return np.concatenate([np.exp(self.transitions), apart])
+
+    def propagate(self, tokens: Tokens, rows: np.ndarray | None = None) -> Field:
+        return Field(tokens, self.scores(tokens, rows), self.potentials(), np.expm1(self.couplings))
+
+    def _rows_of(self, tokens: Tokens) -> np.ndarray:
+        known = pd.Index(self.features)
+        return np.array([known.get_indexer(own) for own in tokens.features], np.int32)
+
+    def _gradients(self, tokens: Tokens, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
+        """Observed less expected counts, for the weights, the transitions and the couplings."""
+        field = self.propagate(tokens, rows)
+        truth = np.eye(self.weights.shape[1])[labels]
+        wrong = np.flatnonzero(field.beliefs[np.arange(len(labels)), labels] < 1 - 1e-5)
+        errors, at = (truth - field.beliefs)[wrong].T, rows[:, wrong].ravel() % len(self.weights)
+        by_weight = np.column_stack(
+            [np.bincount(at, np.tile(own, len(rows)), len(self.weights)) for own in errors]
+        ).astype(float)
+        by_weight[-1] = 0
+        return [by_weight, field.chain_errors(truth), field.skip_errors(_per_kind(truth))]
+
+
+class Field:
+    """Belief propagation on the tokens of some texts, run when the field is made.
+
+    Only tokens whose belief has moved send again, so ordinary words cost about one sweep.
+    """
+
+    def __init__(
+        self, tokens: Tokens, scores: np.ndarray, potentials: np.ndarray, gains: np.ndarray
+    ) -> None:
+        self._potentials, self._gains = potentials, gains
+        self._edge = np.append(tokens.edge, APART)
+        self._own = np.exp(np.clip(scores - scores[:, :1], -_LARGEST_SCORE, _LARGEST_SCORE))
+        self._with_skips = self._own.copy()
+        # At first every token takes its neighbours for no entity.
+        self._from_left = potentials[:, 0, :].take(self._edge[:-1], axis=0)
+        self._from_right = potentials[:, :, 0].take(self._edge[1:], axis=0)
+        self.beliefs = _normalised(self._own * self._from_left * self._from_right)
+        self._along_chains(np.arange(len(scores)))
+
+        self._skips, self._skip_messages = np.zeros((4, 0), np.int64), np.zeros((2, 0))
+        moved = np.flatnonzero(self.beliefs[:, 0] < 0.5)
+        for _ in range(_MAX_ROUNDS):
+            if not len(moved):
                 break
-        return beliefs, messages
-
-    def _gradients(
-        self, graph: _Graph, design: _Design, truth: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Observed less expected counts, for the weights and for the couplings."""
-        beliefs, messages = self._propagate(graph, design)
-        error, size = truth - _softmax(beliefs), self.weights.shape[1]
-        per_word = _add_up(graph.word, error, len(graph.word))
-        by_weight = _add_up(design.shared, per_word[:, design.shared_by_word], size)
-        for columns in design.own:
-            by_weight += _add_up(columns, error, size)
-        by_weight[:, -1] = 0
-
-        by_coupling = []
-        for ends, message, factor in zip(graph.edges, messages, np.exp(self.couplings)):
-            first, second = _softmax(beliefs.take(ends, axis=1) - message).swapaxes(0, 1)
-            first = first / (first * (factor @ second)).sum(axis=0)
-            observed = truth[:, ends[0]] @ truth[:, ends[1]].T
-            by_coupling.append(observed - factor * (first @ second.T))
-        # A skip edge rewards agreement on any label alike. Were one label ahead by however little,
-        # enough repeats of a harmless word would add up to it.
-        by_coupling[1:] = [np.trace(own) * np.eye(len(own)) for own in by_coupling[1:]]
-        return by_weight, np.stack(by_coupling)
-
-
-def _build_graph(texts: Sequence[str]) -> _Graph:
-    joined = as_code_points(texts)
-    classes = CharacterTable(_character_class)(joined.symbols).astype(np.uint8)
-    folded = CharacterTable(fold_character)(joined.symbols)
-    codes = (folded ^ (folded >> 8)).astype(np.uint8)
-    starts, ends = true_runs((classes & (_LOWER | _UPPER | _DIGIT)) > 0)
-    text_of = owners_of(joined.count_per_text(starts))
-
-    # A capital or digit marks its own token, and a binder the next one in the same text.
-    marks = np.flatnonzero(classes > _LOWER)
-    marked = np.searchsorted(ends, marks, side="right")
-    marked = marked[np.append(text_of, -1)[marked] == joined.text_at(marks)]
-    token = marked[changes(marked)]
-    text, start, end = text_of[token], starts[token], ends[token]
-
-    def around(offset: int) -> tuple[np.ndarray, np.ndarray]:
-        """The token at an offset, and the gap on its inner side; zeros beyond the text."""
-        other = np.clip(token + offset, 0, max(len(starts) - 1, 0))
-        exists = (other == token + offset) & (text_of[other] == text)
-        left = other - (offset > 0)
-        gap_start, gap_end = ends.take(left, mode="clip"), starts.take(left + 1, mode="clip")
-        return (
-            span_hashes(codes, starts[other], ends[other]) * exists,
-            span_hashes(codes, gap_start * exists, gap_end * exists),
+            self._add_stars(tokens, moved[self.beliefs[moved, 0] < 0.5])
+            moved = self._along_skips(np.isin(tokens.text[self.skips.centre], tokens.text[moved]))
+            moved = np.concatenate([moved, *self._along_chains(moved)])
+        self.unsettled_texts = tokens.text[moved]
+
+    @property
+    def skips(self) -> Skips:
+        return Skips(*self._skips)
+
+    def chain_errors(self, truth: np.ndarray) -> np.ndarray:
+        """Per kind of edge, how much more often each pair of labels occurs than is expected."""
+        errors = []
+        for edge, potential in enumerate(self._potentials[:APART]):
+            right = np.flatnonzero(self._edge == edge)
+            first = _product(right - 1, self._with_skips, self._from_left)
+            second = _product(right, self._with_skips, self._from_right)
+            first /= _row_sums((first @ potential) * second)[:, None]
+            errors.append(truth[right - 1].T @ truth[right] - potential * (first.T @ second))
+        return np.array(errors)
+
+    def skip_errors(self, true_kinds: np.ndarray) -> np.ndarray:
+        """Per kind of skip edge, how much more often it joins two of a kind than is expected."""
+        centre, repeat, similar, kind = self.skips
+        both, gain = self._cavities().prod(axis=0), self._gains[similar, kind]
+        observed = true_kinds[centre, kind] * true_kinds[repeat, kind]
+        errors = np.zeros(self._gains.shape)
+        np.add.at(errors, (similar, kind), observed - both * (1 + gain) / (1 + both * gain))
+        return errors
+
+    def _add_stars(self, tokens: Tokens, believed: np.ndarray) -> None:
+        believed = believed[~np.isin(tokens.stem[believed], tokens.stem[self.skips.centre])]
+        doubt = self.beliefs[believed, 0]
+        believed = believed[np.lexsort((believed, doubt, tokens.stem[believed]))]
+        centres = believed[changes(tokens.stem[believed]) & (tokens.stem[believed] > 0)]
+        star = pd.Index(tokens.stem[centres]).get_indexer(tokens.stem)
+        star[centres] = -1
+        centre, repeat = centres[star[star >= 0]], np.flatnonzero(star >= 0)
+        similar = tokens.word[centre] != tokens.word[repeat]
+        added = Skips(centre, repeat, similar, _per_kind(self.beliefs[centre]).argmax(axis=1))
+        self._skips = np.hstack([self._skips, added])
+        self._skip_messages = np.hstack([self._skip_messages, np.zeros((2, len(repeat)))])
+
+    def _along_chains(self, senders: np.ndarray) -> list[np.ndarray]:
+        """Pass messages until no belief moves. Returns the tokens that moved in each sweep."""
+        sweeps = []
+        directions = (
+            (1, self._from_left, np.hstack(self._potentials)),
+            (-1, self._from_right, np.hstack(self._potentials.transpose(0, 2, 1))),
         )
+        while len(senders):
+            receivers = []
+            for step, messages, side_by_side in directions:
+                edge = self._edge[senders + max(step, 0)]
+                source, edge = senders[edge != APART], edge[edge != APART]
+                offers = _product(source, self._with_skips, messages) @ side_by_side
+                chosen = np.arange(len(source)) * len(self._potentials) + edge
+                offers = offers.reshape(-1, messages.shape[1]).take(chosen, axis=0)
+                messages[source + step] = _normalised(offers)
+                receivers.append(source + step)
+            senders = self._update_beliefs(distinct(np.concatenate(receivers))[0])
+            sweeps.append(senders)
+        return sweeps
+
+    def _along_skips(self, chosen: np.ndarray) -> np.ndarray:
+        """Send both ways over the chosen edges. A message is the log of a factor for their kind."""
+        ends, (*_, similar, kind) = self._skips[:2], self.skips
+        new = np.log1p(self._gains[similar, kind] * self._cavities()[::-1])
+        self._skip_messages[:, chosen] = new[:, chosen]
+        factors = np.exp(np.minimum(self._received(), _LARGEST_SCORE))
+        for label in (2 * kind + 1, 2 * kind + 2):
+            self._with_skips[ends, label] = self._own[ends, label] * factors
+        return self._update_beliefs(distinct(ends[:, chosen].ravel())[0])
+
+    def _received(self) -> np.ndarray:
+        """For both ends of each skip edge, the sum of all messages over skip edges."""
+        ends = self._skips[:2]
+        return np.bincount(ends.ravel(), self._skip_messages.ravel())[ends]
+
+    def _cavities(self) -> np.ndarray:
+        """For both ends of each skip edge, the chance of its kind were it not for that edge."""
+        ends, kind = self._skips[:2], self.skips.kind[:, None]
+        odds = _product(ends, self._own, self._from_left, self._from_right)
+        of_kind = (np.arange(odds.shape[2]) - 1) // 2 == kind
+        others = np.exp(np.minimum(self._received() - self._skip_messages, _LARGEST_SCORE))
+        favouring = (odds * of_kind).sum(axis=2) * others
+        return favouring / (favouring + (odds * ~of_kind).sum(axis=2))
+
+    def _update_beliefs(self, tokens: np.ndarray) -> np.ndarray:
+        """Bring some tokens' beliefs up to date, and return those that moved."""
+        new = _normalised(_product(tokens, self._with_skips, self._from_left, self._from_right))
+        moved = _row_sums(np.abs(new - self.beliefs.take(tokens, axis=0))) > _TOLERANCE
+        self.beliefs[tokens] = new
+        return tokens[moved]
+
+
+def _frequent_features(batches: Sequence[Tokens]) -> np.ndarray:
+    once_per_text = [np.zeros(0, np.uint64)]
+    for tokens in batches:
+        for own in tokens.features:
+            once_per_text.append(own[~pd.Index(own + tokens.text.view(np.uint64)).duplicated()])
+    features, n_texts = distinct(np.concatenate(once_per_text))
+    return features[n_texts >= _MIN_TEXTS_PER_FEATURE]
+
+
+def _possible_transitions(
+    batches: Sequence[Tokens], labels: Sequence[np.ndarray], n_labels: int
+) -> np.ndarray:
+    """An entity goes on only over such edges as one of its kind crosses in the examples."""
+    possible = np.tile(_may_follow_anything(n_labels), (APART + 1, n_labels, 1))
+    for tokens, own in zip(batches, labels):
+        inside = ~_may_follow_anything(n_labels)[own]
+        for earlier in (own - 1, own):
+            possible[tokens.edge[inside], earlier[inside], own[inside]] = True
+    return possible[:APART]
 
-    inside = np.bitwise_or.reduceat(classes, np.column_stack([start, end]).ravel())[::2]
-    shape = inside * 8 + classes[start]
-    word = span_hashes(codes, start, end)
-    (earlier, earlier_gap), (before, gap), (after, later_gap) = around(-2), around(-1), around(1)
-    templates = [
-        combine(shape),
-        combine(shape, np.searchsorted(_LENGTH_STEPS, end - start, side="right")),
-        word,
-        combine(gap, shape),
-        combine(later_gap, after),
-        combine(before, gap),
-        combine(earlier, earlier_gap, before, gap),
-        combine(earlier, earlier_gap, gap, shape),
-        combine(before, gap, shape),
-    ]
-    features = np.stack([combine(hashes, number) for number, hashes in enumerate(templates)])
-
-    adjacent = np.flatnonzero((start[1:] - end[:-1] <= 1) & (text[1:] == text[:-1]))
-    stem_end = np.where(inside & _DIGIT, end, np.minimum(end, start + _STEM_CHARS))
-    word_number, repeats = _link_equal(combine(word, text))
-    first_uses = np.flatnonzero(word_number == np.arange(len(token)))
-    _, similar = _link_equal(combine(span_hashes(codes, start, stem_end), text)[first_uses])
-    edges = [np.stack([adjacent, adjacent + 1]), repeats, first_uses[similar]]
-    origin = joined.bounds[text]
-    return _Graph(text, start - origin, end - origin, features, word_number, edges)
-
-
-def _link_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key occurs first, and an edge from there to each of its later occurrences."""
-    order = np.argsort(keys)
-    bounds = run_bounds(keys[order])
-    first = np.empty_like(order)
-    first[order] = np.repeat(np.minimum.reduceat(order, bounds[:-1]), np.diff(bounds))
-    later = np.flatnonzero(first != np.arange(len(keys)))
-    return first, np.stack([first[later], later])
-
-
-def _learnable_features(graph: _Graph, is_entity: np.ndarray) -> pd.Index:
-    """The features of several texts. Repeats share only contexts that mostly precede an entity.
-
-    A frequent word would otherwise add up the noise of all the contexts that it appears in.
-    """
-    seen = pd.DataFrame({"feature": graph.features.ravel()})
-    seen["text"] = np.tile(graph.text, len(graph.features))
-    features, n_texts = distinct(seen.drop_duplicates()["feature"].to_numpy())
-    entity_share = pd.Series(is_entity).groupby(graph.features[-1]).mean()
-    weak = entity_share.index[entity_share < _MIN_CUE_PRECISION]
-    return pd.Index(np.setdiff1d(features[n_texts >= _MIN_TEXTS_PER_FEATURE], weak))
 
+def _may_follow_anything(n_labels: int) -> np.ndarray:
+    return np.array([label == 0 or label % 2 == 1 for label in range(n_labels)])
 
-def _true_labels(
-    graph: _Graph, spans: Sequence[Sequence[Span]], kinds: Sequence[str]
-) -> np.ndarray:
-    labels = np.zeros(len(graph.text), np.int64)
-    places = graph.text << 32 | graph.start
+
+def _true_labels(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: list[str]) -> np.ndarray:
+    labels = np.zeros(len(tokens.text), np.int64)
+    bounds = bounds_of(np.bincount(tokens.text, minlength=len(spans)))
     for text, own in enumerate(spans):
+        starts = tokens.start[bounds[text] : bounds[text + 1]]
         for kind, start, end in own:
-            first, last = np.searchsorted(places, [text << 32 | start, text << 32 | end])
-            labels[first:last] = kinds.index(kind) + 1
+            covered = np.arange(*bounds[text] + np.searchsorted(starts, [start, end]))
+            labels[covered] = 2 * kinds.index(kind) + 1
+            labels[covered[1:]] += tokens.edge[covered[1:]] != APART
     return labels
 
 
-def _character_class(character: str) -> int:
-    if character.isalpha():
-        return _UPPER if character.isupper() else _LOWER
-    return _DIGIT if character.isdigit() else _BINDER * (character in "=:_")
+def _per_kind(chances: np.ndarray) -> np.ndarray:
+    return chances[:, 1::2] + chances[:, 2::2]
+
+
+def _product(rows: np.ndarray, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    product = first.take(rows, axis=0)
+    for other in others:
+        product *= other.take(rows, axis=0)
+    return product
 
 
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(np.maximum(scores - scores.max(axis=0), -60))
-    return odds / odds.sum(axis=0)
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    # For rows this short, a product is many times faster than a reduction.
+    return matrix @ np.ones(matrix.shape[1])
 
 
-def _add_up(targets: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(targets, row, size) for row in values], np.float32)
+def _normalised(odds: np.ndarray) -> np.ndarray:
+    odds *= (1 / _row_sums(odds))[:, None]
+    return odds

@@ -1,5 +1,7 @@
 """All names, addresses, numbers and secrets here are made up for the tests."""
 
+import hashlib
+import random
 import re
 from dataclasses import replace
 from itertools import product
@@ -9,7 +11,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from protonflow.llm import skip_chain
+from protonflow.llm import jobs, skip_chain
+from protonflow.llm.model_files import load_model, save_model
 from protonflow.llm.personal_data import (
     default_tagger,
     find_personal_data,
@@ -18,6 +21,8 @@ from protonflow.llm.personal_data import (
     train_tagger,
 )
 from protonflow.llm.seed_mentions import seed_mentions
+from protonflow.llm.token_features import Tokenizer
+from tests.llm.annotated_texts import annotated_texts
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, unordered
 
 LETTER = (
@@ -32,21 +37,54 @@ def found_in(text, spans):
     return [(kind, text[start:end]) for kind, start, end in spans]
 
 
-@settings(max_examples=500, deadline=None)
-@given(st.text("a1_-.@ ", max_size=30))
-def test_the_quick_patterns_match_like_the_plain_ones(text):
-    plain = {
+def plain_spans(text):
+    """The four patterns and their checks, written without regard to speed."""
+
+    def luhn(digits):
+        doubled = [digit * (1 + place % 2) for place, digit in enumerate(reversed(digits))]
+        return sum(value - 9 * (value > 9) for value in doubled) % 10 == 0
+
+    rules = {
         "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
         "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
     }
+    for kind, rule in rules.items():
+        for match in re.finditer(rule, text):
+            digits = [int(own) for own in match[0] if own in "0123456789"]
+            if (
+                kind == "email"
+                or (kind == "ip" and max(map(int, match[0].split("."))) <= 255)
+                or (kind == "card" and 13 <= len(digits) <= 19 and luhn(digits))
+                or (kind == "phone" and 9 <= len(digits) <= 15)
+            ):
+                yield kind, *match.span()
+
+
+BITS = [*"a1_-.@ +()é٣", "1.", "0.", "256", "+1 ", "@b.c"]
+BITS += ["4111", "1111 1111 1111", "4222222222222"]
+
+
+@settings(max_examples=1000, deadline=None)
+@given(st.lists(st.sampled_from(BITS), max_size=30).map("".join))
+def test_the_quick_patterns_match_like_the_plain_ones(text):
     for subject in (text, text.replace("a", "1.").replace("_", "0.")):
-        matches = [(kind, m) for kind, rule in plain.items() for m in re.finditer(rule, subject)]
-        expected = [
-            (kind, *m.span())
-            for kind, m in matches
-            if kind == "email" or max(map(int, m[0].split("."))) <= 255
-        ]
-        assert [span for span in pattern_spans(subject) if span.kind in plain] == expected
+        assert pattern_spans(subject) == list(plain_spans(subject))
+
+
+def test_the_report_equals_the_plain_patterns(spark, tmp_path):
+    draw, kinds = random.Random(0), ("email", "ip", "card", "phone")
+    texts = ["".join(draw.choices([*BITS, "1.2.3.4"], k=draw.randint(0, 40))) for _ in range(800)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    report = sorted(jobs.personal_data(spark, str(tmp_path)).collect())
+    for row, text in zip(report, texts, strict=True):
+        spans = list(plain_spans(text))
+        base = ",".join(":".join(map(str, span)) for span in spans)
+        assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in kinds]
+        assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
+        assert row.spans.startswith(base)
+    assert np.sum([row[1:5] for row in report], axis=0).min() > 30
 
 
 @pytest.mark.parametrize(
@@ -65,37 +103,96 @@ def test_patterns_and_their_checks(text, expected):
 
 
 def test_a_name_is_found_wherever_it_recurs_but_only_after_a_cue():
-    with_cue, without = default_tagger().tag([LETTER, LETTER.replace("Dr. ", "")])
+    with_cue, without = default_tagger().tag([LETTER, LETTER.replace("Dr. ", "")]).spans
     names = [("person", "Okafor"), ("person", "Okafor"), ("person", "Okafors")]
     assert found_in(LETTER, with_cue) == [*names, ("secret", "9f3a77c01be24d5e")]
     assert [span.kind for span in without] == ["secret"]
 
 
+def precision_and_recall(found, truth):
+    hits = sum(len({*a} & {*b}) for a, b in zip(found, truth))
+    return hits / sum(map(len, found)), hits / sum(map(len, truth))
+
+
 def test_held_out_accuracy_and_the_gain_from_skip_edges():
-    texts, truth = seed_mentions(200, seed=1)
+    (texts, truth), tagger = seed_mentions(200, seed=1), default_tagger()
+    chain_only = replace(tagger, couplings=0 * tagger.couplings)
+    precision, recall = precision_and_recall(tagger.tag(texts).spans, truth)
+    assert precision > 0.95 and recall > 0.95
+    assert precision_and_recall(chain_only.tag(texts).spans, truth)[1] < recall - 0.15
 
-    def f1(tagger):
-        hits = sum(len({*a} & {*b}) for a, b in zip(tagger.tag(texts), truth))
-        return 2 * hits / sum(map(len, tagger.tag(texts) + truth))
 
-    tagger = default_tagger()
-    chain_only = replace(tagger, couplings=tagger.couplings * np.array([1, 0, 0])[:, None, None])
-    assert f1(tagger) > 0.9 and f1(tagger) > f1(chain_only)
+def test_accuracy_on_texts_annotated_by_hand():
+    texts, truth = annotated_texts()
+    tagging = default_tagger().tag(texts)
+    precision, recall = precision_and_recall(tagging.spans, truth)
+    assert precision >= 0.9 and recall >= 0.85 and tagging.converged.all()
+    assert [default_tagger().tag([text]).spans[0] for text in texts] == tagging.spans
+
+
+def test_secrets_and_names_are_masked_whole(spark):
+    cases = {
+        "api_key=sk-live-abcdefghijklmnop": "api_key=[SECRET]",
+        "password: correct-horse-battery": "password: [SECRET]",
+        "secret: abc.def/ghi+jkl, I think": "secret: [SECRET], I think",
+        "token=q7ab+cd/ef== next": "token=[SECRET] next",
+        "DB_PASSWORD=$p@ssw0rd! next": "DB_PASSWORD=[SECRET] next",
+        'password = "blue horse at noon" next': 'password = "[SECRET]" next',
+        'secret="Ab9x4111111111111111Zq77k"': 'secret="[SECRET]"',
+        "password: swordfish. He typed swordfish in.": "password: [SECRET]. He typed [SECRET] in.",
+        "Dr. Okafor came.": "Dr. [PERSON] came.",
+        "Dr. Okafor came. Then OKAFOR left.": "Dr. [PERSON] came. Then [PERSON] left.",
+        "Dr. Okafor came" + ", OKAFOR sat" * 3000: "Dr. [PERSON] came" + ", [PERSON] sat" * 3000,
+        "Patient: JOHN SMITH": "Patient: [PERSON]",
+        "We met Jane Miller, and Miller paid.": "We met [PERSON], and [PERSON] paid.",
+        "Dear Customer, the Customer is right.": "Dear Customer, the Customer is right.",
+    }
+    masked = mask_personal_data(documents(spark, list(enumerate(cases)))).orderBy("doc_id")
+    assert [row.text for row in masked.collect()] == list(cases.values())
 
 
 def test_beliefs_are_close_to_exact_marginals_on_a_graph_with_a_loop():
     draw, tagger = np.random.default_rng(0), default_tagger()
-    weights, couplings = (draw.normal(0, 0.4, a.shape) for a in (tagger.weights, tagger.couplings))
-    model = replace(tagger, weights=weights, couplings=couplings)
-    graph = skip_chain._build_graph(["Mr. Ann Lee met Ann Lee"])
-    design = model._design(graph)
-    local, _ = replace(model, couplings=0 * couplings)._propagate(graph, design)
-    exact, variables = np.zeros(local.shape), np.arange(local.shape[1])
-    for labels in map(np.array, product(range(len(local)), repeat=len(variables))):
-        joint = sum(c[labels[a], labels[b]].sum() for c, (a, b) in zip(couplings, graph.edges))
-        exact[labels, variables] += np.exp(local[labels, variables].sum() + joint)
-    beliefs = skip_chain._softmax(model._propagate(graph, design)[0])
-    assert beliefs == pytest.approx(exact / exact.sum(axis=0), abs=0.01)
+    tokens = Tokenizer(tagger.word_classes)(["Ann Lee met Ann Lee"])
+    scores, gains = draw.normal(0, 0.7, (5, 7)), draw.uniform(0.5, 1.5, tagger.couplings.shape)
+    transitions = np.where(np.isinf(tagger.transitions), -np.inf, draw.normal(0, 0.4, (3, 7, 7)))
+    potentials = replace(tagger, transitions=transitions).potentials()
+    field = skip_chain.Field(tokens, scores, potentials, gains)
+    assert sorted(map(sorted, zip(*field.skips[:2]))) == [[0, 3], [1, 4]]
+
+    exact, each = np.zeros(scores.shape), np.arange(len(scores))
+    for labels in map(np.array, product(range(7), repeat=len(scores))):
+        weight = np.exp(scores[each, labels].sum())
+        weight *= potentials[tokens.edge, [0, *labels[:-1]], labels].prod()
+        for centre, repeat, similar, kind in zip(*field.skips):
+            agree = (labels[centre] - 1) // 2 == (labels[repeat] - 1) // 2 == kind
+            weight *= 1 + agree * gains[similar, kind]
+        exact[each, labels] += weight
+    assert field.beliefs == pytest.approx(exact / exact.sum(axis=1)[:, None], abs=0.01)
+
+
+def test_a_tie_goes_to_no_entity_and_then_to_the_first_kind():
+    tagger = default_tagger()
+
+    def kinds_found(*log_odds):
+        weights = np.zeros(tagger.weights.shape)
+        weights[:, 1::2] = log_odds
+        even = replace(tagger, weights=weights)
+        return [span.kind for span in even.tag(["word"]).spans[0]]
+
+    assert kinds_found(0, 0, 0) == [] and kinds_found(0, 1, 1) == [tagger.kinds[1]]
+
+
+def test_texts_whose_messages_have_not_settled_are_reported(monkeypatch):
+    tagger = default_tagger()
+    monkeypatch.setattr(skip_chain, "_MAX_ROUNDS", 1)
+    assert tagger.tag(["plain words", LETTER]).converged.tolist() == [True, False]
+
+
+def test_a_saved_tagger_finds_the_same(spark, tmp_path):
+    save_model(spark, default_tagger(), str(tmp_path))
+    loaded = load_model(spark, skip_chain.SkipChain, str(tmp_path))
+    assert loaded.tag([LETTER]).spans == default_tagger().tag([LETTER]).spans
 
 
 def test_finding_and_masking_on_odd_rows(spark):
@@ -120,13 +217,13 @@ def test_finding_and_masking_on_odd_rows(spark):
 @pytest.mark.parametrize("line", ['TOKEN = "{}"!! AND SO ON', "then set api_key={} there"])
 def test_secrets_are_found_in_any_case(line, secret):
     text = line.format(secret)
-    assert found_in(text, default_tagger().tag([text])[0]) == [("secret", secret)]
+    assert found_in(text, default_tagger().tag([text]).spans[0]) == [("secret", secret)]
 
 
 @pytest.mark.parametrize("word", ["A", "Un", "The", "Yesterday", "NATO", "2019"])
 def test_repetition_alone_makes_no_entity(word):
     texts = [" ".join(f"{word} {prose(i, 8)}." for i in range(n)) for n in (1, 5, 50, 2000)]
-    assert default_tagger().tag(texts) == [[]] * len(texts)
+    assert default_tagger().tag(texts).spans == [[]] * len(texts)
 
 
 def test_numbers_that_touch_each_other_are_all_masked(spark):
@@ -150,5 +247,5 @@ def test_a_tagger_learns_other_kinds_from_annotations(spark):
         rows.append((f"the vessel {ship} lay in {port} then", [("ship", 11, 11 + len(ship))]))
     schema = "text string, spans array<struct<kind string, start int, end int>>"
     tagger = train_tagger(spark.createDataFrame(rows, schema))
-    assert tagger.tag(["the vessel Zebra lay in Dover then"]) == [[("ship", 11, 16)]]
-    assert train_tagger(spark.createDataFrame([], schema)).tag(["Dr. Who"]) == [[]]
+    assert tagger.tag(["the vessel Zebra lay in Dover then"]).spans == [[("ship", 11, 16)]]
+    assert train_tagger(spark.createDataFrame([], schema)).tag(["Dr. Who"]).spans == [[]]
