@@ -80,7 +80,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the winning regression's output, held between 0 and 1; a tie goes to the first
     language in order. A text that is null or has no letter is ``und`` with score 0, as is every
-    text if the model had no examples. Null ids and repeated rows stay, and nothing is shuffled.
+    text if the model had no examples. Null ids and repeated rows stay, an empty table gives no
+    rows, and nothing is shuffled. A text is never split: it takes about 40 times its size.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
 

@@ -8,11 +8,14 @@ expected grade to rank by, and tail probabilities to select by that can never cr
 from __future__ import annotations
 
 import string
+import warnings
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,13 +25,12 @@ from protonflow.llm.arrays import (
     distinct,
     list_array,
     owners_of,
-    ranges,
     span_hashes,
     true_runs,
 )
+from protonflow.llm.ordinal import Examples, chance_to_reach, fit_with_best_penalty
 from protonflow.llm.tables import balanced_sample
 from protonflow.llm.texts import as_bytes, map_texts, per_document, whole_text
-from protonflow.workspace import checkpoint
 
 _FEATURE_BITS = 48
 _STEM_BYTES = (4, 6)
@@ -40,44 +42,51 @@ _BYTE_KINDS = bytes.maketrans(
     b"a" * 26 + b"A" * 26 + b"0" * 10 + b"a" * 128,
 )
 _TRAINING_TASKS = 16
-_STEPS, _BATCH_ROWS, _LEARNING_RATE = 1500, 256, 2.0
 
 
 @dataclass(frozen=True)
 class QualityModel:
+    """Features are hashed to ``2 ** slot_bits`` weights, which are zero but at ``slots``."""
+
     grades: np.ndarray
     thresholds: np.ndarray
-    features: pd.Index
+    slot_bits: int
+    slots: np.ndarray
     weights: np.ndarray
+    converged: bool
 
 
 def train_quality_model(
-    rated: DataFrame, max_examples: int = 20_000, max_features: int = 2048, l1: float = 1.0
+    rated: DataFrame,
+    max_examples: int = 20_000,
+    slot_bits: int = 26,
+    l1_choices: Sequence[float] = (8, 2, 0.5),
+    l2: float = 0.1,
 ) -> QualityModel:
     """Learn from ``text`` and a numeric ``grade``, on at most ``max_examples`` whole texts.
 
-    Spark finds the ``max_features`` features that depend most on the grade, by their chi-square;
-    only that bounded matrix is fitted, with ``l1`` as the penalty per unit of weight. Rows without
-    a grade are ignored, repeated rows count once, and a null text is empty.
+    Where there are more, rare grades keep more of theirs, and each text is weighted by the number
+    that it stands for. The probabilities thus mean the same at any size. Every hashed feature can
+    get a weight, under the penalty ``l2`` and the one of ``l1_choices`` that held-out examples
+    favour. A fit that has not ``converged`` warns. Rows without a grade are ignored, repeated rows
+    count once, and a null text is empty.
     """
+    if not (1 <= slot_bits <= 31 and min(l1_choices) >= 0 and l2 > 0):
+        raise ValueError("need 1 <= slot_bits <= 31, every l1 >= 0 and l2 > 0")
     grade = F.nanvl(F.col("grade").cast("double"), F.lit(None))
-    examples = rated.select(grade.alias("grade"), whole_text().alias("text"))
-    sample, grades = balanced_sample(examples, "grade", max_examples)
+    rated = rated.select(grade.alias("grade"), whole_text().alias("text"))
+    sample, grades = balanced_sample(rated, "grade", max_examples)
+    if len(grades) > 1:
+        examples, grades, slots = _collect_examples(sample, slot_bits)
     if len(grades) < 2:
-        return QualityModel(np.array(grades), np.zeros(0), pd.Index([], "int64"), np.zeros(0))
-
-    sample = checkpoint(sample.repartition(_TRAINING_TASKS))
-    features = pd.Index(_telling_features(sample, max_features), "int64")
-
-    def known(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"known": list_array(*_known_features(texts, features))}
+        nothing = np.zeros(0, np.int64)
+        return QualityModel(np.array(grades), nothing, slot_bits, nothing, nothing, True)
 
-    table = sample.select("grade", map_texts(known, "known array<int>").known.alias("x")).toArrow()
-    rows = table["x"].combine_chunks()
-    levels = np.searchsorted(grades, table["grade"].to_numpy())
-    weights, thresholds = _fit(rows, levels, len(features), len(grades), l1)
-    used = weights != 0
-    return QualityModel(np.array(grades), thresholds, features[used], weights[used])
+    weights, thresholds, converged = fit_with_best_penalty(examples, l1_choices, l2)
+    if not converged:
+        warnings.warn("the quality model has not converged; try a larger l2", stacklevel=2)
+    used = np.flatnonzero(weights)
+    return QualityModel(grades, thresholds, slot_bits, slots[used], weights[used], converged)
 
 
 def grade_documents(
@@ -87,7 +96,8 @@ def grade_documents(
 
     The tail probability is that of ``min_grade`` or better, and a row is kept if it is at least
     ``min_probability``. A null text is graded as an empty one. A model that had no examples rejects
-    nothing and gives null figures. Null ids and repeated rows stay, and nothing is shuffled.
+    nothing and gives null figures. Null ids and repeated rows stay, an empty table gives no rows,
+    and nothing is shuffled. A text is never split: it takes about 30 times its size.
     """
     return per_document(docs, _verdict(model, min_grade, min_probability))
 
@@ -100,10 +110,14 @@ def keep_good(
 
 
 def _verdict(model: QualityModel, min_grade: float, min_probability: float) -> Column:
+    slots = pd.Index(model.slots)
+
     def grade(texts: pa.Array) -> dict[str, np.ndarray]:
-        known, bounds = _known_features(texts, model.features)
+        text, feature = _text_features(texts)
+        known = slots.get_indexer(feature >> (_FEATURE_BITS - model.slot_bits))
+        known, bounds = _per_text(text[known >= 0], known[known >= 0], len(texts))
         scores = np.bincount(owners_of(np.diff(bounds)), model.weights[known], len(texts))
-        chances = -np.diff(_chance_to_reach(scores, model.thresholds), axis=1)
+        chances = -np.diff(chance_to_reach(scores, model.thresholds), axis=1)
         tail = chances[:, model.grades >= min_grade].sum(axis=1)
         return {
             "expected_grade": chances @ model.grades,
@@ -117,75 +131,22 @@ def _verdict(model: QualityModel, min_grade: float, min_probability: float) -> C
     return map_texts(grade, schema)
 
 
-def _chance_to_reach(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
-    """A column per grade, beginning with ones, and a last column of zeros."""
-    edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
-    return 0.5 + 0.5 * np.tanh((scores[:, None] - edges) / 2)
-
+def _collect_examples(sample: DataFrame, slot_bits: int) -> tuple[Examples, np.ndarray, np.ndarray]:
+    """The sample's features, numbered from 0, its grades in order, and the slot of each number."""
 
-def _fit(
-    rows: pa.ListArray, levels: np.ndarray, n_features: int, n_grades: int, l1: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Maximise the penalised likelihood by AdaGrad with dual averaging (Duchi et al., 2011).
-
-    The thresholds stay ordered because all but the first are stored as the logarithm of a gap.
-    """
-    columns, bounds = rows.values.to_numpy(), rows.offsets.to_numpy().astype(np.int64)
-    sizes = np.diff(bounds)
-    penalty = np.concatenate([np.full(n_features, l1 / len(rows)), np.zeros(n_grades - 1)])
-    values, gradient_sum, square_sum = np.zeros((3, len(penalty)))
-    random = np.random.default_rng(0)
-
-    def gaps() -> np.ndarray:
-        return np.concatenate([[values[n_features]], np.exp(values[n_features + 1 :])])
-
-    for step in range(1, _STEPS + 1):
-        batch = random.integers(len(rows), size=_BATCH_ROWS)
-        row, column = owners_of(sizes[batch]), columns[ranges(bounds[batch], sizes[batch])]
-        reach = _chance_to_reach(np.bincount(row, values[column], _BATCH_ROWS), np.cumsum(gaps()))
-        level, each = levels[batch], np.arange(_BATCH_ROWS)
-        own, above = reach[each, level], reach[each, level + 1]
-        # The loss is -log(own - above); in this form its gradient is stable far from a threshold.
-        width = np.concatenate([[np.inf], gaps()[1:], [np.inf]])[level]
-        by_lower, by_upper = 1 - own + 1 / np.expm1(width), -above - 1 / np.expm1(width)
-        by_edge = np.bincount(level, by_lower, n_grades + 1)
-        by_edge += np.bincount(level + 1, by_upper, n_grades + 1)
-        by_gap = np.cumsum(by_edge[-2:0:-1])[::-1] * np.append(1, gaps()[1:])
-        by_weight = np.bincount(column, (own + above - 1)[row], n_features)
-
-        gradient = np.concatenate([by_weight, by_gap]) / _BATCH_ROWS
-        gradient_sum += gradient
-        square_sum += gradient**2
-        excess = np.maximum(np.abs(gradient_sum) - step * penalty, 0)
-        values = -np.sign(gradient_sum) * _LEARNING_RATE * excess / np.sqrt(square_sum + 1e-6)
-    return values[:n_features], np.cumsum(gaps())
-
-
-def _telling_features(sample: DataFrame, limit: int) -> list[int]:
     def listed(texts: pa.Array) -> dict[str, pa.Array]:
-        return {"all": list_array(*_per_text(*_text_features(texts), len(texts)))}
-
-    sizes = dict(sample.groupBy("grade").count().collect())
-    texts_with_feature = F.count("*")
-    chi_square = F.lit(0)
-    for grade, size in sorted(sizes.items()):
-        expected = texts_with_feature * (size / sum(sizes.values()))
-        chi_square += (F.count_if(F.col("grade") == grade) - expected) ** 2 / expected
-    best = (
-        sample.select("grade", F.explode(map_texts(listed, "all array<long>").all).alias("feature"))
-        .groupBy("feature")
-        .agg(chi_square.alias("chi_square"))
-        .orderBy(F.desc("chi_square"), "feature")
-        .limit(limit)
-    )
-    return [row.feature for row in best.collect()]
-
-
-def _known_features(texts: pa.Array, features: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the given features each text has."""
-    text, feature = _text_features(texts)
-    known = features.get_indexer(feature)
-    return _per_text(text[known >= 0], known[known >= 0], len(texts))
+        text, feature = _text_features(texts)
+        slots, bounds = _per_text(text, feature >> (_FEATURE_BITS - slot_bits), len(texts))
+        return {"slots": list_array(slots.astype(np.int32), bounds)}
+
+    slots = map_texts(listed, "slots array<int>").slots.alias("slots")
+    table = sample.repartition(_TRAINING_TASKS).select("grade", "label_size", slots).toArrow()
+    grades, level, n_drawn = np.unique(table["grade"], return_inverse=True, return_counts=True)
+    weight = table["label_size"].to_numpy() / n_drawn[level]
+    bounds = bounds_of(pc.list_value_length(table["slots"]).to_numpy())
+    features = pc.list_flatten(table["slots"]).dictionary_encode().combine_chunks()
+    examples = Examples(features.indices.to_numpy(), bounds, level, weight / weight.mean())
+    return examples, grades, features.dictionary.to_numpy().astype(np.int64)
 
 
 def _per_text(text: np.ndarray, feature: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,11 @@
-"""Joining documents by id, and drawing bounded training samples from them."""
+"""Joining documents by id, sharing objects with tasks, and drawing bounded training samples."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protonflow.operators.joins import broadcast_if_small
@@ -21,11 +24,22 @@ def join_on_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return rows.join(table, key, how)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of a checked size with its code. Each worker unpacks it only once."""
+
+    class WithCode:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(WithCode())
+
+
 def balanced_sample(examples: DataFrame, label: str, max_rows: int) -> tuple[DataFrame, list]:
     """At most ``max_rows`` distinct rows of ``text`` and ``label``, and all labels in order.
 
     Rare labels keep all their texts, and frequent ones share the rest evenly. Texts are drawn by
-    their hash, so the sample depends neither on the partitioning nor on the number of copies.
+    their hash, so the sample depends neither on the partitioning nor on the number of copies. Each
+    row also tells the ``label_size``: how many distinct texts its label has in all.
     """
     rows = examples.select(label, "text", F.xxhash64("text").alias("draw")).dropna()
     sizes = rows.groupBy(label).agg(F.count_distinct("draw")).limit(MAX_CLASSES + 1).collect()
@@ -41,4 +55,5 @@ def balanced_sample(examples: DataFrame, label: str, max_rows: int) -> tuple[Dat
         room -= taken
     drawn = rows.where(F.pmod("draw", F.lit(_DRAWS)) < F.create_map(*cutoffs)[F.col(label)])
     sample = drawn.distinct().orderBy("draw", label).limit(max_rows)
-    return sample.drop("draw"), sorted(value for value, _ in sizes)
+    label_size = F.create_map(*(F.lit(cell) for row in sizes for cell in row))[F.col(label)]
+    return sample.drop("draw").withColumn("label_size", label_size), sorted(dict(sizes))

@@ -1,12 +1,17 @@
 """Language identification and quality grading, on held-out texts."""
 
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from protonflow.llm import language_id, ordinal
+from protonflow.llm.arrays import bounds_of
 from protonflow.llm.language_id import identify_languages, train_language_model
+from protonflow.llm.model_files import load_model, save_model
 from protonflow.llm.quality import grade_documents, keep_good, train_quality_model
 from protonflow.llm.tables import balanced_sample
 from tests.llm.corpora import ODD_ROWS, SYLLABLES, by_id, documents, prose, words
@@ -38,6 +43,36 @@ def test_without_examples_no_language_is_known(spark):
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
+def ngrams(text):
+    padded = f"   {text.lower()}    "
+    return {padded[at : at + size] for size in range(1, 5) for at in range(len(padded) - 3)}
+
+
+def test_with_all_examples_as_landmarks_scores_equal_dense_kernel_ridge_regression(spark):
+    texts = [prose(i, 6 + i % 9, LANGUAGES[i % 3]) for i in range(75)]
+    examples = [(text, LANGUAGES[i % 3]) for i, text in enumerate(texts[:45])]
+    model = train_language_model(spark.createDataFrame(examples, ["text", "lang"]), ridge=0.3)
+    result = sorted(identify_languages(documents(spark, list(enumerate(texts))), model).collect())
+
+    # Hashing merges a few n-grams, so the kernel is close to that of the sets themselves.
+    (present,) = language_id._presence(pa.array(texts))
+    common = present.astype(float) @ present.T
+    kernel, sets = common / np.sqrt(np.outer(*[common.diagonal()] * 2)), list(map(ngrams, texts))
+    by_sets = [[len(a & b) / (len(a) * len(b)) ** 0.5 for a in sets] for b in sets]
+    assert kernel == pytest.approx(np.array(by_sets), abs=0.05)
+    targets = np.eye(3)[np.arange(45) % 3]
+    outputs = kernel[:, :45] @ np.linalg.solve(kernel[:45, :45] + 0.3 * np.eye(45), targets)
+    assert [row.lang_pred for row in result] == [LANGUAGES[i] for i in outputs.argmax(axis=1)]
+    assert [row.score for row in result] == pytest.approx(outputs.max(axis=1).clip(0, 1), abs=1e-4)
+
+
+def test_a_tie_between_languages_goes_to_the_first_also_in_a_saved_model(spark, tmp_path):
+    weights = np.full((2**15, 2), 0.01, np.float32)
+    save_model(spark, language_id.LanguageModel(("de", "en"), weights), str(tmp_path))
+    model = load_model(spark, language_id.LanguageModel, str(tmp_path))
+    assert identify_languages(documents(spark, [(1, "word")]), model).first().lang_pred == "de"
+
+
 def graded_text(seed, grade):
     """Deliberately spoiled prose: 1 is junk, 3 has made-up insults, and 5 is clean."""
     draw = random.Random(seed)
@@ -85,6 +120,76 @@ def test_too_few_grades_to_learn_from(spark, grades, expected):
     assert result.collect() == [(1, *expected)]
 
 
+def small_ordinal_problem():
+    draw = np.random.default_rng(0)
+    present = draw.random((300, 12)) < 0.3
+    level = np.digitize(present[:, :6] @ draw.normal(0, 2, 6) + draw.logistic(size=300), [-1, 0, 2])
+    bounds, weight = bounds_of(present.sum(axis=1)), draw.uniform(0.5, 2, 300)
+    return present, ordinal.Examples(np.nonzero(present)[1], bounds, level, weight)
+
+
+def test_the_fit_minimises_the_plain_ordinal_loss():
+    present, examples = small_ordinal_problem()
+
+    def loss(values):
+        weights, edges = values[:12], np.array([-np.inf, *values[12:], np.inf])
+        at_most = [1 / (1 + np.exp(present @ weights - edges[examples.level + k])) for k in (0, 1)]
+        penalty = 3 * np.abs(weights).sum() + 0.5 * (weights**2).sum() / 2
+        return penalty - examples.weight @ np.log(at_most[1] - at_most[0])
+
+    fit = ordinal.fit_ordinal(examples, l1=3, l2=0.5, tolerance=1e-5)
+    best = np.concatenate([fit.weights, fit.thresholds])
+    assert fit.converged and 0 < np.count_nonzero(fit.weights) < 12
+    assert all(loss(best + 1e-3 * step) > loss(best) for step in [*np.eye(15), *-np.eye(15)])
+
+
+def test_a_fit_that_is_cut_short_says_so(spark, monkeypatch):
+    monkeypatch.setattr(ordinal, "_MAX_ROUNDS", 1)
+    rows = [(graded_text(i, i % 2), i % 2) for i in range(20)]
+    rated = spark.createDataFrame(rows, "text string, grade int")
+    with pytest.warns(UserWarning, match="not converged"):
+        assert not train_quality_model(rated).converged
+
+
+def test_ten_thousand_rare_words_all_tell(spark):
+    draw = random.Random(0)
+    rare = ["".join(draw.choices("bcdfghjklmnpqrstvwxz", k=9)) for _ in range(10_000)]
+
+    def rated_texts(seed):
+        """Each rare word once, two to a text. Those at even places mark the good texts."""
+        for grade in (0, 1):
+            own = random.Random(seed).sample(rare[1 - grade :: 2], 5000)
+            yield from ((f"it is {a} and {b} too", grade) for a, b in zip(own[::2], own[1::2]))
+
+    rated = [row for seed in range(4) for row in rated_texts(seed)]
+    model = train_quality_model(spark.createDataFrame(rated, "text string, grade int"))
+    docs = documents(spark, [(i, f"it is {word} and {word} too") for i, word in enumerate(rare)])
+    right = [row.keep == (row.doc_id % 2 == 0) for row in grade_documents(docs, model, 1).collect()]
+    assert model.converged and np.mean(right) > 0.99
+
+
+def test_a_fit_to_a_tenth_of_noisy_labels_keeps_the_shares_of_the_grades(spark):
+    draw, rated = random.Random(0), []
+    for i in range(10_000):
+        grade = draw.choices([0, 1, 2], [5, 15, 80])[0]
+        hint = ["awful", "plain", "great"][grade if draw.random() < 0.4 else draw.randrange(3)]
+        rated.append((i, f"{hint} {prose(i, 5)}", grade))
+    rated = spark.createDataFrame(rated, "doc_id long, text string, grade int")
+    for max_examples in (10_000, 1000):
+        model = train_quality_model(rated, max_examples)
+        graded = [grade_documents(rated, model, least) for least in (1, 2)]
+        shares = [own.agg(F.avg("tail_probability")).first()[0] for own in graded]
+        assert shares == pytest.approx([0.95, 0.8], abs=0.025)
+
+
+def test_a_row_at_exactly_the_least_probability_is_kept(spark, quality_model):
+    no_weights = np.zeros_like(quality_model.weights)
+    even = replace(quality_model, thresholds=np.array([-1.0, 0.0]), weights=no_weights)
+    docs = documents(spark, [(1, "word")])
+    assert grade_documents(docs, even, 5).first()[2:] == (0.5, True)
+    assert keep_good(docs, even, 5, min_probability=np.nextafter(0.5, 1)).isEmpty()
+
+
 def test_a_sample_is_bounded_and_keeps_rare_labels_whole(spark):
     rows = [(f"text {i}", "rare" if i < 10 else "common") for i in range(1000)]
     examples = spark.createDataFrame(rows + [rows[500]] * 500, "text string, label string")
