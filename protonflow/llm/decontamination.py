@@ -1,55 +1,61 @@
 """Finding documents that quote a benchmark item, exactly or with a few edits.
 
-A document is contaminated if some passage of it is within ``edit_rate`` edits per character of a
-whole item, or of an excerpt of a long one, once case and runs of white space are folded. See
-``edit_search`` for the method.
-
-The benchmark goes to the tasks and the corpus is not shuffled. Each row is judged by its own text,
-so null ids and repeated rows stay as they are. Null and empty texts are clean. Items without text
-match nothing, repeated items count once, and with an empty benchmark every document is clean.
+``Quotation`` states the rule, which holds once case and runs of white space are folded, and ``cgk``
+the method. The benchmark is indexed once. If that index measures small, it goes to the tasks and
+the corpus is not shuffled. Otherwise Spark joins the keys of texts and items, and each text is
+searched for only the items that it shares a key with. Both ways give the same matches.
+
+Each row is judged by its own text, so null ids and repeated rows stay as they are, and an empty
+table gives no rows. Null and empty texts are clean. Items without text match nothing, repeated
+items count once, and with an empty benchmark every document is clean. A text is never split: it
+takes about 40 times its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from protonflow.llm.edit_search import LARGEST_SCALE, ItemIndex, normalised, walks_for_recall
-from protonflow.llm.texts import ROW_BYTES, chunks, id_and_text, map_texts, slices, whole_text
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
+
+from protonflow.llm.cgk import TRIALS, scales_of, walks_for_recall
+from protonflow.llm.edit_search import ItemIndex, Quotation, Walks, item_keys, normalised, text_keys
+from protonflow.llm.key_filter import BITS_PER_KEY, KeyFilter, occupied_words
+from protonflow.llm.tables import share
+from protonflow.llm.texts import CHUNK_BYTES, chunks, id_and_text, map_texts, slices, whole_text
+from protonflow.operators.joins import join_spread
+from protonflow.operators.ordering import top_per_group
 from protonflow.workspace import checkpoint
 
-_MATCHES = "array<struct<item_id long, distance int, start long, end long>>"
-# A task indexes this much of the benchmark at a time, and searches this much text with each index.
-_INDEX_CHARS = 2**18
-_SEARCH_BYTES = 2**26
+_MATCH = "item_id long, distance int, start long, end long"
+_MATCHES = f"array<struct<{_MATCH}>>"
+# What an item counts besides its text.
+_CHARS_PER_ITEM = 8
 
 
 @dataclass(frozen=True)
-class LeakSearch:
+class LeakSearch(Quotation):
     """What counts as a leak, and how hard to look.
 
-    ``recall`` is the share to find of copies that use up their edits. Exact copies are always
-    found, and no match is false. A benchmark above ``portion_bytes`` takes a pass per portion.
-
-    An item longer than ``excerpt_chars`` is also sought in excerpts of that length, which overlap
-    by half. Any quotation of one and a half times that length holds one, and so is a leak.
+    ``recall`` is the share to find of the excerpts that use up their edits; with 1 the search is
+    exact. Exact copies are always found, and no match is false. ``max_index_bytes`` bounds what
+    each Python worker holds of the benchmark.
     """
 
-    edit_rate: float = 0.1
     recall: float = 0.995
-    portion_bytes: int = 2**25
-    excerpt_chars: int = 256
+    max_index_bytes: int = 2**28
 
     def __post_init__(self) -> None:
-        if not (0 <= self.edit_rate < 0.5 and 0 < self.recall <= 1):
-            raise ValueError("edit_rate must lie in [0, 0.5) and recall in (0, 1]")
-        if self.excerpt_chars < LARGEST_SCALE:
-            raise ValueError(f"excerpt_chars must be at least {LARGEST_SCALE}")
+        super().__post_init__()
+        if not (0 < self.recall <= 1 and self.max_index_bytes > 0):
+            raise ValueError("recall must lie in (0, 1], and max_index_bytes be positive")
 
 
 def find_contamination(
@@ -61,58 +67,142 @@ def find_contamination(
     span in code points of the closest passage; among equally close ones, the first. An excerpt is
     reported only where the whole item is not found.
     """
-    rows = id_and_text(docs).withColumn("matches", F.array().cast(_MATCHES))
-    for number, matches in enumerate(_matches_per_portion(benchmark, search)):
-        rows = checkpoint(rows) if number else rows
-        rows = rows.withColumn("matches", F.sort_array(F.concat("matches", matches)))
-    return rows.select("doc_id", (F.size("matches") > 0).alias("contaminated"), "matches")
+    rows = _with_matches(id_and_text(docs), benchmark, search)
+    contaminated = (F.size("matches") > 0).alias("contaminated")
+    return rows.select("doc_id", contaminated, F.sort_array("matches").alias("matches"))
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
     """The rows without a match, with all their columns."""
-    for number, matches in enumerate(_matches_per_portion(benchmark, search)):
-        docs = (checkpoint(docs) if number else docs).where(F.size(matches) == 0)
-    return docs
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return _with_matches(rows, benchmark, search).where(F.size("matches") == 0).select("row.*")
+
+
+def short_items(benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """``item_id`` and folded ``text`` of the items so short that only a whole document matches."""
+    return _items(benchmark, search).where("scale = 0").select("item_id", "text")
+
+
+def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    """The distinct items, their ``text`` folded, with an excerpt's ``size`` and ``scale``."""
 
+    def prepare(texts: pa.Array) -> dict[str, Sequence]:
+        items = normalised(texts.to_pylist())
+        sizes = search.excerpt_sizes(np.array([len(item) for item in items]))
+        return {"text": items, "size": sizes, "scale": scales_of(sizes)}
 
-def _matches_per_portion(benchmark: DataFrame, search: LeakSearch) -> Iterator[Column]:
-    rows = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
-    (size,) = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()
-    portions = -(-(size or 0) // search.portion_bytes)
-    for portion in range(portions):
-        own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(portions)) == portion)
-        table = own.toArrow().sort_by("text")
-        items = zip(table["item_id"].to_pylist(), normalised(table["text"].to_pylist()))
-        if items := [(item_id, text) for item_id, text in items if text]:
-            yield _matches(*zip(*items), search)
+    prepared = map_texts(prepare, "text string, size int, scale int").alias("item")
+    rows = benchmark.select(F.col("item_id").cast("long"), prepared).select("item_id", "item.*")
+    return checkpoint(rows.distinct()).where("text != ''")
 
 
-def _matches(item_ids: Sequence[int | None], items: Sequence[str], search: LeakSearch) -> Column:
-    # The shortest form in which an item is sought is the hardest to find.
-    shortest = [item[: search.excerpt_chars] for item in items]
-    walks = walks_for_recall(shortest, search.edit_rate, search.recall)
+def _with_matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    items = _items(benchmark, search)
+    walks = _walks(items, search)
+    chars = dict(items.groupBy("scale").agg(F.sum(F.length("text") + _CHARS_PER_ITEM)).collect())
+    n_walks = {scale: len(walks.get(scale, ())) for scale in chars}
+    size = sum(chars[scale] * ItemIndex.bytes_per_character(n_walks[scale]) for scale in chars)
+    if size <= search.max_index_bytes:
+        return docs.withColumn("matches", _matches_by_index(items, walks, search))
+
+    n_keys = sum(chars[scale] * max(n_walks[scale], 1) for scale in chars)
+    n_words = min(n_keys * BITS_PER_KEY // 8, search.max_index_bytes // 4) // 8 + 1
+    docs = docs.withColumn("digest", F.unhex(F.md5(whole_text())))
+    candidates = _candidates(docs, items, walks, search, n_words)
+    found = _verify(docs, candidates, walks, search, math.ceil(size / search.max_index_bytes))
+    docs = join_spread(docs, checkpoint(found), "digest", "doc_id", "left")
+    return docs.withColumn("matches", F.coalesce("matches", F.array().cast(_MATCHES)))
+
+
+def _walks(items: DataFrame, search: LeakSearch) -> Walks:
+    """Try out walks on the first excerpt of a bounded number of items of each scale."""
+    excerpts = items.where("scale > 0").selectExpr("scale", "left(text, size) as text")
+    trials = top_per_group(excerpts, ["scale"], [F.hash("text"), "text"], TRIALS)
+    per_scale = trials.groupBy("scale").agg(F.sort_array(F.collect_list("text"))).collect()
+    target = search.edit_rate, search.recall
+    return {scale: walks_for_recall(passages, *target) for scale, passages in per_scale}
+
+
+def _matches_by_index(items: DataFrame, walks: Walks, search: LeakSearch) -> Column:
+    item_ids, texts = items.select("item_id", "text").toArrow().to_pydict().values()
+    shared = share(items.sparkSession, (item_ids, ItemIndex(texts, search, walks)))
 
     def find(texts: pa.Array) -> dict[str, list]:
-        owners, sought = zip(*_items_and_excerpts(items, search.excerpt_chars))
-        best = [{} for _ in range(len(texts))]
-        for part in slices(np.array([len(wanted) for wanted in sought]), _INDEX_CHARS):
-            index = ItemIndex(sought[part], search.edit_rate, walks)
-            for rows in chunks(texts):
-                for text, place, *match in index.search(texts[rows].to_pylist()):
-                    own, item = best[rows.start + text], owners[part.start + place]
-                    ranked = -len(sought[part.start + place]), match
-                    own[item] = min(ranked, own.get(item, ranked))
-        return {"matches": [[(item_ids[i], *own[i][1]) for i in own] for own in best]}
-
-    return map_texts(find, f"matches {_MATCHES}", _SEARCH_BYTES).matches
-
-
-def _items_and_excerpts(items: Sequence[str], size: int) -> Iterator[tuple[int, str]]:
-    """All that is to be sought, each with the place of its item."""
-    for place, item in enumerate(items):
-        yield place, item
-        if (last := len(item) - size) > 0:
-            for start in (*range(0, last, size // 2), last):
-                yield place, item[start : start + size]
+        (ids, index), matches = shared.value, [[] for _ in range(len(texts))]
+        for text, item, *match in index.search(texts.to_pylist()):
+            matches[text].append((ids[item], *match))
+        return {"matches": matches}
+
+    return map_texts(find, f"matches {_MATCHES}").matches
+
+
+def _candidates(
+    docs: DataFrame, items: DataFrame, walks: Walks, search: LeakSearch, n_words: int
+) -> DataFrame:
+    """The ``digest`` of each text beside each ``item`` that it shares a key with.
+
+    A filter of ``n_words`` keeps most keys of the texts from being shuffled.
+    """
+
+    def keyed(rows: DataFrame, keys_of: Callable, wanted: Broadcast | None = None) -> DataFrame:
+        def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in (batch[part] for batch in batches for part in chunks(batch["text"])):
+                keys, owner = keys_of(chunk["text"].to_pylist(), search, walks)
+                kept = wanted.value.may_hold(keys) if wanted else slice(None)
+                owners = chunk.drop_columns("text").take(owner[kept])
+                yield owners.append_column("key", pa.array(keys[kept].view(np.int64)))
+
+        return rows.mapInArrow(list_keys, rows.drop("text").schema.add("key", "long"))
+
+    items = items.withColumn("item_digest", F.unhex(F.md5("text")))
+    index = checkpoint(keyed(items.select("item_digest", "text"), item_keys).distinct())
+    wanted = share(docs.sparkSession, _filter_of(index, n_words))
+    probes = checkpoint(keyed(docs.select("digest", whole_text().alias("text")), text_keys, wanted))
+    pairs = join_spread(probes, index, "key", "digest").select("digest", "item_digest").distinct()
+    items = items.select("item_digest", F.struct("item_id", "text").alias("item"))
+    return join_spread(checkpoint(pairs), items, "item_digest", "digest")
+
+
+def _filter_of(index: DataFrame, n_words: int) -> KeyFilter:
+    def occupy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = occupied_words(batch["key"].to_numpy().view(np.uint64), n_words)
+            yield pa.record_batch(list(words), ["place", "bits"])
+
+    parts = index.select("key").mapInArrow(occupy, "place long, bits long")
+    words = parts.groupBy("place").agg(F.bit_or("bits")).toArrow()
+    return KeyFilter.from_words(n_words, *(column.to_numpy() for column in words.columns))
+
+
+def _verify(
+    docs: DataFrame, candidates: DataFrame, walks: Walks, search: LeakSearch, portions: int
+) -> DataFrame:
+    """The ``matches`` per ``digest``. A text meets its items in ``portions`` that fit a task."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(batch["weight"].to_numpy(), CHUNK_BYTES):
+                listed = batch["items"][rows].flatten().to_pylist()
+                ids, items = zip(*{(own["item_id"], own["text"]) for own in listed})
+                found = ItemIndex(items, search, walks).search(batch["text"][rows].to_pylist())
+                digests = batch["digest"][rows].to_pylist()
+                records = [(digests[text], ids[item], *match) for text, item, *match in found]
+                yield pa.RecordBatch.from_struct_array(pa.array(records, to_arrow_type(schema)))
+
+    schema = StructType.fromDDL(f"digest binary, {_MATCH}")
+    bundles = candidates.groupBy("digest", F.pmod(F.hash("item"), F.lit(portions))).agg(
+        F.collect_list("item").alias("items"), F.sum(F.length("item.text")).alias("item_chars")
+    )
+    bundles = checkpoint(bundles.select("digest", "items", "item_chars"))
+    texts = join_spread(docs, bundles.select("digest"), "digest", "doc_id", "left_semi")
+    return (
+        texts.select("digest", whole_text().alias("text"))
+        .dropDuplicates(["digest"])
+        .join(bundles, "digest")
+        .withColumn("weight", F.length("text") + F.col("item_chars"))
+        .mapInArrow(verify, schema)
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct(*schema.names[1:])).alias("matches"))
+    )

@@ -1,39 +1,76 @@
-"""Finding items in texts within an edit distance, by CGK embedding and bit sampling.
+"""Finding quotations of items in texts, within an edit distance.
 
-A CGK walk (Chakraborty, Goldenberg and Koucký, 2016) copies out the character under its pointer and
-lets a coin, fixed per step and character, decide whether to move on. Two walks that an edit has put
-out of step drift back together, so few edits give a small Hamming distance, and sampled positions
-of the output make a locality-sensitive key.
-
-The distortion grows with the square of the edits, so one walk over a long window keeps almost no
-position. An item-sized window is therefore embedded in stretches, with the walk restarted for each.
-Items are indexed from every offset and texts probed at a stride; one equal key aligns a window
-with the item, and the exact edit distance decides.
+An equal key of ``cgk`` aligns an item with a window of a text. A count of the four-character grams
+that the two share rules out nearly all chance collisions, and the exact edit distance decides.
 """
 
 from __future__ import annotations
 
-import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from protonflow.llm.arrays import owners_of, ranges, run_bounds
+from protonflow.llm.arrays import bounds_of, mix, owners_of, ranges, run_bounds, span_hashes
+from protonflow.llm.cgk import (
+    BYTES_PER_KEY,
+    MULTIPLIER,
+    WORK_AT_ONCE,
+    KeyTable,
+    Walk,
+    byte_codes,
+    scales_of,
+)
+from protonflow.llm.edit_distance import closest_passage
 from protonflow.llm.texts import CharacterTable, Texts, as_code_points, fold_character, slices
 
-MAX_WALKS = 32
-# Items of at least this many characters are all searched with the same walks.
-LARGEST_SCALE = 64
-
-_SAMPLINGS_PER_WALK = 3
-_TRIALS = 1000
 _GRAM = 4
-_FILTER_BITS = 22
-_WORK_AT_ONCE = 2**20
-# Knuth's multiplier for hashing 32-bit integers.
-_MULTIPLIER = np.uint32(2654435761)
+_GRAM_BITS_PER_CHARACTER = 32
+# Alignments that differ by less than this are tried as one, slightly wider window.
+_DIAGONAL_STEP = 8
+
+# For each scale of excerpts, the walks that they are sought with.
+Walks = Mapping[int, Sequence[Walk]]
+
+
+@dataclass(frozen=True)
+class Quotation:
+    """A text quotes an item if it holds the item, or one of its excerpts, with few edits.
+
+    Each may have ``edit_rate`` edits per character. An excerpt is ``excerpt_share`` of its item,
+    but from ``min_chars`` to ``excerpt_chars`` long. Excerpts lie so close that any passage holds
+    one if it has ``quoted_share`` of the item, or one and a half times ``excerpt_chars``.
+
+    A phrase of less than ``min_chars`` turns up by chance. An item that short is therefore quoted
+    only by a text that consists of it.
+    """
+
+    edit_rate: float = 0.1
+    excerpt_share: float = 0.7
+    quoted_share: float = 0.8
+    min_chars: int = 32
+    excerpt_chars: int = 256
+
+    def __post_init__(self) -> None:
+        if not (0 <= self.edit_rate < 0.5 and 0 < self.excerpt_share <= self.quoted_share <= 1):
+            raise ValueError("need 0 <= edit_rate < 0.5 and 0 < excerpt_share <= quoted_share <= 1")
+        if not 1 <= self.min_chars <= self.excerpt_chars:
+            raise ValueError("need 1 <= min_chars <= excerpt_chars")
+
+    def excerpt_sizes(self, lengths: np.ndarray) -> np.ndarray:
+        """For items of these lengths, that of their excerpts; 0 if they are too short."""
+        sizes = np.ceil(lengths * self.excerpt_share).clip(self.min_chars, self.excerpt_chars)
+        return sizes.astype(np.int64) * (lengths >= self.min_chars)
+
+    def excerpt_starts(self, length: int) -> np.ndarray:
+        size = self.excerpt_sizes(np.array(length))
+        stride = min(int(length * self.quoted_share) - size, self.excerpt_chars // 2)
+        return np.append(np.arange(0, length - size, max(stride, 1)), length - size)
+
+    def edits(self, lengths: np.ndarray | int) -> np.ndarray:
+        return np.multiply(lengths, self.edit_rate).astype(np.int64)
 
 
 class Match(NamedTuple):
@@ -46,179 +83,185 @@ class Match(NamedTuple):
     end: int
 
 
-class Walk:
-    """One CGK embedding with its bit samplings, for items of at least ``scale`` characters."""
-
-    def __init__(self, scale: int, seed: int) -> None:
-        random = np.random.default_rng([scale, seed])
-        # A walk and a stride fit into the item together, so an exact copy is never missed.
-        self.steps, self.stride = max(3 * scale // 4, 1), max(scale // 8, 1)
-        self._coins = random.integers(256, size=(self.steps, 2), dtype=np.uint8)
-        spans = np.array_split(np.arange(self.steps), min(self.steps, max(scale // 4, 12)))
-        self._samplings = [
-            [random.choice(span) for span in spans] for _ in range(_SAMPLINGS_PER_WALK)
-        ]
-
-    def embed(self, codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The output of the walk from each start, as a column, and where each walk ends."""
-        output, at = np.empty((self.steps, len(starts)), np.uint8), starts.copy()
-        for step, (factor, offset) in enumerate(self._coins):
-            codes.take(at, out=output[step], mode="clip")
-            at += (output[step] * (factor | 1) + offset) >> 7
-        return output, at
-
-    def keys(self, output: np.ndarray) -> np.ndarray:
-        """A row of hashes per sampling."""
-        keys = np.empty((len(self._samplings), output.shape[1]), np.uint32)
-        for number, (key, steps) in enumerate(zip(keys, self._samplings)):
-            key[:] = number << 8
-            for step in steps:
-                key += output[step]
-                key *= _MULTIPLIER
-        return keys
-
-
-class _HashTable:
-    """The keys that one walk gives from every offset of some items."""
-
-    def __init__(self, walk: Walk, items: Texts, chosen: np.ndarray) -> None:
-        self._walk = walk
-        lengths = np.diff(items.bounds)[chosen] - 1
-        starts = ranges(items.bounds[chosen], lengths)
-        output, ends = walk.embed(_codes(items.symbols), starts)
-        inside = ends < np.repeat(items.bounds[chosen + 1], lengths)
-        keys = walk.keys(output[:, inside]).ravel()
-        order = np.argsort(keys)
-        self._keys, self._starts = keys[order], np.tile(starts[inside], _SAMPLINGS_PER_WALK)[order]
-        self._filter = _bit_filter(keys)
-
-    def collisions(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions in the texts and in the items that have an equal key."""
-        starts = np.arange(0, len(codes), self._walk.stride)
-        keys = self._walk.keys(self._walk.embed(codes, starts)[0]).ravel()
-        probes = np.flatnonzero(_passes(self._filter, keys))
-        first = np.searchsorted(self._keys, keys[probes])
-        found = np.searchsorted(self._keys, keys[probes], side="right") - first
-        for part in slices(found, _WORK_AT_ONCE):
-            in_text = np.repeat(starts[probes[part] % len(starts)], found[part])
-            yield in_text, self._starts[ranges(first[part], found[part])]
-
-
 class ItemIndex:
-    """Finds normalised, non-empty items with up to ``edit_rate`` edits per character."""
-
-    def __init__(self, items: Sequence[str], edit_rate: float, walks: dict[int, int]) -> None:
-        self._items, self._joined = items, as_code_points(items)
-        self._lengths = np.diff(self._joined.bounds) - 1
-        self._edits = (self._lengths * edit_rate).astype(np.int64)
-        scales = np.array([_scale(item) for item in items])
-        self._tables = [
-            _HashTable(Walk(scale, seed), self._joined, np.flatnonzero(scales == scale))
-            for scale in set(scales.tolist())
-            for seed in range(walks[scale])
-        ]
-        grams = _grams(_codes(self._joined.symbols))
-        self._gram_filter = _bit_filter(_item_grams(grams, owners_of(self._lengths + 1)))
+    """The keys of normalised, non-empty items. A search costs little more for more of them."""
+
+    def __init__(self, items: Sequence[str], rule: Quotation, walks: Walks) -> None:
+        joined = as_code_points(items)
+        self._items, self._rule, self._bounds = items, rule, joined.bounds
+        self._lengths = np.diff(joined.bounds) - 1
+        self._sizes = rule.excerpt_sizes(self._lengths)
+        self._tables = [KeyTable(*own) for own in _walks_with_items(joined, rule, walks)]
+        self._short: dict[str, list[int]] = {}
+        for item in np.flatnonzero(self._sizes == 0).tolist():
+            self._short.setdefault(items[item], []).append(item)
+
+        gram_bits = min((_GRAM_BITS_PER_CHARACTER * (len(joined.symbols) + 1)).bit_length(), 32)
+        self._gram_shift, self._gram_filter = 32 - gram_bits, np.zeros(2**gram_bits // 8, np.uint8)
+        place, bit = self._gram_places(_grams(byte_codes(joined)), owners_of(self._lengths + 1))
+        for number in range(8):
+            self._gram_filter[place[bit == number]] |= 1 << number
+
+    @staticmethod
+    def bytes_per_character(n_walks: int) -> int:
+        """At most how much an item takes that is sought with so many walks."""
+        return n_walks * BYTES_PER_KEY + 2 * _GRAM_BITS_PER_CHARACTER // 8 + 4
 
     def search(self, texts: Sequence[str]) -> list[Match]:
-        """The best match of each text and item: the fewest edits, then the earliest end."""
+        """Per text and item the best match: the whole item, then fewest edits, then first."""
         joined, origin = _normalise(texts)
-        best: dict[tuple[int, int], Match] = {}
-        for item, text, start, end in self._windows(joined):
-            window = joined.symbols[start:end].tobytes().decode("utf-32-le")
-            distance, first, last = closest_passage(self._items[item], window)
-            limit = best[text, item].distance - 1 if (text, item) in best else self._edits[item]
-            if distance <= limit:
-                span = origin[[start + first, start + last]] - origin[joined.bounds[text]]
-                best[text, item] = Match(text, item, distance, *span.tolist())
-        return list(best.values())
-
-    def _windows(self, joined: Texts) -> Iterator[tuple[int, int, int, int]]:
-        """Item, text, start and end of each candidate window; those that overlap are merged."""
-        codes = _codes(joined.symbols)
-        grams, found = _grams(codes), [np.zeros((4, 0), np.int64)]
+        codes, whole, matches = byte_codes(joined), _decoded(joined), []
+        grams = _grams(codes)
+
+        def report(text: int, item: int, distance: int, start: int, end: int) -> None:
+            span = origin[[start, end]] - origin[joined.bounds[text]]
+            matches.append(Match(text, item, distance, *span.tolist()))
+
+        for text, start, end in _short_texts(joined, self._rule).T.tolist():
+            for item in self._short.get(whole[start:end], ()):
+                report(text, item, 0, start, end)
+        aligned = self._alignments(joined, codes, grams)
+        for first, last in pairwise(run_bounds(*aligned[:2]).tolist()):
+            item, text = aligned[:2, first].tolist()
+            limits = joined.bounds[text], joined.bounds[text + 1] - 1
+            for size, starts, diagonals in self._passages(item, *aligned[2:, first:last]):
+                windows = self._windows(item, size, starts, diagonals, limits, grams)
+                if best := min(self._verify(item, size, windows, whole), default=None):
+                    report(text, item, *best)
+                    break
+        return matches
+
+    def _alignments(self, joined: Texts, codes: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Rows of item, text, diagonal and block, for collisions amid an excerpt's grams.
+
+        The diagonal is where the item would start in the texts, and the block the stretch of the
+        item, as long as the longest excerpt, in which the collision lies.
+        """
+        block_size, found = self._rule.excerpt_chars, np.zeros((4, 0), np.int64)
         for table in self._tables:
             for in_text, in_items in table.collisions(codes):
-                item, text = self._joined.text_at(in_items), joined.text_at(in_text)
-                aligned = in_text - (in_items - self._joined.bounds[item])
-                start = np.maximum(aligned - self._edits[item], joined.bounds[text])
-                reach = aligned + self._lengths[item] + self._edits[item]
-                end = np.minimum(reach, joined.bounds[text + 1] - 1)
-                windows = _distinct_columns(np.stack([item, text, start, end]))
-                for part in slices(windows[3] - windows[2], _WORK_AT_ONCE):
-                    found.append(self._with_enough_grams(windows[:, part], grams))
-        item, text, start, end = _distinct_columns(np.hstack(found))
-        gaps = np.cumsum(start > np.roll(end, 1))
-        for first, last in pairwise(run_bounds(item, text, gaps).tolist()):
-            yield int(item[first]), int(text[first]), int(start[first]), int(end[last - 1])
-
-    def _with_enough_grams(self, windows: np.ndarray, grams: np.ndarray) -> np.ndarray:
-        """An edit spoils at most ``_GRAM`` of an item's grams, so a match holds all the others."""
-        item, _, start, end = windows
-        window = owners_of(end - start)
-        keys = _item_grams(grams[ranges(start, end - start)], item[window])
-        shared = np.bincount(window[_passes(self._gram_filter, keys)], minlength=len(item))
-        return windows[:, shared > self._lengths[item] - _GRAM * (self._edits[item] + 1)]
+                item = np.searchsorted(self._bounds, in_items, side="right") - 1
+                offset = in_items - self._bounds[item]
+                diagonal = (in_text - offset) // _DIAGONAL_STEP * _DIAGONAL_STEP
+                aligned = np.stack([item, joined.text_at(in_text), diagonal, offset // block_size])
+                item, text, diagonal, block = aligned = _distinct_columns(aligned)
+                first = np.maximum(block - 2, 0) * block_size
+                size = np.minimum((block + 3) * block_size, self._lengths[item]) - first
+                limits = joined.bounds[text], joined.bounds[text + 1] - 1
+                window = self._around(diagonal + first, size, limits)
+                promising = self._has_enough_grams(item, self._sizes[item], *window, grams)
+                found = _distinct_columns(np.hstack([found, aligned[:, promising]]))
+        return found
+
+    def _passages(
+        self, item: int, diagonals: np.ndarray, blocks: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Size, starts and diagonals of what to look for: the item, then its blocks' excerpts."""
+        length, size, block_size = self._lengths[item], self._sizes[item], self._rule.excerpt_chars
+        yield length, np.zeros_like(diagonals), diagonals
+        starts = self._rule.excerpt_starts(length)
+        first = np.searchsorted(starts + size, blocks * block_size, side="right")
+        counts = np.searchsorted(starts, (blocks + 1) * block_size) - first
+        yield size, starts[ranges(first, counts)], np.repeat(diagonals, counts)
+
+    def _windows(
+        self,
+        item: int,
+        size: int,
+        starts: np.ndarray,
+        diagonals: np.ndarray,
+        limits: tuple[int, int],
+        grams: np.ndarray,
+    ) -> np.ndarray:
+        """Rows of a passage's start, and a window that may hold it. Overlapping ones are merged."""
+        starts, diagonals = _distinct_columns(np.stack([starts, diagonals]))
+        low, high = self._around(diagonals + starts, size, limits)
+        runs = run_bounds(starts, np.cumsum(low > np.roll(high, 1)))
+        windows = np.stack([starts[runs[:-1]], low[runs[:-1]], high[runs[1:] - 1]])
+        each = np.full(windows.shape[1], item)
+        return windows[:, self._has_enough_grams(each, size, *windows[1:], grams)]
+
+    def _verify(
+        self, item: int, size: int, windows: np.ndarray, texts: str
+    ) -> Iterator[tuple[int, int, int]]:
+        for start, low, high in windows.T.tolist():
+            passage = self._items[item][start : start + size]
+            distance, first, last = closest_passage(passage, texts[low:high])
+            if distance <= self._rule.edits(size):
+                yield distance, low + first, low + last
+
+    def _around(self, start: np.ndarray, size: np.ndarray | int, limits: tuple) -> np.ndarray:
+        edits = self._rule.edits(size)
+        return np.stack([start - edits, start + _DIAGONAL_STEP + size + edits]).clip(*limits)
+
+    def _has_enough_grams(
+        self,
+        item: np.ndarray,
+        size: np.ndarray | int,
+        start: np.ndarray,
+        end: np.ndarray,
+        grams: np.ndarray,
+    ) -> np.ndarray:
+        """An edit spoils at most ``_GRAM`` grams of a passage, so a match holds all the others."""
+        widths, shared = end - start, np.zeros(len(item), np.int64)
+        for part in slices(widths, WORK_AT_ONCE // 16):
+            in_windows = grams.take(ranges(start[part], widths[part]))
+            place, bit = self._gram_places(in_windows, np.repeat(item[part], widths[part]))
+            hits = self._gram_filter.take(place) >> bit & 1
+            shared[part] = np.diff(bounds_of(hits)[bounds_of(widths[part])])
+        return shared > size - _GRAM * (self._rule.edits(size) + 1)
+
+    def _gram_places(self, grams: np.ndarray, item: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte and the bit in the filter for each pair of a gram and an item."""
+        hashes = (grams * MULTIPLIER + item.astype(np.uint32)) * MULTIPLIER >> self._gram_shift
+        return hashes >> 3, (hashes & 7).astype(np.uint8)
+
+
+def item_keys(items: Sequence[str], rule: Quotation, walks: Walks) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of normalised items, and the item of each. One that is too short is its own key."""
+    joined = as_code_points(items)
+    keyed = [walk.item_keys(*own) for walk, *own in _walks_with_items(joined, rule, walks)]
+    return _with_short_texts(keyed, joined, rule)
+
+
+def text_keys(texts: Sequence[str], rule: Quotation, walks: Walks) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that texts probe ``item_keys`` with, and the text of each."""
+    joined, _ = _normalise(texts)
+    codes = byte_codes(joined)
+    keyed = [walk.text_keys(codes) for own in walks.values() for walk in own]
+    return _with_short_texts(keyed, joined, rule)
 
 
 def normalised(texts: Sequence[str]) -> list[str]:
     """The texts in lower case, with one space for each inner run of white space."""
     joined, _ = _normalise(texts)
-    whole = joined.symbols.tobytes().decode("utf-32-le")
+    whole = _decoded(joined)
     return [whole[start:end].strip(" ") for start, end in pairwise(joined.bounds.tolist())]
 
 
-def walks_for_recall(items: Sequence[str], edit_rate: float, recall: float) -> dict[int, int]:
-    """For each scale of items, how many walks find ``recall`` of their most edited copies.
+def _walks_with_items(
+    items: Texts, rule: Quotation, walks: Walks
+) -> Iterator[tuple[Walk, Texts, np.ndarray]]:
+    scales = scales_of(rule.excerpt_sizes(np.diff(items.bounds) - 1))
+    for scale in sorted(set(scales.tolist()) - {0}):
+        yield from ((walk, items, np.flatnonzero(scales == scale)) for walk in walks[scale])
+
+
+def _short_texts(joined: Texts, rule: Quotation) -> np.ndarray:
+    """Rows of text, start and end, without outer spaces, for those too short to hold an excerpt."""
+    start, end = joined.bounds[:-1], joined.bounds[1:] - 1
+    start, end = start + (joined.symbols[start] == 32), end - (joined.symbols[end - 1] == 32)
+    short = np.flatnonzero((start < end) & (end - start < rule.min_chars))
+    return np.stack([short, start[short], end[short]])
 
-    The copies get their full allowance of edits at random places. Fewer edits are found more often.
-    """
-    random, walks = np.random.default_rng(0), {}
-    for scale in sorted({_scale(item) for item in items}):
-        alike = [item for item in items if _scale(item) == scale]
-        trials = [alike[number] for number in random.integers(len(alike), size=_TRIALS)]
-        trials = trials[next(slices(np.array([len(item) for item in trials]), _WORK_AT_ONCE))]
-        originals = as_code_points(trials)
-        copies = as_code_points([_edited(item, edit_rate, random) for item in trials])
-        found, walks[scale] = np.zeros(len(trials), bool), 0
-        while found.mean() < recall and walks[scale] < MAX_WALKS:
-            table = _HashTable(Walk(scale, walks[scale]), originals, np.arange(len(trials)))
-            for in_copies, in_originals in table.collisions(_codes(copies.symbols)):
-                copy = copies.text_at(in_copies)
-                found[copy[copy == originals.text_at(in_originals)]] = True
-            walks[scale] += 1
-        if found.mean() < recall:
-            message = f"items from {scale} characters reach a recall of only {found.mean():.2f}"
-            warnings.warn(message, stacklevel=2)
-    return walks
-
-
-def closest_passage(item: str, text: str) -> tuple[int, int, int]:
-    """The least edit distance from the item to a passage of the text, and the first such span."""
-    if (start := text.find(item)) >= 0:
-        return 0, start, start + len(item)
-    distance, end = _closest_end(item, text, free_start=True)
-    _, length = _closest_end(item[::-1], text[:end][::-1], free_start=False)
-    return distance, end - length, end
-
-
-def _closest_end(item: str, text: str, free_start: bool) -> tuple[int, int]:
-    """Myers' bit-parallel edit distance, with a column of the table held in two integers."""
-    places: dict[str, int] = {}
-    for place, character in enumerate(item):
-        places[character] = places.get(character, 0) | 1 << place
-    column, bottom = (1 << len(item)) - 1, 1 << (len(item) - 1)
-    rises, falls, distance = column, 0, len(item)
-    best = (distance, 0)
-    for end, character in enumerate(text, 1):
-        equal = places.get(character, 0) | falls
-        level = (((equal & rises) + rises) ^ rises) | equal
-        up, down = falls | ~(level | rises), rises & level
-        distance += bool(up & bottom) - bool(down & bottom)
-        up = up << 1 | (not free_start)
-        rises, falls = (down << 1 | ~(level | up)) & column, up & level & column
-        best = min(best, (distance, end))
-    return best
+
+def _with_short_texts(
+    keyed: list[tuple[np.ndarray, np.ndarray]], joined: Texts, rule: Quotation
+) -> tuple[np.ndarray, np.ndarray]:
+    _, start, end = _short_texts(joined, rule)
+    whole = mix(span_hashes(joined.symbols, start, end)), start
+    keys, starts = map(np.concatenate, zip(*keyed, whole))
+    return keys, joined.text_at(starts)
 
 
 def _normalise(texts: Sequence[str]) -> tuple[Texts, np.ndarray]:
@@ -232,39 +275,13 @@ def _normalise(texts: Sequence[str]) -> tuple[Texts, np.ndarray]:
     return Texts(points[origin], np.searchsorted(origin, bounds)), origin
 
 
-def _edited(item: str, edit_rate: float, random: np.random.Generator) -> str:
-    characters = list(item)
-    for place in random.choice(len(item), int(len(item) * edit_rate), replace=False):
-        other = item[random.integers(len(item))]
-        characters[place] = ("", other, other + item[place])[random.integers(3)]
-    return "".join(characters)
-
-
-def _scale(item: str) -> int:
-    return min(1 << (len(item).bit_length() - 1), LARGEST_SCALE)
-
-
-def _codes(points: np.ndarray) -> np.ndarray:
-    """A byte per character. Walks and filters may confuse characters; verification does not."""
-    return (points ^ (points >> 8)).astype(np.uint8)
+def _decoded(texts: Texts) -> str:
+    return texts.symbols.tobytes().decode("utf-32-le")
 
 
 def _grams(codes: np.ndarray) -> np.ndarray:
-    return np.ndarray(len(codes), "<u4", np.append(codes, np.zeros(_GRAM, np.uint8)), strides=(1,))
-
-
-def _item_grams(grams: np.ndarray, item: np.ndarray) -> np.ndarray:
-    return (grams * _MULTIPLIER + item.astype(np.uint32)) * _MULTIPLIER
-
-
-def _bit_filter(keys: np.ndarray) -> np.ndarray:
-    occupied = np.zeros(2**_FILTER_BITS, bool)
-    occupied[keys >> (32 - _FILTER_BITS)] = True
-    return occupied
-
-
-def _passes(bit_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    return bit_filter.take(keys >> (32 - _FILTER_BITS))
+    padded = np.append(codes, np.zeros(_GRAM, np.uint8))
+    return np.ndarray(len(codes), "<u4", padded, strides=(1,)).copy()
 
 
 def _distinct_columns(table: np.ndarray) -> np.ndarray:

@@ -5,8 +5,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from protonflow.llm.decontamination import LeakSearch, drop_contaminated, find_contamination
-from protonflow.llm.edit_search import ItemIndex, Walk, closest_passage, walks_for_recall
+from protonflow.llm.cgk import StraightWalk, Walk, walks_for_recall
+from protonflow.llm.decontamination import (
+    LeakSearch,
+    drop_contaminated,
+    find_contamination,
+    short_items,
+)
+from protonflow.llm.edit_distance import closest_passage
+from protonflow.llm.edit_search import ItemIndex
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
 
 ITEMS = [prose(f"item {i}", 14 + i) for i in range(40)]
@@ -33,6 +40,37 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id long, text string")
 
 
+def leaks_in(spark, texts, items, search=LeakSearch()):
+    """The edit distance for each number of a text and of an item that it quotes."""
+    tables = documents(spark, list(enumerate(texts))), benchmark(spark, list(enumerate(items)))
+    report = find_contamination(*tables, search).collect()
+    return {(row.doc_id, own.item_id): own.distance for row in report for own in row.matches}
+
+
+def exhaustive_search(texts, items, search):
+    """Like ``leaks_in``, from the whole table of edit distances of every passage and text."""
+    width = max(map(len, texts))
+    symbols = np.array([[ord(own) for own in text.ljust(width, "#")] for text in texts])
+    steps, found = np.arange(symbols.shape[1] + 1), {}
+
+    def within_reach(passage):
+        row = np.zeros((len(texts), len(steps)), int)
+        for wanted in passage:
+            row, diagonal = row + 1, row[:, :-1] + (symbols != ord(wanted))
+            row[:, 1:] = np.minimum(row[:, 1:], diagonal)
+            row = np.minimum.accumulate(row - steps, axis=1) + steps
+        distances = row.min(axis=1)
+        return np.where(distances <= len(passage) * search.edit_rate, distances, np.inf)
+
+    for number, item in enumerate(items):
+        size = search.excerpt_sizes(np.array(len(item)))
+        excerpts = [within_reach(item[at : at + size]) for at in search.excerpt_starts(len(item))]
+        whole = within_reach(item)
+        best = np.where(np.isfinite(whole), whole, np.min(excerpts, axis=0))
+        found |= {(text, number): own for text, own in enumerate(best) if np.isfinite(own)}
+    return found
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text("abc", min_size=1, max_size=12), st.text("abc", max_size=25))
 def test_verification_equals_the_textbook_distance(item, text):
@@ -49,18 +87,17 @@ def test_a_walk_recovers_from_an_insertion():
     assert embedded < 0.4 < 0.8 < np.mean(text[:48] != shifted[:48])
 
 
-def test_copies_that_use_up_their_edits_reach_the_target_recall():
+def test_copies_that_use_up_their_edits_reach_the_target_recall(spark):
     draw = random.Random(0)
     copies = [with_typos(item, len(item) // 10 - 1, draw) for item in ITEMS * 15]
     texts = [f"{prose(i, i % 23)} {copy} {prose(-i, 9)}" for i, copy in enumerate(copies)]
-    index = ItemIndex(ITEMS, 0.1, walks_for_recall(ITEMS, 0.1, 0.995))
-    found = {(match.text, match.item) for match in index.search(texts)}
+    found = set(leaks_in(spark, texts, ITEMS))
     assert found <= {(i, i % len(ITEMS)) for i in range(len(texts))}
     assert len(found) >= 0.985 * len(texts)
 
 
-@pytest.mark.parametrize("portion_bytes", [2**25, 4000])
-def test_leaks_are_found_with_their_spans_and_all_else_stays(spark, portion_bytes):
+@pytest.mark.parametrize("index_bytes", [2**28, 40_000], ids=["shared index", "key join"])
+def test_leaks_are_found_with_their_spans_and_all_else_stays(spark, index_bytes):
     draw, lead = random.Random(1), "Ünï  😀\n\n"
     loud = ITEMS[1].upper().replace(" ", " \n")
     leaks = {
@@ -69,11 +106,12 @@ def test_leaks_are_found_with_their_spans_and_all_else_stays(spark, portion_byte
         3: f"{prose(3, 20_000)} {with_typos(ITEMS[30], 5, draw)}",
         4: f"{ITEMS[5]} {ITEMS[4]} {ITEMS[5]}",
         5: "我想知道北京在哪里吗",
+        6: " NO\n",
     }
     clean = [(10, ITEMS[9][:80]), (11, ITEMS[9][80:]), (12, with_typos(ITEMS[39], 70, draw))]
     docs = documents(spark, [*leaks.items(), *clean, *ODD_ROWS])
-    items = [*enumerate(ITEMS), (0, ITEMS[0]), (50, None), (51, " "), (None, "北京在哪里")]
-    arguments = docs, benchmark(spark, items), LeakSearch(portion_bytes=portion_bytes)
+    items = [*enumerate(ITEMS), (0, ITEMS[0]), (50, None), (51, " "), (52, "No"), (None, "北京在哪里")]
+    arguments = docs, benchmark(spark, items), LeakSearch(min_chars=5, max_index_bytes=index_bytes)
 
     report = find_contamination(*arguments).collect()
     matches = {row.doc_id: row.matches for row in report if row.contaminated}
@@ -82,7 +120,7 @@ def test_leaks_are_found_with_their_spans_and_all_else_stays(spark, portion_byte
     assert matches[2] == [(1, 0, len(lead), len(leaks[2]))]
     assert matches[3][0].item_id == 30 and 0 < matches[3][0].distance <= 5
     assert [match.item_id for match in matches[4]] == [4, 5] and matches[4][1].start == 0
-    assert matches[5] == [(None, 0, 4, 9)]
+    assert matches[5] == [(None, 0, 4, 9)] and matches[6] == [(52, 0, 1, 3)]
     kept = drop_contaminated(*arguments)
     assert kept.columns == docs.columns and kept.count() == len(clean) + len(ODD_ROWS)
 
@@ -108,6 +146,61 @@ def test_a_long_quotation_from_any_part_of_a_long_item_is_a_leak(spark):
         LeakSearch(excerpt_chars=10)
 
 
+def test_matches_equal_an_exhaustive_search(spark):
+    draw, texts = random.Random(3), []
+    items = [prose(f"sized {size}", 120)[:size].strip() for size in (33, 50, 80, 130, 250, 420)]
+    for number, item in enumerate(items * 25):
+        size = int(len(item) * draw.choice([0.6, 0.7, 0.8, 1, 1]))
+        start = draw.randint(0, len(item) - size)
+        quoted = with_typos(item[start : start + size], draw.randint(0, size // 7), draw)
+        texts.append(" ".join(f"{prose(number, number % 5)} {quoted} {prose(-number, 3)}".split()))
+    expected = exhaustive_search(texts, items, LeakSearch())
+    assert 50 < len(expected) < 120
+    assert leaks_in(spark, texts, items, LeakSearch(recall=1)) == expected
+    found = leaks_in(spark, texts, items)
+    assert found.items() <= expected.items() and len(found) >= len(expected) - 1
+    assert leaks_in(spark, texts, items, LeakSearch(max_index_bytes=10_000)) == found
+
+
+def test_four_fifths_of_an_item_of_any_length_are_a_leak_and_a_half_is_not(spark):
+    items = [prose(size, 200)[:size].strip() for size in range(45, 460, 7)]
+    texts = []
+    for item in items:
+        size = -(-len(item) * 4 // 5)
+        texts += [f"so {item[at : at + size]}!" for at in (0, len(item) // 13, len(item) - size)]
+        texts.append(f"so {item[: len(item) // 2]}!")
+    expected = {(i, i // 4) for i in range(len(texts)) if i % 4 < 3}
+    assert set(leaks_in(spark, texts, items)) == expected
+
+
+def test_a_very_short_item_matches_only_a_whole_document_and_is_reported(spark):
+    items = ["No", "All of the above", ITEMS[0]]
+    texts = ["No, nothing is known.", "all of the above is true", "ALL OF\nTHE ABOVE "]
+    assert leaks_in(spark, texts, items) == {(2, 1): 0}
+    reported = short_items(benchmark(spark, list(enumerate([*items, None]))))
+    assert sorted(reported.collect()) == [(0, "no"), (1, "all of the above")]
+
+
+def test_passages_whose_recall_no_walks_reach_are_sought_exactly():
+    passages = [item[:64] for item in ITEMS]
+    assert [type(walk) for walk in walks_for_recall(passages, 0.3, 0.995)] == [StraightWalk]
+    assert {type(walk) for walk in walks_for_recall(passages, 0.1, 0.995)} == {Walk}
+
+
+def test_the_index_is_built_once_for_all_batches(spark, set_conf, monkeypatch, tmp_path):
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    log = tmp_path / "builds"
+
+    def logged_index(*arguments):
+        with log.open("a") as lines:
+            print("built", file=lines)
+        return ItemIndex(*arguments)
+
+    logged_index.bytes_per_character = ItemIndex.bytes_per_character
+    monkeypatch.setattr("protonflow.llm.decontamination.ItemIndex", logged_index)
+    assert len(leaks_in(spark, ITEMS, ITEMS)) == len(ITEMS) and log.read_text() == "built\n"
+
+
 def test_empty_tables(spark):
     result = find_contamination(documents(spark, [(1, ITEMS[0])]), benchmark(spark, []))
     assert result.collect() == [(1, False, [])]
