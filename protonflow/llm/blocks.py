@@ -55,7 +55,7 @@ class Blocks:
     ) -> None:
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for place, block in enumerate(_gather(batches, block_bytes)):
-                cells = [TaskContext.get().partitionId(), place, block.nbytes, _compress(block)]
+                cells = [TaskContext.get().partitionId(), place, block.nbytes, compress(block)]
                 yield pa.record_batch([[cell] for cell in cells], ["task", "place", "size", "docs"])
 
         schema = "task long, place long, size long, docs binary"
@@ -89,7 +89,7 @@ class Blocks:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, docs in (row for batch in batches for row in zip(*batch.columns)):
                 block, asked = number.as_py(), 0
-                for keys, counts in keys_of(_decompress(docs)):
+                for keys, counts in keys_of(decompress(docs)):
                     asker, slots = np.full(len(keys), block), np.arange(asked, asked + len(keys))
                     yield outward.send(block, space.shard_of(keys), keys, counts, asker, slots)
                     asked += len(keys)
@@ -125,7 +125,7 @@ class Blocks:
         """Call ``function`` with each block's number, its documents and the parcels sent to it."""
 
         def apply(key: tuple, block: pa.Table, arrived: pa.Table) -> pa.Table:
-            docs = _decompress(block["docs"][0])
+            docs = decompress(block["docs"][0])
             return function(key[0].as_py(), docs, receive(arrived.to_batches()))
 
         return by_address(self._rows).cogroup(parcels).applyInArrow(apply, schema)
@@ -152,7 +152,7 @@ def _gather(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
-def _compress(block: pa.RecordBatch) -> bytes:
+def compress(block: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
     options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3), use_threads=False)
     with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
@@ -160,5 +160,5 @@ def _compress(block: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _decompress(cell: pa.Scalar) -> pa.RecordBatch:
+def decompress(cell: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(cell.as_py()).read_next_batch()

@@ -1,9 +1,11 @@
 """Exact top-k search by inner product, with distributed histogram selection.
 
-Every query is scored against every candidate, but scores are never sorted or shuffled. Each pass
-adds up a histogram per query and narrows its range to the bin that holds the k-th highest score,
-until that score is known. A last pass keeps only what reaches it. Scores are integers, so the
-result is exact and the same on any cluster.
+Every query is scored against every candidate, a block of each at a time, but scores are never
+sorted or shuffled. Each pass adds up a histogram per query and narrows its range to the bin that
+holds the k-th highest score, until that score is known. A last pass keeps only what reaches it.
+
+Ranges and histograms are tables, so one pass serves all queries and none goes through the driver.
+Scores are integers, so the result is exact and the same on any cluster.
 """
 
 from __future__ import annotations
@@ -15,35 +17,52 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from protonflow.llm.blocks import compress, decompress
+from protonflow.llm.texts import slices
+from protonflow.operators.joins import join_spread
 from protonflow.operators.ordering import top_per_group
 from protonflow.sources.files import small_table
-from protonflow.workspace import checkpoint, output_folder
+from protonflow.workspace import checkpoint
 
 _RESULT = "query_id long, rank int, vec_id long, score long"
 _BIN_BITS = 8
 _SCORES_AT_ONCE = 2**19
-# Below this squared length, no score or difference of scores overflows 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**61
+_COMPONENTS_PER_BLOCK = 2**20
+_LOWEST, _HIGHEST = -(2**63), 2**63 - 1
+# From here on, every double is an integer, but not every integer a double.
+_EXACT_IN_DOUBLES = 2.0**52
+
 
+class _Scores(NamedTuple):
+    """Some queries with their ranges, ascending candidate ids, and a row of scores per query."""
 
-class _Queries(NamedTuple):
+    queries: pa.RecordBatch
     ids: np.ndarray
-    vectors: np.ndarray
+    values: np.ndarray
+    allowed: np.ndarray
+    clipped: np.ndarray | bool
+
+    def column(self, name: str) -> np.ndarray:
+        return self.queries[name].to_numpy()[:, None]
 
 
 def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id`` and the integer ``vector``: ``floor(scale * x)`` for each x of ``embedding``.
+    """``vec_id`` and ``vector``: ``floor(scale * x)``, as a double, for each x of ``embedding``.
 
-    Rows are left out if their id or vector is null, a component is null or not finite, or the
-    vector is so long that its scores would not fit in 64 bits.
+    Rows are left out only if their id or vector is null, or a component is null or not finite.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), scaled.alias("vector"))
-    usable = F.isnotnull("vec_id") & (_squared_length() < _MAX_SQUARED_LENGTH)
-    return rows.where(usable).withColumn("vector", F.transform("vector", lambda x: F.floor(x)))
+
+    def rounded_down(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) < _EXACT_IN_DOUBLES, F.floor(scaled)).otherwise(scaled)
+
+    finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    return embeddings.where(F.isnotnull("vec_id") & finite).select(
+        F.col("vec_id").cast("long"), F.transform("embedding", rounded_down).alias("vector")
+    )
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_block: int = 4096) -> DataFrame:
@@ -52,110 +71,154 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_block: int =
     Both tables are as ``quantize`` gives them. Ties go to the smaller id, and a query with fewer
     candidates gets them all. No query matches its own id. A repeated query row counts once, a
     repeated candidate row each time. A shorter vector counts as padded with zeros, and an empty
-    table gives no rows. The candidates stay in place while about ``query_block`` queries at a time
-    are sent to them.
+    table gives no rows. Vectors may be of any magnitude; the search fails with an ``OverflowError``
+    only if a score that belongs in the result does not fit in 64 bits.
+
+    Queries travel in blocks of about ``query_block``. If they measure small they are broadcast and
+    the candidates stay in place; otherwise the pairs of blocks are formed by a shuffle.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    spark = queries.sparkSession
-    queries = checkpoint(queries.select("vec_id", "vector").distinct())
-    candidates = checkpoint(candidates.select("vec_id", "vector"))
-    (longest,) = candidates.agg(F.sqrt(F.max(_squared_length()))).first()
-    n_blocks = math.ceil(queries.count() / query_block)
-    if longest is None or not n_blocks:
-        return small_table(spark, [], _RESULT)
-
-    folder = output_folder(spark, "top-k")
-    for number in range(n_blocks):
-        in_block = F.pmod(F.hash("vec_id", "vector"), F.lit(n_blocks)) == number
-        rows = queries.where(in_block).toArrow()
-        block = _Queries(rows["vec_id"].to_numpy(), _matrix(rows["vector"]))
-        if len(rows):
-            cutoffs, ties = _kth_scores(block, candidates, k, longest)
-            _select(block, candidates, cutoffs, ties, k).write.parquet(folder, mode="append")
-    return spark.read.schema(_RESULT).parquet(folder)
-
-
-def _kth_scores(
-    queries: _Queries, candidates: DataFrame, k: int, longest: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's k-th highest score, and how many of its results have just that score."""
-    reach = int(np.linalg.norm(queries.vectors, axis=1).max() * longest * (1 + 1e-9)) + 1
-    low, bits = np.full(len(queries.ids), -reach), (2 * reach).bit_length()
-    wanted, each = np.full(len(low), k), np.arange(len(low))
+    numbered = queries.select("vec_id", "vector").distinct()
+    queries = checkpoint(numbered.withColumn("query", F.monotonically_increasing_id()))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
+    n_queries, longest_query = queries.agg(F.count("*"), F.max(length)).first()
+    candidates = checkpoint(_candidate_blocks(candidates))
+    (longest,) = candidates.agg(F.max("longest")).first()
+    if longest is None or not n_queries:
+        return small_table(queries.sparkSession, [], _RESULT)
+
+    n_blocks = math.ceil(n_queries / query_block)
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+    candidates = candidates.withColumn("block", every_block)
+    reach = max(longest_query, 1) * max(longest, 1) * (1 + 1e-9)
+    bits = int(min(reach, _HIGHEST)).bit_length() + 1
+    # The k-th score lies within 2 ** bits from ``low``, and is the ``wanted``-th highest there.
+    block = F.pmod(F.hash("query"), F.lit(n_blocks))
+    start = {"low": F.lit(-(2 ** (bits - 1))).cast("long"), "wanted": F.lit(k).cast("long")}
+    queries = queries.withColumns({"block": block, **start})
     while bits:
         shift = max(bits - _BIN_BITS, 0)
-        counts = _histograms(queries, candidates, low, shift, 2 ** (bits - shift))
-        from_bin_up = counts[:, ::-1].cumsum(axis=1)[:, ::-1]
-        wanted = np.minimum(wanted, from_bin_up[:, 0])
-        chosen = (from_bin_up >= wanted[:, None]).sum(axis=1) - 1
-        wanted -= (from_bin_up - counts)[each, chosen]
-        low, bits = low + (chosen << shift), shift
-    return low, wanted
+        histograms = _histograms(_block_pairs(queries, candidates), shift, 2 ** (bits - shift))
+        queries, bits = checkpoint(_narrow(queries, histograms, shift)), shift
+    return _select(_block_pairs(queries, candidates), k)
 
 
-def _histograms(
-    queries: _Queries, candidates: DataFrame, low: np.ndarray, shift: int, n_bins: int
-) -> np.ndarray:
-    """Per query, the number of scores in each bin of width ``2 ** shift`` from its ``low`` on."""
-    n_cells = len(low) * n_bins
+def _candidate_blocks(candidates: DataFrame) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            width = pc.list_value_length(batch["vector"]).to_numpy().max(initial=0)
+            for rows in slices(np.full(len(batch), width + 1), _COMPONENTS_PER_BLOCK):
+                block = batch[rows].sort_by("vec_id")
+                longest = np.hypot.reduce(_matrix(block["vector"]), axis=1, initial=0).max()
+                yield pa.record_batch({"candidates": [compress(block)], "longest": [longest]})
+
+    schema = "candidates binary, longest double"
+    blocks = candidates.select("vec_id", "vector").mapInArrow(cut, schema)
+    return blocks.withColumn("number", F.monotonically_increasing_id())
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, first_cell = np.zeros(n_cells, np.int64), np.arange(0, n_cells, n_bins)[:, None]
-        for _, scores, allowed in _scores(queries, batches):
-            bins = (scores - low[:, None]) >> shift
-            cells = (first_cell + bins)[allowed & (bins >= 0) & (bins < n_bins)]
-            counts += np.bincount(cells, minlength=n_cells)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
 
-    partial = candidates.mapInArrow(fill, "cell long, n long")
-    totals = partial.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(n_cells, np.int64)
-    counts[totals["cell"].to_numpy()] = totals["n"].to_numpy()
-    return counts.reshape(len(low), n_bins)
+def _block_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """A row for each block of ``queries`` with each block of ``candidates``."""
 
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        (block,) = rows.combine_chunks().to_batches()
+        return pa.table({"block": [key[0]], "queries": [compress(block)]})
 
-def _select(
-    queries: _Queries, candidates: DataFrame, cutoffs: np.ndarray, ties: np.ndarray, k: int
-) -> DataFrame:
-    """Rank what reaches the cutoffs. Of many equal scores only the smallest ids leave a task."""
+    blocks = checkpoint(queries.groupBy("block").applyInArrow(pack, "block int, queries binary"))
+    return join_spread(candidates, blocks, "block", "number").select("queries", "candidates")
+
+
+def _histograms(pairs: DataFrame, shift: int, n_bins: int) -> DataFrame:
+    """Per ``query``, the number ``n`` of scores in each ``bin`` of its range, ``2 ** shift`` wide.
+
+    A block reports only its highest bins, down to where it alone has as many scores as are wanted.
+    """
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for scores in _score(batches):
+            low, n_rows = scores.column("low"), len(scores.queries)
+            bins = (scores.values - low).view(np.uint64) >> shift
+            inside = scores.allowed & (scores.values >= low) & (bins < n_bins)
+            cells = (bins.view(np.int64) + np.arange(n_rows)[:, None] * n_bins)[inside]
+            counts = np.bincount(cells, minlength=n_rows * n_bins).reshape(n_rows, n_bins)
+            above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
+            row, filled = np.nonzero((counts > 0) & (above < scores.column("wanted")))
+            columns = [scores.queries["query"].take(row), filled, counts[row, filled]]
+            yield pa.record_batch(columns, ["query", "bin", "n"])
+
+    partial = pairs.mapInArrow(fill, "query long, bin long, n long")
+    return partial.groupBy("query", "bin").agg(F.sum("n").alias("n"))
+
+
+def _narrow(queries: DataFrame, histograms: DataFrame, shift: int) -> DataFrame:
+    """Move each query's range to the bin of its last result. A query without candidates goes."""
+    from_the_top = Window.partitionBy("query").orderBy(F.desc("bin"))
+    bins = histograms.withColumn("above", F.sum("n").over(from_the_top) - F.col("n"))
+    bins = bins.groupBy("query").agg(F.collect_list(F.struct("bin", "above")).alias("bins"))
+    last = F.array_min(F.filter("bins", lambda own: own.above < F.col("wanted")))
+    # A full range is wider than the largest integer, so the step is taken in two halves.
+    half = (1 << shift) // 2
+    low = F.col("low") + last.bin * half + last.bin * ((1 << shift) - half)
+    narrowed = {"low": low, "wanted": F.col("wanted") - last.above}
+    return queries.join(bins, "query").withColumns(narrowed).drop("bins")
+
+
+def _select(pairs: DataFrame, k: int) -> DataFrame:
+    """Rank what reaches the k-th score. Of many ties only the smallest ids leave a block."""
 
     def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, scores, allowed in _scores(queries, batches):
-            tied = allowed & (scores == cutoffs[:, None])
-            above = allowed & (scores > cutoffs[:, None])
-            query, row = np.nonzero(above | (tied & (tied.cumsum(axis=1) <= ties[:, None])))
-            columns = [query, queries.ids[query], ids[row], scores[query, row]]
+        for scores in _score(batches):
+            tied = scores.allowed & (scores.values == scores.column("low"))
+            above = scores.allowed & (scores.values > scores.column("low"))
+            kept = above | (tied & (tied.cumsum(axis=1) <= scores.column("wanted")))
+            for row, column in np.argwhere(kept & scores.clipped):
+                pair = f"{scores.queries['vec_id'][row]} and {scores.ids[column]}"
+                raise OverflowError(f"the score of vectors {pair} does not fit in 64 bits")
+            row, column = np.nonzero(kept)
+            own = scores.queries.select(["query", "vec_id"]).take(row)
+            columns = [*own.columns, scores.ids[column], scores.values[row, column]]
             yield pa.record_batch(columns, ["query", "query_id", "vec_id", "score"])
 
-    found = candidates.mapInArrow(reaching, "query long, query_id long, vec_id long, score long")
+    found = pairs.mapInArrow(reaching, "query long, query_id long, vec_id long, score long")
     best = top_per_group(found, ["query"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _scores(
-    queries: _Queries, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Ascending candidate ids, their scores with a row per query, and which of those count."""
-    step = max(_SCORES_AT_ONCE // len(queries.ids), 1)
-    heaviest = int(np.abs(queries.vectors).sum(axis=1).max())
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            rows = batch[start : start + step].sort_by("vec_id")
-            ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
-            width = min(vectors.shape[1], queries.vectors.shape[1])
-            # Doubles multiply much faster, and are exact while every sum stays below 2 ** 53.
-            kind = float if heaviest * int(np.abs(vectors).max(initial=0)) < 2**53 else np.int64
-            scores = queries.vectors[:, :width].astype(kind) @ vectors[:, :width].T.astype(kind)
-            yield ids, scores.astype(np.int64), queries.ids[:, None] != ids
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _score(pairs: Iterator[pa.RecordBatch]) -> Iterator[_Scores]:
+    for cells in (pair for batch in pairs for pair in zip(*batch.columns)):
+        queries, candidates = map(decompress, cells)
+        ids, vectors = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
+        step, largest = max(_SCORES_AT_ONCE // len(ids), 1), float(np.abs(vectors).max(initial=0))
+        for start in range(0, len(queries), step):
+            own = queries[start : start + step]
+            values, clipped = _products(_matrix(own["vector"]), vectors, largest)
+            yield _Scores(own, ids, values, own["vec_id"].to_numpy()[:, None] != ids, clipped)
+
+
+def _products(
+    first: np.ndarray, second: np.ndarray, largest_of_second: float
+) -> tuple[np.ndarray, np.ndarray | bool]:
+    """The exact inner products, clipped to 64 bits, and which of them had to be clipped."""
+    width = min(first.shape[1], second.shape[1])
+    first, second = first[:, :width], second[:, :width]
+    with np.errstate(over="ignore", invalid="ignore"):
+        products = (first @ second.T).astype(np.int64)
+        if np.abs(first).sum(axis=1).max() * largest_of_second < _EXACT_IN_DOUBLES:
+            return products, False
+        bound = np.abs(first) @ np.abs(second).T
+        products = first.astype(np.int64) @ second.astype(np.int64).T
+    clipped = np.zeros(products.shape, bool)
+    for row, column in np.argwhere(bound >= _HIGHEST / 2):
+        exact = sum(int(x) * int(y) for x, y in zip(first[row], second[column]))
+        products[row, column] = within = min(max(exact, _LOWEST), _HIGHEST)
+        clipped[row, column] = within != exact
+    return products, clipped
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
     lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)), np.int64)
+    matrix = np.zeros((len(lengths), lengths.max(initial=0)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
-def _squared_length() -> Column:
-    return F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    # Scaling can carry a finite component beyond the largest double.
+    return np.nan_to_num(matrix, copy=False)

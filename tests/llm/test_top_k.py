@@ -1,7 +1,10 @@
 import math
 import random
 
+import pytest
+
 from protonflow.llm.top_k import quantize, top_k
+from tests.measure import measured
 
 
 def embeddings(spark, rows):
@@ -15,7 +18,7 @@ def brute_force(rows, k):
         for i, vector in rows
         if i is not None
         and vector is not None
-        and all(x is not None and abs(x) < 1e6 for x in vector)
+        and all(x is not None and math.isfinite(x) for x in vector)
     ]
     expected = []
     for i, query in {row for row in usable if row[0] % 10 == 0}:
@@ -33,7 +36,7 @@ def test_results_equal_brute_force_with_ties_and_odd_vectors(spark):
     draw = random.Random(0)
     rows = [(i, [draw.uniform(-1, 1) for _ in range(6)]) for i in range(200)]
     rows += [(i, [0.9] * 6) for i in range(300, 200, -1)]
-    rows += [(400, None), (410, [1.0, None]), (420, [math.nan]), (430, [math.inf]), (440, [1e30])]
+    rows += [(400, None), (410, [1.0, None]), (420, [math.nan]), (430, [math.inf]), (441, [1e9])]
     rows += [(None, [5.0] * 6), (450, []), (460, [0.0] * 6), (470, [-2.0]), rows[10], rows[11]]
     assert search(spark, rows, 7, query_block=20) == brute_force(rows, 7)
 
@@ -48,3 +51,31 @@ def test_scores_beyond_the_precision_of_doubles_and_fewer_candidates_than_k(spar
 def test_without_candidates_or_queries_there_are_no_rows(spark):
     assert search(spark, [], 3) == search(spark, [(1, [1.0])], 3) == []
     assert search(spark, [(0, [0.01])], 3) == []
+
+
+def test_long_vectors_take_part_as_long_as_their_scores_fit(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2e6, 0.0]), (2, [0.5, 0.0]), (100, [0.0, 2e6])]
+    assert len(brute_force(rows, 10)) == 6 and search(spark, rows, 10) == brute_force(rows, 10)
+
+
+def test_only_a_score_that_belongs_in_the_result_must_fit(spark):
+    # The huge parts of vector 1 cancel, and vector 2 scores far below any integer of 64 bits.
+    rows = [(0, [1.0, 1.0, 1.0]), (1, [1e30, -1e30, 3.0]), (2, [-1e300]), (3, [8e12]), (4, [-8e12])]
+    assert search(spark, rows, 3) == brute_force(rows, 3)
+    with pytest.raises(Exception, match="vectors 0 and 2 does not fit"):
+        search(spark, rows, 4)
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_query_blocks(spark):
+    draw, jobs = random.Random(1), []
+    rows = [(i, [draw.uniform(-0.1, 0.1) for _ in range(2)]) for i in range(1000)]
+    for query_block in (100, 10):
+        with measured(spark) as work:
+            assert search(spark, rows, 3, query_block=query_block) == brute_force(rows, 3)
+        jobs.append(work.jobs)
+    assert jobs[0] == jobs[1]
+
+
+def test_queries_too_large_to_broadcast(spark, as_on_a_cluster):
+    rows = [(i, [i % 7 / 100, i % 5 / 100]) for i in range(120)]
+    assert search(spark, rows, 5, query_block=4) == brute_force(rows, 5)
