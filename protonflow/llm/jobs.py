@@ -3,6 +3,9 @@
 The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). Tokenizer files are read from
 ``tokenizer_dir``, by default the folder that the environment variable ``TOKENIZER_DIR`` names.
+
+The operators never change the session. These jobs give it small Arrow batches, as ``build_session``
+does, unless it sets a size of its own.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ from protonflow.llm.tables import join_on_id
 from protonflow.llm.token_counts import count_tokens
 from protonflow.llm.top_k import quantize, top_k
 from protonflow.llm.vocabularies import load_vocabulary
+from protonflow.session import prefer_small_batches
 from protonflow.sources.files import read_table
 from protonflow.workspace import checkpoint
 
@@ -34,11 +38,13 @@ from protonflow.workspace import checkpoint
 TOXIC, JUNK, CLEAN = range(3)
 TOKEN_LIMIT = 512
 END_ID = 1
+# Documents are limited by their tokens alone: any number may share a sequence, and all bear loss.
+SEQUENCE = Limits(tokens=2048, segments=2048, loss_tokens=2048)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that have at least 85% of their five-word shingles in common."""
-    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(0.85))
+    return group_near_duplicates(read_documents(spark, data_dir), Similarity(0.85))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +55,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model of all the other documents."""
-    return score_documents(read_table(spark, data_dir, "documents"))
+    return score_documents(read_documents(spark, data_dir))
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, with a fifth of them ``held_out`` from training."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5).eqNullSafe(0)
     predicted = identify_languages(docs, train_language_model(docs.where(~held_out)))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
@@ -62,13 +68,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade every document, and keep those that are more likely clean than toxic or junk."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     return grade_documents(docs, quality_model(spark, data_dir), CLEAN)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the passages of 50 bytes that an earlier document has, and report what is left."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
@@ -80,14 +86,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's tokens, and say where to cut those that are ``over_limit``."""
     bpe = Bpe.named("byte_bpe_50k.json", tokenizer_dir)
-    counts = count_tokens(read_table(spark, data_dir, "documents"), bpe, TOKEN_LIMIT)
+    counts = count_tokens(read_documents(spark, data_dir), bpe, TOKEN_LIMIT)
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "fit_chars", "fit_tokens")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it quotes benchmark items, and which."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark).select(
         "doc_id",
         "contaminated",
@@ -107,7 +113,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return find_personal_data(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -119,17 +125,17 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into training sequences, and list each piece with a checksum."""
-    return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return pack_documents(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connect, without missing a pair, the documents that share 80% of their five-word shingles."""
-    return JaccardJoin(read_table(spark, data_dir, "documents"), Jaccard(0.8)).components()
+    return JaccardJoin(read_documents(spark, data_dir), Jaccard(0.8)).components()
 
 
 def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move some lines of each document to its end, with digests of the result and its reversal."""
-    return fill_in_middle(read_table(spark, data_dir, "documents")).select(
+    return fill_in_middle(read_documents(spark, data_dir)).select(
         *("doc_id", "n", "form", "prefix_chars", "middle_chars"),
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restore("output", "form"), 256).alias("restored_sha256"),
@@ -142,16 +148,21 @@ def token_alignments(
     """Align each document's byte-level and SentencePiece tokens, and rate their links."""
     files = "byte_bpe_50k.json", "piece_bpe_32k.model"
     vocabularies = (load_vocabulary(name, tokenizer_dir) for name in files)
-    aligned = align_tokens(read_table(spark, data_dir, "documents"), *vocabularies)
+    aligned = align_tokens(read_documents(spark, data_dir), *vocabularies)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    prefer_small_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of sequences of 2048 tokens, with their ``ids`` and the CRC-32 of those."""
-    pieces = pack(docs, Bpe.named("word_bpe_49k.json", tokenizer_dir), END_ID, Limits(tokens=2048))
+    pieces = pack(docs, Bpe.named("word_bpe_49k.json", tokenizer_dir), END_ID, SEQUENCE)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(
         "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids"
@@ -165,5 +176,5 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     grade = grade.when((toxic == 0) & (quality == 1), CLEAN)
     labels = read_table(spark, data_dir, "labels")
     grades = labels.groupBy("doc_id").agg(F.min(grade).alias("grade"))
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
     return train_quality_model(join_on_id(docs, checkpoint(grades), "doc_id"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from protonflow.llm.arrays import binary_array, bounds_of, owners_of
 from protonflow.llm.bpe import Bpe
-from protonflow.llm.texts import binary_lengths, prefer_small_batches, slices, whole_text
+from protonflow.llm.texts import binary_lengths, slices, whole_text
 
 # Pieces are placed from pools of about this much text, or this many examples if they are short.
 POOL_BYTES = 2**22
@@ -62,6 +62,7 @@ def pack(
     Each task packs its own rows, so nothing is shuffled; it sorts them first, so a retry gives the
     same sequences. A null text or prompt is empty, which leaves the end id. Null ids and repeated
     rows are packed like any other, ties go to the earlier piece, and an empty table gives no rows.
+    A text is tokenized whole, which takes about 30 times its size.
     """
 
     def pieces_of(pool: pa.RecordBatch) -> pa.Table:
@@ -73,7 +74,6 @@ def pack(
         for placed in _place_pools(pools, limits, TaskContext.get().partitionId() << 32):
             yield from placed.to_batches()
 
-    prefer_small_batches(examples.sparkSession)
     rows = examples.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         (whole_text(prompt) if prompt else F.lit("")).alias("prompt"),

@@ -1,5 +1,7 @@
 import random
 from collections import defaultdict
+from fractions import Fraction
+from operator import le, sub
 
 import numpy as np
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from protonflow.llm.bpe import Bpe
+from protonflow.llm.jobs import pack_documents, read_documents
 from protonflow.llm.packing import Limits, assemble, fill_bins, pack
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -95,10 +98,46 @@ def test_an_empty_table_and_impossible_limits(spark, bpe):
         Limits(loss_tokens=0)
 
 
-@pytest.mark.parametrize(("chosen", "expected"), [(None, 2**23), (2**28, 2**28)])
-def test_batches_are_small_unless_the_session_says_otherwise(spark, bpe, chosen, expected):
+def plain_packer(demands, capacity):
+    """The dot-product heuristic, an item and a dimension at a time, in exact fractions."""
+    scarcity = [Fraction(sum(column), limit) for column, limit in zip(zip(*demands), capacity)]
+    unplaced, bins = list(range(len(demands))), []
+
+    def product(item, room):
+        parts = zip(scarcity, demands[item], room, capacity)
+        return sum(weight * Fraction(need * left, limit**2) for weight, need, left, limit in parts)
+
+    while unplaced:
+        room = capacity
+        bins.append([])
+        while fitting := [i for i in unplaced if all(map(le, demands[i], room))]:
+            bins[-1].append(max(fitting, key=lambda item: product(item, room)))
+            unplaced.remove(bins[-1][-1])
+            room = list(map(sub, room, demands[bins[-1][-1]]))
+    return bins
+
+
+@pytest.mark.parametrize("capacity", [(128, 4, 40), (500, 500, 500), (97, 2, 97)])
+def test_placement_equals_a_plain_packer(capacity):
+    draw = random.Random(0)
+    lengths = [draw.choice([5, 5, draw.randint(1, 97)]) for _ in range(120)]
+    demands = [(length, 1, draw.randint(0, min(length, 40))) for length in lengths]
+    assert fill_bins(np.array(demands).T, np.array(capacity)) == plain_packer(demands, capacity)
+
+
+def test_short_documents_fill_their_sequences(spark, tokenizer_dir):
+    docs = documents(spark, [(i, "one two three four five six seven") for i in range(6400)], 1)
+    sizes = pack_documents(docs).groupBy("sequence_id").sum("length").collect()
+    assert [size for _, size in sizes] == [2048] * 25
+
+
+@pytest.mark.parametrize(("chosen", "expected"), [(None, 2**23), ("268435456", 2**28)])
+def test_only_jobs_make_batches_small_and_only_if_unset(spark, bpe, typical_data, chosen, expected):
     session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.unset(setting)
     if chosen:
-        session.conf.set(setting, str(chosen))
+        session.conf.set(setting, chosen)
     pack(documents(session, []), bpe, END)
+    assert session.conf.get(setting, None) == chosen
+    read_documents(session, typical_data)
     assert int(session.conf.get(setting)) == expected
