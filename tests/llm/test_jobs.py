@@ -2,6 +2,7 @@
 
 import hashlib
 import zlib
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from protonflow.llm import jobs, jobs_sql
+from protonflow.llm.stages import SavedStages
 from tests.compare import assert_same_table, run_sql
+from tests.llm import test_alignment
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
 from tests.llm.test_repeated_passages import brute_force
 
@@ -130,3 +133,60 @@ def test_the_stages_take_odd_rows_and_clashing_columns(spark, small_data, tokeni
         if name != "quality":
             assert lost == ({9008} if rows and name == "near_duplicates" else set())
     assert pack(spark, docs, small_data).where(F.col("start") == 0).count() == len(rows)
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(
+    spark, small_data, tokenizer_dir, tmp_path, monkeypatch
+):
+    data, output, started = tmp_path / "data", str(tmp_path / "output"), []
+    data.mkdir()
+    for name in ("documents", "labels", "benchmark"):
+        table(small_data, name).to_parquet(data / f"{name}.parquet")
+
+    def logged(name, stage, *arguments):
+        started.append(name)
+        rows = stage(*arguments)
+        stops = started == ["quality", "near_duplicates", "decontamination"]
+        return rows.withColumn("text", F.raise_error("stopped").cast("string")) if stops else rows
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    stages = [(name, partial(logged, name, stage)) for name, stage in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, str(data), output)
+    pieces = corpus_pipeline.run(spark, str(data), output).collect()
+    assert started == names[:3] + names[2:]
+    masked = pd.read_parquet(f"{output}/personal_data")
+    assert {piece.doc_id for piece in pieces} == set(masked.doc_id)
+    assert corpus_pipeline.run(spark, str(data), output).count() == len(pieces)
+    assert len(started) == 6
+    models = sorted(path.name for path in (tmp_path / "output/models").glob("*/*.json"))
+    assert models == ["QualityModel.json", "SkipChain.json"]
+
+    table(small_data, "benchmark").head(5).to_parquet(data / "benchmark.parquet")
+    with pytest.raises(ValueError, match="decontamination was made before a change in benchmark"):
+        corpus_pipeline.run(spark, str(data), output)
+
+
+def test_a_stage_is_refused_once_the_stage_before_it_is_another(spark, tmp_path):
+    def run(*names):
+        saved = SavedStages(spark, str(tmp_path))
+        return [saved.run(name, {}, lambda models: spark.range(3)).count() for name in names]
+
+    assert run("first", "second") == [3, 3]
+    with pytest.raises(ValueError, match="the stage before"):
+        run("other", "second")
+
+
+def test_a_stage_uses_the_model_that_it_saved(spark, small_data, tmp_path):
+    docs = jobs.read_documents(spark, small_data)
+    first = corpus_pipeline.filter_quality(spark, docs, small_data, str(tmp_path))
+    again = corpus_pipeline.filter_quality(spark, docs, "no such folder", str(tmp_path))
+    assert set(by_id(first)) == set(by_id(again)) != set(by_id(docs))
+
+
+def test_the_alignment_report(spark, small_data, tokenizer_dir):
+    rows = table(small_data)[["doc_id", "text"]].itertuples(index=False)
+    scored, _ = test_alignment.brute_force(rows, test_alignment.Libraries(tokenizer_dir))
+    expected = [(*own[:5], *own[6:], hashlib.sha256(own[5].encode()).hexdigest()) for own in scored]
+    assert sorted(jobs.token_alignments(spark, small_data).collect()) == sorted(expected)

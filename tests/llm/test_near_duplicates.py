@@ -9,6 +9,7 @@ from protonflow.llm.components import LINKS, connected_components, links_by_node
 from protonflow.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from protonflow.llm.superminhash import signatures
 from tests.llm.corpora import ODD_ROWS, documents, lowered_words, prose, unordered, words
+from tests.measure import measured
 
 
 def smallest_reachable(nodes, links):
@@ -66,6 +67,31 @@ def test_no_link_is_lost_when_groups_exceed_a_tile(spark, as_on_a_cluster):
     assert unordered(result.collect()) == brute_force(rows, 85)
 
 
+def template_pages(count):
+    """Pages with 200 words in common and 30 of their own, of which only 7 and 8 are near copies."""
+    rows = [(i, f"{prose('template', 200)} {prose(i, 30)}") for i in range(count)]
+    rows[8] = (8, rows[7][1] + " more")
+    return rows
+
+
+def test_pages_of_one_template_cost_in_proportion_to_their_number(spark, as_on_a_cluster):
+    shuffled = []
+    for count in (1000, 2000):
+        docs = documents(spark, template_pages(count))
+        with measured(spark) as work:
+            groups = group_near_duplicates(docs, Similarity(0.85))
+            assert groups.where("not kept").collect() == [(8, 227, 7, False)]
+        shuffled.append(work.shuffled_bytes)
+    assert shuffled[1] <= 2.2 * shuffled[0]
+
+
+def test_pages_that_are_linked_only_through_their_bare_template_are_one_group(spark):
+    rows = [*template_pages(1500), (1500, prose("template", 200))]
+    rows += [(1501, f"{prose('template', 200)} {prose('longer', 35)}")]
+    groups = group_near_duplicates(documents(spark, rows), Similarity(0.85))
+    assert sorted(groups.groupBy("component_id").count().collect()) == [(0, 1501), (1501, 1)]
+
+
 def test_dropping_keeps_the_columns_and_one_row_of_each_group(spark):
     rows = [*ODD_ROWS, (5, prose(5, 80)), (3, prose(5, 80) + " tail"), (4, prose(4, 80))]
     docs = documents(spark, rows)
