@@ -1,49 +1,75 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns that they were given. A null text counts as empty, a row with a null
-id is judged by its text and is nobody's duplicate, and an empty table stays empty.
+Each stage takes the session, the documents that the stage before it kept, and the data folder. One
+that fits a model keeps it in the folder ``models``, if given, and uses one that it finds there. All
+but the last return the columns that they were given.
+
+A null text counts as empty, a row with a null id is judged by its text and is nobody's duplicate,
+and an empty table stays empty. Rows equal in id and text become one in ``deduplicate``; every other
+stage treats each by itself. A text is never split, and takes up to 150 times its size, in ``mask``.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protonflow.llm import jobs
-from protonflow.llm.decontamination import drop_contaminated
-from protonflow.llm.near_duplicates import drop_near_duplicates
-from protonflow.llm.personal_data import mask_personal_data
-from protonflow.llm.quality import keep_good
-from protonflow.sources.files import read_table, save
+from protonflow.llm.decontamination import LeakSearch, drop_contaminated
+from protonflow.llm.model_files import load_or_fit
+from protonflow.llm.near_duplicates import Similarity, drop_near_duplicates
+from protonflow.llm.personal_data import default_tagger, mask_personal_data
+from protonflow.llm.quality import QualityModel, keep_good
+from protonflow.llm.skip_chain import SkipChain
+from protonflow.llm.stages import SavedStages, fingerprint
+from protonflow.session import prefer_small_batches
+from protonflow.sources.files import read_table
 from protonflow.workspace import output_folder
 
+# Looser than the 0.85 of ``jobs.near_duplicates``: for training, a doubtful copy had better go.
+NEAR_COPY = Similarity(threshold=0.8, shingle_words=5)
+LEAK = LeakSearch()
+
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def filter_quality(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, models: str | None = None
+) -> DataFrame:
     """Drop junk and toxic documents, as learned from the folder's ``labels``, if it has any."""
-    return keep_good(docs, jobs.quality_model(spark, sf_dir), jobs.CLEAN)
+    prefer_small_batches(spark)
+    model = load_or_fit(spark, QualityModel, models, partial(jobs.quality_model, spark, sf_dir))
+    return keep_good(docs, model, jobs.CLEAN)
 
 
-def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
-    return drop_near_duplicates(docs)
+def deduplicate(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, models: str | None = None
+) -> DataFrame:
+    """Of each group linked by 80% of their shingles, keep the document with the smallest id."""
+    prefer_small_batches(spark)
+    return drop_near_duplicates(docs, NEAR_COPY)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def decontaminate(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, models: str | None = None
+) -> DataFrame:
     """Drop the documents that quote an item of the folder's ``benchmark``."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    prefer_small_batches(spark)
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), LEAK)
 
 
-def mask(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mask(spark: SparkSession, docs: DataFrame, sf_dir: str, models: str | None = None) -> DataFrame:
     """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
-    masked = mask_personal_data(docs)
+    prefer_small_batches(spark)
+    masked = mask_personal_data(docs, load_or_fit(spark, SkipChain, models, default_tagger))
     if "n_chars" not in docs.columns:
         return masked
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, models: str | None = None) -> DataFrame:
     """Tokenize the documents and pack them into sequences: a row per piece, with its ids."""
+    prefer_small_batches(spark)
     return jobs.pack_documents(docs)
 
 
@@ -57,8 +83,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, saving each under ``output`` or in the shared folder."""
-    docs, folder = read_table(spark, sf_dir, "documents"), output_folder(spark, "corpus", output)
+    """Apply the stages to ``documents``, saving each under ``output`` or in the shared folder.
+
+    Given the ``output`` of a run that stopped, it goes on with the first unfinished stage. It fails
+    if the tables or settings of a finished stage have changed since.
+    """
+
+    def tables(*names: str) -> dict[str, str]:
+        return {name: fingerprint(read_table(spark, sf_dir, name)) for name in names}
+
+    inputs = {
+        "quality": tables("documents", "labels"),
+        "near_duplicates": {"settings": repr(NEAR_COPY)},
+        "decontamination": {"settings": repr(LEAK), **tables("benchmark")},
+        "packing": {"settings": repr(jobs.SEQUENCE)},
+    }
+    saved = SavedStages(spark, output_folder(spark, "corpus", output))
+    docs = jobs.read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = saved.run(name, inputs.get(name, {}), partial(stage, spark, docs, sf_dir))
     return docs
