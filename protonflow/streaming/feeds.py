@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,9 @@ from protonflow.operators.reconstruction import nest_kinematics, reconstruct
 from protonflow.operators.reshape import explode_range, keep_computed
 from protonflow.operators.samples import marked_events
 from protonflow.operators.selection import distill
+from protonflow.streaming.history import History
 from protonflow.streaming.job import StreamJob
+from protonflow.workspace import cached
 
 
 class SelectionFeed(StreamJob):
@@ -42,7 +46,7 @@ class UniqueEventFeed(StreamJob):
 
     A repeat may come at any later time, and the folder itself is the memory of what has been seen.
     Each task first drops the repeats among its own rows, so a hot event never meets in one task.
-    The rest are compared with the stored keys of the same runs.
+    The rest are compared with just those stored keys that they may equal; see ``History``.
     """
 
     KEYS = ("event_id", "run_id", "timestamp")
@@ -50,15 +54,15 @@ class UniqueEventFeed(StreamJob):
     def start(self, events: DataFrame) -> list[StreamingQuery]:
         distilled = distill(events, self.analysis)
         self._declare("events", distilled.schema)
-        return [self._each_batch(distilled, "events", self._pass_on_new)]
+        keys = distilled.select(*self.KEYS).schema
+        history = History(self.spark, self.folder, "events", keys, order="event_id")
+        return [self._each_batch(distilled, "events", partial(self._pass_on_new, history))]
 
     def result(self) -> DataFrame:
         return self._appended("events")
 
-    def _pass_on_new(self, batch: DataFrame, number: int) -> None:
-        first_run, last_run = batch.agg(F.min("run_id"), F.max("run_id")).first()
-        seen = self._appended("events", before_batch=number)
-        seen = seen.where(seen.run_id.between(first_run, last_run) | seen.run_id.isNull())
+    def _pass_on_new(self, history: History, batch: DataFrame, number: int) -> None:
+        seen = history.near(batch, number)
         # In a struct two nulls are equal, so the join can reuse the aggregate's one shuffle.
         key = F.struct(*self.KEYS).alias("_key")
         unique = batch.select("*", key).dropDuplicates(["_key"])
@@ -69,9 +73,10 @@ class UniqueEventFeed(StreamJob):
 class ReprocessingMatchFeed(StreamJob):
     """Appends to ``matches`` each pair of a delivery and a pass that followed within half an hour.
 
-    Each batch is reduced, before any shuffle, to counts of equal arrivals with their verdict on
-    cut 1, and these are kept in ``arrivals``. New arrivals then meet the kept ones that are close
-    enough in time, so rows match in whatever order they come, and no executor holds any state.
+    Each batch is reduced, before any shuffle, to counts of equal arrivals with their verdict on cut
+    1, and these are kept in ``arrivals``. New arrivals then meet the kept ones of their events that
+    are close enough in time, so rows match in whatever order they come, and no executor holds any
+    state.
     """
 
     MAX_WAIT_MICROS = 1800 * 10**6
@@ -83,34 +88,35 @@ class ReprocessingMatchFeed(StreamJob):
         deliveries = marked_events(events, self.analysis).select(*arrival, "is_cut1")
         later = marked_events(passes, self.analysis).select(*arrival, passed, "pass_no")
         arrivals = deliveries.unionByName(later, allowMissingColumns=True)
-        self._declare("arrivals", arrivals.groupBy(*arrivals.columns).count().schema)
+        counts = arrivals.groupBy(*arrivals.columns).count().schema
+        history = History(
+            self.spark, self.folder, "arrivals", counts, "instant", margin=self.MAX_WAIT_MICROS
+        )
         self._declare("matches", StructType.fromDDL(self._MATCHES))
-        return [self._each_batch(arrivals, "matches", self._match_new)]
+        return [self._each_batch(arrivals, "matches", partial(self._match_new, history))]
 
     def result(self) -> DataFrame:
         return self._appended("matches")
 
-    def _match_new(self, batch: DataFrame, number: int) -> None:
+    def _match_new(self, history: History, batch: DataFrame, number: int) -> None:
         new = self._append_batch(batch.groupBy(*batch.columns).count(), "arrivals", number)
-        wait = self.MAX_WAIT_MICROS
-        earliest, latest = new.agg(F.min("instant") - wait, F.max("instant") + wait).first()
-        old = self._appended("arrivals", before_batch=number)
-        old = old.where(old.instant.between(earliest, latest))
-        both = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
-
-        deliveries = both.where(F.isnull("pass_no"))
-        passes = both.where(F.isnotnull("pass_no")).select("event_id", F.struct("*").alias("later"))
-        matches = (
-            join_spread(deliveries, passes, "event_id", spread_by="instant")
-            .where((F.col("later.instant") - F.col("instant")).between(0, wait))
-            .where("is_new or later.is_new")
-            .groupBy(
+        with cached(history.near(new, number)) as old:
+            pairs = self._pairs(new, new.union(old)).union(self._pairs(old, new))
+            matches = pairs.groupBy(*pairs.drop("pairs").columns).agg(F.sum("pairs").alias("pairs"))
+            rows = explode_range(matches, F.lit(1), F.col("pairs"), "pair").drop("pairs", "pair")
+            self._append_batch(rows, "matches", number)
+
+    def _pairs(self, earlier: DataFrame, later: DataFrame) -> DataFrame:
+        """Match the deliveries among some arrivals with the passes among others."""
+        passes = later.where(F.isnotnull("pass_no")).selectExpr("event_id", "struct(*) as later")
+        return (
+            join_spread(earlier.where(F.isnull("pass_no")), passes, "event_id", spread_by="instant")
+            .where((F.col("later.instant") - F.col("instant")).between(0, self.MAX_WAIT_MICROS))
+            .select(
                 "event_id",
                 "later.pass_no",
                 F.col("is_cut1").alias("passed_before"),
                 F.col("later.is_cut1").alias("passed_after"),
+                (F.col("count") * F.col("later.count")).alias("pairs"),
             )
-            .agg(F.sum(F.col("count") * F.col("later.count")).alias("pairs"))
         )
-        rows = explode_range(matches, F.lit(1), F.col("pairs"), "pair").drop("pairs", "pair")
-        self._append_batch(rows, "matches", number)

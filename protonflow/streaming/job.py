@@ -105,14 +105,11 @@ class StreamJob(ABC):
         if f"{name}.json" not in self._files.names("schemas"):
             self._files.publish_text(f"schemas/{name}.json", schema.json())
 
-    def _appended(self, name: str, before_batch: int | None = None) -> DataFrame:
+    def _appended(self, name: str) -> DataFrame:
         schema = StructType.fromJson(json.loads(self._files.read_text(f"schemas/{name}.json")))
         if name not in self._files.names():
             return self.spark.read.schema(schema).parquet()
-        rows = self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
-        if before_batch is not None:
-            rows = rows.where(rows.batch < before_batch)
-        return rows.select(*schema.names)
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}").select(*schema.names)
 
     def _upsert(self, totals: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Store the totals that each batch changes, rewriting only the blocks that hold them.
