@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from protonflow.functions.kinematics import finite_kinematics
 from protonflow.operators.deliveries import delivery_order
 from protonflow.operators.histograms import count_columns
 from protonflow.operators.joins import join_lookup
+from protonflow.operators.losses import run_efficiencies
 from protonflow.operators.ordering import top_per_group
 from protonflow.operators.random_draws import bootstrap_mean, sample_per_group
 from protonflow.operators.reshape import stack
@@ -78,6 +81,23 @@ def _in_every_scope(rows: DataFrame, datasets: DataFrame) -> DataFrame:
     return stack(rows.join(datasets, "run_id", "left"), measures, "scope", scopes)
 
 
+def loss_corrected_yields(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    analysis: Analysis = DEFAULT,
+    main_input: int = 0,
+    control_inputs: Sequence[int] = (2, 3),
+) -> DataFrame:
+    """Correct each run's selected events for what it lost to readout, trigger and tracking.
+
+    The yield is null if an efficiency is zero or cannot be measured; see ``operators.losses``.
+    """
+    runs = run_efficiencies(read_events(spark, data_dir), analysis, main_input, control_inputs)
+    surviving = runs.readout_efficiency * runs.trigger_efficiency * runs.tracking_efficiency
+    return runs.withColumn("corrected_yield", F.try_divide("n_triggered", surviving))
+
+
 def top_t_events(
     spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, n_events: int = 10
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """DuckDB statements for the jobs in ``runs``."""
 
-from protonflow.plans.shared_sql import WITH
+from protonflow.config import MEASURING_ROLES, ROLES
+from protonflow.plans.shared_sql import WITH, analysed, each
 
 RUN_SUMMARY = f"""{WITH}
 SELECT ['run', 'dataset', 'all'][1 + grouping(name) + grouping(run_id)] AS scope,
@@ -12,6 +13,28 @@ SELECT ['run', 'dataset', 'all'][1 + grouping(name) + grouping(run_id)] AS scope
 FROM (SELECT *, coalesce(dataset, 'unknown') AS name FROM marked LEFT JOIN daq_runs USING (run_id))
 GROUP BY ROLLUP (name, run_id)"""
 
+_UNIT_EFFICIENCIES = [
+    f"avg({role}.valid::INT) FILTER ({each('{0}.valid', sorted({*ROLES} - {role}), ' AND ')})"
+    for role in MEASURING_ROLES
+]
+
+LOSS_CORRECTED_YIELDS = f"""{WITH},
+    files AS (
+        SELECT run_id, count(DISTINCT event_info_.entry_no) AS arrived,
+            max(event_info_.entry_no)::HUGEINT + 1 AS due
+        FROM first_deliveries WHERE event_info_.entry_no >= 0 GROUP BY run_id, file_id),
+    readout AS (SELECT run_id, sum(arrived) / sum(due) AS readout_efficiency FROM files GROUP BY 1),
+    detection AS (
+        SELECT run_id,
+            avg(bits & 1) FILTER (distilled AND bits & 12 != 0) AS trigger_efficiency,
+            {" * ".join(_UNIT_EFFICIENCIES)} AS tracking_efficiency,
+            count(*) FILTER (distilled AND all_cuts AND bits & 1 = 1) AS n_triggered
+        FROM (SELECT *, trigger_data_.bits FROM ({analysed("first_deliveries")})) GROUP BY run_id)
+SELECT run_id, readout_efficiency, trigger_efficiency, tracking_efficiency, n_triggered,
+    n_triggered / nullif(readout_efficiency * trigger_efficiency * tracking_efficiency, 0)
+        AS corrected_yield
+FROM detection LEFT JOIN readout USING (run_id)"""
+
 TOP_T_EVENTS = f"""{WITH}
 SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY t DESC, event_id)::INT AS place,
     event_id, t

@@ -418,3 +418,26 @@ def test_reprocessing_rate_changes(run):
     ]
     found = run("reprocessing_rate_changes", rows, reprocessed_events=passes)
     assert found == [(21000, 1, 1, 1, 0), (21002, 1, 0, 1, 0)]
+
+
+def test_yields_corrected_for_three_kinds_of_loss(spark, tmp_path):
+    def recorded(event_id, entry_no, bits, tracks=PASSING, **columns):
+        info, trigger = {"timestamp": ORIGIN, "entry_no": entry_no}, {"bits": bits}
+        return event(event_id, tracks=tracks, event_info_=info, trigger_data_=trigger, **columns)
+
+    rows = [
+        # Three of four counters arrive from file 1, and one of four from file 2.
+        recorded(1, 0, 0b0101),
+        recorded(2, 1, 0b1001, FAILS_1),
+        recorded(3, 3, 0b0100),
+        recorded(4, 3, 0b0001),
+        recorded(5, 3, 0b0101, PASSING | {"track_rp_21_": NO_TRACK}, file_id=2),
+        recorded(1, 9, 0b0100, arrived=30000),
+        recorded(6, -1, 0b0001, run_id=2),
+    ]
+    data_dir = write_tables(tmp_path, ntuple_events=rows)
+    first, second = rows_of(JOBS["loss_corrected_yields"](spark, data_dir))
+    assert first == pytest.approx((1, 1 / 2, 2 / 3, 4 / 5, 2, 7.5))
+    assert second == (2, None, None, 1, 1, None)
+    swapped = JOBS["loss_corrected_yields"](spark, data_dir, main_input=2, control_inputs=[0])
+    assert rows_of(swapped)[0] == pytest.approx((1, 1 / 2, 1 / 3, 4 / 5, 2, 15))
