@@ -3,29 +3,49 @@
 An event that reprocessing withdraws keeps its row, marked ``withdrawn``. Without that row, an older
 pass arriving later could not be told from a new event and would bring it back.
 
-A step shuffles whole rows at most once, by event, and writes them to their runs from there.
+Whole rows are shuffled once, straight to the file that they belong in, and the versions of an event
+are resolved there. What cannot be settled within one run is first found on narrow columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from protonflow.operators.bloom import may_be_among
 from protonflow.operators.deliveries import FIRST_PASS, delivery_order, first_deliveries, latest
 from protonflow.operators.joins import broadcast_if_small
+from protonflow.operators.layout import FILE, ROWS_PER_FILE, deal_into_files
 from protonflow.sources.versioned import VersionedTable
 from protonflow.workspace import checkpoint
 
+# An event with more deliveries is reduced by the tasks that read them, before they meet in one.
+_MANY_DELIVERIES = 100
+
 
 class EventArchive:
-    """The archive at ``path``. Each change takes effect whole or not at all."""
+    """The archive at ``path``. Each change takes effect whole or not at all.
+
+    A run has a file for about every ``rows_per_file`` events, however many tasks there are.
+    """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
         self.table = VersionedTable(spark, path, partition_by="run_id")
+        self._rows_per_file = rows_per_file
 
     def build(self, deliveries: DataFrame) -> None:
         """Start afresh from raw events, keeping the first delivery of each as the first pass."""
-        self.table.replace_all(_as_first_pass(deliveries), rebalance=False)
+        census = _census(deliveries)
+        rows = deliveries.withColumn("n_deliveries", F.lit(1).cast("long"))
+        unusual = census.where(F.isnotnull("event_id"))
+        if n_unusual := unusual.count():
+            apart = may_be_among(unusual, "event_id", n_unusual)
+            rows = rows.where(~apart).unionByName(first_deliveries(deliveries.where(apart)))
+
+        sizes = census.groupBy("run_id").agg(F.sum("count").alias("n_rows"))
+        rows = deal_into_files(rows, sizes, "event_id", self._rows_per_file)
+        rows = rows.withColumn("n_deliveries", F.sum("n_deliveries").over(_same_event()))
+        self.table.replace_all(_as_first_pass(_first_by(rows, delivery_order())), rebalance=False)
 
     def add_deliveries(self, deliveries: DataFrame) -> None:
         """Take in raw events, of which any may be in the archive already. Applied passes stay.
@@ -36,20 +56,19 @@ class EventArchive:
         if not self.table.version:
             self.build(deliveries)
             return
-        standing = _standing(delivery_order(), F.col("n_deliveries"))
-        stored = self.table.read().select("event_id", "pass_no", standing.alias("stored"))
+        stored = self._stored(_standing(delivery_order(), F.col("n_deliveries")).alias("stored"))
         offered = _standing(F.min(delivery_order()), F.count("*"))
-        is_better = (F.col("pass_no") == FIRST_PASS) & (F.col("offered") < F.col("stored"))
+        is_better = (F.col("stored_pass") == FIRST_PASS) & (F.col("offered") < F.col("stored"))
         ids = checkpoint(
             deliveries.groupBy("event_id")
             .agg(offered.alias("offered"))
             .join(stored, "event_id", "left")
-            .where(F.isnull("pass_no") | is_better)
-            .select("event_id")
+            .where(F.isnull("stored_pass") | is_better)
+            .select("event_id", "stored_run")
         )
-        if not ids.isEmpty():
-            rows = _as_first_pass(deliveries).join(broadcast_if_small(ids), "event_id", "left_semi")
-            self._store(checkpoint(rows))
+        if n_ids := ids.count():
+            rows = first_deliveries(deliveries.where(may_be_among(ids, "event_id", n_ids)))
+            self._store(_as_first_pass(rows).join(broadcast_if_small(ids), "event_id"))
 
     def apply_passes(self, passes: DataFrame) -> None:
         """Replace, insert and withdraw events by the rows of later track-finding passes.
@@ -57,26 +76,53 @@ class EventArchive:
         Only a pass above the stored one counts, so passes may come in any order and any number of
         times. Only the runs that gain or lose a row are written again.
         """
-        stored = self.table.read().select("event_id", F.col("pass_no").alias("stored_pass"))
-        changes = (
+        self._store(
             latest(passes, ["event_id"], "pass_no")
-            .join(stored, "event_id", "left")
+            .join(self._stored(), "event_id", "left")
             .where(F.isnull("stored_pass") | (F.col("pass_no") > F.col("stored_pass")))
         )
-        self._store(checkpoint(changes))
 
     def events(self) -> DataFrame:
         """The archived events, whole, with the ``pass_no`` that each comes from."""
         return self.table.read().where("not withdrawn").drop("withdrawn")
 
+    def _stored(self, *more: Column) -> DataFrame:
+        place = F.col("run_id").alias("stored_run"), F.col("pass_no").alias("stored_pass")
+        return self.table.read().select("event_id", *place, *more)
+
     def _store(self, changes: DataFrame) -> None:
-        """Put rows in the place of their events, which may have been in another run."""
-        ids = broadcast_if_small(changes.select("event_id"))
-        left = self.table.read().join(ids, "event_id", "left_semi").select("run_id")
-        if touched := self.table.partitions_of(left.union(changes.select("run_id"))):
-            unchanged = self.table.read(touched).join(ids, "event_id", "left_anti")
-            rows = unchanged.unionByName(changes, allowMissingColumns=True)
-            self.table.replace_partitions(rows.select(*unchanged.columns), touched, rebalance=False)
+        """Put rows in the place of their events, which until now were in ``stored_run``."""
+        changes = checkpoint(changes)
+        # An event that moves to another run is displaced from its old one by a row without a pass.
+        moved = changes.where("stored_run != run_id").selectExpr("event_id", "stored_run as run_id")
+        changes = changes.unionByName(moved, allowMissingColumns=True)
+        if not (touched := self.table.partitions_of(changes)):
+            return
+        stored = self.table.read(touched)
+        rows = stored.unionByName(changes.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+        adds_a_row = ~F.col("stored_run").eqNullSafe(F.col("run_id"))
+        sizes = rows.groupBy("run_id").agg(F.count_if(adds_a_row).alias("n_rows"))
+        rows = deal_into_files(rows, sizes, "event_id", self._rows_per_file)
+        rows = _first_by(rows, F.asc_nulls_last("_new")).where(F.isnotnull("pass_no"))
+        self.table.replace_partitions(rows.select(*stored.columns), touched, rebalance=False)
+
+
+def _census(deliveries: DataFrame) -> DataFrame:
+    """The ``count`` of each run's events. One delivered very often or in two runs is named."""
+    unusual = (F.count("*") > _MANY_DELIVERIES) | (F.min("run_id") < F.max("run_id"))
+    run = F.min("run_id").alias("run_id")
+    events = deliveries.groupBy("event_id").agg(run, unusual.alias("named"))
+    named = F.when(F.col("named"), F.col("event_id")).alias("event_id")
+    return checkpoint(events.groupBy("run_id", named).count())
+
+
+def _same_event() -> WindowSpec:
+    return Window.partitionBy("run_id", FILE, "event_id")
+
+
+def _first_by(dealt: DataFrame, order: Column) -> DataFrame:
+    place = F.row_number().over(_same_event().orderBy(order))
+    return dealt.withColumn("_place", place).where("_place = 1").drop("_place", FILE)
 
 
 def _standing(first_delivery: Column, n_deliveries: Column) -> Column:
@@ -84,6 +130,5 @@ def _standing(first_delivery: Column, n_deliveries: Column) -> Column:
     return F.struct(first_delivery.alias("first"), (-n_deliveries).alias("fewness"))
 
 
-def _as_first_pass(deliveries: DataFrame) -> DataFrame:
-    status = {"pass_no": F.lit(FIRST_PASS), "withdrawn": F.lit(False)}
-    return first_deliveries(deliveries).withColumns(status)
+def _as_first_pass(events: DataFrame) -> DataFrame:
+    return events.withColumns({"pass_no": F.lit(FIRST_PASS), "withdrawn": F.lit(False)})

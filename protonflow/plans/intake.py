@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protonflow.config import DEFAULT, RIGHT, UNITS, Analysis
-from protonflow.functions.scalars import is_true
+from protonflow.functions.scalars import floor_div, is_true
 from protonflow.functions.tracks import count_valid, seen_in_both_arms
 from protonflow.operators.archive import EventArchive
+from protonflow.operators.compaction import RunFolder
 from protonflow.operators.deliveries import before_and_after
 from protonflow.operators.gaps import missing_ranges
 from protonflow.operators.histograms import count_per_second
+from protonflow.operators.layout import ROWS_PER_FILE
 from protonflow.operators.reshape import stack
 from protonflow.operators.samples import marked_events
 from protonflow.operators.selection import rebase_clock
@@ -77,11 +79,48 @@ def lost_entry_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_ranges(counters, ["file_id"], "entry_no")
 
 
+def compact_event_folder(
+    spark: SparkSession, folder: str, *, analysis: Analysis = DEFAULT, max_rows: int = ROWS_PER_FILE
+) -> DataFrame:
+    """Merge the small files of a folder of events stored by run, and describe each run's files.
+
+    Runs that are compact already are left untouched, and old files are set aside, not deleted; see
+    ``RunFolder``. ``n_hours`` counts the hours in which a run's rows arrived.
+    """
+    runs = RunFolder(spark, folder)
+    runs.compact(max_rows)
+    hour = floor_div(F.unix_seconds("received_at"), 3600).alias("hour")
+    return (
+        rebase_clock(runs.events().select("*", "_metadata.file_name"), analysis.time_origin)
+        .groupBy(F.col("run_id").cast("long").alias("run_id"), "file_name", hour)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("timestamp").alias("first_time"),
+            F.max("timestamp").alias("last_time"),
+            F.sum(F.array_size("extra_tracks")).alias("n_extra_tracks"),
+        )
+        .groupBy("run_id")
+        .agg(
+            F.count_distinct("file_name").alias("n_files"),
+            F.sum("n_rows").alias("n_rows"),
+            F.count_distinct("hour").alias("n_hours"),
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.zeroifnull(F.sum("n_extra_tracks")).alias("n_extra_tracks"),
+        )
+    )
+
+
 def deduplicate_events(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    analysis: Analysis = DEFAULT,
+    output: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Build the event archive from each event's first delivery, and list what it holds."""
-    archive = EventArchive(spark, output_folder(spark, "archive", output))
+    archive = EventArchive(spark, output_folder(spark, "archive", output), rows_per_file)
     archive.build(read_events(spark, data_dir))
     return rebase_clock(archive.events(), analysis.time_origin).select(
         "event_id", "run_id", "file_id", "timestamp", "n_deliveries"
@@ -89,10 +128,15 @@ def deduplicate_events(
 
 
 def merge_reprocessed_events(
-    spark: SparkSession, data_dir: str, *, analysis: Analysis = DEFAULT, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    analysis: Analysis = DEFAULT,
+    output: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
     """Bring the archive up to date: take in new deliveries, then later track-finding passes."""
-    archive = EventArchive(spark, output_folder(spark, "archive", output))
+    archive = EventArchive(spark, output_folder(spark, "archive", output), rows_per_file)
     archive.add_deliveries(read_events(spark, data_dir))
     archive.apply_passes(read_table(spark, data_dir, "reprocessed_events"))
     return rebase_clock(archive.events(), analysis.time_origin).select(

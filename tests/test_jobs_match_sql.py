@@ -15,6 +15,7 @@ WITHOUT_SQL = {
     "approx_distinct_events",
     "approx_kinematic_quantiles",
     "bootstrap_mean_t",
+    "compact_event_folder",
     "compare_rates",
     "ingest_event_lines",
     "learn_angle_estimator",
@@ -34,6 +35,8 @@ SIZE_DEPENDENT = [
     "apply_cut_sets",
     "approx_noisy_positions",
     "beam_position_match",
+    "cross_section_error_budget",
+    "deduplicate_events",
     "differential_cross_section",
     "luminosity_normalised_rate",
     "merge_reprocessed_events",
@@ -44,6 +47,7 @@ SIZE_DEPENDENT = [
     "run_shape_comparison",
     "stream_certified_t_histogram",
     "stream_reprocessing_match",
+    "total_cross_section",
     "tune_cuts",
     "validate_events",
 ]

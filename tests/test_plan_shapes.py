@@ -12,6 +12,7 @@ from protonflow.sources import files
 from protonflow.sources.files import read_events
 from protonflow.workspace import shared_folder
 from tests.builders import event, write_tables
+from tests.measure import measured
 
 JOBS = find_jobs()
 # The JVM interprets methods with more bytes than this, which is about ten times slower.
@@ -35,6 +36,7 @@ ONE_SCAN_JOBS = [
     "flag_cuts",
     "hit_maps",
     "kinematic_correlations",
+    "loss_corrected_yields",
     "noise_masked_yields",
     "pile_up_by_bunch",
     "preview_events",
@@ -150,10 +152,18 @@ def test_each_archive_step_shuffles_whole_rows_at_most_once_and_unsalted(spark,
         JOBS["merge_reprocessed_events"](spark, data_dir, output=str(tmp_path / "archive"))
     wide = [sum("track_rp_" in columns for columns, _ in step.shuffles) for step in steps]
     assert max(wide) == 1
-    assert "partial_min_by" in steps[0].shuffles[0][1]
     assert not any("_salt" in step.plan for step in steps)
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_an_event_with_very_many_deliveries_is_reduced_before_it_is_shuffled(spark, tmp_path):
+    rows = [event(n * (n < 50), arrived=21010 + n) for n in range(3000)]
+    with measured(spark) as work:
+        archived = JOBS["deduplicate_events"](spark, write_tables(tmp_path, ntuple_events=rows))
+    assert sorted(row.n_deliveries for row in archived.collect()) == [1] * 49 + [2951]
+    assert work.shuffled_rows < 200
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", ["stream_deduplicate_events", "stream_reprocessing_match"])
 def test_streams_reduce_repeats_before_they_shuffle_and_use_no_python(spark, tmp_path, steps, name):

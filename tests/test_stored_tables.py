@@ -1,7 +1,9 @@
 """What jobs write, and what happens when they are run again or stopped midway."""
 
+import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -119,6 +121,29 @@ def test_merged_histograms_can_be_merged_again(spark, typical_data, output):
     assert_same_table(distributions.merge_histogram_files(spark, f"{output},{output}"), twice)
 
 
+def test_three_saved_histograms_add_only_where_name_and_axis_agree(spark, tmp_path):
+    coarse, fine, other = ("t", 2, 0.0, 1.0), ("t", 4, 0.0, 1.0), ("T", 2, 0.0, 1.0)
+    saved = {
+        "a": [(*coarse, 0, 1), (*coarse, -2, 2), (*fine, 0, 4)],
+        "b": [(*coarse, 0, 8), (*fine, 3, 16), (*coarse, 3, 99), (*other, 0, 32)],
+        "c": [(*coarse, 0, 2**40), (*coarse, 2, 64), (*fine, 3, 128), (*fine, 1, 0)],
+    }
+    identity = "hist_name string, n_bins int, low_edge double, high_edge double"
+    a, b, c, a_and_b = (str(tmp_path / name) for name in (*saved, "a_and_b"))
+    for path, rows in zip((a, b, c), saved.values()):
+        save(spark.createDataFrame(rows, f"{identity}, bin long, entries long"), path)
+    distributions.merge_histogram_files(spark, [a, b], output=a_and_b)
+    for paths in ([a_and_b, c], [c, b, a]):
+        assert rows_of(distributions.merge_histogram_files(spark, paths)) == [
+            (*other, 0, 32),
+            (*coarse, -2, 2),
+            (*coarse, 0, 2**40 + 9),
+            (*coarse, 2, 64),
+            (*fine, 0, 4),
+            (*fine, 3, 144),
+        ]
+
+
 def test_the_merge_job_reads_its_own_output(spark, awkward_data, tmp_path):
     saved = str(tmp_path / "task_histograms.parquet")
     once = distributions.merge_partial_histograms(spark, awkward_data, output=saved)
@@ -235,6 +260,21 @@ def test_building_the_archive_twice_leaves_the_same_whole_rows(spark, output):
         assert all("/run_id=1/" in path for path in kept.inputFiles())
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize("rows_per_file", [10**6, 200])
+def test_the_archive_has_files_by_its_size_and_not_by_its_tasks(
+    spark, set_conf, typical_data, output, rows_per_file
+):
+    set_conf({"spark.sql.shuffle.partitions": "32", "spark.sql.files.maxPartitionBytes": "64m"})
+    intake.merge_reprocessed_events(spark, typical_data, output=output, rows_per_file=rows_per_file)
+    folders = list(Path(output).glob("data/write=*/run_id=*"))
+    assert len({folder.parent for folder in folders}) == 2
+    for folder in folders:
+        sizes = [pq.read_metadata(path).num_rows for path in folder.glob("*.parquet")]
+        assert len(sizes) <= math.ceil(1.05 * sum(sizes) / rows_per_file)
+        assert max(sizes) < 3.5 * rows_per_file
+
+
 def reprocessed(spark, *passes):
     rows = [event(n, pass_no=no, withdrawn=gone, run_id=run) for n, no, gone, run in passes]
     return frame(spark, rows, "reprocessed_events")
