@@ -39,6 +39,7 @@ _WORDS = {
     "key": "key pass auth pin clave clé schlüssel",
     "key_owner": "api access private license encryption signing session master",
     "scheme": "bearer basic",
+    "protocol": "postgres postgresql mysql mongodb redis amqp ftp sftp ssh smtp http https",
     "key_prefix": "sk pk rk ghp gho ghs xoxb xoxp glpat whsec hf",
     "placeholder": """none null nil true false required optional string str undefined empty missing
         invalid incorrect expired os self env config process get input value""",

@@ -41,6 +41,7 @@ _FRAMES = {
         *("{secret} {copula} @", '{secret} {copula} "@"', "{key} {copula} @"),
         "{secret} {copula}: @",
     ),
+    ("login_secret", "secret"): ("{protocol}://{word}:@{at}{word}.{word}/{word}",) * 2,
     ("long_secret", "secret"): ("{Scheme} @", "{secret} @", "{key}{binder}@", "{key} @"),
     ("prefixed_key", "secret"): ("@", "{word}{binder}@", '"@"'),
     ("phrase", "secret"): ('{secret}{binder}"@"',),
@@ -52,6 +53,7 @@ _FRAMES = {
         *("@", "@", "@", "{function} @", "{Word}: @", '"{word}": "@"', "\n@\n", "{by} @"),
         *("@ {Place}", "{Place} {particle} @", "{word} {copula} @", "{Function} @ {speech}"),
         *("{listed}. @", "{Function} @", "{capitals}, @", "@, {Word} {figures}"),
+        *["@", "@", "{function} @", "{header} @", "{by} @", "{particle} @"] * 3,
     ),
     ("word", None): (
         *("{Greeting} {Addressee}, @", "{Greeting} {Addressee} {Addressee},\n@", "{Closing}, @"),
@@ -59,14 +61,20 @@ _FRAMES = {
         *("{Closing},\n{Function} {Word} {Addressee}\n@", "{Closing},\n{Addressee} {Word}\n@"),
         *("{Given_name} {Place} @", "{Given_name} {Word} {Place} @", "{Place} {Given_name} @"),
         *("{secret}{binder}{placeholder} @", "{Secret}{binder}{Placeholder} @"),
-        "{Secret} {Word} @",
+        *("{Secret} {Word} @", "{secret} = {word}({filler}) @", "{secret} = {word}.{word}(@)"),
         *("{secret} = {placeholder}.@", "{secret} {copula} @", "{key}{binder}@", "{role}{binder}@"),
         *("{Scheme} @", "{Role} {Word} @", "{Calendar} {Word} @", "{Listed} @", "{Header}: @"),
     ),
-    ("any_secret", None): ("@", "@", "{word}{binder}@", '{word}{binder}"@"', "{word} {copula} @"),
-    ("digit_groups", None): ("@", "@", "{Word}: @", "{word} {number} @", "{listed}. @"),
+    ("any_secret", None): (
+        *["@", "@", "{function} @", "{word}{binder}@", '{word}{binder}"@"'] * 2,
+        *("{word} {copula} @", "{function} {copula} @"),
+    ),
+    ("digit_groups", None): (
+        *("@", "@", "{Word}: @", "{word} {number} @", "{word} {number}. @", "{Word} {Number}: @"),
+        *("{word} {copula} @", "{word} {copula}: @"),
+    ),
     ("figures", None): ("@", "{Word} @", "{Calendar} @", "{account} {function} @"),
-    ("address", None): ("@", "{word}{binder}@"),
+    ("address", None): (*"@" * 4, "{function} @", "{listed} @", "{word}{binder}@"),
     ("stutter", None): ("@",),
 }
 # Further things to fill in, each with the forms that it takes.
@@ -81,16 +89,21 @@ _FORMS = {
     ),
     "address": (
         *("https://{word}.{word}/{word}", "/{word}/{listed}/{word}.{syllable}", "{word}-{word}"),
-        *("{listed}_{word}", "{word}'s"),
+        *("{listed}_{word}", "{word}'s", "{filler}-{filler}"),
+        "{filler}-{filler}-{filler}-{filler}",
+        *("{syllable}.{word}({filler})", "{word}.{Word}.{word}_{filler}", "{word}-{figures}"),
+        *("{protocol}://{word}:{digits}/{word}", "{protocol}://{word}{at}{word}.{syllable}"),
+        "https://{word}.{syllable}/{piece}/{piece}?{word}={piece}#{filler}-{filler}",
     ),
     "surname": (*["{Word}"] * 10, "{Word}-{Word}", "O'{Word}", "Mc{Word}"),
     "known_name": (
-        *["{Given_name} {surname}"] * 8,
+        *["{Given_name} {surname}"] * 6,
         *("{Given_name} {initial}. {surname}", "{Given_name} {Word} {surname}"),
         *("{Given_name} {Given_name} {surname}", "{Given_name} {particle} {surname}"),
         *("{Given_name}-{Given_name} {surname}", "{Given_name} {Given_name}"),
+        *("{Given_name} {particle} {particle} {surname}", "{Given_name} {particle} {surname}"),
     ),
-    "full_name": ("{known_name}", "{Word} {surname}", "{Word} {surname}"),
+    "full_name": (*["{known_name}", "{Word} {surname}"] * 2, "{Word} {Word} {surname}"),
     "any_name": (*["{full_name}", "{surname}"] * 3, "{Given_name}", "{initial}. {surname}"),
     "quiet_name": ("{given_name} {word}",),
     "piece": ("{word}", "{Word}", "{syllable}", "{word}{digits}", "{digits}", "{short_secret}"),
@@ -99,6 +112,8 @@ _FORMS = {
         *("{piece}{symbol}{piece}{symbol}{filler}{symbol}{piece}", "{Word}{digits}"),
         *("{word}-{word}-{word}", "{word}_{filler}", "{long_secret}"),
     ),
+    "login_secret": ("{piece}", "{word}{digits}", "{piece}-{piece}", "{piece}_{piece}"),
+    "at": ("@",),
     "any_secret": (
         *["{hard_secret}"] * 4,
         *("{long_secret}", "{prefixed_key}", "{word}", "{short_secret}"),
@@ -111,10 +126,14 @@ _ALPHABETS = (
     string.ascii_letters + string.digits,
 )
 _BASE64_ALPHABETS = _ALPHABETS[-1] + "++//", _ALPHABETS[-1] + "--__.."
+_ENCLOSURES = (
+    *[("", "")] * 7,
+    *('""', '""', "''", "()", "[]", "``", ("* ", ""), ("", ":"), ("", "=")),
+)
 _SEPARATORS = (*" " * 14, ", ", ", ", ". ", ". ", ". ", ".\n", "\n", " | ", "! ", "? ", " - ", "; ")
 
 
-def seed_mentions(n_texts: int = 3000, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
+def seed_mentions(n_texts: int = 5000, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
     """Texts with their spans. Look-alikes without a cue, repeated or not, have no span."""
     writer = _Writer(seed)
     annotated = [writer.annotated_text() for _ in range(n_texts)]
@@ -143,6 +162,9 @@ class _Writer(random.Random):
         mention, (lead, tail) = self._make(maker), map(self._fill, frame.split("@"))
         while kind is None and re.split("[-_]", mention)[0] in WORD_CLASSES["key_prefix"]:
             mention = self._make(maker)
+        if frame in ("@", "{function} @"):
+            opening, closing = self.choice(_ENCLOSURES)
+            lead, tail = lead + opening, closing + tail
         repeats = [(mention, "")]
         if maker in ("any_name", "full_name", "known_name", "capitals"):
             first, *_, last = mention.split() * 2
@@ -151,7 +173,9 @@ class _Writer(random.Random):
             repeats += [*((form, "") for form in forms), (last, "'s")]
             mention = mention.upper() if self.random() < 0.15 else mention
         lead = lead.upper() if self.random() < 0.1 else lead
-        times = 0 if maker in ("quiet_name", "phrase") else self.choice([0, 0, 0, 0, 0, 1, 1, 2])
+        # Short words in lower case get no skip edges, so nothing could reveal their repeats.
+        is_plain = re.fullmatch(r"\w{1,5}|\w+( \w+)+", mention) and mention.islower()
+        times = 0 if is_plain else self.choice([0, 0, 0, 0, 0, 1, 1, 2])
         repeats = [("", *repeat, kind) for repeat in self.choices(repeats, k=times)]
         return [(lead, mention, tail, kind), *repeats]
 
@@ -172,7 +196,9 @@ class _Writer(random.Random):
         text = ""
         for place in range(n_words):
             opens = text[-2:].strip() in (".", "!", "?") and place < n_words - 1
-            text += self._fill("{Filler}" if opens else "{filler}") + self._separator(noisy)
+            opening, closing = self.choice(_ENCLOSURES) if self.random() < 0.2 else ("", "")
+            word = self._fill("{Filler}" if opens else "{filler}")
+            text += opening + word + closing + self._separator(noisy)
         return text
 
     def _separator(self, noisy: bool) -> str:

@@ -77,7 +77,7 @@ class SkipChain:
         texts: Sequence[str],
         spans: Sequence[Sequence[Span]],
         word_classes: Mapping[str, Sequence[str]],
-        epochs: int = 5,
+        epochs: int = 3,
         l2: float = 0.05,
     ) -> SkipChain:
         """Maximise the approximate likelihood of the annotations by Adam, a few texts per step."""
@@ -88,7 +88,7 @@ class SkipChain:
         features, n_labels = _frequent_features(batches), 2 * len(kinds) + 1
         parameters = [
             np.tile(_PRIOR_WEIGHT * np.eye(1, n_labels), (len(features) + 1, 1)),
-            np.where(_possible_transitions(batches, labels, n_labels), 0, -np.inf),
+            _prior_transitions(batches, labels, n_labels),
             np.outer([_PRIOR_COUPLING, 0.0], np.ones(len(kinds))),
         ]
         model = cls(kinds, word_classes, features, *parameters)
@@ -114,7 +114,7 @@ class SkipChain:
     def tag(self, texts: Sequence[str]) -> Tagging:
         """Give each token its most likely kind. A tie goes to no entity, then to the first kind."""
         tokens = Tokenizer(self.word_classes)(texts)
-        field = self.propagate(tokens)
+        field = self._field(tokens, self._rows_of(tokens))
         kind = np.column_stack([field.beliefs[:, 0], _per_kind(field.beliefs)]).argmax(axis=1)
         found = np.flatnonzero(kind)
         begins, inside = (field.beliefs[found, 2 * kind[found] - back] for back in (1, 0))
@@ -126,23 +126,18 @@ class SkipChain:
             spans[text].append(Span(self.kinds[number - 1], start, end))
         return Tagging(spans, ~np.isin(np.arange(len(texts)), field.unsettled_texts))
 
-    def scores(self, tokens: Tokens, rows: np.ndarray | None = None) -> np.ndarray:
-        """What its own features say for each label of each token."""
-        rows = self._rows_of(tokens) if rows is None else rows
-        weights = self.weights.astype(np.float32)
-        scores = np.zeros((rows.shape[1], weights.shape[1]), np.float32)
-        for own in rows:
-            scores += weights.take(own, axis=0, mode="wrap")
-        return scores.astype(np.float64)
-
     def potentials(self) -> np.ndarray:
         """Per kind of edge, ``APART`` too, the weight of each pair of labels; 0 if impossible."""
         n_labels = self.weights.shape[1]
         apart = np.broadcast_to(_may_follow_anything(n_labels), (1, n_labels, n_labels))
         return np.concatenate([np.exp(self.transitions), apart])
 
-    def propagate(self, tokens: Tokens, rows: np.ndarray | None = None) -> Field:
-        return Field(tokens, self.scores(tokens, rows), self.potentials(), np.expm1(self.couplings))
+    def _field(self, tokens: Tokens, rows: np.ndarray, labels: np.ndarray | None = None) -> Field:
+        weights = self.weights.astype(np.float32)
+        scores = np.zeros((rows.shape[1], weights.shape[1]), np.float32)
+        for own in rows:
+            scores += weights.take(own, axis=0, mode="wrap")
+        return Field(tokens, scores, self.potentials(), np.expm1(self.couplings), labels)
 
     def _rows_of(self, tokens: Tokens) -> np.ndarray:
         known = pd.Index(self.features)
@@ -150,7 +145,7 @@ class SkipChain:
 
     def _gradients(self, tokens: Tokens, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Observed less expected counts, for the weights, the transitions and the couplings."""
-        field = self.propagate(tokens, rows)
+        field = self._field(tokens, rows, labels)
         truth = np.eye(self.weights.shape[1])[labels]
         wrong = np.flatnonzero(field.beliefs[np.arange(len(labels)), labels] < 1 - 1e-5)
         errors, at = (truth - field.beliefs)[wrong].T, rows[:, wrong].ravel() % len(self.weights)
@@ -164,15 +159,23 @@ class SkipChain:
 class Field:
     """Belief propagation on the tokens of some texts, run when the field is made.
 
-    Only tokens whose belief has moved send again, so ordinary words cost about one sweep.
+    Only tokens whose belief has moved send again, so ordinary words cost about one sweep. In
+    training, the true ``labels`` decide which tokens get skip edges; a bare repeat would otherwise
+    teach that a name needs no cue.
     """
 
     def __init__(
-        self, tokens: Tokens, scores: np.ndarray, potentials: np.ndarray, gains: np.ndarray
+        self,
+        tokens: Tokens,
+        scores: np.ndarray,
+        potentials: np.ndarray,
+        gains: np.ndarray,
+        labels: np.ndarray | None = None,
     ) -> None:
         self._potentials, self._gains = potentials, gains
         self._edge = np.append(tokens.edge, APART)
-        self._own = np.exp(np.clip(scores - scores[:, :1], -_LARGEST_SCORE, _LARGEST_SCORE))
+        log_odds = np.clip(scores - scores[:, :1], -_LARGEST_SCORE, _LARGEST_SCORE)
+        self._own = np.exp(log_odds, dtype=np.float64)
         self._with_skips = self._own.copy()
         # At first every token takes its neighbours for no entity.
         self._from_left = potentials[:, 0, :].take(self._edge[:-1], axis=0)
@@ -181,11 +184,14 @@ class Field:
         self._along_chains(np.arange(len(scores)))
 
         self._skips, self._skip_messages = np.zeros((4, 0), np.int64), np.zeros((2, 0))
-        moved = np.flatnonzero(self.beliefs[:, 0] < 0.5)
+        certain = np.eye(scores.shape[1])
+        moved = np.flatnonzero(self.beliefs[:, 0] < 0.5 if labels is None else labels)
         for _ in range(_MAX_ROUNDS):
             if not len(moved):
                 break
-            self._add_stars(tokens, moved[self.beliefs[moved, 0] < 0.5])
+            evidence = self.beliefs[moved] if labels is None else certain[labels[moved]]
+            believed = evidence[:, 0] < 0.5
+            self._add_stars(tokens, moved[believed], _per_kind(evidence[believed]).argmax(axis=1))
             moved = self._along_skips(np.isin(tokens.text[self.skips.centre], tokens.text[moved]))
             moved = np.concatenate([moved, *self._along_chains(moved)])
         self.unsettled_texts = tokens.text[moved]
@@ -214,16 +220,17 @@ class Field:
         np.add.at(errors, (similar, kind), observed - both * (1 + gain) / (1 + both * gain))
         return errors
 
-    def _add_stars(self, tokens: Tokens, believed: np.ndarray) -> None:
-        believed = believed[~np.isin(tokens.stem[believed], tokens.stem[self.skips.centre])]
-        doubt = self.beliefs[believed, 0]
-        believed = believed[np.lexsort((believed, doubt, tokens.stem[believed]))]
-        centres = believed[changes(tokens.stem[believed]) & (tokens.stem[believed] > 0)]
-        star = pd.Index(tokens.stem[centres]).get_indexer(tokens.stem)
-        star[centres] = -1
-        centre, repeat = centres[star[star >= 0]], np.flatnonzero(star >= 0)
-        similar = tokens.word[centre] != tokens.word[repeat]
-        added = Skips(centre, repeat, similar, _per_kind(self.beliefs[centre]).argmax(axis=1))
+    def _add_stars(self, tokens: Tokens, believed: np.ndarray, kinds: np.ndarray) -> None:
+        stems = tokens.stem[believed]
+        order = np.lexsort((believed, self.beliefs[believed, 0], stems))
+        clearest = order[changes(stems[order])]
+        has_star = np.isin(stems[clearest], tokens.stem[self.skips.centre])
+        clearest = clearest[~has_star & (stems[clearest] > 0)]
+        star = pd.Index(stems[clearest]).get_indexer(tokens.stem)
+        star[believed[clearest]] = -1
+        repeat, of_centre = np.flatnonzero(star >= 0), clearest[star[star >= 0]]
+        similar = tokens.word[believed[of_centre]] != tokens.word[repeat]
+        added = Skips(believed[of_centre], repeat, similar, kinds[of_centre])
         self._skips = np.hstack([self._skips, added])
         self._skip_messages = np.hstack([self._skip_messages, np.zeros((2, len(repeat)))])
 
@@ -289,16 +296,19 @@ def _frequent_features(batches: Sequence[Tokens]) -> np.ndarray:
     return features[n_texts >= _MIN_TEXTS_PER_FEATURE]
 
 
-def _possible_transitions(
+def _prior_transitions(
     batches: Sequence[Tokens], labels: Sequence[np.ndarray], n_labels: int
 ) -> np.ndarray:
-    """An entity goes on only over such edges as one of its kind crosses in the examples."""
-    possible = np.tile(_may_follow_anything(n_labels), (APART + 1, n_labels, 1))
+    """An entity goes on over each kind of edge as often as those of its kind do in the examples."""
+    counts = np.zeros((APART + 1, n_labels, n_labels))
     for tokens, own in zip(batches, labels):
-        inside = ~_may_follow_anything(n_labels)[own]
-        for earlier in (own - 1, own):
-            possible[tokens.edge[inside], earlier[inside], own[inside]] = True
-    return possible[:APART]
+        np.add.at(counts, (tokens.edge, np.roll(own, 1), own), 1)
+    chances = np.tile(_may_follow_anything(n_labels).astype(float), (APART, n_labels, 1))
+    for inside in range(2, n_labels, 2):
+        next_labels = counts[:APART, inside - 1] + counts[:APART, inside]
+        share = next_labels[:, inside] / np.maximum(next_labels.sum(axis=1), 1)
+        chances[:, inside - 1, inside] = chances[:, inside, inside] = share
+    return np.log(chances, out=np.full(chances.shape, -np.inf), where=chances > 0)
 
 
 def _may_follow_anything(n_labels: int) -> np.ndarray:

@@ -22,9 +22,8 @@ from protonflow.llm.texts import CharacterTable, Texts, as_code_points, fold_cha
 JOINED, BOUND, SPACED, APART = range(4)
 
 _LOWER, _UPPER, _DIGIT = 1, 2, 4
-_SPACE, _BREAK, _EQUALS, _COLON, _QUOTE, _APOSTROPHE, _COMMA, _STOP, _DASH, _BRACKET, _SYMBOL = (
-    8 << bit for bit in range(11)
-)
+_SPACE, _BREAK, _EQUALS, _COLON, _QUOTE, _APOSTROPHE = (1 << bit for bit in range(3, 9))
+_COMMA, _STOP, _DASH, _BRACKET, _AT, _SYMBOL = (1 << bit for bit in range(9, 15))
 _PUNCTUATION = {
     "\n\r": _BREAK,
     "=": _EQUALS,
@@ -35,9 +34,10 @@ _PUNCTUATION = {
     ".": _STOP,
     "-_/+": _DASH,
     "()[]{}<>": _BRACKET,
+    "@": _AT,
 }
 # A gap is known by the first of these that it holds, and by whether it has a space or a quote.
-_GAP_MARKS = (_EQUALS, _COLON, _COMMA, _BREAK, _STOP, _BRACKET, _SYMBOL, _DASH)
+_GAP_MARKS = (_COMMA, _BREAK, _EQUALS, _COLON, _STOP, _BRACKET, _SYMBOL, _AT, _DASH)
 _LENGTH_STEPS = np.searchsorted([2, 3, 5, 9, 16, 24], np.arange(25), side="right")
 _STEM_CHARS = 6
 
@@ -138,6 +138,7 @@ def _features(
     gap_after, outline = after(gap), compound // 8
     head = np.maximum.accumulate(np.arange(len(edge)) * (edge != JOINED))
     templates = [
+        (cue[head],),
         (edge, cue[head], gap[head]),
         (word,),
         (shape, length),
@@ -169,10 +170,11 @@ def _features(
 
 def _edges(gap: np.ndarray, last_of_gap: np.ndarray, after_initial: np.ndarray) -> np.ndarray:
     quotes, binders = _QUOTE | _APOSTROPHE, _EQUALS | _COLON
-    opens_value = ((gap & binders) > 0) & ((last_of_gap & quotes) > 0)
+    binds = ((gap & binders) > 0) & ((gap & (_COMMA | _BREAK)) == 0)
+    opens_value = binds & ((last_of_gap & quotes) > 0)
     delimits = (gap & (quotes | _BREAK)) > 0
     in_value = opens_value[delimits][np.cumsum(delimits) - 1] & ~delimits
-    joined = ((gap & ~(_STOP | _DASH | _SYMBOL)) == 0) | (gap == _APOSTROPHE) | in_value
+    joined = ((gap & ~(_STOP | _DASH | _AT | _SYMBOL)) == 0) | (gap == _APOSTROPHE) | in_value
     bound = (gap & (_SPACE | _BREAK | quotes)) == 0
     spaced = (gap == _SPACE) | ((gap == _STOP | _SPACE) & after_initial)
     return np.select([joined, bound, spaced], [JOINED, BOUND, SPACED], APART)

@@ -5,7 +5,8 @@ All people, secrets and numbers in them are made up for the tests.
 
 import re
 
-_MARKED = r"""
+# Mistakes on these led to more kinds of training examples.
+STUDIED = r"""
 Hi ⟦person|Priya⟧,
 thanks for the quick turnaround. I spoke to ⟦person|Daniel Whitcombe⟧ this morning and
 ⟦person|Whitcombe⟧ is fine with moving the review to Thursday.
@@ -104,13 +105,67 @@ Your account number is ⟦account|55501234987⟧.
 ---
 postgres://reporting:⟦secret|s3cr3t-Fox⟧@db.example.com:5432/warehouse
 """
+# These were written last, and have had no bearing on the tagger.
+HELD_OUT = r"""
+Hello ⟦person|Gwendolyn⟧,
+I have reset the staging box. The root password is ⟦secret|Tundra#4471⟧ for now; change it when you
+log in. If ⟦secret|Tundra#4471⟧ is rejected, ping ⟦person|Carlos Etxeberria⟧ in
+Platform Engineering.
+Cheers, ⟦person|Anselm⟧
+---
+Tenant: ⟦person|Rosalind Achterberg-Hume⟧
+Landlord: Mr ⟦person|P. Dlamini⟧
+The Tenant shall pay Rent to account no. ⟦account|20-00-00 55779911⟧ on the first Business Day.
+⟦person|DLAMINI⟧ may inspect the Premises on notice.
+---
+export SLACK_BOT_TOKEN="⟦secret|xoxb-000000000000-made-up-ForThisTestOnly⟧"
+export AWS_REGION="eu-west-1"
+export AWS_SECRET_ACCESS_KEY=⟦secret|madeUp/K9ZZENG+bQxRfiCYNOTAREALKEY0⟧
+---
+Photographer ⟦person|Laura Benedetti⟧ spent two winters in the High Atlas. ⟦person|Benedetti⟧'s
+book, Stone and Snow, appears in October. "It was cold," she told ⟦person|Ikechukwu Obiora⟧ of the Herald.
+---
+2025-03-02 11:40:07 WARN auth-service login failed user=mfernand reason=bad_password attempt=3
+2025-03-02 11:40:19 DEBUG auth-service GET /cb?code=2&access_token=⟦secret|ya00.a0Af-made_up⟧
+---
+Herr ⟦person|Özdemir⟧ hat am Montag angerufen. Sein Kennwort lautet ⟦secret|Sommer2031⟧. Bitte
+⟦person|Özdemir⟧ bis Freitag zurückrufen, die Rechnung liegt in der Buchhaltung.
+---
+Madame ⟦person|Lefèvre-Dubreuil⟧ a signé le bail à Saint-Étienne avec ⟦person|Nicolas Arquembourg⟧.
+---
+Chapter Three: The Long Way Home. In Which Our Heroes Cross the Grey River and Lose the Key.
+The key was under the mat, as it always is, and the secret is that nobody ever looked.
+---
+<add key="SmtpHost" value="mail.example.com" />
+smtp.password = ⟦secret|g00se.down.pillow⟧
+smtp.port = 587
+---
+Employee: ⟦person|HASSAN AL-MANSOURI⟧   Dept: FINANCE   Tax ID: ⟦account|00-1234567⟧
+Approved by ⟦person|Philippa Oyelowo⟧ on 12 May 2024.
+---
+We compare Stochastic Gradient Descent with Adam on CIFAR-10 and ImageNet-1k (Table 2). Each token
+is mapped to a key, a query and a value, as in the original Transformer.
+---
+my name is ⟦person|omar haddadi⟧, i lost my card and my pin is ⟦secret|4096⟧ can u help
+---
+Paciente: ⟦person|Lucía Quintanilla Robles⟧. La Dra. ⟦person|Iturralde⟧ la verá el lunes en el
+Hospital General.
+---
+mysql -u backup --password=⟦secret|f1sh&chips⟧ --host=db.internal --single-transaction shop
+---
+Present: ⟦person|Peter Vantongeren⟧ (chair), ⟦person|Aisha Rahimi⟧, ⟦person|Thaddeus Okonkwo⟧.
+⟦person|Vantongeren⟧ opened the Annual General Meeting at 7 pm. ⟦person|Rahimi⟧ read the minutes.
+---
+const client = new Client({ baseUrl: "https://example.com",
+  authToken: '⟦secret|b7f2.91ce.made-up⟧' });
+"""
 _SPAN = re.compile(r"⟦(\w+)\|(.*?)⟧")
 
 
-def annotated_texts():
+def annotated_texts(collection):
     """The texts, and for each its kinds, starts and ends."""
     texts, spans = [], []
-    for marked in _MARKED.strip().split("\n---\n"):
+    for marked in collection.strip().split("\n---\n"):
         starts = [(len(_SPAN.sub(r"\2", marked[: m.start()])), m) for m in _SPAN.finditer(marked)]
         spans.append([(m[1], start, start + len(m[2])) for start, m in starts])
         texts.append(_SPAN.sub(r"\2", marked))

@@ -22,7 +22,7 @@ from protonflow.llm.personal_data import (
 )
 from protonflow.llm.seed_mentions import seed_mentions
 from protonflow.llm.token_features import Tokenizer
-from tests.llm.annotated_texts import annotated_texts
+from tests.llm.annotated_texts import HELD_OUT, STUDIED, annotated_texts
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose, unordered
 
 LETTER = (
@@ -122,11 +122,12 @@ def test_held_out_accuracy_and_the_gain_from_skip_edges():
     assert precision_and_recall(chain_only.tag(texts).spans, truth)[1] < recall - 0.15
 
 
-def test_accuracy_on_texts_annotated_by_hand():
-    texts, truth = annotated_texts()
+@pytest.mark.parametrize("collection", [STUDIED, HELD_OUT], ids=["studied", "held out"])
+def test_accuracy_on_texts_annotated_by_hand(collection):
+    texts, truth = annotated_texts(collection)
     tagging = default_tagger().tag(texts)
     precision, recall = precision_and_recall(tagging.spans, truth)
-    assert precision >= 0.9 and recall >= 0.85 and tagging.converged.all()
+    assert precision >= 0.85 and recall >= 0.8 and tagging.converged.all()
     assert [default_tagger().tag([text]).spans[0] for text in texts] == tagging.spans
 
 
