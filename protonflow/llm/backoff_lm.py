@@ -56,7 +56,8 @@ def score_documents(
     ``perplexity``. The first words of a text use the context that they have, without penalty.
 
     A null text is empty. Without words the score is 0 and the perplexity null. Null ids stay, and
-    repeated rows are separate documents that predict each other. An empty table gives no rows.
+    repeated rows are separate documents that predict each other. An empty table gives no rows. A
+    text longer than ``block_bytes`` is not split, so its task needs memory in proportion to it.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff in (0, 1]")

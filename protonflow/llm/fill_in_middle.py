@@ -11,7 +11,7 @@ are written as differences at the cuts, one cumulative sum gives every byte its
 scatter builds all outputs. Restoring finds the same destinations from the sentinels and gathers.
 
 Each row is rearranged by itself and nothing is shuffled, so repeated rows stay, other columns are
-ignored and an empty table gives no rows. A text is never split: it takes about 25 times its size.
+ignored and an empty table gives no rows. A text is never split: it takes about 15 times its size.
 """
 
 from __future__ import annotations

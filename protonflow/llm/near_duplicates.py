@@ -69,7 +69,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     that links reach, and that document is the one kept. Null texts and texts without words link
     with nothing. So do rows with a null id, which are kept with a null component. Rows that share
     an id count as one document with the links of all its texts. An empty table gives no rows. A
-    pair exactly at the threshold is linked. A text is never split: it takes about 25 times its
+    pair exactly at the threshold is linked. A text is never split: it takes about 15 times its
     size.
     """
     sketches = _sketch(docs, similarity)

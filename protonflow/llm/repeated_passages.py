@@ -81,7 +81,8 @@ def remove_repeated_passages(
     and the rest in ``spill_folder``, by default the shared one; pyarrow must be able to open it.
 
     A null text is empty. Rows with equal ids take nothing from each other, and a row with a null id
-    neither takes nor loses anything. An empty table gives no rows.
+    neither takes nor loses anything. An empty table gives no rows. A text longer than
+    ``block_bytes`` is not split, so its task needs memory in proportion to it.
     """
     if not 8 <= window <= 1024:
         raise ValueError("the window must be from 8 to 1024 bytes long")

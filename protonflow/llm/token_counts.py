@@ -4,7 +4,8 @@ The count at a prefix is what the tokenizer gives for the text cut there. It can
 grows, since a finished word may need fewer tokens than its beginning.
 
 Nothing is shuffled. Each row is counted by itself, so null ids and repeated rows stay as they are.
-A null text counts as empty, and an empty table gives an empty result.
+A null text counts as empty, and an empty table gives an empty result. A text is never split: it
+takes about 35 times its size.
 """
 
 from __future__ import annotations

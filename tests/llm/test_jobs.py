@@ -26,6 +26,17 @@ def small_data(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def huge_data(tmp_path_factory):
+    folder, item = tmp_path_factory.mktemp("huge"), prose("item", 30)
+    lines = "".join(f"{prose(i, 17)}.\n" for i in range(30_000))
+    # The address is made up.
+    texts = ["short", lines, f"{lines}{item}\nwrite to a@example.com"]
+    pq.write_table(pa.table({"doc_id": [1, 2, 3], "text": texts}), folder / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [7], "text": [item]}), folder / "benchmark.parquet")
+    return str(folder)
+
+
 def table(data_dir, name="documents"):
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
@@ -135,6 +146,30 @@ def test_the_stages_take_odd_rows_and_clashing_columns(spark, small_data, tokeni
     assert pack(spark, docs, small_data).where(F.col("start") == 0).count() == len(rows)
 
 
+def check_a_huge_text(spark, data_dir, job):
+    result = getattr(jobs, job)(spark, data_dir).toPandas()
+    assert set(result.doc_id) == {1, 2, 3}
+    last = result[result.doc_id == 3].iloc[0]
+    assert all(last[name] == value for name, value in AT_THE_VERY_END[job].items())
+
+
+# What each job finds in a text of three megabytes only if it reads to the end.
+AT_THE_VERY_END = {
+    "near_duplicates": {"component_id": 2},
+    "similar_documents": {"component_id": 2},
+    "benchmark_leaks": {"item_ids": "7"},
+    "personal_data": {"n_email": 1},
+    "infilling_examples": {"n": 30_002},
+    "token_alignments": {},
+    "token_counts": {"over_limit": True},
+}
+
+
+@pytest.mark.parametrize("job", AT_THE_VERY_END)
+def test_a_text_of_several_megabytes(side_by_side, tokenizer_dir, huge_data, job):
+    side_by_side(partial(check_a_huge_text, data_dir=huge_data))
+
+
 def test_a_stopped_run_resumes_at_its_unfinished_stage(
     spark, small_data, tokenizer_dir, tmp_path, monkeypatch
 ):
