@@ -8,7 +8,7 @@ it is left out only if they cover all of it.
 
 Each row is judged by its own whole text and nothing is shuffled, so null ids and repeated rows stay
 as they are. Null and empty texts have no spans, and an empty table gives an empty result. A text is
-never split: it takes about 150 times its size.
+never split: it takes about 80 times its size.
 """
 
 from __future__ import annotations

@@ -13,7 +13,7 @@ agreement with the centre, so a repeat never weakens a finding either.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,6 +27,7 @@ from protonflow.llm.token_features import APART, Tokenizer, Tokens
 # A token passes messages on while its belief moves by more than this.
 _TOLERANCE = 1e-3
 _MAX_ROUNDS = 50
+_SENDERS_AT_ONCE = 2**16
 # Beyond this a label is certain anyway, and products could overflow.
 _LARGEST_SCORE = 150
 _MIN_TEXTS_PER_FEATURE = 3
@@ -95,7 +96,8 @@ class SkipChain:
         if not kinds:
             return model
 
-        examples = list(zip(batches, map(model._rows_of, batches), labels))
+        rows = [np.array(list(model._rows_of(tokens)), np.int32) for tokens in batches]
+        examples = list(zip(batches, rows, labels))
         states = [np.zeros((3, *values.shape)) for values in parameters]
         steps = max(epochs * len(examples), _MIN_STEPS)
         for step in range(1, steps + 1):
@@ -132,16 +134,17 @@ class SkipChain:
         apart = np.broadcast_to(_may_follow_anything(n_labels), (1, n_labels, n_labels))
         return np.concatenate([np.exp(self.transitions), apart])
 
-    def _field(self, tokens: Tokens, rows: np.ndarray, labels: np.ndarray | None = None) -> Field:
+    def _field(
+        self, tokens: Tokens, rows: Iterable[np.ndarray], labels: np.ndarray | None = None
+    ) -> Field:
         weights = self.weights.astype(np.float32)
-        scores = np.zeros((rows.shape[1], weights.shape[1]), np.float32)
+        scores = np.zeros((len(tokens.text), weights.shape[1]), np.float32)
         for own in rows:
             scores += weights.take(own, axis=0, mode="wrap")
         return Field(tokens, scores, self.potentials(), np.expm1(self.couplings), labels)
 
-    def _rows_of(self, tokens: Tokens) -> np.ndarray:
-        known = pd.Index(self.features)
-        return np.array([known.get_indexer(own) for own in tokens.features], np.int32)
+    def _rows_of(self, tokens: Tokens) -> Iterator[np.ndarray]:
+        return map(pd.Index(self.features).get_indexer, tokens.features())
 
     def _gradients(self, tokens: Tokens, rows: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
         """Observed less expected counts, for the weights, the transitions and the couplings."""
@@ -181,7 +184,8 @@ class Field:
         self._from_left = potentials[:, 0, :].take(self._edge[:-1], axis=0)
         self._from_right = potentials[:, :, 0].take(self._edge[1:], axis=0)
         self.beliefs = _normalised(self._own * self._from_left * self._from_right)
-        self._along_chains(np.arange(len(scores)))
+        for senders in np.array_split(np.arange(len(scores)), len(scores) // _SENDERS_AT_ONCE + 1):
+            self._along_chains(senders)
 
         self._skips, self._skip_messages = np.zeros((4, 0), np.int64), np.zeros((2, 0))
         certain = np.eye(scores.shape[1])
@@ -290,7 +294,7 @@ class Field:
 def _frequent_features(batches: Sequence[Tokens]) -> np.ndarray:
     once_per_text = [np.zeros(0, np.uint64)]
     for tokens in batches:
-        for own in tokens.features:
+        for own in tokens.features():
             once_per_text.append(own[~pd.Index(own + tokens.text.view(np.uint64)).duplicated()])
     features, n_texts = distinct(np.concatenate(once_per_text))
     return features[n_texts >= _MIN_TEXTS_PER_FEATURE]

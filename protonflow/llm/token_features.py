@@ -8,7 +8,8 @@ part, as in ``sk-live-4f/9+a.b``, form a *compound*, whose shape is a feature of
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,8 @@ _PUNCTUATION = {
 _GAP_MARKS = (_COMMA, _BREAK, _EQUALS, _COLON, _STOP, _BRACKET, _SYMBOL, _AT, _DASH)
 _LENGTH_STEPS = np.searchsorted([2, 3, 5, 9, 16, 24], np.arange(25), side="right")
 _STEM_CHARS = 6
+# A longer quotation after a colon is speech, and its spaces part words as they do elsewhere.
+_MOST_VALUE_TOKENS = 6
 
 
 class Tokens(NamedTuple):
@@ -49,7 +52,7 @@ class Tokens(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     edge: np.ndarray  # To the token before.
-    features: list[np.ndarray]  # A hash per token for each template.
+    features: Callable[[], Iterator[np.ndarray]]  # A hash per token, for one template at a time.
     word: np.ndarray  # Equal for tokens that are equal but for their case.
     stem: np.ndarray  # Equal for the similar tokens of a text; 0 where a repeat tells nothing.
 
@@ -97,7 +100,8 @@ class Tokenizer:
         stem = combine(stem, text) * is_telling
 
         listed = np.where(kind > 0, kind, word.view(np.int64))
-        features = _features(is_first, listed, kind, shape, length, compound, _gap_kinds(gap), edge)
+        small = (own.astype(np.int16) for own in (kind, shape, length, compound, _gap_kinds(gap)))
+        features = partial(_features, is_first, listed, *small, edge)
         origin = joined.bounds[text]
         return Tokens(text, start - origin, end - origin, edge, features, word, stem)
 
@@ -127,7 +131,7 @@ def _features(
     compound: np.ndarray,
     gap: np.ndarray,
     edge: np.ndarray,
-) -> list[np.ndarray]:
+) -> Iterator[np.ndarray]:
     def before(values: np.ndarray) -> np.ndarray:
         return _shifted(values, 1) * ~is_first
 
@@ -157,15 +161,13 @@ def _features(
         (shape, gap_after, after(kind)),
         (shape, gap_after, word == before(word), word == after(word)),
     ]
-    features = []
     for number, (first, *others) in enumerate(templates):
         # All parts but the first are below 64, so only hashed words can make two features equal.
         code = first.astype(np.int64)
         for part in others:
             code *= 64
             code += part
-        features.append(code.view(np.uint64) * GOLDEN + np.uint64(number))
-    return features
+        yield code.view(np.uint64) * GOLDEN + np.uint64(number)
 
 
 def _edges(gap: np.ndarray, last_of_gap: np.ndarray, after_initial: np.ndarray) -> np.ndarray:
@@ -173,11 +175,13 @@ def _edges(gap: np.ndarray, last_of_gap: np.ndarray, after_initial: np.ndarray)
     binds = ((gap & binders) > 0) & ((gap & (_COMMA | _BREAK)) == 0)
     opens_value = binds & ((last_of_gap & quotes) > 0)
     delimits = (gap & (quotes | _BREAK)) > 0
-    in_value = opens_value[delimits][np.cumsum(delimits) - 1] & ~delimits
+    n_tokens = np.diff(np.flatnonzero(delimits), append=len(gap))
+    is_value = opens_value[delimits] & (n_tokens <= _MOST_VALUE_TOKENS)
+    in_value = np.repeat(is_value, n_tokens) & ~delimits
     joined = ((gap & ~(_STOP | _DASH | _AT | _SYMBOL)) == 0) | (gap == _APOSTROPHE) | in_value
     bound = (gap & (_SPACE | _BREAK | quotes)) == 0
     spaced = (gap == _SPACE) | ((gap == _STOP | _SPACE) & after_initial)
-    return np.select([joined, bound, spaced], [JOINED, BOUND, SPACED], APART)
+    return np.select([joined, bound, spaced], [JOINED, BOUND, SPACED], APART).astype(np.int8)
 
 
 def _gap_kinds(gap: np.ndarray) -> np.ndarray:

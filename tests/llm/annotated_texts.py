@@ -123,7 +123,8 @@ export AWS_REGION="eu-west-1"
 export AWS_SECRET_ACCESS_KEY=⟦secret|madeUp/K9ZZENG+bQxRfiCYNOTAREALKEY0⟧
 ---
 Photographer ⟦person|Laura Benedetti⟧ spent two winters in the High Atlas. ⟦person|Benedetti⟧'s
-book, Stone and Snow, appears in October. "It was cold," she told ⟦person|Ikechukwu Obiora⟧ of the Herald.
+book, Stone and Snow, appears in October. "It was cold," she told ⟦person|Ikechukwu Obiora⟧
+of the Herald.
 ---
 2025-03-02 11:40:07 WARN auth-service login failed user=mfernand reason=bad_password attempt=3
 2025-03-02 11:40:19 DEBUG auth-service GET /cb?code=2&access_token=⟦secret|ya00.a0Af-made_up⟧
