@@ -6,7 +6,7 @@ but the last return the columns that they were given.
 
 A null text counts as empty, a row with a null id is judged by its text and is nobody's duplicate,
 and an empty table stays empty. Rows equal in id and text become one in ``deduplicate``; every other
-stage treats each by itself. A text is never split, and takes up to 150 times its size, in ``mask``.
+stage treats each by itself. A text is never split, and takes up to 80 times its size, in ``mask``.
 """
 
 from __future__ import annotations
