@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from protonflow.llm.blocks import compress, decompress
 from protonflow.llm.texts import slices
-from protonflow.operators.joins import join_spread
+from protonflow.operators.joins import broadcast_limit
 from protonflow.operators.ordering import top_per_group
 from protonflow.sources.files import small_table
 from protonflow.workspace import checkpoint
@@ -31,6 +31,8 @@ _RESULT = "query_id long, rank int, vec_id long, score long"
 _BIN_BITS = 8
 _SCORES_AT_ONCE = 2**19
 _COMPONENTS_PER_BLOCK = 2**20
+# What a query takes besides its vector.
+_BYTES_PER_QUERY = 40
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 # From here on, every double is an integer, but not every integer a double.
 _EXACT_IN_DOUBLES = 2.0**52
@@ -74,34 +76,32 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, query_block: int =
     table gives no rows. Vectors may be of any magnitude; the search fails with an ``OverflowError``
     only if a score that belongs in the result does not fit in 64 bits.
 
-    Queries travel in blocks of about ``query_block``. If they measure small they are broadcast and
-    the candidates stay in place; otherwise the pairs of blocks are formed by a shuffle.
+    The candidates are never shuffled. Queries come to them in blocks of about ``query_block``: by
+    broadcast if they measure small, and otherwise straight from the shared folder.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    numbered = queries.select("vec_id", "vector").distinct()
-    queries = checkpoint(numbered.withColumn("query", F.monotonically_increasing_id()))
+    spark, queries = queries.sparkSession, queries.select("vec_id", "vector").distinct()
+    queries = checkpoint(queries.withColumn("query", F.monotonically_increasing_id()))
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    n_queries, longest_query = queries.agg(F.count("*"), F.max(length)).first()
+    size = F.sum(F.size("vector") * 8 + _BYTES_PER_QUERY)
+    n_queries, longest_query, n_bytes = queries.agg(F.count("*"), F.max(length), size).first()
     candidates = checkpoint(_candidate_blocks(candidates))
     (longest,) = candidates.agg(F.max("longest")).first()
     if longest is None or not n_queries:
-        return small_table(queries.sparkSession, [], _RESULT)
+        return small_table(spark, [], _RESULT)
 
-    n_blocks = math.ceil(n_queries / query_block)
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    candidates = candidates.withColumn("block", every_block)
+    n_blocks, small = math.ceil(n_queries / query_block), n_bytes <= broadcast_limit(spark)
     reach = max(longest_query, 1) * max(longest, 1) * (1 + 1e-9)
     bits = int(min(reach, _HIGHEST)).bit_length() + 1
     # The k-th score lies within 2 ** bits from ``low``, and is the ``wanted``-th highest there.
-    block = F.pmod(F.hash("query"), F.lit(n_blocks))
-    start = {"low": F.lit(-(2 ** (bits - 1))).cast("long"), "wanted": F.lit(k).cast("long")}
-    queries = queries.withColumns({"block": block, **start})
+    start = {"low": -(2 ** (bits - 1)), "wanted": k}
+    queries = queries.withColumns({name: F.lit(own).cast("long") for name, own in start.items()})
     while bits:
-        shift = max(bits - _BIN_BITS, 0)
-        histograms = _histograms(_block_pairs(queries, candidates), shift, 2 ** (bits - shift))
+        pairs, shift = _block_pairs(queries, candidates, n_blocks, small), max(bits - _BIN_BITS, 0)
+        histograms = _histograms(pairs, shift, 2 ** (bits - shift))
         queries, bits = checkpoint(_narrow(queries, histograms, shift)), shift
-    return _select(_block_pairs(queries, candidates), k)
+    return _select(_block_pairs(queries, candidates, n_blocks, small), k)
 
 
 def _candidate_blocks(candidates: DataFrame) -> DataFrame:
@@ -114,19 +114,26 @@ def _candidate_blocks(candidates: DataFrame) -> DataFrame:
                 yield pa.record_batch({"candidates": [compress(block)], "longest": [longest]})
 
     schema = "candidates binary, longest double"
-    blocks = candidates.select("vec_id", "vector").mapInArrow(cut, schema)
-    return blocks.withColumn("number", F.monotonically_increasing_id())
+    return candidates.select("vec_id", "vector").mapInArrow(cut, schema)
 
 
-def _block_pairs(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+def _block_pairs(
+    queries: DataFrame, candidates: DataFrame, n_blocks: int, broadcast: bool
+) -> DataFrame:
     """A row for each block of ``queries`` with each block of ``candidates``."""
 
     def pack(key: tuple, rows: pa.Table) -> pa.Table:
         (block,) = rows.combine_chunks().to_batches()
         return pa.table({"block": [key[0]], "queries": [compress(block)]})
 
-    blocks = checkpoint(queries.groupBy("block").applyInArrow(pack, "block int, queries binary"))
-    return join_spread(candidates, blocks, "block", "number").select("queries", "candidates")
+    blocks = queries.groupBy(F.pmod(F.hash("query"), F.lit(n_blocks)))
+    blocks = blocks.applyInArrow(pack, "block int, queries binary")
+    if broadcast:
+        every_block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+        pairs = candidates.withColumn("block", every_block).join(F.broadcast(blocks), "block")
+    else:
+        pairs = candidates.join(checkpoint(blocks).hint("shuffle_replicate_nl"))
+    return pairs.select("queries", "candidates")
 
 
 def _histograms(pairs: DataFrame, shift: int, n_bins: int) -> DataFrame:

@@ -76,6 +76,12 @@ def test_the_number_of_jobs_does_not_grow_with_the_query_blocks(spark):
     assert jobs[0] == jobs[1]
 
 
-def test_queries_too_large_to_broadcast(spark, as_on_a_cluster):
-    rows = [(i, [i % 7 / 100, i % 5 / 100]) for i in range(120)]
-    assert search(spark, rows, 5, query_block=4) == brute_force(rows, 5)
+def test_queries_too_large_to_broadcast_leave_the_candidates_in_place(spark, as_on_a_cluster):
+    draw = random.Random(2)
+    ids = [*range(120), *range(121, 10_000, 2)]
+    rows = [(i, [draw.uniform(-0.02, 0.02) for _ in range(64)]) for i in ids]
+    vectors = quantize(embeddings(spark, rows)).coalesce(2)
+    with measured(spark) as work:
+        result = top_k(vectors.where("vec_id % 10 = 0"), vectors, 5, query_block=4).collect()
+    assert sorted(result) == brute_force(rows, 5)
+    assert work.shuffled_bytes < 16 * len(rows)
