@@ -2,6 +2,23 @@
 
 Nothing else in the library depends on this subpackage. Its operators take DataFrames with the
 columns ``doc_id`` and ``text`` and read no others, so further columns may have any name.
+
+``jobs`` applies each operator to a data folder. The operators, and what each is built on:
+
+    near_duplicates     superminhash, prefix_filter, tiles, components
+    jaccard_join        pigeonhole, prefix_filter, tiles, components
+    repeated_passages   induced_sort, spill
+    decontamination     edit_search, cgk, edit_distance, key_filter
+    quality             ordinal
+    personal_data       skip_chain, token_features, lexicon, seed_mentions
+    token_counts        bpe
+    packing             bpe
+    alignment           vocabularies, bpe
+    language_id, backoff_lm, fill_in_middle, top_k
+
+Shared by several are ``arrays`` and ``texts`` for ragged data in numpy, ``tables`` for joins and
+samples, ``blocks``, ``parcels`` and ``key_counts`` for counting very many keys, ``jaccard`` for the
+rule that links two sets, and ``model_files`` and ``stages`` for what a run saves.
 """
 
 import sys

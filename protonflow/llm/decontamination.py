@@ -14,6 +14,7 @@ takes about 40 times its size.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -102,6 +103,8 @@ def _with_matches(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) ->
     items = _items(benchmark, search)
     walks = _walks(items, search)
     chars = dict(items.groupBy("scale").agg(F.sum(F.length("text") + _CHARS_PER_ITEM)).collect())
+    if 0 in chars:
+        warnings.warn("some items can match only whole documents; see short_items", stacklevel=3)
     n_walks = {scale: len(walks.get(scale, ())) for scale in chars}
     size = sum(chars[scale] * ItemIndex.bytes_per_character(n_walks[scale]) for scale in chars)
     if size <= search.max_index_bytes:

@@ -46,6 +46,8 @@ class SavedStages:
             self._folder.publish_text(f"{draft}/{_RECORD}", json.dumps(record, indent=1))
             self._folder.publish(draft, name)
 
+        if _RECORD not in self._folder.names(name):
+            raise ValueError(f"{self._path(name)} exists, but is no saved stage")
         record = json.loads(self._folder.read_text(f"{name}/{_RECORD}"))
         if changed := sorted({key for key, _ in made_from.items() ^ record["made_from"].items()}):
             raise ValueError(

@@ -16,6 +16,8 @@ from protonflow.llm.edit_distance import closest_passage
 from protonflow.llm.edit_search import ItemIndex
 from tests.llm.corpora import ODD_ROWS, by_id, documents, prose
 
+pytestmark = pytest.mark.filterwarnings("ignore:some items can match only whole documents")
+
 ITEMS = [prose(f"item {i}", 14 + i) for i in range(40)]
 
 
@@ -176,7 +178,8 @@ def test_four_fifths_of_an_item_of_any_length_are_a_leak_and_a_half_is_not(spark
 def test_a_very_short_item_matches_only_a_whole_document_and_is_reported(spark):
     items = ["No", "All of the above", ITEMS[0]]
     texts = ["No, nothing is known.", "all of the above is true", "ALL OF\nTHE ABOVE "]
-    assert leaks_in(spark, texts, items) == {(2, 1): 0}
+    with pytest.warns(UserWarning, match="short_items"):
+        assert leaks_in(spark, texts, items) == {(2, 1): 0}
     reported = short_items(benchmark(spark, list(enumerate([*items, None]))))
     assert sorted(reported.collect()) == [(0, "no"), (1, "all of the above")]
 
