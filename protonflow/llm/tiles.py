@@ -43,6 +43,10 @@ PAIRS = "doc_id long, other_id long, intersection long, union long"
 # A text is copied once for each cell that it meets, so cells hold more texts than other tiles.
 _WEIGHT_IN_CELL = DOCUMENT_WEIGHT // 4
 _TILES_PER_BATCH = 1024
+# Up to this many members of a cell in one list are named. For more, the cell as a whole stands in.
+_FEW = 8
+_MAY_MEET = """(own.first != other.last or own.last != other.first) and (own.probes or other.probes)
+    and own.size <= other.reach and other.size <= own.reach"""
 
 
 def postings_table(
@@ -90,28 +94,19 @@ def posting_tiles(sets: DataFrame, tile_weight: int) -> DataFrame:
     """Tiles that bring together all ``sets``, given as ``POSTINGS``, whose postings meet.
 
     Every set lives in one *cell*, and a tile is a pair of cells, so a pair of sets is compared once
-    however many keys it shares. A set is sent only to the cells where it meets something. The
-    heaviest component of a list is not even joined with itself, so its cost stays linear.
+    however many keys it shares. Lists are joined cell with cell, never set with set, and a list's
+    heaviest component is not joined with itself at all. A set then goes only to the tiles in which
+    it may meet something.
     """
     live = _live_postings(checkpoint(sets), tile_weight)
     if live.isEmpty():
         return live.select("doc_id", F.col("key").alias("tile"))
-    placed = checkpoint(join_on_id(live, _cells(live, tile_weight), "doc_id"))
-
-    def seen_by(is_main: Column | str) -> Column:
-        return F.xxhash64("key", is_main).alias("audience")
-
-    audiences = F.when(F.col("is_main"), F.lit([False])).otherwise(F.lit([False, True]))
-    offers = checkpoint(
-        placed.groupBy("key", "is_main", "cell", "probes")
-        .agg(_summary())
-        .withColumn("for_main", F.explode(audiences))
-        .select(seen_by("for_main"), F.col("cell").alias("other_cell"), "others")
-    )
-    seekers = placed.select("*", seen_by("is_main"))
-    tile = F.xxhash64(F.least("cell", "other_cell"), F.greatest("cell", "other_cell"))
-    met = join_spread(seekers, offers, "audience", "doc_id").where(_may_meet())
-    return checkpoint(met.select("doc_id", tile.alias("tile")).distinct())
+    docs = _cells(live, tile_weight)
+    met = _meetings(join_on_id(live, docs.select("doc_id", "cell"), "doc_id"))
+    named = met.select(F.explode("few").alias("doc_id"), "tile")
+    crowds = met.where(F.isnull("few")).groupBy("cell", "tile").agg(_merged("other"))
+    unnamed = join_spread(docs, checkpoint(crowds), "cell", "doc_id").where(_MAY_MEET)
+    return checkpoint(named.union(unnamed.select("doc_id", "tile")).distinct())
 
 
 def confirm_links(tiled: DataFrame, rule: Jaccard) -> DataFrame:
@@ -161,44 +156,64 @@ def _per_tile(
 
 
 def _live_postings(sets: DataFrame, tile_weight: int) -> DataFrame:
-    """The postings that may meet another; ``is_main`` if of their list's heaviest component."""
+    """The postings that may meet another, with their list's ``length`` and ``main`` component.
+
+    ``own`` and ``other`` each sum up some postings: the ``first`` and ``last`` of their components,
+    their least ``size`` and greatest ``reach``, and whether any ``probes``.
+    """
     masses = sets.groupBy("node").agg(F.sum(F.col("size") + _WEIGHT_IN_CELL).alias("mass"))
     heavy = checkpoint(masses.where(F.col("mass") > tile_weight))
     listed = F.inline(F.arrays_zip("keys", "reaches", "probing")).alias("key", "reach", "probes")
+    own = F.expr("struct(node as first, node as last, size, reach, probes) as own")
     sets = join_spread(sets, heavy, "node", "doc_id", "left")
-    postings = sets.select("doc_id", "node", "size", "mass", listed)
-    main = F.max_by("node", "mass").alias("main")
-    lists = postings.groupBy("key").agg(_summary(), main)
-    is_open = "others.probes and others.first < others.last and others.size <= others.reach"
-    live = join_spread(postings, checkpoint(lists.where(is_open)), "key", "doc_id")
-    is_main = F.col("node").eqNullSafe(F.col("main"))
-    return checkpoint(live.where(_may_meet()).withColumn("is_main", is_main).drop("others", "main"))
+    postings = sets.select("*", listed).select("key", "doc_id", "mass", own)
+    main, length = F.max_by("own.first", "mass").alias("main"), F.count("*").alias("length")
+    lists = postings.groupBy("key").agg(_merged("own"), main, length)
+    lists = checkpoint(lists.withColumn("other", F.col("own")).where(_MAY_MEET).drop("own"))
+    return checkpoint(join_spread(postings, lists, "key", "doc_id").where(_MAY_MEET).drop("other"))
 
 
 def _cells(live: DataFrame, tile_weight: int) -> DataFrame:
-    """Each ``doc_id``'s ``cell``. A heavy component has its own; others go by their least key."""
-    family = F.when(F.isnull("mass"), F.col("key")).otherwise(F.xxhash64("node"))
-    weight = (F.max("size") + _WEIGHT_IN_CELL).alias("weight")
-    docs = checkpoint(live.groupBy("doc_id").agg(F.min(family).alias("family"), weight))
-    families = docs.groupBy("family").agg(F.ceil(F.sum("weight") / tile_weight).alias("parts"))
-    docs = join_spread(docs, families.where("parts > 1"), "family", "doc_id", "left")
-    cell = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return checkpoint(docs.select("doc_id", cell.alias("cell")))
-
-
-def _summary() -> Column:
-    """Enough about some postings to tell whether another may meet one of them."""
-    return F.struct(
-        F.min("node").alias("first"),
-        F.max("node").alias("last"),
-        F.min("size").alias("size"),
-        F.max("reach").alias("reach"),
-        F.bool_or("probes").alias("probes"),
-    ).alias("others")
-
-
-def _may_meet() -> Column:
-    return F.expr(
-        "(node != others.first or node != others.last) and (probes or others.probes)"
-        " and size <= others.reach and others.size <= reach"
+    """Each ``doc_id`` with its ``cell``.
+
+    A heavy component has cells of its own, and the sets around it share others. Any other set goes
+    with those that have the same longest list.
+    """
+    longest = F.max_by("key", F.struct("length", "key"))
+    around = F.max_by("main", F.when(F.isnotnull("main"), F.struct("length", "main")))
+    is_heavy = F.count("mass") > 0
+    family = F.xxhash64(is_heavy, F.coalesce(F.when(is_heavy, F.min("own.first")), around, longest))
+    docs = checkpoint(live.groupBy("doc_id").agg(family.alias("family"), _merged("own")))
+    parts = F.ceil(F.sum(F.col("own.size") + _WEIGHT_IN_CELL) / tile_weight)
+    families = checkpoint(docs.groupBy("family").agg(parts.alias("parts")).where("parts > 1"))
+    cell = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "parts")).alias("cell")
+    docs = join_spread(docs, families, "family", "doc_id", "left")
+    return checkpoint(docs.select("doc_id", "own", cell))
+
+
+def _meetings(postings: DataFrame) -> DataFrame:
+    """For each list and two cells that may meet on it, a row for either ``cell``.
+
+    It has their ``tile``, the ``other`` cell's postings, and the ids of its own if they are
+    ``few``.
+    """
+    ids = F.collect_list("doc_id")
+    is_main = F.col("own.first").eqNullSafe(F.col("main")).alias("is_main")
+    entries = checkpoint(
+        postings.groupBy("key", "cell", is_main).agg(
+            _merged("own"), F.when(F.size(ids) <= _FEW, ids).alias("few")
+        )
+    )
+    audiences = F.when(F.col("is_main"), F.lit([False])).otherwise(F.lit([False, True]))
+    offers = entries.withColumn("for_main", F.explode(audiences)).selectExpr(
+        "xxhash64(key, for_main) as audience", "cell as other_cell", "own as other"
     )
+    seekers = entries.withColumn("audience", F.xxhash64("key", "is_main"))
+    tile = F.xxhash64(F.least("cell", "other_cell"), F.greatest("cell", "other_cell"))
+    met = join_spread(seekers, offers, "audience", "cell").where(_MAY_MEET)
+    return checkpoint(met.select("cell", tile.alias("tile"), "other", "few"))
+
+
+def _merged(name: str) -> Column:
+    merge = {"first": F.min, "last": F.max, "size": F.min, "reach": F.max, "probes": F.bool_or}
+    return F.struct(*(how(f"{name}.{part}").alias(part) for part, how in merge.items())).alias(name)
