@@ -50,7 +50,8 @@ class History:
         order, margin = F.col(self._order), self._margin
         extent = batch.agg(F.min(order) - margin, F.max(order) + margin, F.count("*"))
         low, high, size = extent.first()
-        return rows.where(order.between(low, high) & may_be_among(batch, "event_id", size))
+        in_range = order.between(low, high) | order.isNull()
+        return rows.where(in_range & may_be_among(batch, "event_id", size))
 
     def folders_before(self, number: int) -> list[str]:
         """The fewest folders that hold the earlier batches. Those that are due are merged now."""
