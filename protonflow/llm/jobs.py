@@ -26,7 +26,7 @@ from protonflow.llm.packing import Limits, pack
 from protonflow.llm.personal_data import PATTERN_KINDS, find_personal_data
 from protonflow.llm.quality import QualityModel, grade_documents, train_quality_model
 from protonflow.llm.repeated_passages import remove_repeated_passages
-from protonflow.llm.tables import join_on_id
+from protonflow.llm.tables import join_on_id, spread_small_file
 from protonflow.llm.token_counts import count_tokens
 from protonflow.llm.top_k import quantize, top_k
 from protonflow.llm.vocabularies import load_vocabulary
@@ -86,15 +86,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count every document's tokens, and say where to cut those that are ``over_limit``."""
     bpe = Bpe.named("byte_bpe_50k.json", tokenizer_dir)
-    counts = count_tokens(read_documents(spark, data_dir), bpe, TOKEN_LIMIT)
+    counts = count_tokens(read_documents(spark, data_dir, spread=True), bpe, TOKEN_LIMIT)
     over_limit = (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit")
     return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "fit_chars", "fit_tokens")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every document whether it quotes benchmark items, and which."""
-    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
-    return find_contamination(docs, benchmark).select(
+    docs = read_documents(spark, data_dir, spread=True)
+    return find_contamination(docs, read_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "contaminated",
         F.size("matches").cast("long").alias("n_items"),
@@ -113,7 +113,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(entries, ",")
 
-    return find_personal_data(read_documents(spark, data_dir)).select(
+    return find_personal_data(read_documents(spark, data_dir, spread=True)).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -125,7 +125,7 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into training sequences, and list each piece with a checksum."""
-    return pack_documents(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
+    return pack_documents(read_documents(spark, data_dir, spread=True), tokenizer_dir).drop("ids")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,16 +148,18 @@ def token_alignments(
     """Align each document's byte-level and SentencePiece tokens, and rate their links."""
     files = "byte_bpe_50k.json", "piece_bpe_32k.model"
     vocabularies = (load_vocabulary(name, tokenizer_dir) for name in files)
-    aligned = align_tokens(read_documents(spark, data_dir), *vocabularies)
+    aligned = align_tokens(read_documents(spark, data_dir, spread=True), *vocabularies)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     return score_links(aligned.withColumn("groups_sha256", digest).drop("groups")).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_documents(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    """With ``spread``, for much work per text, even one small file keeps all cores busy."""
     prefer_small_batches(spark)
-    return read_table(spark, data_dir, "documents")
+    docs = read_table(spark, data_dir, "documents")
+    return spread_small_file(docs) if spread else docs
 
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

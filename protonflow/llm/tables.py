@@ -12,6 +12,7 @@ from protonflow.operators.joins import broadcast_if_small
 
 MAX_CLASSES = 1000
 _DRAWS = 2**30
+_BYTES_PER_TASK, _ROW_GROUP_BYTES = 2**20, 2**27
 
 
 def join_on_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -24,6 +25,19 @@ def join_on_id(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return rows.join(table, key, how)
 
 
+def spread_small_file(rows: DataFrame) -> DataFrame:
+    """Deal out the rows of a single small file, which one task would otherwise get all of.
+
+    Parquet splits only between row groups, and such a file has just one. Other input stays as it
+    is.
+    """
+    size = int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(size // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    if size <= _ROW_GROUP_BYTES and tasks > 1 and len(rows.inputFiles()) == 1:
+        return rows.repartition(tasks)
+    return rows
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast a value of a checked size with its code. Each worker unpacks it only once."""
 

@@ -225,3 +225,15 @@ def test_the_alignment_report(spark, small_data, tokenizer_dir):
     scored, _ = test_alignment.brute_force(rows, test_alignment.Libraries(tokenizer_dir))
     expected = [(*own[:5], *own[6:], hashlib.sha256(own[5].encode()).hexdigest()) for own in scored]
     assert sorted(jobs.token_alignments(spark, small_data).collect()) == sorted(expected)
+
+
+def test_only_a_single_small_file_is_spread_over_the_cores(spark, data_root, tmp_path):
+    def shuffles(data_dir):
+        docs = jobs.read_documents(spark, str(data_dir), spread=True)
+        return "Repartition" in docs._jdf.queryExecution().analyzed().toString()
+
+    (tmp_path / "documents.parquet").mkdir()
+    for name in ("a.parquet", "b.parquet"):
+        (tmp_path / "documents.parquet" / name).symlink_to(data_root / "sf0.1/documents.parquet")
+    assert shuffles(data_root / "sf0.1") == (spark.sparkContext.defaultParallelism > 1)
+    assert not shuffles(data_root / "sf0.001") and not shuffles(tmp_path)
