@@ -99,7 +99,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         "packing": {"settings": repr(jobs.SEQUENCE)},
     }
     saved = SavedStages(spark, output_folder(spark, "corpus", output))
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = jobs.read_documents(spark, sf_dir, spread=True)
     for name, stage in STAGES:
         docs = saved.run(name, inputs.get(name, {}), partial(stage, spark, docs, sf_dir))
     return docs
