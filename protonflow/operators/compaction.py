@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from protonflow.operators.layout import FILE, ROWS_PER_FILE, deal_into_files
+from protonflow.session import temporary_settings
+from protonflow.sources.files import UNSORTED_WRITES
 from protonflow.sources.folders import Folder
 from protonflow.sources.schemas import EVENTS
 from protonflow.workspace import checkpoint
@@ -71,7 +73,8 @@ class RunFolder:
         # By their place, not their content, so that the copies of one row are spread out too.
         place = F.struct("_metadata.file_name", "_metadata.row_index")
         writer = deal_into_files(rows, sizes, place, max_rows).drop(FILE).write
-        writer.option("maxRecordsPerFile", max_rows).partitionBy("run_id").parquet(staged)
+        with temporary_settings(self._spark, UNSORTED_WRITES):
+            writer.option("maxRecordsPerFile", max_rows).partitionBy("run_id").parquet(staged)
 
         written = self._spark.read.schema(events.schema).parquet(staged).groupBy("run_id").count()
         if dict(written.collect()) != {run: census[run].n_rows for run in runs if run in census}:

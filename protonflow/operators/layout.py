@@ -5,31 +5,49 @@ Written from wherever they happen to be, every task would leave a file in every
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from protonflow.sources.files import small_table
+
 # About 150 MB of raw events in Parquet.
 ROWS_PER_FILE = 1_000_000
 FILE = "_file"
 
 
 def deal_into_files(
-    rows: DataFrame, sizes: DataFrame, spread_by: Column | str, rows_per_file: int
+    rows: DataFrame,
+    sizes: DataFrame,
+    spread_by: Column | str,
+    rows_per_file: int,
+    by: Sequence[str] = ("run_id",),
 ) -> DataFrame:
-    """Number each run's files in the column ``FILE``, and shuffle every file's rows to one task.
+    """Number the files in the column ``FILE``, and shuffle each one's rows to a task of its own.
 
-    ``sizes`` has each ``run_id`` with its ``n_rows``. A large run is spread over many tasks, and
-    rows of a run that are equal in ``spread_by`` share a file.
+    The columns ``by`` form the groups that get their own files, and ``sizes`` has each group with
+    its ``n_rows``. A large group is spread over many tasks, and rows of a group that are equal in
+    ``spread_by`` share a file. More input thus makes more tasks, not larger ones.
     """
     if rows_per_file < 1:
         raise ValueError("a file must be allowed at least one row")
-    n_files = F.ceil(F.col("n_rows") / rows_per_file)
-    # Fewer rows than the table has folders, and the driver lists those anyway.
-    large = F.broadcast(sizes.where(n_files > 1).select("run_id", n_files).toDF("_run", "_files"))
+    groups, n_files = [], 0
+    # No more rows than the table has files, and the driver lists those anyway.
+    for size in sizes.collect():
+        needed = max(math.ceil(size.n_rows / rows_per_file), 1)
+        group = {name: size[name] for name in by}
+        groups.append({"_group": group, "_first": n_files, "_files": needed})
+        n_files += needed
+    schema = f"_group {sizes.select(*by).schema.simpleString()}, _first int, _files int"
+    files = F.broadcast(small_table(rows.sparkSession, groups, schema))
+    # Groups that are missing from the sizes share one further task.
+    number = F.coalesce(F.col("_first") + F.pmod(FILE, "_files"), F.lit(n_files))
     return (
         rows.withColumn(FILE, F.xxhash64(spread_by))
-        .join(large, F.col("run_id").eqNullSafe(F.col("_run")), "left")
-        .withColumn(FILE, F.zeroifnull(F.pmod(FILE, "_files")))
-        .drop("_run", "_files")
-        .repartition("run_id", FILE)
+        .join(files, [F.col(name).eqNullSafe(F.col("_group")[name]) for name in by], "left")
+        .withColumn(FILE, number.cast("int"))
+        .drop(*files.columns)
+        .repartitionById(n_files + 1, FILE)
     )

@@ -5,12 +5,16 @@ from __future__ import annotations
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+
 
 @dataclass
 class Work:
     jobs: int = 0
     shuffled_bytes: int = 0
     shuffled_rows: int = 0
+    # What the tasks that write files hold for sorting and grouping, added up.
+    writer_memory_bytes: int = 0
 
 
 @contextmanager
@@ -26,8 +30,24 @@ def measured(spark):
     before = last_job()
     yield work
     jobs = range(before + 1, last_job() + 1)
-    tracker, work.jobs = spark.sparkContext.statusTracker(), len(jobs)
-    for number in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
-        stage = context.statusStore().lastStageAttempt(number)
+    work.jobs = len(jobs)
+    stages = {stage.stageId(): stage for job in jobs for stage in _stages_of(spark, job)}
+    for stage in stages.values():
         work.shuffled_bytes += stage.shuffleWriteBytes()
         work.shuffled_rows += stage.shuffleWriteRecords()
+        if stage.outputRecords():
+            work.writer_memory_bytes += stage.peakExecutionMemory()
+
+
+def _stages_of(spark, job):
+    """A long session forgets skipped stages at once. Those that ran must all still be known."""
+    store, stages = spark.sparkContext._jsc.sc().statusStore(), []
+    for number in spark.sparkContext.statusTracker().getJobInfo(job).stageIds:
+        try:
+            stages.append(store.lastStageAttempt(number))
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
+    n_complete = sum(stage.status().name() == "COMPLETE" for stage in stages)
+    assert n_complete >= store.job(job).numCompletedStages()
+    return stages

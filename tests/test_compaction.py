@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from protonflow.operators import compaction
 from protonflow.operators.compaction import RunFolder
+from protonflow.operators.layout import deal_into_files
 from protonflow.plans.intake import compact_event_folder
 from protonflow.sources.folders import Folder
 from tests.builders import arrow_table, event, pair_tracks, track
 from tests.compare import rows_of
+from tests.measure import measured
 
 ODD = event(0, None, pair_tracks() | {"track_rp_5_": track(math.nan, None), "track_rp_4_": None})
 
@@ -55,6 +57,32 @@ def test_runs_end_within_their_bounds_and_compact_ones_are_not_touched(spark, tm
     assert RunFolder(spark, str(tmp_path)).compact(10) == [] and file_sizes(tmp_path) == after
 
 
+@pytest.mark.parametrize("n_rows", [900, 9000])
+def test_more_rows_make_more_tasks_and_not_larger_ones(spark, n_rows):
+    rows = spark.range(n_rows).withColumn("run_id", F.nullif(F.col("id") % 3, F.lit(0)))
+    sizes = rows.groupBy("run_id").agg(F.count("*").alias("n_rows"))
+    dealt = deal_into_files(rows, sizes, "id", 300).withColumn("task", F.spark_partition_id())
+    tasks = dealt.groupBy("task", "run_id").count().collect()
+    assert len(tasks) == len({row.task for row in tasks}) == n_rows // 300
+    assert sum(row["count"] for row in tasks) == n_rows
+    assert max(row["count"] for row in tasks) < 375
+
+
+@pytest.mark.parametrize("n_listed", [0, 1])
+def test_runs_of_unknown_size_keep_their_rows(spark, n_listed):
+    rows = spark.range(9).withColumn("run_id", F.col("id") % 3)
+    sizes = spark.range(n_listed).selectExpr("id as run_id", "3 as n_rows")
+    assert rows_of(deal_into_files(rows, sizes, "id", 2).select(*rows.columns)) == rows_of(rows)
+
+
+def test_rows_go_to_their_files_without_being_held_for_a_sort(spark, tmp_path):
+    for run in range(12):
+        write_run(tmp_path, run, [event(1)], [event(2)])
+    with measured(spark) as work:
+        assert len(RunFolder(spark, str(tmp_path)).compact()) == 12
+    assert work.writer_memory_bytes == 0
+
+
 def test_the_report_describes_the_compacted_folder(spark, tmp_path):
     extra = {"unit": "track_rp_5_", "x": 1.0, "y": 1.0}
     next_day = event(2, 21500, arrived=21010 + 86400, extra_tracks=[extra, None])
