@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from protonflow.config import ARMS, LEFT, MEASURING_ROLES, RIGHT, SYMMETRIC_CUTS, Arm, BeamOptics
 from protonflow.functions.bands import passes_all
-from protonflow.functions.kinematics import SINGLE_ARM_QUANTITIES
 from protonflow.functions.scalars import all_of
 from protonflow.operators.optics_sets import reconstruct_under
+from protonflow.operators.reshape import keep_computed
 from protonflow.workspace import cached
 
 # A pair is trusted if it is collinear in both planes, starts near the beam axis, and the two units
@@ -104,9 +104,7 @@ def _is_plausible(arm: Arm) -> Column:
 def _moments(reconstructed: DataFrame) -> dict[int, Row]:
     """Second moments of the trusted pairs, one row per set of optics."""
     trusted = passes_all(COLLINEARITY_CUTS) & all_of(map(_is_plausible, ARMS))
-    masked = reconstructed.withColumn("trusted", trusted).withColumns(
-        {name: F.when(F.col("trusted"), F.col(name)) for name in SINGLE_ARM_QUANTITIES}
-    )
+    pairs = keep_computed(reconstructed, trusted)
     planes = []
     for plane in "xy":
         left, right = f"th_{plane}_l", f"th_{plane}_r"
@@ -119,7 +117,7 @@ def _moments(reconstructed: DataFrame) -> dict[int, Row]:
             F.covar_pop(f"vtx_{plane}_r", left).alias("vertex_r"),
         )
         planes.append(moments.alias(plane))
-    rows = masked.groupBy("optics_no").agg(F.count_if("trusted").alias("n"), *planes).collect()
+    rows = pairs.groupBy("optics_no").agg(F.count("*").alias("n"), *planes).collect()
     return {row.optics_no: row for row in rows}
 
 

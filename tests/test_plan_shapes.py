@@ -128,6 +128,20 @@ def test_one_compiled_pass_without_python_or_cross_joins(spark, typical_data, na
     assert longest_method(result) <= LONGEST_COMPILED_METHOD
 
 
+def test_every_pass_of_optics_matching_is_compiled(spark, typical_data, monkeypatch):
+    sizes, frame_class = [], type(spark.range(1))
+    collect = frame_class.collect
+
+    def measure_and_collect(rows):
+        if "optics_no" in rows.columns:
+            sizes.append(longest_method(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(frame_class, "collect", measure_and_collect)
+    JOBS["match_optics"](spark, typical_data)
+    assert len(sizes) > 1 and max(sizes) <= LONGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("name", ONE_SCAN_JOBS)
 def test_how_often_the_whole_job_reads_the_events(spark, data_root, monkeypatch, name):
     data_dir, read_files = str(data_root / "sf0.001"), files.read_files
