Build the event archive without sorting its rows

Symptom: deduplicate_events spills to disk once a run has several hundred thousand events.
Evidence: Each writing task sorted all whole rows of its file twice, for two windows, although few events are ever repeated; on 1 million events it held 159 MB for a file of 100,000.
Fix: Find the repeated events on narrow columns and compare only their rows; all others go straight to their file, which is written without a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 533 -> 504 s, shuffle 1.24 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.52 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 738 -> 134 MB; at 6 GB of input CPU 1850 -> 1703 s, shuffle 7.46 -> 7.59 GB, spill 2.78 -> 0.00 GB, read 4.78 -> 9.13 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 1443 -> 604 MB; with hot keys, at 1 GB of input CPU 512 -> 520 s, shuffle 1.24 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.52 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 738 -> 134 MB.

@@ -3,8 +3,8 @@
 An event that reprocessing withdraws keeps its row, marked ``withdrawn``. Without that row, an older
 pass arriving later could not be told from a new event and would bring it back.
 
-Whole rows are shuffled once, straight to the file that they belong in, and the versions of an event
-are resolved there. What cannot be settled within one run is first found on narrow columns.
+Whole rows are shuffled once, straight to the file that they belong in. Which events were delivered
+more than once is first found on narrow columns, and only their rows are compared on the way.
 """
 
 from __future__ import annotations
@@ -16,12 +16,11 @@ from protonflow.operators.bloom import may_be_among
 from protonflow.operators.deliveries import FIRST_PASS, delivery_order, first_deliveries, latest
 from protonflow.operators.joins import broadcast_if_small
 from protonflow.operators.layout import FILE, ROWS_PER_FILE, deal_into_files
+from protonflow.session import temporary_settings
+from protonflow.sources.files import UNSORTED_WRITES
 from protonflow.sources.versioned import VersionedTable
 from protonflow.workspace import checkpoint
 
-# An event with more deliveries is reduced by the tasks that read them, before they meet in one.
-_MANY_DELIVERIES = 100
-
 
 class EventArchive:
     """The archive at ``path``. Each change takes effect whole or not at all.
@@ -37,15 +36,19 @@ class EventArchive:
         """Start afresh from raw events, keeping the first delivery of each as the first pass."""
         census = _census(deliveries)
         rows = deliveries.withColumn("n_deliveries", F.lit(1).cast("long"))
-        unusual = census.where(F.isnotnull("event_id"))
-        if n_unusual := unusual.count():
-            apart = may_be_among(unusual, "event_id", n_unusual)
-            rows = rows.where(~apart).unionByName(first_deliveries(deliveries.where(apart)))
+        repeated = census.where("repeated")
+        if n_repeated := repeated.count():
+            apart = may_be_among(repeated, "event_id", n_repeated)
+            # A row that lacks its id or its run cannot be traced from one run to another.
+            own_run = F.when(F.isnull("event_id") | F.isnull("run_id"), F.struct("run_id"))
+            rows = rows.where(~apart).unionByName(
+                first_deliveries(deliveries.where(apart), own_run)
+            )
 
         sizes = census.groupBy("run_id").agg(F.sum("count").alias("n_rows"))
-        rows = deal_into_files(rows, sizes, "event_id", self._rows_per_file)
-        rows = rows.withColumn("n_deliveries", F.sum("n_deliveries").over(_same_event()))
-        self.table.replace_all(_as_first_pass(_first_by(rows, delivery_order())), rebalance=False)
+        rows = deal_into_files(rows, sizes, "event_id", self._rows_per_file).drop(FILE)
+        with temporary_settings(rows.sparkSession, UNSORTED_WRITES):
+            self.table.replace_all(_as_first_pass(rows), rebalance=False)
 
     def add_deliveries(self, deliveries: DataFrame) -> None:
         """Take in raw events, of which any may be in the archive already. Applied passes stay.
@@ -108,12 +111,11 @@ class EventArchive:
 
 
 def _census(deliveries: DataFrame) -> DataFrame:
-    """The ``count`` of each run's events. One delivered very often or in two runs is named."""
-    unusual = (F.count("*") > _MANY_DELIVERIES) | (F.min("run_id") < F.max("run_id"))
-    run = F.min("run_id").alias("run_id")
-    events = deliveries.groupBy("event_id").agg(run, unusual.alias("named"))
-    named = F.when(F.col("named"), F.col("event_id")).alias("event_id")
-    return checkpoint(events.groupBy("run_id", named).count())
+    """The ``count`` of each run's events. One whose delivery was ``repeated`` is named."""
+    run, repeated = F.min("run_id").alias("run_id"), (F.count("*") > 1).alias("repeated")
+    events = deliveries.groupBy("event_id").agg(run, repeated)
+    named = F.when(F.col("repeated"), F.col("event_id")).alias("event_id")
+    return checkpoint(events.groupBy("run_id", "repeated", named).count())
 
 
 def _same_event() -> WindowSpec:

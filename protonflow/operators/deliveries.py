@@ -19,9 +19,12 @@ def delivery_order() -> Column:
     return F.struct("received_at", "file_id")
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """The first delivery of each ``event_id``, whole, with the number ``n_deliveries`` of all."""
-    kept = events.groupBy("event_id").agg(
+def first_deliveries(events: DataFrame, *within: Column) -> DataFrame:
+    """The first delivery of each ``event_id``, whole, with the number ``n_deliveries`` of all.
+
+    Deliveries that differ in ``within`` count as those of different events.
+    """
+    kept = events.groupBy("event_id", *within).agg(
         F.min_by(_rest(events, ["event_id"]), delivery_order()).alias("row"),
         F.count("*").alias("n_deliveries"),
     )

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from protonflow.config import DEFAULT, ROLES, SYMMETRIC_CUTS, TOPOLOGIES, Analysis, TimeRange
+from protonflow.operators import bloom
 from protonflow.operators.archive import EventArchive
 from protonflow.operators.cuts import keep_passing
 from protonflow.operators.histograms import look_up, merge_histograms
@@ -28,6 +29,7 @@ from tests.builders import (
     write_tables,
 )
 from tests.compare import assert_same_table, rows_of
+from tests.measure import measured
 
 
 @pytest.fixture
@@ -260,6 +262,37 @@ def test_building_the_archive_twice_leaves_the_same_whole_rows(spark, output):
         assert all("/run_id=1/" in path for path in kept.inputFiles())
 
 
+def test_the_tasks_that_build_the_archive_hold_no_rows(spark, output):
+    deliveries = frame(spark, [event(n % 90, run_id=n % 3) for n in range(100)])
+    with measured(spark) as work:
+        EventArchive(spark, output).build(deliveries)
+    assert work.writer_memory_bytes == 0
+    counts = EventArchive(spark, output).events().select("event_id", "n_deliveries")
+    assert rows_of(counts) == [(n, 1 + (n < 10)) for n in range(90)]
+
+
+def test_the_archive_is_exact_with_more_repeats_than_its_filter_holds(spark, output, monkeypatch):
+    monkeypatch.setattr(bloom, "_MAX_WORDS", 1)
+    rows = [event(n % 60, arrived=100 - n, file_id=n) for n in range(75)]
+    EventArchive(spark, output).build(frame(spark, rows))
+    kept = EventArchive(spark, output).events().select("event_id", "file_id", "n_deliveries")
+    assert rows_of(kept) == [(n, n + 60, 2) if n < 15 else (n, n, 1) for n in range(60)]
+
+
+def test_deliveries_that_lack_their_id_or_run_are_compared_within_a_run(spark, output):
+    keys = [(None, 1), (None, 1), (None, 2), (7, None), (7, None), (7, 1), (8, None)]
+    rows = [event(n, run_id=run, file_id=file) for file, (n, run) in enumerate(keys)]
+    EventArchive(spark, output).build(frame(spark, rows))
+    kept = EventArchive(spark, output).events()
+    assert rows_of(kept.select("file_id", "event_id", "run_id", "n_deliveries")) == [
+        (0, None, 1, 2),
+        (2, None, 2, 1),
+        (3, 7, None, 2),
+        (5, 7, 1, 1),
+        (6, 8, None, 1),
+    ]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("rows_per_file", [10**6, 200])
 def test_the_archive_has_files_by_its_size_and_not_by_its_tasks(
