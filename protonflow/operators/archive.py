@@ -3,13 +3,14 @@
 An event that reprocessing withdraws keeps its row, marked ``withdrawn``. Without that row, an older
 pass arriving later could not be told from a new event and would bring it back.
 
-Whole rows are shuffled once, straight to the file that they belong in. Which events were delivered
-more than once is first found on narrow columns, and only their rows are compared on the way.
+Whole rows are shuffled once, straight to the file that they belong in, and the task that writes it
+neither sorts nor holds them. Which events were delivered more than once is first found on narrow
+columns, and only their rows are compared on the way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from protonflow.operators.bloom import may_be_among
@@ -106,8 +107,9 @@ class EventArchive:
         adds_a_row = ~F.col("stored_run").eqNullSafe(F.col("run_id"))
         sizes = rows.groupBy("run_id").agg(F.count_if(adds_a_row).alias("n_rows"))
         rows = deal_into_files(rows, sizes, "event_id", self._rows_per_file)
-        rows = _first_by(rows, F.asc_nulls_last("_new")).where(F.isnotnull("pass_no"))
-        self.table.replace_partitions(rows.select(*stored.columns), touched, rebalance=False)
+        rows = _without_displaced(rows).where(F.isnotnull("pass_no"))
+        with temporary_settings(rows.sparkSession, UNSORTED_WRITES):
+            self.table.replace_partitions(rows.select(*stored.columns), touched, rebalance=False)
 
 
 def _census(deliveries: DataFrame) -> DataFrame:
@@ -118,13 +120,22 @@ def _census(deliveries: DataFrame) -> DataFrame:
     return checkpoint(events.groupBy("run_id", "repeated", named).count())
 
 
-def _same_event() -> WindowSpec:
-    return Window.partitionBy("run_id", FILE, "event_id")
-
+def _without_displaced(dealt: DataFrame) -> DataFrame:
+    """One row per event and file: the ``_new`` one, if there is any.
 
-def _first_by(dealt: DataFrame, order: Column) -> DataFrame:
-    place = F.row_number().over(_same_event().orderBy(order))
-    return dealt.withColumn("_place", place).where("_place = 1").drop("_place", FILE)
+    Both sides of the join are dealt into the same files. A task thus holds only the ids of its own
+    file's new rows, however many there are in all, and the whole rows stream past them.
+    """
+    # An event that is also stored without a run has two new rows, which differ in ``stored_run``.
+    rank = F.struct("_new", "stored_run")
+    new = dealt.where("_new").select(FILE, "event_id", rank).toDF("_by_file", "_by_id", "_by_rank")
+    displaced = [
+        F.col(FILE) == F.col("_by_file"),
+        F.col("event_id").eqNullSafe(F.col("_by_id")),
+        rank < F.col("_by_rank"),
+    ]
+    # Spark would move an anti join below the dealing, and shuffle the whole rows for each of them.
+    return dealt.join(new.hint("shuffle_hash"), displaced, "left").where(F.isnull("_by_file"))
 
 
 def _standing(first_delivery: Column, n_deliveries: Column) -> Column:

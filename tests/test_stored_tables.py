@@ -354,6 +354,38 @@ def test_new_deliveries_join_the_archive_and_applied_passes_stay(spark, request,
     assert archive.table.version == 3
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_tasks_that_apply_passes_hold_only_the_changed_ids(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.files.maxPartitionBytes": "64m"})
+    template, held = frame(spark, [event(0)]).drop("event_id"), []
+    for size in (10, 30_000):
+        archive = EventArchive(spark, str(tmp_path / str(size)))
+        archive.build(spark.range(size).toDF("event_id").crossJoin(F.broadcast(template)))
+        with measured(spark) as work:
+            archive.apply_passes(reprocessed(spark, (1, 2, False, 1), (2, 2, True, 1)))
+        held.append(work.writer_memory_bytes)
+        passes = archive.events().groupBy("pass_no").count()
+        assert rows_of(passes) == [(1, size - 2), (2, 1)]
+    assert held[0] == held[1]
+
+
+def test_passes_meet_rows_that_lack_their_id_or_run(spark, output):
+    keys = [(None, 1), (None, 2), (7, None), (7, 1), (8, None), (8, 1), (0, 1)]
+    archive = EventArchive(spark, output)
+    archive.build(frame(spark, [event(n, run_id=run) for n, run in keys]))
+    passes = [(None, 2, False, 1), (7, 2, False, 1), (8, 2, False, 2)]
+    archive.apply_passes(reprocessed(spark, *passes, *passes))
+    assert archived(spark, output) == [
+        (0, 1, 1),
+        (7, 1, None),
+        (7, 2, 1),
+        (8, 1, None),
+        (8, 2, 2),
+        (None, 1, 2),
+        (None, 2, 1),
+    ]
+
+
 def test_a_merge_that_stops_midway_leaves_the_archive_as_it_was(spark, output, stop_at_version):
     EventArchive(spark, output).build(frame(spark, [event(1), event(2)]))
     passes = reprocessed(spark, (1, 2, True, 1))
