Score tokens that look alike to the tagger only once

Symptom: The personal_data query spends 355 CPU seconds per GB, 337 of them in Python.
Evidence: In a profile, 18 feature look-ups per token and the passing of messages take 59% of the time, yet a chunk of 41,412 tokens has only 5,774 different sets of known features.
Fix: Group tokens by their known features and edges, and work out scores and first messages once per group; every token keeps its own belief, and the model and spans are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 411 -> 295 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3087 -> 1583 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 78 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 233 -> 170 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -77,6 +79,32 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[bounds[:-1]], np.diff(bounds)
 
 
+class Groups(NamedTuple):
+    """Each row's group, numbered in order of appearance, and one row of each group."""
+
+    number: np.ndarray
+    example: np.ndarray
+
+
+def equal_rows(*columns: np.ndarray) -> Groups:
+    """Group the rows of some columns of natural numbers below 2**31, without sorting them."""
+
+    def numbered(keys: np.ndarray) -> tuple[np.ndarray, int]:
+        encoded = pa.array(keys).dictionary_encode()
+        return encoded.indices.to_numpy().astype(np.int64), len(encoded.dictionary)
+
+    keys, n_keys = np.zeros(len(columns[0]), np.int64), 1
+    for column in columns:
+        n_values = int(column.max(initial=0)) + 1
+        if n_keys * n_values > 2**63:
+            keys, n_keys = numbered(keys)
+        keys, n_keys = keys * n_values + column, n_keys * n_values
+    number, n_groups = numbered(keys)
+    example = np.empty(n_groups, np.int64)
+    example[number] = np.arange(len(number))
+    return Groups(number, example)
+
+
 def words_at(data: np.ndarray) -> np.ndarray:
     """For each position in an array of bytes, the next eight as one integer, zero-padded."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])

@@ -15,7 +15,15 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-from protonflow.llm.arrays import GOLDEN, combine, owners_of, span_hashes, true_runs
+from protonflow.llm.arrays import (
+    GOLDEN,
+    Groups,
+    combine,
+    equal_rows,
+    owners_of,
+    span_hashes,
+    true_runs,
+)
 from protonflow.llm.texts import CharacterTable, Texts, as_code_points, fold_character
 
 # How a token follows the one before it: after symbols only or within a quoted value, right after
@@ -43,6 +51,68 @@ _LENGTH_STEPS = np.searchsorted([2, 3, 5, 9, 16, 24], np.arange(25), side="right
 _STEM_CHARS = 6
 # A longer quotation after a colon is speech, and its spaces part words as they do elsewhere.
 _MOST_VALUE_TOKENS = 6
+# The places of the only two templates that name a word.
+_OWN_WORD, _WORD_BEFORE = 2, 7
+
+
+class Contexts(NamedTuple):
+    """All that is known of each token and its neighbours. A *cue* is an earlier word's class."""
+
+    word: np.ndarray
+    word_before: np.ndarray
+    kind: np.ndarray
+    shape: np.ndarray
+    length: np.ndarray
+    compound: np.ndarray
+    gap: np.ndarray
+    edge: np.ndarray
+    cue: np.ndarray
+    earlier_cue: np.ndarray
+    compound_cue: np.ndarray
+    compound_gap: np.ndarray
+    shape_before: np.ndarray
+    gap_before: np.ndarray
+    same_before: np.ndarray
+    kind_after: np.ndarray
+    shape_after: np.ndarray
+    gap_after: np.ndarray
+    edge_after: np.ndarray
+    same_after: np.ndarray
+
+    def take(self, tokens: np.ndarray) -> Contexts:
+        return Contexts(*(column[tokens] for column in self))
+
+    def alike(self, known_features: pd.Index) -> Groups:
+        """Group the tokens that differ at most in words for which no feature is known."""
+        word, word_before, *others = self
+        named = _feature(_OWN_WORD, word), _feature(_WORD_BEFORE, word_before, self.gap)
+        return equal_rows(*others, *(known_features.get_indexer(own) + 1 for own in named))
+
+    def features(self) -> Iterator[np.ndarray]:
+        """A hash per token, for one template at a time."""
+        kind, shape, gap, cue, compound = self.kind, self.shape, self.gap, self.cue, self.compound
+        outline = compound // 8
+        templates = [
+            (self.compound_cue,),
+            (self.edge, self.compound_cue, self.compound_gap),
+            (self.word,),
+            (shape, self.length),
+            (compound, self.edge == JOINED),
+            (kind, shape, gap),
+            (kind, compound // 32, compound % 8 > 4, self.gap_after),
+            (self.word_before, gap),
+            (cue, gap, shape),
+            (cue, gap, kind),
+            (cue, gap, outline),
+            (self.earlier_cue, self.gap_before, cue, gap),
+            (self.earlier_cue, self.gap_before, cue, gap, compound // 32, outline % 4 > 1),
+            (self.shape_before, gap, shape),
+            (cue, self.shape_before, gap, shape),
+            (kind, shape, self.gap_after, self.shape_after),
+            (shape, self.gap_after, self.kind_after),
+            (shape, self.gap_after, self.same_before, self.same_after),
+        ]
+        return (_feature(number, *parts) for number, parts in enumerate(templates))
 
 
 class Tokens(NamedTuple):
@@ -52,7 +122,7 @@ class Tokens(NamedTuple):
     start: np.ndarray
     end: np.ndarray
     edge: np.ndarray  # To the token before.
-    features: Callable[[], Iterator[np.ndarray]]  # A hash per token, for one template at a time.
+    contexts: Callable[[], Contexts]  # Made on demand, as they are large and soon done with.
     word: np.ndarray  # Equal for tokens that are equal but for their case.
     stem: np.ndarray  # Equal for the similar tokens of a text; 0 where a repeat tells nothing.
 
@@ -101,9 +171,9 @@ class Tokenizer:
 
         listed = np.where(kind > 0, kind, word.view(np.int64))
         small = (own.astype(np.int16) for own in (kind, shape, length, compound, _gap_kinds(gap)))
-        features = partial(_features, is_first, listed, *small, edge)
+        contexts = partial(_contexts, is_first, listed, *small, edge)
         origin = joined.bounds[text]
-        return Tokens(text, start - origin, end - origin, edge, features, word, stem)
+        return Tokens(text, start - origin, end - origin, edge, contexts, word, stem)
 
     def _codes(self, texts: Texts) -> np.ndarray:
         folded = self._fold(texts.symbols)
@@ -122,7 +192,7 @@ class Tokenizer:
         return kind
 
 
-def _features(
+def _contexts(
     is_first: np.ndarray,
     word: np.ndarray,
     kind: np.ndarray,
@@ -131,43 +201,46 @@ def _features(
     compound: np.ndarray,
     gap: np.ndarray,
     edge: np.ndarray,
-) -> Iterator[np.ndarray]:
+) -> Contexts:
     def before(values: np.ndarray) -> np.ndarray:
         return _shifted(values, 1) * ~is_first
 
     def after(values: np.ndarray) -> np.ndarray:
         return _shifted(values * ~is_first, -1)
 
-    cue, earlier_cue = before(kind), before(before(kind))
-    gap_after, outline = after(gap), compound // 8
+    word_before, cue = before(word), before(kind)
     head = np.maximum.accumulate(np.arange(len(edge)) * (edge != JOINED))
-    templates = [
-        (cue[head],),
-        (edge, cue[head], gap[head]),
-        (word,),
-        (shape, length),
-        (compound, edge == JOINED),
-        (kind, shape, gap),
-        (kind, compound // 32, compound % 8 > 4, gap_after),
-        (before(word), gap),
-        (cue, gap, shape),
-        (cue, gap, kind),
-        (cue, gap, outline),
-        (earlier_cue, before(gap), cue, gap),
-        (earlier_cue, before(gap), cue, gap, compound // 32, outline % 4 > 1),
-        (before(shape), gap, shape),
-        (cue, before(shape), gap, shape),
-        (kind, shape, gap_after, after(shape)),
-        (shape, gap_after, after(kind)),
-        (shape, gap_after, word == before(word), word == after(word)),
-    ]
-    for number, (first, *others) in enumerate(templates):
-        # All parts but the first are below 64, so only hashed words can make two features equal.
-        code = first.astype(np.int64)
-        for part in others:
-            code *= 64
-            code += part
-        yield code.view(np.uint64) * GOLDEN + np.uint64(number)
+    return Contexts(
+        word,
+        word_before,
+        kind,
+        shape,
+        length,
+        compound,
+        gap,
+        edge,
+        cue,
+        earlier_cue=before(cue),
+        compound_cue=cue[head],
+        compound_gap=gap[head],
+        shape_before=before(shape),
+        gap_before=before(gap),
+        same_before=word == word_before,
+        kind_after=after(kind),
+        shape_after=after(shape),
+        gap_after=after(gap),
+        edge_after=_shifted(edge, -1, APART),
+        same_after=word == after(word),
+    )
+
+
+def _feature(template: int, first: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    # All parts but the first are below 64, so only hashed words can make two features equal.
+    code = first.astype(np.int64)
+    for part in others:
+        code *= 64
+        code += part
+    return code.view(np.uint64) * GOLDEN + np.uint64(template)
 
 
 def _edges(gap: np.ndarray, last_of_gap: np.ndarray, after_initial: np.ndarray) -> np.ndarray:

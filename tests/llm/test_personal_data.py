@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from protonflow.llm import jobs, skip_chain
+from protonflow.llm.arrays import equal_rows
 from protonflow.llm.model_files import load_model, save_model
 from protonflow.llm.personal_data import (
     default_tagger,
@@ -172,6 +173,54 @@ def test_beliefs_are_close_to_exact_marginals_on_a_graph_with_a_loop():
     assert field.beliefs == pytest.approx(exact / exact.sum(axis=1)[:, None], abs=0.01)
 
 
+@pytest.fixture
+def fields(monkeypatch):
+    """The fields that are made during a test, each with the number of scores that it was given."""
+    default_tagger()
+    made = []
+
+    class RecordedField(skip_chain.Field):
+        def __init__(self, tokens, scores, *others):
+            super().__init__(tokens, scores, *others)
+            self.n_scores = len(scores)
+            made.append(self)
+
+    monkeypatch.setattr(skip_chain, "Field", RecordedField)
+    return made
+
+
+def test_tokens_that_look_alike_are_scored_once(fields):
+    default_tagger().tag([prose(i, 100) for i in range(100)])
+    assert len(fields[0].beliefs) == 10_000 and fields[0].n_scores < 2_500
+
+
+@pytest.mark.parametrize("senders_at_once", [2**16, 500])
+def test_shared_scores_give_each_token_its_own_belief(fields, monkeypatch, senders_at_once):
+    monkeypatch.setattr(skip_chain, "_SENDERS_AT_ONCE", senders_at_once)
+    odd = [text or "" for _, text in ODD_ROWS]
+    texts, tagger = [LETTER, *odd, LETTER, *seed_mentions(200, seed=2)[0]], default_tagger()
+    tagger.tag(texts)
+
+    tokens = Tokenizer(tagger.word_classes)(texts)
+    row_of = {feature: row for row, feature in enumerate(tagger.features.tolist())}
+    scores = sum(
+        tagger.weights.astype(np.float32)[[row_of.get(feature, -1) for feature in own.tolist()]]
+        for own in tokens.contexts().features()
+    )
+    plain = skip_chain.Field(tokens, scores, tagger.potentials(), np.expm1(tagger.couplings))
+    np.testing.assert_allclose(fields[0].beliefs, plain.beliefs, rtol=1e-9)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2000])
+def test_rows_are_grouped_exactly_however_many_values_they_could_take(n_rows):
+    rows = np.random.default_rng(0).choice([0, 2**30, 2**31 - 1], (n_rows, 6))
+    numbers = {}
+    expected = [numbers.setdefault(tuple(row), len(numbers)) for row in rows]
+    groups = equal_rows(*rows.T)
+    assert groups.number.tolist() == expected
+    assert list(map(tuple, rows[groups.example])) == list(numbers)
+
+
 def test_a_tie_goes_to_no_entity_and_then_to_the_first_kind():
     tagger = default_tagger()
 
