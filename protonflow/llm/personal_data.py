@@ -14,6 +14,8 @@ never split: it takes about 80 times its size.
 from __future__ import annotations
 
 import re
+import string
+from collections.abc import Iterator
 from functools import cache
 
 import pyarrow as pa
@@ -28,10 +30,11 @@ from protonflow.llm.texts import map_texts, per_document, whole_text
 PATTERN_KINDS = ("email", "ip", "card", "phone")
 
 # The optional domain and the look-behind change no match. They only keep the search from starting
-# again inside a long run that has failed, which would take quadratic time.
+# again inside a long run that has failed, which would take quadratic time. A pattern that opens
+# with a digit lets the search skip ahead to the next one.
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
-_IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
-_CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
+_IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*\.[0-9]+\.[0-9]+\.[0-9]+")
+_CARD = re.compile(r"[0-9](?:[ -]?[0-9]){12,}")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _UNSPACED_CARD = re.compile(r"[0-9](?:-?[0-9]){12,}")
 _DIGIT = re.compile(r"[0-9]")
@@ -91,10 +94,8 @@ def mask_personal_data(docs: DataFrame, tagger: SkipChain | None = None) -> Data
 
 def pattern_spans(text: str) -> list[Span]:
     """Per kind, the leftmost matches that do not overlap, less those that fail the kind's check."""
-    found = []
-    if "@" in text:
-        found += [("email", match) for match in _EMAIL.finditer(text) if match[1]]
-    if _DIGIT.search(text):
+    found = [("email", match) for match in _emails(text)]
+    if _has_digit(text):
         found += [("ip", match) for match in _IP.finditer(text) if _is_address(match[0])]
         found += [("card", match) for match in _CARD.finditer(text) if _is_card(match[0])]
         found += [("phone", match) for match in _PHONE.finditer(text) if _is_phone(match[0])]
@@ -113,6 +114,20 @@ def all_spans(texts: list[str], tagger: SkipChain) -> Tagging:
     return tagging._replace(spans=results)
 
 
+def _emails(text: str) -> Iterator[re.Match]:
+    """No address holds a space, so only the stretch between the spaces around an @ is searched."""
+    end = 0
+    while (at := text.find("@", end)) >= 0:
+        start, end = text.rfind(" ", 0, at) + 1, text.find(" ", at)
+        end = len(text) if end < 0 else end
+        yield from (match for match in _EMAIL.finditer(text, start, end) if match[1])
+
+
+def _has_digit(text: str) -> bool:
+    # Ten searches for a character are much faster than one for a pattern.
+    return any(digit in text for digit in string.digits)
+
+
 def _with_symbols(text: str, span: Span) -> Span:
     """Widen a secret over the symbols at its ends, such as the padding of base64."""
     kind, start, end = span
@@ -129,7 +144,7 @@ def _adjoining_numbers(text: str, found: list[Span]) -> list[Span]:
     Only cards without spaces are cut out of a longer run: some stretch of any row of small numbers
     would pass the Luhn check by chance.
     """
-    if not _DIGIT.search(rest := _blanked(text, found)):
+    if not _has_digit(rest := _blanked(text, found)):
         return []
     added = [Span("card", *m.span()) for m in _UNSPACED_CARD.finditer(rest) if _is_card(m[0])]
     if found or added:

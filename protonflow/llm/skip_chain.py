@@ -119,7 +119,7 @@ class SkipChain:
 
     def tag(self, texts: Sequence[str]) -> Tagging:
         """Give each token its most likely kind. A tie goes to no entity, then to the first kind."""
-        tokens = Tokenizer(self.word_classes)(texts)
+        tokens = self._tokenizer(texts)
         field = self._field(tokens, *self._scores_by_group(tokens.contexts()))
         kind = _likeliest_kinds(field.beliefs)
         found = np.flatnonzero(kind)
@@ -138,6 +138,10 @@ class SkipChain:
         apart = np.broadcast_to(_may_follow_anything(n_labels), (1, n_labels, n_labels))
         return np.concatenate([np.exp(self.transitions), apart])
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        return Tokenizer(self.word_classes)
+
     @cached_property
     def _known_features(self) -> pd.Index:
         return pd.Index(self.features)

@@ -5,13 +5,14 @@ import random
 import re
 from dataclasses import replace
 from itertools import product
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from protonflow.llm import jobs, skip_chain
+from protonflow.llm import jobs, personal_data, skip_chain, token_features
 from protonflow.llm.arrays import equal_rows
 from protonflow.llm.model_files import load_model, save_model
 from protonflow.llm.personal_data import (
@@ -103,6 +104,27 @@ def test_patterns_and_their_checks(text, expected):
     assert found_in(text, pattern_spans(text)) == expected
 
 
+def test_plain_words_and_short_numbers_are_not_examined(monkeypatch):
+    email, is_card = Mock(wraps=personal_data._EMAIL), Mock(wraps=personal_data._is_card)
+    monkeypatch.setattr(personal_data, "_EMAIL", email)
+    monkeypatch.setattr(personal_data, "_is_card", is_card)
+    text = f"{prose(0, 300)} in 2019, a@b.c\nd@e.f paid 12.50 by 4111111111111111 {prose(1, 300)}"
+    expected = [("email", "a@b.c"), ("email", "d@e.f"), ("card", "4111111111111111")]
+    assert found_in(text, pattern_spans(text)) == expected
+    email.finditer.assert_called_once_with(text, text.index("a@b"), text.index(" paid 12"))
+    is_card.assert_called_once_with("4111111111111111")
+
+
+def test_a_tagger_classifies_each_character_only_once(monkeypatch):
+    tagger, flags_of = replace(default_tagger()), Mock(wraps=token_features._flags_of)
+    expected = default_tagger().tag([LETTER]).spans
+    monkeypatch.setattr(token_features, "_flags_of", flags_of)
+    for _, text in ODD_ROWS:
+        assert tagger.tag([text or "", LETTER]).spans[1:] == expected
+    asked = [call.args for call in flags_of.call_args_list]
+    assert len(asked) == len(set(asked)) > 0
+
+
 def test_a_name_is_found_wherever_it_recurs_but_only_after_a_cue():
     with_cue, without = default_tagger().tag([LETTER, LETTER.replace("Dr. ", "")]).spans
     names = [("person", "Okafor"), ("person", "Okafor"), ("person", "Okafors")]
